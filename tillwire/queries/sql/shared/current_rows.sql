@@ -27,6 +27,11 @@ FROM (
            map_from_entries(list_transform(
                list_distinct(json_keys(doc)), lambda name: (name, json_extract_string(doc, '/' || name))
            ))
-    FROM (SELECT *, CASE WHEN json_valid(image) THEN image END AS doc FROM side_rows)
+    FROM (
+        SELECT *, CASE WHEN json_valid(image) AND NOT regexp_matches(
+            regexp_replace(image, '"([^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[}\]]|nan|inf'
+        ) THEN image END AS doc
+        FROM side_rows
+    )
     WHERE table_name IN ('APP.CLOSEDCASH', 'APP.RECEIPTS_PURPOSES', 'APP.RECEIPT_PURPOSES')
 )

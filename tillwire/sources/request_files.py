@@ -23,5 +23,6 @@ def read_request_files(spark: SparkSession, *paths: str, base_path: str | None =
 
     Several ``paths`` need the ``base_path`` that they share.
     """
-    reader = spark.read.schema("request string, source_id bigint").option("basePath", base_path or paths[0])
-    return reader.text(list(paths)).select("source_id", "request")
+    lines = spark.read.option("basePath", base_path or paths[0]).text(list(paths))
+    till = "source_id" if "source_id" in lines.columns else "NULL"
+    return lines.selectExpr(f"bigint({till}) AS source_id", "value AS request")
