@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from tests.helpers import assert_same_rows, entry, values
-from tillwire.catalog import PAYMENTS, RECEIPTS, TICKET_LINES, TICKETS
+from tillwire.catalog import PAYMENTS, RECEIPTS, TICKETS, TICKET_LINES
 from tillwire.operators.retention import purge_plan
 from tillwire.plans.purge import due_anchors, plan_purge, purge, purged_datasets, save_plan
 from tillwire.queries.common import CATALOG, SETTINGS

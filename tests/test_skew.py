@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, values
-from tillwire.operators import skew
+from tillwire.operators import sizing, skew
 
 
 @pytest.fixture
@@ -53,7 +53,7 @@ def test_numbers_go_on_after_the_last_id_and_stop_at_a_limit(spark, rows):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_spread_join_matches_a_plain_one_without_gathering_the_large_group(spark, rows, how):
     lookup = spark.range(4).selectExpr("id AS key", "id * 10 AS extra")
-    joined = skew.spread_join(rows, lookup, ["key"], skew.number_block("seq"), how)
+    joined = sizing.spread_join(rows, lookup, ["key"], skew.number_block("seq"), how)
     assert_same_rows(joined, rows.join(lookup, "key", how))
     assert "_block" in joined._jdf.queryExecution().executedPlan().toString()
 

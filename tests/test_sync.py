@@ -8,7 +8,6 @@ import pytest
 
 from tests.helpers import JSON, assert_same_rows, entry, item, reply, result, rows_of, till, values, write_tables
 from tests.one_by_one import Tills
-from tillwire.operators.delivery import recorded_service
 from tillwire.plans import sync
 from tillwire.queries import delivery
 from tillwire.queries.common import SETTINGS

@@ -1,13 +1,20 @@
-"""Strict JSON parsing, and helpers for row images: JSON objects from column names to text or null."""
+"""Strict JSON parsing, and helpers for row images: JSON objects from column names to text or null.
+
+``from_json`` ignores whatever follows the first value, so it would accept a cut-off reply with another one glued to
+it. Here a text is parsed as the first element of an array, and counts only if the second element is the end mark
+that was put behind it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MARK = "tillwire_end_of_text"
+from tillwire.functions.structs import named, with_costly
+
+_MARK = "tillwire_end"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -15,38 +22,36 @@ _STRICT = {
 }
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+def _parse_framed(text: Column, fields: str | None) -> Column:
+    element = f"struct<{fields},{_MARK}:string>" if fields else "map<string,string>"
+    framed = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":""}}]}}'))
+    return F.from_json(framed, f"{_MARK} array<{element}>, unparsed string", _STRICT)
 
 
-def once(value: Column) -> Column:
-    """``value`` as a column of its own that later filters cannot be pushed into.
+def _unframe(parsed: Column) -> Column:
+    values = parsed[_MARK]
+    ended = F.get(values, 1)[_MARK].isNotNull()
+    return F.when(ended & parsed["unparsed"].isNull(), F.get(values, 0))
 
-    Spark copies a column's expression into every condition that mentions it, so a parsed document would
-    be parsed again per condition. The output of a generator is not copied.
-    """
-    return F.explode(F.array(value))
 
+def with_object(rows: DataFrame, name: str, text: Column, fields: str | None = None) -> DataFrame:
+    """Add the column ``name``: ``text`` parsed if it is exactly one JSON object, and otherwise null.
 
-def parse_object(text: Column, fields: str | None = None) -> Column:
-    """Parse text that is exactly one JSON object; anything else gives null.
+    The column is a struct of ``fields`` (``name:type, ...``), or without them a map of texts. A member that does
+    not suit its declared type makes the whole object null.
+    """
+    parsed = with_costly(rows, **{name: _parse_framed(text, fields)})
+    return parsed.withColumn(name, _unframe(F.col(name)))
 
-    The result is a struct of ``fields`` (``name:type, ...``), or without them a map of texts. A member
-    that does not suit its declared type makes the whole object null.
 
-    ``from_json`` ignores whatever follows the first value. So the text is parsed as the first element of
-    an array, and counts only if the next element is the end mark that was put behind it.
-    """
-    element = f"struct<{fields},{_MARK}:string>" if fields else "map<string,string>"
-    framed = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":""}}]}}'))
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often the body uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
 
-    def unframe(parsed: Column) -> Column:
-        values = parsed[_MARK]
-        ended = F.get(values, 1)[_MARK].isNotNull()
-        return F.when(ended & parsed["unparsed"].isNull(), F.get(values, 0))
 
-    return let(F.from_json(framed, f"{_MARK} array<{element}>, unparsed string", _STRICT), unframe)
+def parse_object(text: Column) -> Column:
+    """The map of ``with_object`` as an expression. It is slower, as Spark generates no code for it."""
+    return let(_parse_framed(text, None), _unframe)
 
 
 def to_object(**members: Column) -> Column:
@@ -54,11 +59,6 @@ def to_object(**members: Column) -> Column:
     return F.to_json(named(**members), {"ignoreNullFields": "true"})
 
 
-def named(**members: Column) -> Column:
-    """A struct of the given members."""
-    return F.struct(*(value.alias(name) for name, value in members.items()))
-
-
 def member_names(image: Column) -> Column:
     """The names in an image, each once even if the JSON text repeats it."""
     return F.array_distinct(F.map_keys(image))

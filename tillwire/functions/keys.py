@@ -27,11 +27,11 @@ def _second_key(name: Column, text: Column) -> Column:
     return F.when(name.isNull(), "").otherwise(parse_integer(text).cast("string"))
 
 
-def entry_key(catalog: Catalog) -> dict[str, Column]:
-    """``key1`` and ``key2`` of the row that an outbox entry names; ``key2`` is null if it names none."""
+def entry_key2(catalog: Catalog) -> Column:
+    """``key2`` of the row that an outbox entry names, or null if its table or key columns name no row."""
     second = F.col("key2_name")
     names_fit = (F.col("key1_name") == key_name(catalog, 0)) & second.eqNullSafe(key_name(catalog, 1))
-    return {"key1": F.col("key1_val"), "key2": F.when(names_fit, _second_key(second, F.col("key2_val")))}
+    return F.when(names_fit, _second_key(second, F.col("key2_val")))
 
 
 def image_key(image: Column, catalog: Catalog, prefix: str = "") -> dict[str, Column]:

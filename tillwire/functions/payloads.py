@@ -8,7 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwire.functions.json_text import let, member_names, named, parse_object
+from tillwire.functions.json_text import let, member_names, parse_object
+from tillwire.functions.structs import named
 from tillwire.functions.text import from_text, to_text
 from tillwire.schemas import PAYLOAD
 

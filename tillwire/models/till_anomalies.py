@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwire.functions.clock import moment, seconds_between
-from tillwire.functions.json_text import named
 from tillwire.functions.states import is_applied, is_pending
+from tillwire.functions.structs import named
 from tillwire.operators.replies import reply_outcomes
 from tillwire.operators.skew import HASH_BLOCKS, hash_block, number_rows
 

@@ -15,6 +15,7 @@ from tillwire.operators.feed import sound_changes, suppress_echo
 from tillwire.operators.rows import Tables, current_keys, keyed_rows, naming_entries
 from tillwire.operators.skew import HASH_BLOCKS, hash_block, number_rows
 from tillwire.schemas import ENTRY_HEADER, EVENT_KEY, OUTBOX_COLUMNS, ROW_KEY
+from tillwire.sources.scratch import checkpoint
 
 
 def with_entry_header(keyed: DataFrame, catalog: Catalog, created_at: Column) -> DataFrame:
@@ -93,7 +94,7 @@ def issue_entries(changes: DataFrame, last_ids: DataFrame) -> DataFrame:
 
 def append_outbox(outbox: DataFrame, changes: DataFrame, saved_ids: DataFrame | None = None) -> DataFrame:
     """The outbox with an unsent entry added for each captured change."""
-    entries = issue_entries(changes, last_issued_ids(outbox, saved_ids))
+    entries = issue_entries(checkpoint(changes), last_issued_ids(outbox, saved_ids))
     return outbox.unionByName(entries.select(*OUTBOX_COLUMNS))
 
 

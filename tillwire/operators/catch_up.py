@@ -46,7 +46,7 @@ def catch_up(
         ``sessions`` and ``replies_used`` per till with pending entries; and the used replies as acks for
         ``merge_acks``, whose ``seq`` is their order within their entry.
     """
-    acks = classify_acks(replies).withColumnRenamed("entry_id", "id")
+    acks = scratch.keep(classify_acks(replies)).withColumnRenamed("entry_id", "id")
     tries = scratch.keep(number_rows(acks, [*ENTRY_KEY, "phase"], ["seq"], "try_no"))
     scripts = scratch.keep(_scripts(with_identity(outbox.where(is_pending()), named), tries))
     totals = _count_sessions(scratch.keep(_runs(scripts)), budget, failure_limit, scratch)

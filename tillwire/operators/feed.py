@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwire.catalog import Catalog
-from tillwire.functions.json_text import named, once, parse_object
+from tillwire.functions.json_text import with_object
 from tillwire.functions.keys import image_key
+from tillwire.functions.structs import named, with_costly
 from tillwire.functions.text import ascii_lower
+from tillwire.operators.sizing import share_out
+from tillwire.schemas import EVENT_KEY
 
 OPS = ("I", "U", "D")
 
@@ -43,8 +46,8 @@ def screen_changes(feed: DataFrame, catalog: Catalog) -> DataFrame:
         .when(F.isnull("image"), "bad_image")
         .when(F.isnull("key1") | F.isnull("key2"), "no_key")
     )
-    parsed = feed.withColumn("image", once(parse_object(own_row)))
-    return parsed.withColumns(image_key(F.col("image"), catalog)).withColumn("fault", fault)
+    parsed = with_object(share_out(feed, EVENT_KEY), "image", own_row)
+    return with_costly(parsed, **image_key(F.col("image"), catalog)).withColumn("fault", fault)
 
 
 def sound_changes(feed: DataFrame, catalog: Catalog) -> DataFrame:
@@ -55,10 +58,9 @@ def sound_changes(feed: DataFrame, catalog: Catalog) -> DataFrame:
 
 def with_old_key(changes: DataFrame, catalog: Catalog) -> DataFrame:
     """Add ``old_image``, ``old_key1`` and ``old_key2`` to sound updates, and ``renamed`` to all changes."""
-    old_image = parse_object(F.when(F.col("op") == "U", F.col("old_row")))
     renamed = F.expr("old_key1 IS NOT NULL AND old_key2 IS NOT NULL AND (old_key1 != key1 OR old_key2 != key2)")
-    parsed = changes.withColumn("old_image", once(old_image))
-    return parsed.withColumns(image_key(F.col("old_image"), catalog, "old_")).withColumn("renamed", renamed)
+    parsed = with_object(changes, "old_image", F.when(F.col("op") == "U", F.col("old_row")))
+    return with_costly(parsed, **image_key(F.col("old_image"), catalog, "old_")).withColumn("renamed", renamed)
 
 
 def renames(feed: DataFrame, catalog: Catalog) -> DataFrame:

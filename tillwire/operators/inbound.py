@@ -12,14 +12,16 @@ from pyspark.sql.types import StructType
 
 from tillwire.catalog import InboundTarget
 from tillwire.functions.clock import moment
-from tillwire.functions.json_text import named, once
 from tillwire.functions.states import APPLIED, FAILED
+from tillwire.functions.structs import named, with_costly
 from tillwire.functions.text import from_text, parse_time
 from tillwire.operators.capture import last_issued_ids
 from tillwire.operators.replies import parse_replies
 from tillwire.operators.requests import receipt
-from tillwire.operators.skew import hash_block, number_rows, spread_join
+from tillwire.operators.sizing import spread_join
+from tillwire.operators.skew import hash_block, number_rows
 from tillwire.schemas import EVENT_KEY, INBOX_COLUMNS, MESSAGE_HEADER
+from tillwire.sources.scratch import checkpoint
 
 CHANGE_KEY = ["source_id", "chid"]
 
@@ -50,7 +52,7 @@ def classify_poll_replies(replies: DataFrame) -> DataFrame:
     distinct = polls.select(*EVENT_KEY, "replied_at", "outcome", item_body).distinct()
 
     # The body is valid JSON by now. A lenient parse nulls just the member that is not an object.
-    parsed = distinct.withColumn("_item", once(F.from_json("body", _POLL_BODY)["item"]))
+    parsed = with_costly(distinct, _item=F.from_json("body", _POLL_BODY)["item"])
     members = {"chid": "CHID", "table_name": "TABLENAME", "key_name": "KEYNAME", "key_val": "KEYVAL"}
     is_message = F.expr(" AND ".join(f"_item.{member} IS NOT NULL" for member in members.values()))
     message = F.when(is_message, F.col("_item"))
@@ -102,15 +104,11 @@ def latest_entries(entries: DataFrame) -> DataFrame:
     return latest.select(*CHANGE_KEY, "_entry.*").select(*entries.columns)
 
 
-def replace_entries(inbox: DataFrame, entries: DataFrame) -> DataFrame:
-    """The inbox after each new entry has taken the place of all earlier ones for its change."""
-    new = latest_entries(entries.select(*INBOX_COLUMNS))
-    return new.unionByName(inbox.join(new, CHANGE_KEY, "left_anti"))
-
-
 def register_inbox(inbox: DataFrame, messages: DataFrame) -> DataFrame:
     """Log each received change once: a redelivery replaces the earlier entry, even an applied one."""
-    return replace_entries(inbox, received_entries(inbox, messages.select(*EVENT_KEY, *MESSAGE_HEADER)))
+    headers = checkpoint(messages.select(*EVENT_KEY, *MESSAGE_HEADER))
+    new = latest_entries(received_entries(inbox, headers).select(*INBOX_COLUMNS))
+    return new.unionByName(inbox.join(headers.select(*CHANGE_KEY).distinct(), CHANGE_KEY, "left_anti"))
 
 
 def mark_inbox_applied(entries: DataFrame, now: datetime) -> DataFrame:

@@ -9,8 +9,10 @@ from tillwire.catalog import Catalog
 from tillwire.functions.states import is_unapplied, is_unsent
 from tillwire.operators.feed import OPS
 from tillwire.operators.rows import Tables, current_keys, flag_keys, naming_entries, with_row_key
-from tillwire.operators.skew import first_rows, number_block, number_rows, spread_join
+from tillwire.operators.sizing import spread_join
+from tillwire.operators.skew import first_rows, number_block, number_rows
 from tillwire.schemas import ENTRY_KEY, ROW_KEY
+from tillwire.sources.scratch import checkpoint
 
 
 def next_unsent(outbox: DataFrame, limit: int = 1) -> DataFrame:
@@ -31,7 +33,7 @@ def deliverable_prefix(outbox: DataFrame, tables: Tables, catalog: Catalog) -> D
     unsent = outbox.where(is_unsent())
     looked_up = flag_keys(with_row_key(unsent, catalog), current_keys(tables, catalog), "row_found")
     blockers = looked_up.where("NOT row_found").groupBy("source_id").agg(F.min("id").alias("blocker_id"))
-    queue = spread_join(unsent.select(*ENTRY_KEY), blockers, ["source_id"], number_block("id"), "left")
+    queue = spread_join(unsent.select(*ENTRY_KEY), checkpoint(blockers), ["source_id"], number_block("id"), "left")
     reachable = queue.where("blocker_id IS NULL OR id < blocker_id")
     return number_rows(reachable, ["source_id"], ["id"], "position").select(*ENTRY_KEY, "position", "blocker_id")
 

@@ -10,14 +10,16 @@ from pyspark.sql.types import StructType
 
 from tillwire.catalog import Catalog
 from tillwire.functions.clock import moment
-from tillwire.functions.json_text import named, once, parse_object
+from tillwire.functions.json_text import with_object
 from tillwire.functions.keys import stored_key
 from tillwire.functions.payloads import typed_columns
+from tillwire.functions.structs import named
 from tillwire.operators.feed import key_events, renames, sound_changes, with_old_key
 from tillwire.operators.rows import Tables, union_all, with_current_row
-from tillwire.operators.skew import earlier, later, number_block, running, spread_join
+from tillwire.operators.sizing import spread_join
+from tillwire.operators.skew import earlier, later, number_block, running
 from tillwire.schemas import EVENT_KEY, ROW_KEY
-from tillwire.sources.scratch import Scratch
+from tillwire.sources.scratch import checkpoint
 
 
 def latest_images(feed: DataFrame, catalog: Catalog) -> DataFrame:
@@ -40,7 +42,7 @@ def newer_images(incoming: DataFrame, replica: DataFrame) -> DataFrame:
 
 def typed_rows(images: DataFrame, schema: StructType, *carried: str) -> DataFrame:
     """Turn the JSON text in ``image`` into the columns of ``schema``, and keep the ``carried`` columns."""
-    parsed = images.withColumn("_values", once(parse_object(F.col("image"))))
+    parsed = with_object(images, "_values", F.col("image"))
     return parsed.select("source_id", *typed_columns(F.col("_values"), schema), *carried)
 
 
@@ -48,7 +50,7 @@ def row_history(feed: DataFrame, catalog: Catalog) -> DataFrame:
     """Every version of every changed row, with the change that began it and the one that ended it."""
     begins = F.col("event") == "update"
     events = running(
-        key_events(feed, catalog).distinct(),
+        checkpoint(key_events(feed, catalog).distinct()),
         ROW_KEY,
         ["seq"],
         version=earlier(F.sum, begins.cast("bigint"), inclusive=True),
@@ -77,7 +79,8 @@ def table_as_of(rows: DataFrame, feed: DataFrame, catalog: Catalog, table: str,
     """
     spec = catalog.table(table)
     changes = with_old_key(sound_changes(feed.where(F.col("table_name") == table), catalog), catalog)
-    undoable = changes.where("op != 'U' OR old_key1 IS NOT NULL AND old_key2 IS NOT NULL")
+    keyed = changes.select(*EVENT_KEY, "op", "changed_at", "key1", "key2", "old_key1", "old_key2", "old_row")
+    undoable = checkpoint(keyed.where("op != 'U' OR old_key1 IS NOT NULL AND old_key2 IS NOT NULL").distinct())
     cuts = undoable.where(F.col("changed_at") >= moment(time)).groupBy("source_id").agg(F.min("seq").alias("cut"))
     undone = spread_join(undoable, cuts, ["source_id"], number_block("seq")).where("seq >= cut")
 
@@ -102,7 +105,7 @@ def reconcile_feed(feed: DataFrame, tables: Tables, catalog: Catalog) -> DataFra
     The ``finding`` is ``missing``, ``undeleted``, or ``different`` with the ``differing`` columns.
     """
     compared = with_current_row(latest_images(feed, catalog), tables, catalog)
-    expected = compared.withColumn("expected", once(parse_object(F.when(F.col("row_found"), F.col("image")))))
+    expected = with_object(compared, "expected", F.when(F.col("row_found"), F.col("image")))
     differing = F.expr("filter(payload, pair -> NOT deleted AND pair.value != coalesce(expected[pair.name], '')).name")
     finding = (
         F.when(F.expr("NOT deleted AND NOT row_found"), "missing")
@@ -113,14 +116,14 @@ def reconcile_feed(feed: DataFrame, tables: Tables, catalog: Catalog) -> DataFra
     return judged.where("finding IS NOT NULL").select(*ROW_KEY, "last_seq", "finding", "differing")
 
 
-def key_lineage(feed: DataFrame, catalog: Catalog, scratch: Scratch) -> DataFrame:
+def key_lineage(feed: DataFrame, catalog: Catalog) -> DataFrame:
     """Follow each rename through the later renames of the same row to the row's last key.
 
     Every pass joins each unfinished stretch of a chain to the stretch that follows it, which doubles its
     length. A chain of n renames takes log2(n) passes, and each pass writes only what was unfinished.
     """
     finished = []
-    stretches = scratch.keep(_first_hops(renames(feed, catalog)))
+    stretches = checkpoint(_first_hops(checkpoint(renames(feed, catalog))))
     while not (unfinished := stretches.where("next_seq IS NOT NULL")).isEmpty():
         following = union_all([*finished, stretches]).selectExpr(
             "source_id", "seq AS next_seq", "struct(final_key1, final_key2, last_seq, hops, next_seq) AS rest"
@@ -129,7 +132,7 @@ def key_lineage(feed: DataFrame, catalog: Catalog, scratch: Scratch) -> DataFram
         extended["hops"] = F.expr("hops + rest.hops")
         finished.append(stretches.where("next_seq IS NULL"))
         joined = unfinished.join(following, ["source_id", "next_seq"])
-        stretches = scratch.keep(joined.withColumns(extended).select(*stretches.columns))
+        stretches = checkpoint(joined.withColumns(extended).select(*stretches.columns))
     return union_all([*finished, stretches]).drop("next_seq")
 
 

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwire.functions.json_text import once, parse_object
+from tillwire.functions.json_text import with_object
 from tillwire.functions.states import FAILED
+from tillwire.functions.structs import with_costly
 from tillwire.functions.text import parse_integer, parse_time
+from tillwire.operators.sizing import share_out
 from tillwire.operators.skew import first_rows
 from tillwire.schemas import ENTRY_KEY, EVENT_KEY
 
@@ -52,7 +54,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
         "applied_date": F.col("_body.resultItem.APPLIED_DATE"),
         "has_item": F.isnotnull("_body.item"),
     }
-    parsed = replies.withColumn("_body", once(parse_object(F.when(is_json, F.col("body")), _BODY)))
+    parsed = with_object(share_out(replies, EVENT_KEY), "_body", F.when(is_json, F.col("body")), _BODY)
     return parsed.withColumns(fields).drop("_body")
 
 
@@ -69,7 +71,7 @@ def judge_replies(replies: DataFrame) -> DataFrame:
     date_is_booked = accepted | F.expr("phase = 'apply'")
     is_booked = F.expr("phase IN ('store', 'apply') AND error IS NULL")
     lost = F.isnotnull("fault") | (is_booked & (bad_state | (date_is_booked & bad_date)))
-    judged = parse_replies(replies).withColumn("transport_failure", lost)
+    judged = with_costly(parse_replies(replies), transport_failure=lost)
     return judged.withColumn("ok", accepted & F.expr("error IS NULL AND NOT transport_failure"))
 
 
@@ -78,8 +80,8 @@ def reply_outcomes(replies: DataFrame, *columns: str | Column) -> DataFrame:
     return judge_replies(replies).select(*EVENT_KEY, *columns).distinct()
 
 
-def classify_acks(replies: DataFrame) -> DataFrame:
-    """What the till books for each store or apply reply, once per reply.
+def decode_acks(replies: DataFrame) -> DataFrame:
+    """What the till books for each store or apply reply, as ``ACK_COLUMNS``.
 
     A transport failure is not ``booked``. Any other reply gives a ``status``, ``msg`` and ``applied_at``.
     A refusal leaves a stored entry failed and an unsent one unsent. A reply that is not ``ok`` can still
@@ -97,7 +99,12 @@ def classify_acks(replies: DataFrame) -> DataFrame:
         "msg": F.when(booked, F.when(answered, answer).otherwise(refusal)),
         "applied_at": F.when(dated, F.col("applied_date").try_cast("timestamp_ntz")),
     }
-    return judge_replies(about_entries(replies)).withColumns(ack).select(*ACK_COLUMNS).distinct()
+    return judge_replies(about_entries(replies)).withColumns(ack).select(*ACK_COLUMNS)
+
+
+def classify_acks(replies: DataFrame) -> DataFrame:
+    """``decode_acks`` for replies that may come more than once."""
+    return decode_acks(replies).distinct()
 
 
 def classify_store_acks(replies: DataFrame) -> DataFrame:

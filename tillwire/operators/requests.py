@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwire.catalog import Catalog
-from tillwire.functions.json_text import named, once, parse_object, to_object
+from tillwire.functions.json_text import to_object, with_object
+from tillwire.functions.structs import named
 from tillwire.functions.text import format_time, parse_integer, parse_time
 from tillwire.operators.rows import with_row_key
 
@@ -88,7 +89,7 @@ def parse_requests(lines: DataFrame) -> DataFrame:
         "pos_name": F.col("_body.POS_Name"),
         "values": F.col("_body.SyncDataOutValues"),
     }
-    parsed = lines.withColumn("_body", once(parse_object(F.col("request"), fields)))
+    parsed = with_object(lines, "_body", F.col("request"), fields)
     return parsed.withColumns(columns).drop("_body")
 
 

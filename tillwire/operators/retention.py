@@ -13,20 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwire.catalog import Catalog
-from tillwire.functions.json_text import named
 from tillwire.functions.keys import stored_key
 from tillwire.functions.states import is_applied, is_pending
-from tillwire.operators.rows import (
-    Tables,
-    current_keys,
-    flag_keys,
-    keyed_rows,
-    naming_entries,
-    union_all,
-    with_row_key,
-)
-from tillwire.operators.skew import earlier, later, number_block, number_rows, running, spread_join
+from tillwire.functions.structs import named
+from tillwire.operators.rows import Tables, current_keys, flag_keys, keyed_rows, naming_entries, union_all, with_row_key
+from tillwire.operators.sizing import spread_join
+from tillwire.operators.skew import earlier, later, number_block, number_rows, running
 from tillwire.schemas import ENTRY_KEY, ROW_KEY
+from tillwire.sources.scratch import checkpoint
 
 
 def cutoff_date(now: datetime, retention_days: int) -> date:
@@ -52,7 +46,7 @@ def released_entries(outbox: DataFrame, anchors: DataFrame, catalog: Catalog) ->
 
     Undelivered entries below an anchor are passed over and hold nothing up.
     """
-    last_anchors = anchors.groupBy("source_id").agg(F.max("id").alias("last_anchor_id"))
+    last_anchors = checkpoint(anchors.groupBy("source_id").agg(F.max("id").alias("last_anchor_id")))
     delivered = spread_join(outbox.where(is_applied()), last_anchors, ["source_id"], number_block("id"))
     return with_row_key(delivered.where("id <= last_anchor_id"), catalog).select("id", *ROW_KEY)
 
@@ -66,7 +60,7 @@ def purge_plan(outbox: DataFrame, anchors: DataFrame) -> DataFrame:
     flagged = delivered.join(anchors.select(*ENTRY_KEY, F.lit(True).alias("is_anchor")), ENTRY_KEY, "left")
     is_anchor = F.col("is_anchor")
     spans = running(
-        number_rows(flagged, ["source_id"], ["id"], "place"),
+        number_rows(checkpoint(flagged), ["source_id"], ["id"], "place"),
         ["source_id"],
         ["id"],
         anchor_id=later(F.min, F.when(is_anchor, F.col("id")), inclusive=True),
@@ -85,7 +79,10 @@ def _pending_by_row(outbox: DataFrame, catalog: Catalog) -> DataFrame:
 def spare_pending(plan: DataFrame, outbox: DataFrame, catalog: Catalog) -> DataFrame:
     """Mark as ``spared`` the planned entries whose row an undelivered entry, ``pending_id``, still needs."""
     pending = _pending_by_row(outbox, catalog).drop("pending_entries")
-    return spread_join(plan, pending, ROW_KEY, number_block("id"), "left").withColumn("spared", F.isnotnull("pending_id"))
+    # Few rows are both planned and pending, so this usually spares the plan its shuffle.
+    contested = checkpoint(pending.join(plan.select(*ROW_KEY).distinct(), ROW_KEY, "left_semi"))
+    marked = spread_join(plan, contested, ROW_KEY, number_block("id"), "left")
+    return marked.withColumn("spared", F.isnotnull("pending_id"))
 
 
 def doomed_rows(plan: DataFrame, outbox: DataFrame, tables: Tables, catalog: Catalog) -> DataFrame:

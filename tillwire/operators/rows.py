@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwire.catalog import Catalog
-from tillwire.functions.keys import entry_key, stored_key
+from tillwire.functions.keys import entry_key2, stored_key
 from tillwire.functions.payloads import empty_payload, image_payload, row_payload
+from tillwire.functions.structs import with_costly
+from tillwire.operators.sizing import Probe
 from tillwire.schemas import ROW_KEY
 
 type Tables = Mapping[str, DataFrame]
@@ -34,9 +36,21 @@ def current_keys(tables: Tables, catalog: Catalog) -> DataFrame:
     return union_all(keyed_rows(tables, catalog, dataset) for dataset in catalog.datasets)
 
 
+def narrow_tables(tables: Tables, catalog: Catalog, keyed: DataFrame) -> Tables:
+    """The tracked tables, thinned out to about the rows that ``keyed`` names if those are few."""
+    probe = Probe(keyed)
+
+    def narrowed(dataset: str) -> DataFrame:
+        key = stored_key(catalog.tables_in(dataset)[0])
+        added = [name for name in key if name not in tables[dataset].columns]
+        return probe.narrow(tables[dataset].withColumns(key), ROW_KEY).drop(*added)
+
+    return {dataset: narrowed(dataset) for dataset in catalog.datasets}
+
+
 def with_row_key(entries: DataFrame, catalog: Catalog) -> DataFrame:
     """Outbox entries with ``key1`` and ``key2``; ``key2`` is null for an entry that names no row."""
-    return entries.withColumns(entry_key(catalog))
+    return with_costly(entries.withColumn("key1", F.col("key1_val")), key2=entry_key2(catalog))
 
 
 def naming_entries(entries: DataFrame, catalog: Catalog) -> DataFrame:

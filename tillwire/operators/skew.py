@@ -1,4 +1,4 @@
-"""Ranks, running values, percentiles and lookups for groups of any size.
+"""Ranks, running values and percentiles for groups of any size.
 
 A window over a till sorts that till in one task, and one till may hold a third of all rows. Here a
 group is cut into *blocks* of neighbouring order values. Rows are sorted within their block only, and
@@ -122,10 +122,12 @@ def number_rows(
         sizes = sizes.join(after, list(keys), "left")
         offset += F.coalesce("last_id", F.lit(0))
     offsets = sizes.select(*block_key, offset.alias("_offset"))
-    if limit is not None:
-        offsets = offsets.where(F.col("_offset") < limit)
-    number = F.col("_offset") + F.row_number().over(Window.partitionBy(*block_key).orderBy(*order))
-    numbered = blocked.join(offsets, block_key).withColumn(name, number).drop("_block", "_offset")
+    if limit is None:
+        placed = blocked.join(offsets.where("_offset != 0"), block_key, "left")
+    else:
+        placed = blocked.join(offsets.where(F.col("_offset") < limit), block_key)
+    number = F.coalesce("_offset", F.lit(0)) + F.row_number().over(Window.partitionBy(*block_key).orderBy(*order))
+    numbered = placed.withColumn(name, number).drop("_block", "_offset")
     return numbered if limit is None else numbered.where(F.col(name) <= limit)
 
 
@@ -159,25 +161,3 @@ def exact_percentiles(
         F.min(F.when(F.col(name).between(1, F.col("_reached")), F.col(value))).alias(name) for name in percents
     )
     return reached.groupBy(*keys).agg(*picks)
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
-def spread_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], block: Column, how: str = "inner"
-) -> DataFrame:
-    """Join a ``lookup`` that has one row per key, without gathering a key's ``rows`` in one task.
-
-    A lookup within the broadcast threshold is broadcast. Beyond it, each lookup row is repeated once
-    per ``block`` in which its key occurs, and the join runs on key and block. That reads the key columns
-    of ``rows`` a second time.
-    """
-    if _fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    blocked = rows.withColumn("_block", block)
-    per_block = blocked.select(*keys, "_block").distinct().join(lookup, list(keys))
-    return blocked.join(per_block, [*keys, "_block"], how).drop("_block")

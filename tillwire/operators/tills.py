@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwire.catalog import Catalog
-from tillwire.operators.skew import number_block, spread_join
+from tillwire.operators.sizing import spread_join
+from tillwire.operators.skew import number_block
 
 
 def resolve_sources(tills: DataFrame, catalog: Catalog) -> DataFrame:

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwire.operators.replies import classify_acks, merge_acks
-from tillwire.plans.ledgers import saved, unhandled
+from tillwire.operators.sizing import Probe
+from tillwire.plans.ledgers import unhandled
 from tillwire.schemas import ENTRY_KEY, EVENT_KEY
 from tillwire.sources.scratch import Scratch
 from tillwire.sources.warehouse import Append, Replace, Upsert, Warehouse
 
+_ANSWERED_ENTRY = ["source_id", "entry_id"]
+
 
 def book_replies(warehouse: Warehouse, replies: DataFrame, rewrite: bool = True) -> None:
     """Book each store and apply reply once, in whatever order and batches the replies come.
@@ -24,18 +27,23 @@ def book_replies(warehouse: Warehouse, replies: DataFrame, rewrite: bool = True)
     Args:
         rewrite: write the outbox anew; otherwise write only the entries that change.
     """
-    outbox = warehouse.read("outbox")
-    acks = unhandled(classify_acks(replies), warehouse, "booked_replies", "quarantined_replies")
-    entries = outbox.selectExpr("source_id", "id AS entry_id", "true AS known")
+    outbox, booked_before = warehouse.read("outbox"), warehouse.saved("booked_replies")
+    probe = Probe(replies.selectExpr("source_id", "entry_id", "entry_id AS id"))
+    concerned = probe.narrow(outbox, ENTRY_KEY)
+    if booked_before is not None:
+        booked_before = probe.narrow(booked_before, _ANSWERED_ENTRY)
+
+    acks = classify_acks(unhandled(replies, warehouse, "booked_replies", "quarantined_replies"))
+    entries = concerned.selectExpr("source_id", "id AS entry_id", "true AS known")
     reason = F.when(~F.col("booked"), "transport_failure").when(F.isnull("known"), "no_entry")
     with Scratch(warehouse.spark) as scratch:
-        judged = scratch.keep(acks.join(entries, ["source_id", "entry_id"], "left").withColumn("reason", reason))
+        judged = scratch.keep(acks.join(entries, _ANSWERED_ENTRY, "left").withColumn("reason", reason))
         bookable, refused = judged.where("reason IS NULL"), judged.where("reason IS NOT NULL")
-        merged = merge_acks(outbox, bookable, saved(warehouse, "booked_replies"), changed_only=not rewrite)
         if rewrite:
-            writes = [Replace("outbox", merged, by_till=True)]
+            writes = [Replace("outbox", merge_acks(outbox, bookable, booked_before), by_till=True)]
         else:
-            writes = [*warehouse.adopt("outbox", by_till=True), Upsert("outbox", merged, ENTRY_KEY)]
+            changed = merge_acks(concerned, bookable, booked_before, changed_only=True)
+            writes = [*warehouse.adopt("outbox", by_till=True), Upsert("outbox", changed, ENTRY_KEY)]
         warehouse.commit(
             *writes,
             Append("booked_replies", bookable.select(*EVENT_KEY, "entry_id")),

@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 from tillwire.catalog import Catalog, ParentLink
 from tillwire.operators import capture
 from tillwire.operators.feed import is_echo, is_tracked, screen_changes
-from tillwire.plans.ledgers import saved, unhandled
+from tillwire.plans.ledgers import unhandled
 from tillwire.schemas import ENTRY_HEADER, EVENT_KEY, OUTBOX_COLUMNS
 from tillwire.settings import Settings
-from tillwire.sources.scratch import Scratch
+from tillwire.sources.scratch import Scratch, checkpoint
 from tillwire.sources.warehouse import Append, Replace, Warehouse, Write
 
 
 def last_ids(warehouse: Warehouse) -> DataFrame:
     """Each till's last issued outbox id. Every job that adds or removes entries saves it."""
-    known = saved(warehouse, "last_ids")
+    known = warehouse.saved("last_ids")
     return capture.last_issued_ids(warehouse.read("outbox")) if known is None else known
 
 
@@ -40,14 +40,15 @@ def prepare_capture(
 
     Unsound changes to tracked tables are quarantined with their images and a ``reason``.
     """
-    screened = screen_changes(feed.where(is_tracked(catalog)), catalog).withColumnRenamed("fault", "reason")
+    arrived = unhandled(feed.where(is_tracked(catalog)), warehouse, "captured_changes", "quarantined_changes")
+    screened = screen_changes(arrived, catalog).withColumnRenamed("fault", "reason")
     unsound = F.isnotnull("reason")
     narrowed = (
         screened.where(unsound | ~is_echo(catalog))
         .withColumns({name: F.when(unsound, F.col(name)) for name in ("old_row", "new_row")})
         .drop("image")
     )
-    fresh = scratch.keep(unhandled(narrowed.distinct(), warehouse, "captured_changes", "quarantined_changes"))
+    fresh = scratch.keep(narrowed.distinct())
     changes = capture.with_entry_header(fresh.where(~unsound), catalog, F.col("changed_at"))
     entries = scratch.keep(capture.issue_entries(changes.select(*EVENT_KEY, *ENTRY_HEADER), last_ids(warehouse)))
     return entries, [
@@ -65,8 +66,9 @@ def capture_feed(warehouse: Warehouse, settings: Settings) -> None:
 
 
 def _enqueue(warehouse: Warehouse, keys: DataFrame, settings: Settings) -> DataFrame:
-    entries = capture.backfill_outbox(keys, last_ids(warehouse), settings.catalog, settings.now)
-    entries = Scratch(warehouse.spark).keep(entries)
+    with Scratch(warehouse.spark) as scratch:
+        numbered = capture.backfill_outbox(scratch.keep(keys), last_ids(warehouse), settings.catalog, settings.now)
+        entries = checkpoint(numbered)
     warehouse.commit(*_append_entries(warehouse, entries))
     return entries
 
@@ -88,5 +90,4 @@ def enqueue_unlogged(warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Enqueue every row that was never logged, as after installing capture; return the new entries."""
     tables = warehouse.read_all(settings.catalog.datasets)
     keys = capture.unlogged_keys(tables, warehouse.read("outbox"), warehouse.read("change_feed"), settings.catalog)
-    with Scratch(warehouse.spark) as scratch:
-        return _enqueue(warehouse, scratch.keep(keys), settings)
+    return _enqueue(warehouse, keys, settings)

@@ -56,7 +56,7 @@ def export_store_requests(warehouse: Warehouse, settings: Settings) -> None:
     with Scratch(warehouse.spark) as scratch:
         requests = scratch.keep(store_requests(warehouse, settings).select(*columns))
         warehouse.commit(
-            ReplaceRequests("store_requests", requests),
+            ReplaceRequests("store_requests", requests, by_till=True),
             Replace("store_requests_index", requests.select(*ENTRY_KEY, "position", "row_found")),
             Replace("rowless_entries", requests.where("NOT row_found").select(*ENTRY_KEY, *ENTRY_HEADER, "lookup")),
             report_skipped_tills(warehouse, settings),
@@ -69,7 +69,7 @@ def export_apply_requests(warehouse: Warehouse, settings: Settings) -> None:
         pending = apply_requests(warehouse, settings, warehouse.read("outbox"))
         requests = scratch.keep(pending.select(*ENTRY_KEY, "position", "status", "request"))
         warehouse.commit(
-            ReplaceRequests("apply_requests", requests),
+            ReplaceRequests("apply_requests", requests, by_till=True),
             Replace("apply_requests_index", requests.drop("request")),
             report_skipped_tills(warehouse, settings),
         )

@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwire.catalog import InboundTarget
 from tillwire.operators import inbound
 from tillwire.operators.requests import receipt
+from tillwire.operators.sizing import Probe
 from tillwire.operators.tills import named_tills, with_identity
-from tillwire.plans.ledgers import saved, unhandled
-from tillwire.schemas import ENTRY_KEY, EVENT_KEY, INBOX_COLUMNS, MESSAGE_HEADER
+from tillwire.plans.ledgers import unhandled
+from tillwire.schemas import EVENT_KEY, INBOX_COLUMNS, MESSAGE_HEADER
 from tillwire.session import in_parallel
 from tillwire.settings import Settings
 from tillwire.sources.scratch import Scratch
@@ -39,29 +41,38 @@ def prepare_inbound(
     """The writes of ``receive_changes``, for a job that commits them along with its own."""
     target = settings.catalog.inbound
     stored = warehouse.read(target.dataset)
-    key = ["source_id", target.key.lower()]
-
-    screened = inbound.screen_items(replies, target, stored.schema)
-    screened = screened.withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
-    items = scratch.keep(unhandled(screened, warehouse, "handled_items"))
+    polls = unhandled(replies.where("phase = 'poll'"), warehouse, "handled_items")
+    screened = inbound.screen_items(polls, target, stored.schema)
+    items = scratch.keep(screened.withColumn("body", F.when(F.isnotnull("reason"), F.col("body"))))
 
     messages = items.where("is_message").select(*EVENT_KEY, *MESSAGE_HEADER, "reason")
     received = inbound.received_entries(warehouse.read("inbox"), messages)
     marked = inbound.mark_inbox_applied(received, settings.now).select(*INBOX_COLUMNS)
-    folded = inbound.fold_patches(items.where("reason IS NULL"), target, stored.schema, saved(warehouse, "inbound_patches"))
+    accepted = items.where("reason IS NULL")
+    folded = inbound.fold_patches(accepted, target, stored.schema, warehouse.saved("inbound_patches"))
     entries, patches = in_parallel(warehouse.spark, scratch.keep, [marked, folded])
 
-    changed = inbound.upsert_rows(inbound.live_rows(stored, target), patches, target, changed_only=True)
-    flag = {target.current_flag: F.lit(True)} if target.current_flag else {}
     latest = inbound.latest_entries(entries)
-    addressed = with_identity(entries if every_message else latest, named_tills(warehouse.read("tills"), settings.catalog))
+    named = named_tills(warehouse.read("tills"), settings.catalog)
+    acknowledged = with_identity(entries if every_message else latest, named)
     return [
-        *warehouse.adopt(target.dataset),
-        Upsert(target.dataset, changed.withColumns(flag).select(*stored.columns), [*key, *flag]),
-        Upsert("inbound_patches", patches, key),
+        *_patch_target(warehouse, stored, patches, target),
         *warehouse.adopt("inbox"),
         Upsert("inbox", latest, inbound.CHANGE_KEY),
-        AppendRequests("inbound_receipts", addressed.select(*ENTRY_KEY, receipt().alias("request"))),
+        AppendRequests("inbound_receipts", acknowledged.select(receipt().alias("request"))),
         Append("handled_items", items.select(*EVENT_KEY)),
         Append("quarantined_items", items.where("reason IS NOT NULL").select(*EVENT_KEY, "chid", "reason", "body")),
     ]
+
+
+def _patch_target(warehouse: Warehouse, stored: DataFrame, patches: DataFrame, target: InboundTarget) -> list[Write]:
+    """The writes of the target's changed rows, and of the patches that later batches build on."""
+    key = ["source_id", target.key.lower()]
+    rows = Probe(patches).narrow(inbound.live_rows(stored, target), key)
+    changed = inbound.upsert_rows(rows, patches, target, changed_only=True)
+    flag = {target.current_flag: F.lit(True)} if target.current_flag else {}
+    return [
+        *warehouse.adopt(target.dataset),
+        Upsert(target.dataset, changed.withColumns(flag).select(*stored.columns), [*key, *flag]),
+        Upsert("inbound_patches", patches, key),
+    ]

@@ -5,19 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillwire.operators.rows import union_all
+from tillwire.operators.sizing import Probe
 from tillwire.schemas import EVENT_KEY
 from tillwire.sources.warehouse import Warehouse
 
 
-def saved(warehouse: Warehouse, name: str) -> DataFrame | None:
-    """A table that an earlier run has saved, or None before the first run."""
-    return warehouse.read(name) if name in warehouse.saved_tables else None
-
-
 def unhandled(events: DataFrame, warehouse: Warehouse, *ledgers: str) -> DataFrame:
-    """The ``events`` that none of the ledgers lists.
+    """The raw ``events`` that none of the ledgers lists, so that only these are parsed.
 
     A highest handled ``seq`` would not do, since rows can arrive days after those that follow them.
     """
     handled = [warehouse.read(name).select(*EVENT_KEY) for name in ledgers if name in warehouse.saved_tables]
-    return events.join(union_all(handled), EVENT_KEY, "left_anti") if handled else events
+    if not handled:
+        return events
+    return events.join(Probe(events).narrow(union_all(handled), EVENT_KEY), EVENT_KEY, "left_anti")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwire.catalog import Catalog
 from tillwire.operators.feed import is_tracked, screen_changes, suppress_echo
 from tillwire.operators.replica import latest_images, newer_images
-from tillwire.plans.ledgers import saved, unhandled
+from tillwire.plans.ledgers import unhandled
 from tillwire.schemas import ROW_KEY
 from tillwire.sources.warehouse import Append, Upsert, Warehouse
 
@@ -16,10 +16,10 @@ from tillwire.sources.warehouse import Append, Upsert, Warehouse
 def merge_into_replica(warehouse: Warehouse, batch: DataFrame, catalog: Catalog) -> None:
     """Merge a batch of the feed into the copy. Batches may come in any order and more than once."""
     incoming = latest_images(suppress_echo(batch, catalog), catalog)
-    replica = saved(warehouse, "replica")
-    screened = screen_changes(batch.where(is_tracked(catalog)), catalog)
+    replica = warehouse.saved("replica")
+    screened = screen_changes(unhandled(batch.where(is_tracked(catalog)), warehouse, "replica_quarantine"), catalog)
     unsound = screened.where("fault IS NOT NULL").select(*batch.columns, F.col("fault").alias("reason"))
     warehouse.commit(
         Upsert("replica", incoming if replica is None else newer_images(incoming, replica), ROW_KEY),
-        Append("replica_quarantine", unhandled(unsound.distinct(), warehouse, "replica_quarantine")),
+        Append("replica_quarantine", unsound.distinct()),
     )

@@ -10,20 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwire.functions.states import is_pending, is_unapplied, is_unsent
+from tillwire.functions.states import is_applied, is_pending, is_unapplied, is_unsent
 from tillwire.operators.catch_up import catch_up
 from tillwire.operators.delivery import deliver_requests, phase_outcomes, recorded_service
-from tillwire.operators.replies import classify_acks, merge_acks
+from tillwire.operators.replies import decode_acks, merge_acks
 from tillwire.operators.rows import union_all
 from tillwire.operators.tills import named_tills
 from tillwire.plans.export import apply_requests, poll_requests, report_skipped_tills, store_requests
 from tillwire.plans.inbound import prepare_inbound
-from tillwire.plans.ledgers import saved
 from tillwire.schemas import EVENT_KEY
 from tillwire.settings import Settings
 from tillwire.sources.scratch import Scratch
 from tillwire.sources.service import Service, http_service
-from tillwire.sources.warehouse import Append, Replace, Warehouse
+from tillwire.sources.warehouse import Append, Replace, Warehouse, Write
 
 PHASES = ("poll", "store", "apply")
 
@@ -32,7 +31,7 @@ def configured_service(warehouse: Warehouse, settings: Settings) -> Service:
     """The service at the configured address, or else the recorded replies that no session has used yet."""
     if settings.service_url:
         return http_service(settings.service_url, settings.service_timeout, settings.service_headers)
-    replies, log = warehouse.read("service_replies"), saved(warehouse, "request_log")
+    replies, log = warehouse.read("service_replies"), warehouse.saved("request_log")
     if log is not None:
         replies = replies.join(log.selectExpr("source_id", "reply_seq AS seq"), EVENT_KEY, "left_anti")
     return recorded_service(replies)
@@ -71,7 +70,7 @@ def run_session(
     replies = _session_replies(warehouse, run_id)
     with Scratch(warehouse.spark) as scratch:
         warehouse.commit(
-            Replace("outbox", merge_acks(warehouse.read("outbox"), classify_acks(replies)), by_till=True),
+            _book_on_queues(warehouse.read("outbox"), decode_acks(replies)),
             *prepare_inbound(warehouse, replies, settings, scratch, every_message=True),
             report_skipped_tills(warehouse, settings),
             progress={"sync": {**state, "finished": True}},
@@ -84,11 +83,20 @@ def _requests(warehouse: Warehouse, settings: Settings, run_id: int, phase: str)
         return poll_requests(warehouse, settings)
     if phase == "store":
         return store_requests(warehouse, settings)
-    stored = classify_acks(_session_replies(warehouse, run_id))
-    return apply_requests(warehouse, settings, merge_acks(warehouse.read("outbox").where(is_pending()), stored))
+    # A store reply with a status is the last for its entry, so the apply queue is known without booking it.
+    stored = decode_acks(_session_replies(warehouse, run_id)).selectExpr("source_id", "entry_id AS id", "status")
+    waiting = warehouse.read("outbox").select(*stored.columns).union(stored).where(is_unapplied())
+    return apply_requests(warehouse, settings, waiting)
+
+
+def _book_on_queues(outbox: DataFrame, acks: DataFrame) -> Write:
+    """The outbox after a session's ``acks``. They concern queued entries only, so the others skip the join."""
+    booked = merge_acks(outbox.where(is_pending()), acks)
+    return Replace("outbox", outbox.where(is_applied()).unionByName(booked), by_till=True)
 
 
 def session_log(warehouse: Warehouse, run_id: int) -> DataFrame:
+    """Every request that one session has made, with its reply."""
     return warehouse.read("request_log").where(F.col("run_id") == run_id)
 
 
@@ -99,13 +107,17 @@ def _session_replies(warehouse: Warehouse, run_id: int) -> DataFrame:
     """
     place = "(run_id * 2 + int(phase = 'apply')) * 4294967296 + request_no"
     seq = F.expr(f"coalesce(if(phase = 'poll', reply_seq, NULL), {place})")
-    return session_log(warehouse, run_id).select("source_id", seq.alias("seq"), "phase", "entry_id", "replied_at", "content_type", "body")
+    reply = ["phase", "entry_id", "replied_at", "content_type", "body"]
+    return session_log(warehouse, run_id).select("source_id", seq.alias("seq"), *reply)
 
 
-def session_outcomes(warehouse: Warehouse, settings: Settings, run_id: int, phases: tuple[str, ...] = PHASES) -> DataFrame:
+def session_outcomes(
+    warehouse: Warehouse, settings: Settings, run_id: int, phases: tuple[str, ...] = PHASES
+) -> DataFrame:
     """Per named till and phase: the requests of a session, how many succeeded and why the phase ended."""
     named = named_tills(warehouse.read("tills"), settings.catalog)
-    return phase_outcomes(session_log(warehouse, run_id), named, list(phases), settings.request_budget, settings.failure_limit)
+    log = session_log(warehouse, run_id)
+    return phase_outcomes(log, named, list(phases), settings.request_budget, settings.failure_limit)
 
 
 def waiting_requests(warehouse: Warehouse, settings: Settings) -> DataFrame:
@@ -130,7 +142,7 @@ def sync_until_drained(warehouse: Warehouse, settings: Settings) -> None:
     replies = warehouse.read("service_replies")
     with Scratch(warehouse.spark) as scratch:
         summary, acks = catch_up(outbox, named, replies, settings.request_budget, settings.failure_limit, scratch)
-        warehouse.commit(Replace("outbox", merge_acks(outbox, acks), by_till=True), Replace("catch_up", summary))
+        warehouse.commit(_book_on_queues(outbox, acks), Replace("catch_up", summary))
 
 
 def catch_up_report(warehouse: Warehouse, settings: Settings) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwire.catalog import TICKET_LINES, TICKETS
+from tillwire.catalog import TICKETS, TICKET_LINES
 from tillwire.operators import capture, feed
 from tillwire.plans.capture import backfill, capture_feed, enqueue_unlogged
 from tillwire.queries.common import CATALOG, SETTINGS, fresh_warehouse, read, tracked_tables

@@ -13,7 +13,6 @@ from tillwire.operators.rows import union_all
 from tillwire.plans.replica import merge_into_replica
 from tillwire.queries.common import CATALOG, fresh_warehouse, read, tracked_tables
 from tillwire.reports import quality
-from tillwire.sources.scratch import Scratch
 from tillwire.sources.warehouse import Replace
 from tillwire.streaming.replay import with_batch
 
@@ -52,7 +51,7 @@ def reconcile_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each former key of a row, mapped to the last key that the row was given."""
-    return replica.key_lineage(read(spark, data_dir, "change_feed"), CATALOG, Scratch(spark))
+    return replica.key_lineage(read(spark, data_dir, "change_feed"), CATALOG)
 
 
 def column_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ def build_inbound_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     named = named_tills(warehouse.read("tills"), CATALOG)
     warehouse.commit(Replace("receipt_index", inbound.build_inbound_receipts(warehouse.read("inbox"), messages, named)))
     receipts = warehouse.read("receipt_index")
-    warehouse.commit(ReplaceRequests("inbound_receipts", receipts.where("error IS NULL")))
+    warehouse.commit(ReplaceRequests("inbound_receipts", receipts.where("error IS NULL"), by_till=True))
     return receipts
 
 

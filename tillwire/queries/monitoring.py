@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwire.queries.common import CATALOG, SETTINGS, fresh_warehouse, read
 from tillwire.reports import backlog, churn, service
-from tillwire.sources.scratch import Scratch
 from tillwire.sources.warehouse import Replace
 
 LATENCY_PERCENTILES = (50, 90, 99)
@@ -83,4 +82,4 @@ def approx_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few rows whose constant updates flood the outbox."""
-    return churn.hot_rows(read(spark, data_dir, "outbox"), CATALOG, Scratch(spark))
+    return churn.hot_rows(read(spark, data_dir, "outbox"), CATALOG)

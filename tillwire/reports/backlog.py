@@ -8,10 +8,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwire.catalog import PAYMENTS, RECEIPT_PURPOSE_LINKS, RECEIPTS, TICKET_LINES, TICKETS, Catalog
+from tillwire.catalog import PAYMENTS, RECEIPTS, RECEIPT_PURPOSE_LINKS, TICKETS, TICKET_LINES, Catalog
 from tillwire.functions.clock import moment, seconds_between
-from tillwire.functions.json_text import named
 from tillwire.functions.states import is_applied, is_pending, is_unapplied, is_unsent
+from tillwire.functions.structs import named
 from tillwire.operators.rows import naming_entries
 from tillwire.operators.skew import exact_percentiles, seconds_block
 

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from tillwire.catalog import Catalog, InboundTarget
 from tillwire.functions.clock import minute_number
-from tillwire.functions.json_text import changed_members, member_names, named, once, parse_object
+from tillwire.functions.json_text import changed_members, member_names, with_object
 from tillwire.functions.states import is_applied
+from tillwire.functions.structs import named
 from tillwire.operators.feed import suppress_echo
 from tillwire.operators.inbound import CHANGE_KEY, latest_entries
 from tillwire.operators.rows import union_all
-from tillwire.operators.skew import earlier, exact_percentiles, later, number_block, running, spread_join
+from tillwire.operators.sizing import spread_join
+from tillwire.operators.skew import earlier, exact_percentiles, later, number_block, running
 from tillwire.schemas import ENTRY_KEY, EVENT_KEY
 
 # One column of one product in one till.
@@ -50,10 +52,9 @@ def inbound_conflicts(feed: DataFrame, accepted: DataFrame, catalog: Catalog) ->
         (F.col("table_name") == catalog.inbound.name) & F.expr("op = 'U' AND changed_at IS NOT NULL")
     )
     old, new = F.col("old"), F.col("new")
+    images = with_object(with_object(updates, "old", F.col("old_row")), "new", F.col("new_row"))
     edits = (
-        updates.withColumn("old", once(parse_object(F.col("old_row"))))
-        .withColumn("new", once(parse_object(F.col("new_row"))))
-        .withColumns({"product": new[catalog.inbound.key], "column_name": F.explode(changed_members(old, new))})
+        images.withColumns({"product": new[catalog.inbound.key], "column_name": F.explode(changed_members(old, new))})
         .selectExpr(*_CELL, "seq", "new[column_name] AS local_value", "changed_at AS at", "false AS inbound")
         .distinct()
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwire.catalog import Catalog
 from tillwire.operators.rows import naming_entries
 from tillwire.schemas import ROW_KEY
-from tillwire.sources.scratch import Scratch
+from tillwire.sources.scratch import checkpoint
 
 # A sketch has 2 ** 14 registers: at most 16 KB, with a standard error below one percent.
 _SKETCH_BITS = 14
@@ -36,7 +36,7 @@ def changed_row_estimates(sketches: DataFrame) -> DataFrame:
     return weeks.where("entries IS NOT NULL")
 
 
-def hot_rows(outbox: DataFrame, catalog: Catalog, scratch: Scratch, one_in: int = 5000, at_least: int = 3) -> DataFrame:
+def hot_rows(outbox: DataFrame, catalog: Catalog, one_in: int = 5000, at_least: int = 3) -> DataFrame:
     """The rows that ``at_least`` entries name, and no fewer than one in ``one_in`` of all entries.
 
     A first pass counts entries in a fixed number of hashed counters. A hot row's counter must reach the
@@ -44,7 +44,7 @@ def hot_rows(outbox: DataFrame, catalog: Catalog, scratch: Scratch, one_in: int
     """
     counter = F.pmod(F.xxhash64(*ROW_KEY), F.lit(one_in * _COUNTERS_PER_HOT_ROW))
     entries = naming_entries(outbox, catalog).select(*ROW_KEY, counter.alias("counter"))
-    counters = scratch.keep(entries.groupBy("counter").count())
+    counters = checkpoint(entries.groupBy("counter").count())
     total = counters.agg(F.sum("count")).first()[0] or 0
     threshold = max(at_least, -(-total // one_in))
     # No more than ``one_in`` counters can reach the threshold, which bounds the broadcast.

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwire.catalog import Catalog
-from tillwire.functions.json_text import changed_members, member_names, named, once, parse_object
+from tillwire.functions.json_text import changed_members, member_names, with_object
 from tillwire.functions.states import APPLIED, FAILED, STORED
+from tillwire.functions.structs import named
 from tillwire.operators.feed import (
     OPS,
     is_echo,
@@ -18,9 +19,11 @@ from tillwire.operators.feed import (
     suppress_echo,
     with_old_key,
 )
-from tillwire.operators.rows import Tables, current_keys, flag_keys, naming_entries, with_row_key
+from tillwire.operators.rows import Tables, current_keys, flag_keys, naming_entries, narrow_tables, with_row_key
+from tillwire.operators.sizing import Probe, share_out
 from tillwire.operators.skew import earlier, running
 from tillwire.schemas import EVENT_KEY, ROW_KEY
+from tillwire.sources.scratch import checkpoint
 
 
 def feed_verdicts(feed: DataFrame, catalog: Catalog) -> DataFrame:
@@ -48,9 +51,10 @@ def faulty_entries(outbox: DataFrame, catalog: Catalog) -> DataFrame:
 def key_changes(feed: DataFrame, outbox: DataFrame, tables: Tables, catalog: Catalog) -> DataFrame:
     """The tills' own renames, and whether the old key was ever logged and whether a row has it now."""
     moves = renames(suppress_echo(feed, catalog), catalog).withColumnsRenamed({"key1": "new_key1", "key2": "new_key2"})
-    by_old_key = moves.selectExpr("*", "old_key1 AS key1", "old_key2 AS key2")
-    logged = flag_keys(by_old_key, naming_entries(outbox, catalog).select(*ROW_KEY).distinct(), "old_key_logged")
-    flagged = flag_keys(logged, current_keys(tables, catalog), "old_key_exists")
+    by_old_key = checkpoint(moves).selectExpr("*", "old_key1 AS key1", "old_key2 AS key2")
+    logged = Probe(by_old_key).narrow(naming_entries(outbox, catalog).select(*ROW_KEY), ROW_KEY).distinct()
+    existing = current_keys(narrow_tables(tables, catalog, by_old_key), catalog)
+    flagged = flag_keys(flag_keys(by_old_key, logged, "old_key_logged"), existing, "old_key_exists")
     return flagged.select(*moves.columns, "old_key_logged", "old_key_exists")
 
 
@@ -93,7 +97,7 @@ def schema_drift(feed: DataFrame) -> DataFrame:
     """Per table and column seen in new rows, how many changes and tills have it and how many lack it."""
     image = F.col("image")
     shape = F.transform(member_names(image), lambda name: named(column_name=name, is_null=image[name].isNull()))
-    images = feed.withColumn("image", once(parse_object(F.col("new_row")))).where("image IS NOT NULL")
+    images = with_object(share_out(feed, EVENT_KEY), "image", F.col("new_row")).where("image IS NOT NULL")
     span = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
     # A till has few distinct shapes, so counting them first leaves little to spread over the columns.
     shapes = (

@@ -1,4 +1,7 @@
-"""What the recorded replies say about the central service and each till's connection to it."""
+"""What the recorded replies say about the central service and each till's connection to it.
+
+Parsing the bodies is most of the work, so a report that needs several passes checkpoints the parsed columns first.
+"""
 
 from __future__ import annotations
 
@@ -10,11 +13,13 @@ from tillwire.functions.text import message_signature, parse_time
 from tillwire.operators.replies import RUN_KEY, about_entries, reply_outcomes
 from tillwire.operators.skew import earlier, exact_percentiles, later, running, seconds_block
 from tillwire.schemas import EVENT_KEY
+from tillwire.sources.scratch import checkpoint
 
 
 def run_summary(replies: DataFrame) -> DataFrame:
     """Per till, run and phase: requests by outcome, entries reached, the longest failure streak and the span."""
-    outcomes = reply_outcomes(replies, "run_id", "phase", "entry_id", "replied_at", "ok", "transport_failure")
+    columns = ["run_id", "phase", "entry_id", "replied_at", "ok", "transport_failure"]
+    outcomes = checkpoint(reply_outcomes(replies, *columns))
     totals = outcomes.groupBy(*RUN_KEY).agg(
         F.count("*").alias("requests"),
         F.count_if("ok").alias("succeeded"),
@@ -34,7 +39,7 @@ def run_summary(replies: DataFrame) -> DataFrame:
 
 def till_outages(replies: DataFrame, min_failures: int) -> DataFrame:
     """The stretches of ``min_failures`` or more transport failures in a row, and when each till recovered."""
-    outcomes = reply_outcomes(replies, "run_id", "replied_at", "transport_failure")
+    outcomes = checkpoint(reply_outcomes(replies, "run_id", "replied_at", "transport_failure"))
     reached = F.when(~F.col("transport_failure"), F.struct("seq", "replied_at"))
     marked = running(outcomes, ["source_id"], ["seq"], recovery=later(F.min, reached))
     stretches = (
@@ -55,9 +60,8 @@ def till_outages(replies: DataFrame, min_failures: int) -> DataFrame:
 def service_incidents(replies: DataFrame, min_replies: int = 20) -> DataFrame:
     """Unbroken stretches of hours with ``min_replies`` or more replies, of which most failed."""
     outcomes = reply_outcomes(replies, hour_start(F.col("replied_at")).alias("hour"), "ok")
-    till_hours = outcomes.groupBy("hour", "source_id").agg(
-        F.count("*").alias("replies"), F.count_if(~F.col("ok")).alias("failures")
-    )
+    counts = F.count("*").alias("replies"), F.count_if(~F.col("ok")).alias("failures")
+    till_hours = checkpoint(outcomes.groupBy("hour", "source_id").agg(*counts))
     totals = [F.sum(name).alias(name) for name in ("replies", "failures")]
     bad_hours = till_hours.groupBy("hour").agg(*totals).where(f"replies >= {min_replies} AND 2 * failures > replies")
     # There is at most one row per hour of the calendar here, whatever the size of the chain.
@@ -91,13 +95,15 @@ def error_signatures(replies: DataFrame) -> DataFrame:
 def till_clock_skew(replies: DataFrame, tolerance_seconds: int = 300) -> DataFrame:
     """How far the service's clock is ahead of each till's, from the dates in successful replies."""
     offset = seconds_between(F.col("replied_at"), parse_time(F.col("applied_date"))).cast("double")
-    offsets = reply_outcomes(about_entries(replies), "ok", offset.alias("seconds")).where("ok AND seconds IS NOT NULL")
+    dated = reply_outcomes(about_entries(replies), "ok", offset.alias("seconds")).where("ok AND seconds IS NOT NULL")
+    offsets = checkpoint(dated.select("source_id", "seconds"))
     spread = offsets.groupBy("source_id").agg(
         F.count("*").alias("n"), F.min("seconds").alias("min_seconds"), F.max("seconds").alias("max_seconds")
     )
     medians = exact_percentiles(offsets, ["source_id"], "seconds", seconds_block("seconds"), {"median_seconds": 50})
     wrong = (F.abs("median_seconds") > tolerance_seconds).alias("clock_wrong")
-    return spread.join(medians, "source_id").select("source_id", "n", "median_seconds", "min_seconds", "max_seconds", wrong)
+    figures = ["n", "median_seconds", "min_seconds", "max_seconds"]
+    return spread.join(medians, "source_id").select("source_id", *figures, wrong)
 
 
 def accepted_deliveries(replies: DataFrame) -> DataFrame:
@@ -109,7 +115,7 @@ def accepted_deliveries(replies: DataFrame) -> DataFrame:
 
 def delivery_order_audit(replies: DataFrame) -> DataFrame:
     """Deliveries that the service accepted again (``repeat``) or after a later entry (``out_of_order``)."""
-    accepted = accepted_deliveries(replies).select(*EVENT_KEY, "phase", "entry_id")
+    accepted = checkpoint(accepted_deliveries(replies).select(*EVENT_KEY, "phase", "entry_id"))
     highest = running(accepted, ["source_id", "phase"], ["seq"], highest_before=earlier(F.max, F.col("entry_id")))
     counted = running(highest, ["source_id", "phase", "entry_id"], ["seq"], times_before=earlier(F.sum, F.lit(1)))
     finding = F.when(F.col("times_before") > 0, "repeat").otherwise("out_of_order").alias("finding")

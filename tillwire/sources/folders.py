@@ -11,15 +11,16 @@ class Folder:
     """A folder on a Hadoop file system. Only names and small notes pass through it, never table rows."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
-        self._to_path = self._jvm.org.apache.hadoop.fs.Path
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
     def has(self, name: str = "") -> bool:
+        """Whether the folder holds ``name``, or without one, whether it exists."""
         return self._fs.exists(self._child(name))
 
     def names(self) -> list[str]:
@@ -29,6 +30,7 @@ class Folder:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._child("")))
 
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode("utf-8")
@@ -52,6 +54,3 @@ class Folder:
             self._fs.mkdirs(target.getParent())
         if self.has(new_name) or not self._fs.rename(self._child(name), target):
             raise FileExistsError(f"{self.path}/{new_name}")
-
-    def remove(self) -> None:
-        self._fs.delete(self._child(""), True)

@@ -1,4 +1,4 @@
-"""Requests as UTF-8 JSON lines, in one ``source_id=<till>`` folder per till."""
+"""Requests as UTF-8 JSON lines, in one ``source_id=<till>`` folder per till where their order matters."""
 
 from __future__ import annotations
 
@@ -7,19 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwire.session import shuffle_tasks
 
 
-def write_request_files(requests: DataFrame, path: str) -> None:
-    """Write the ``request`` column, in ``id`` order within each till.
+def write_request_files(requests: DataFrame, path: str, by_till: bool = True) -> None:
+    """Write the ``request`` column; ``by_till``, into each till's own folder and in ``id`` order.
 
-    The rows are cut into ranges, so a large till gets several files whose names sort in id order.
-    Finding the ranges reads ``requests`` a second time; pass rows that are cheap to read again.
+    The rows are then cut into ranges, so a large till gets several files whose names sort in id order. Finding the
+    ranges reads ``requests`` a second time; pass rows that are cheap to read again.
     """
+    if not by_till:
+        requests.select("request").write.text(path)
+        return
     tasks = shuffle_tasks(requests.sparkSession)
     ordered = requests.repartitionByRange(tasks, "source_id", "id").sortWithinPartitions("source_id", "id")
     ordered.select("source_id", "request").write.partitionBy("source_id").text(path)
 
 
 def read_request_files(spark: SparkSession, *paths: str, base_path: str | None = None) -> DataFrame:
-    """One row per line: the ``source_id`` of its folder and the ``request`` as written.
+    """One row per line: the ``request`` as written, and the ``source_id`` of its folder if it has one.
 
     Several ``paths`` need the ``base_path`` that they share.
     """

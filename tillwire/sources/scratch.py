@@ -1,4 +1,8 @@
-"""Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
+"""Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor.
+
+They are Parquet tables rather than ``DataFrame.checkpoint()`` files, so later steps read only the columns that they
+need and Spark knows their true size when it plans a join.
+"""
 
 from __future__ import annotations
 
@@ -21,25 +25,31 @@ def new_shared_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/tillwire/{label}-{uuid4().hex}"
 
 
-class Scratch:
-    """A folder of its own for results that are read more than once.
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and return them as read back, for a result that is read more than once.
 
-    As a context manager it removes that folder at the end. Otherwise the folder stays, for results
-    that are returned to the caller unread.
+    Like any checkpoint the files stay, since the caller may read them at any later time.
     """
+    return _written(rows, new_shared_path(rows.sparkSession, "checkpoint"))
+
+
+class Scratch(Folder):
+    """A new folder for the checkpoints of one job, which is removed when the ``with`` block ends."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
-        self._path = new_shared_path(spark, "scratch")
+        super().__init__(spark, new_shared_path(spark, "scratch"))
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` now and return them as read back, without lineage and with their true size."""
-        path = f"{self._path}/{uuid4().hex}"
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        """A ``checkpoint`` that lasts until the end of the block."""
+        return _written(rows, f"{self.path}/{uuid4().hex}")
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
-        Folder(self._spark, self._path).remove()
+        self._fs.delete(self._child(""), True)

@@ -16,9 +16,12 @@ from tillwire.sources.folders import Folder
 
 # Columns to split a database read on. Ids and sequence numbers come first, as they also split a large till.
 _SPLIT_COLUMNS = ("id", "seq", "source_id")
+# Up to this many files per task are cheaper than shuffling a whole table in order to write it.
+_FILES_PER_TASK = 16
 
 
 def is_database(location: str) -> bool:
+    """Whether a location is a JDBC address and not a folder."""
     return location.startswith("jdbc:")
 
 
@@ -58,6 +61,19 @@ def write_table(rows: DataFrame, location: str, name: str, options: Mapping[str,
         rows.write.parquet(f"{location}/{name}.parquet")
 
 
+def write_by_till(rows: DataFrame, path: str, groups: int) -> None:
+    """Write Parquet into ``till_group=<source_id mod groups>`` folders, each file sorted by till.
+
+    Most tills are far too small for a file of their own, so a folder holds many. Reading one till opens one folder
+    and skips the other tills' row groups in it.
+    """
+    grouped = rows.withColumn("till_group", F.pmod("source_id", F.lit(groups)))
+    if groups > _FILES_PER_TASK:
+        # Rebalancing gathers each group, and splits that of a large till over as many tasks as it needs.
+        grouped = grouped.hint("rebalance", "till_group")
+    grouped.sortWithinPartitions("till_group", "source_id").write.partitionBy("till_group").parquet(path)
+
+
 def _sql_name(name: str) -> str:
     if not re.fullmatch(r"\w+(\.\w+)?", name, re.ASCII):
         raise ValueError(f"{name!r} is not a plain table name")

@@ -1,15 +1,16 @@
-"""The tables that the jobs save between runs.
+"""The tables that the jobs save between runs, as plain Parquet and JSON lines that Spark writes and reads.
 
-Plain Parquet has no transactions, yet an outbox and the record of what went into it must change
-together. So every write goes to a new folder, ``<table>/piece=<commit>``, and one small JSON file in
-``_commits`` then says which pieces make up each table. A reader sees all of a commit or nothing of it,
-earlier versions stay readable, and of two jobs that start from the same commit only one can finish.
+An outbox and the record of what went into it must change together, and Spark cannot overwrite a table that it is
+reading. So every write goes to a new folder, ``<table>/piece=<commit>``, and one small JSON file in ``_commits``
+then says which pieces make up each table. A reader sees all of a commit or nothing of it, earlier versions stay
+readable, and of two jobs that start from the same commit only one can finish.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from threading import Lock
 from typing import Any
@@ -23,7 +24,7 @@ from tillwire.schemas import DECLARED
 from tillwire.session import in_parallel
 from tillwire.sources.folders import Folder
 from tillwire.sources.request_files import read_request_files, write_request_files
-from tillwire.sources.tables import Source, empty_table
+from tillwire.sources.tables import Source, empty_table, write_by_till
 
 # The logs that begin empty in a source that has never synced.
 _LOGS = ("outbox", "inbox")
@@ -47,7 +48,7 @@ class Append(Write):
 
 
 class ReplaceRequests(Replace):
-    """The ``request`` texts become a table of JSON lines, by till and in ``id`` order."""
+    """The ``request`` texts become a table of JSON lines."""
 
 
 class AppendRequests(Append):
@@ -63,7 +64,10 @@ class Upsert(Write):
 
 @dataclass(frozen=True)
 class _Table:
-    """A saved table: the rows of ``pieces``, overridden key by key by those of ``patches``."""
+    """A saved table: the rows of ``pieces``, overridden key by key by those of ``patches``.
+
+    JSON lines have no ``schema``, and a table that is not divided by till has no ``till_groups``.
+    """
 
     schema: dict | None
     till_groups: int | None = None
@@ -80,20 +84,26 @@ class Warehouse:
         self.source = source
         self.root = root.rstrip("/")
         self._till_groups = till_groups
-        self._lock = Lock()
+        self._publishing, self._turn = Lock(), Lock()
         self._commits = Folder(self.spark, f"{self.root}/_commits")
         names = [name for name in self._commits.names() if name.endswith(".json")]
-        state = json.loads(self._commits.read_text(names[-1])) if names else {}
-        self.version: int = state.get("version", 0)
-        self._progress: dict[str, Any] = state.get("progress", {})
-        self._tables = {name: _Table(**table) for name, table in state.get("tables", {}).items()}
+        self._load(json.loads(self._commits.read_text(names[-1])) if names else {})
 
     def reopen(self) -> Warehouse:
         """The warehouse as a new process would find it."""
         return Warehouse(self.source, self.root, self._till_groups)
 
+    @contextmanager
+    def turn(self) -> Iterator[None]:
+        """Wait for the other streams on this warehouse, and catch up with what other processes have committed."""
+        with self._turn:
+            while self._commits.has(name := _commit_name(self.version + 1)):
+                self._load(json.loads(self._commits.read_text(name)))
+            yield
+
     @property
     def saved_tables(self) -> list[str]:
+        """The names of the tables that have been written."""
         return sorted(self._tables)
 
     def progress(self, job: str) -> Any:
@@ -111,11 +121,18 @@ class Warehouse:
         return rows if till is None else rows.where(F.col("source_id") == till)
 
     def read_all(self, names: list[str]) -> dict[str, DataFrame]:
+        """Several tables by name, their schemas discovered side by side."""
         return dict(zip(names, in_parallel(self.spark, self.read, names), strict=True))
 
+    def saved(self, name: str) -> DataFrame | None:
+        """A table that an earlier run has saved, or None before the first run."""
+        return self.read(name) if name in self._tables else None
+
     def commit(self, *writes: Write, progress: Mapping[str, Any] | None = None) -> None:
         """Write tables side by side, then publish them and the jobs' ``progress`` in one step.
 
+        Threads may commit different tables at the same time.
+
         Raises:
             FileExistsError: if another process has committed since this warehouse was opened.
         """
@@ -131,9 +148,9 @@ class Warehouse:
         """The write that copies a table from the source, to go before its first append or upsert."""
         return [] if name in self._tables else [Replace(name, self.read(name), by_till=by_till)]
 
-    def compact(self) -> None:
-        """Rewrite each Parquet table that has grown to several pieces as one."""
-        grown = [name for name, t in self._tables.items() if t.schema and len(t.pieces) + len(t.patches) > 1]
+    def compact(self, more_than: int = 1) -> None:
+        """Rewrite as one piece each Parquet table that has grown to ``more_than`` so many."""
+        grown = [name for name, table in self._tables.items() if table.schema and len(self.paths(name)) > more_than]
         if grown:
             self.commit(*(Replace(name, self.read(name)) for name in grown))
 
@@ -154,6 +171,11 @@ class Warehouse:
     def _path(self, name: str, label: str) -> str:
         return f"{self.root}/{name}/piece={label}"
 
+    def _load(self, commit: Mapping[str, Any]) -> None:
+        self.version: int = commit.get("version", 0)
+        self._progress: dict[str, Any] = commit.get("progress", {})
+        self._tables = {name: _Table(**table) for name, table in commit.get("tables", {}).items()}
+
     def _after(self, write: Write, label: str, table: _Table | None) -> _Table:
         """What a table consists of once ``write`` has become the piece ``label``."""
         if table is None or isinstance(write, Replace):
@@ -167,24 +189,21 @@ class Warehouse:
     def _write_piece(self, write: Write, label: str, table: _Table) -> None:
         path = self._path(write.table, label)
         if table.schema is None:
-            write_request_files(write.rows, path)
+            write_request_files(write.rows, path, by_till=table.till_groups is not None)
         elif table.till_groups is None:
             write.rows.write.parquet(path)
         else:
-            # A folder per group and not per till: most tills are far too small for a file of their own.
-            # Rebalancing splits the group of a large till over as many tasks and files as it needs.
-            grouped = write.rows.withColumn("till_group", F.pmod("source_id", F.lit(table.till_groups)))
-            ordered = grouped.hint("rebalance", "till_group").sortWithinPartitions("till_group", "source_id")
-            ordered.write.partitionBy("till_group").parquet(path)
+            write_by_till(write.rows, path, table.till_groups)
 
     def _publish(self, changed: Mapping[str, _Table], progress: Mapping[str, Any]) -> None:
-        with self._lock:
-            version, tables = self.version + 1, {**self._tables, **changed}
-            progress = {**self._progress, **progress}
-            listed = {name: asdict(table) for name, table in tables.items()}
-            state = {"version": version, "progress": progress, "tables": listed}
-            self._commits.publish_text(f"{version:012d}.json", json.dumps(state))
-            self.version, self._tables, self._progress = version, tables, progress
+        with self._publishing:
+            commit = {
+                "version": self.version + 1,
+                "progress": {**self._progress, **progress},
+                "tables": {name: asdict(table) for name, table in {**self._tables, **changed}.items()},
+            }
+            self._commits.publish_text(_commit_name(commit["version"]), json.dumps(commit))
+            self._load(commit)
 
     def _read_saved(self, name: str, till: int | None) -> DataFrame:
         table, base_path = self._tables[name], f"{self.root}/{name}"
@@ -206,3 +225,7 @@ class Warehouse:
         if table.patches and table.pieces:
             rows = rows.unionByName(load(table.pieces).join(load(table.patches), list(table.keys), "left_anti"))
         return rows.drop("piece", "till_group")
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:012d}.json"

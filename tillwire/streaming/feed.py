@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillwire.catalog import PAYMENTS, RECEIPTS, TICKET_LINES, TICKETS, Catalog
+from tillwire.catalog import PAYMENTS, RECEIPTS, TICKETS, TICKET_LINES, Catalog
 from tillwire.functions.clock import hour_start
-from tillwire.functions.json_text import named
 from tillwire.functions.keys import by_table
+from tillwire.functions.structs import named
 from tillwire.functions.text import parse_decimal
 from tillwire.operators.feed import is_echo, sound_changes, suppress_echo
 from tillwire.operators.replica import latest_images, typed_rows

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwire.sources.folders import Folder
-from tillwire.sources.scratch import new_shared_path
+from tillwire.sources.scratch import Scratch
 from tillwire.sources.tables import Source
 from tillwire.streaming.runner import read_arrivals
 
@@ -25,8 +24,7 @@ def with_batch(rows: DataFrame, batches: int) -> DataFrame:
 def replay(source: Source, table: str, start: Callable[[DataFrame], StreamingQuery], batches: int = 3) -> None:
     """Land a table batch by batch. After each one, ``start`` the stream anew and let it run to its end."""
     spark = source.spark
-    folder = Folder(spark, new_shared_path(spark, "replay"))
-    try:
+    with Scratch(spark) as folder:
         with_batch(source.read(table), batches).write.partitionBy("batch").parquet(folder.path)
         parts = [name for name in folder.names() if name.startswith("batch=")]
         if not parts:
@@ -35,5 +33,3 @@ def replay(source: Source, table: str, start: Callable[[DataFrame], StreamingQue
         for number, name in enumerate(parts or ["empty"]):
             folder.move(name, f"landed/{number}")
             start(read_arrivals(spark, table, f"{folder.path}/landed")).awaitTermination()
-    finally:
-        folder.remove()

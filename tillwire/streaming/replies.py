@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwire.operators.replies import RUN_KEY, judge_replies
-from tillwire.plans.ledgers import saved
 from tillwire.reports.service import accepted_deliveries, apply_lag
 from tillwire.sources.scratch import Scratch
 from tillwire.sources.warehouse import Append, Upsert, Warehouse
@@ -45,7 +44,7 @@ def stream_failure_alerts(replies: DataFrame, warehouse: Warehouse, length: int,
     def save(streaks: DataFrame) -> None:
         alert = F.min_by(F.struct("seq", "entry_id", "alerted_at", "transport_failures"), "seq")
         alerts = streaks.groupBy(*RUN_KEY).agg(alert.alias("alert")).select(*RUN_KEY, "alert.*")
-        if (raised := saved(warehouse, "failure_alerts")) is not None:
+        if (raised := warehouse.saved("failure_alerts")) is not None:
             known = alerts.join(raised.selectExpr(*RUN_KEY, "seq AS raised_seq"), RUN_KEY, "left")
             alerts = known.where("raised_seq IS NULL OR seq < raised_seq").drop("raised_seq")
         warehouse.commit(Upsert("failure_alerts", alerts, RUN_KEY))
@@ -65,7 +64,7 @@ def stream_apply_lag(replies: DataFrame, warehouse: Warehouse, every: str | None
     def pair(batch: DataFrame) -> None:
         with Scratch(warehouse.spark) as scratch:
             known = arrived = scratch.keep(accepted_deliveries(batch))
-            if (history := saved(warehouse, "accepted_replies")) is not None:
+            if (history := warehouse.saved("accepted_replies")) is not None:
                 known = arrived.unionByName(history.join(arrived.select(*entry).distinct(), entry, "left_semi"))
             warehouse.commit(Append("accepted_replies", arrived), Upsert("apply_lag", apply_lag(known), entry))
 

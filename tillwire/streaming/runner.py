@@ -12,6 +12,9 @@ from tillwire.schemas import DECLARED
 from tillwire.session import shuffle_tasks
 from tillwire.sources.warehouse import Warehouse
 
+# Every batch adds a piece to its tables. Beyond this many, rewriting one costs less than reading the pieces.
+MOST_PIECES = 100
+
 # Without a watermark state only grows, so it is kept on the executors' disks and not in their heaps.
 _STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -45,13 +48,21 @@ def start_stream(
 ) -> StreamingQuery:
     """Hand each batch of new or updated ``rows`` to ``handle``, resuming from the stream's checkpoint.
 
+    Streams that share a ``warehouse`` take turns, batch by batch, so none of them overwrites another's work.
+
     Args:
         every: the trigger interval, such as ``"1 minute"``. Without one the stream works off what has
             arrived and stops.
     """
+
+    def save_batch(batch: DataFrame, _: int) -> None:
+        with warehouse.turn():
+            handle(batch)
+            warehouse.compact(more_than=MOST_PIECES)
+
     writer = (
         rows.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: handle(batch))
+        .foreachBatch(save_batch)
         .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwire.operators.requests import build_store_requests
-from tillwire.operators.rows import hydrate_changes
-from tillwire.operators.skew import number_block, spread_join
+from tillwire.operators.rows import hydrate_changes, narrow_tables, with_row_key
+from tillwire.operators.sizing import spread_join
+from tillwire.operators.skew import number_block
 from tillwire.operators.tills import named_tills
 from tillwire.plans.booking import book_replies
 from tillwire.plans.capture import prepare_capture
 from tillwire.plans.inbound import receive_changes
-from tillwire.schemas import ENTRY_KEY, EVENT_KEY
+from tillwire.schemas import EVENT_KEY
 from tillwire.settings import Settings
 from tillwire.sources.scratch import Scratch
 from tillwire.sources.warehouse import Append, AppendRequests, Warehouse
@@ -36,12 +37,13 @@ def send_outbound(warehouse: Warehouse, feed: DataFrame, settings: Settings) ->
         entries, writes = prepare_capture(warehouse, feed, catalog, scratch)
         named = named_tills(warehouse.read("tills"), catalog)
         addressed = spread_join(entries, named, ["source_id"], number_block("id"), "left")
-        requests = build_store_requests(hydrate_changes(addressed, warehouse.read_all(catalog.datasets), catalog))
+        tables = narrow_tables(warehouse.read_all(catalog.datasets), catalog, with_row_key(entries, catalog))
+        requests = build_store_requests(hydrate_changes(addressed, tables, catalog))
         outbound = scratch.keep(requests.select(*columns, F.isnotnull("pos_name").alias("requested"), "request"))
         warehouse.commit(
             *writes,
             Append("outbound_changes", outbound.drop("request")),
-            AppendRequests("outbound_requests", outbound.where("requested").select(*ENTRY_KEY, "request")),
+            AppendRequests("outbound_requests", outbound.where("requested"), by_till=True),
         )
 
 
