@@ -7,7 +7,7 @@ import pytest
 
 from tests.helpers import session_conf, write_tables
 from tests.odd_chain import odd_tables
-from tillwire.operators import catch_up, skew
+from tillwire.operators import catch_up, sizing, skew
 from tillwire.session import build_session
 from tillwire.sources.tables import Source
 from tillwire.sources.warehouse import Warehouse
@@ -35,11 +35,13 @@ def odd_chain(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_on_a_cluster(spark, monkeypatch):
-    """Make small inputs take the paths of large ones: many blocks per till, and no broadcasts.
+    """Make small inputs take the paths of large ones: many blocks per till, hot keys, and no broadcasts.
 
     The time zone has a summer time gap on the last day of the data.
     """
     monkeypatch.setattr(skew, "BLOCK_BITS", 3)
+    monkeypatch.setattr(sizing, "HOT_ROWS", 3)
+    monkeypatch.setattr(sizing, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(catch_up, "SLAB_RUNS", 25)
     conf = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

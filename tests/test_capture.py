@@ -8,9 +8,9 @@ import pytest
 
 from tests.helpers import arrow_table, assert_same_rows, change, entry, rows_of, stored_rows, table, values
 from tests.one_by_one import shared
-from tillwire.catalog import RECEIPTS, TableSpec
+from tillwire.catalog import PAYMENTS, RECEIPTS, TableSpec
 from tillwire.plans import capture
-from tillwire.queries.capture import backfill_tickets
+from tillwire.queries.capture import backfill_outbox, backfill_tickets
 from tillwire.queries.common import CATALOG, NOW, SETTINGS
 from tillwire.schemas import ROW_KEY
 from tillwire.sources.scratch import Scratch
@@ -34,7 +34,8 @@ def test_capturing_the_same_feed_again_adds_nothing(warehouse_over, odd_chain):
 
     unsound = [row for row in shared(odd_chain, "changes") if row["first_key"] and not row["sound"]]
     columns = ["source_id", "seq", "old_row", "new_row"]
-    assert_same_rows(first["quarantined_changes"].select(*columns), [{name: row[name] for name in columns} for row in unsound])
+    expected = [{name: row[name] for name in columns} for row in unsound]
+    assert_same_rows(first["quarantined_changes"].select(*columns), expected)
     assert set(values(first["quarantined_changes"], "reason")) == {("bad_image",), ("bad_op",), ("no_key",)}
 
 
@@ -76,6 +77,18 @@ def test_backfill_enqueues_high_tickets_that_have_a_receipt(spark, request, fold
     assert_ids_follow_the_outbox(folder, entries)
 
 
+def test_a_backfill_preview_lists_every_payment_that_has_a_receipt(spark, odd_chain, as_on_a_cluster):
+    receipts = {(row["source_id"], row["id"]) for row in stored_rows(odd_chain, "receipts")}
+    expected = [
+        {"source_id": row["source_id"], "table_name": PAYMENTS, "op": "I", "key1_val": row["id"], "status": None}
+        for row in stored_rows(odd_chain, "payments")
+        if (row["source_id"], row["receipt"]) in receipts
+    ]
+    entries = backfill_outbox(spark, odd_chain)
+    assert_same_rows(entries.select(*expected[0]), expected)
+    assert_ids_follow_the_outbox(odd_chain, rows_of(entries))
+
+
 def test_unlogged_rows_are_enqueued_once_with_parents_first(warehouse_over, odd_chain, as_on_a_cluster):
     def keys(rows: list[dict]) -> set[tuple]:
         return {tuple(row[name] for name in ROW_KEY) for row in rows}

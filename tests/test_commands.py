@@ -3,14 +3,26 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_same_rows, change, entry, reply, result, till, values
-from tillwire.catalog import PAYMENTS, RECEIPTS, ChildLink
+from tests.helpers import arrow_table, assert_same_rows, change, entry, reply, result, sql_rows, till, values
+from tillwire.catalog import PAYMENTS, RECEIPTS, TICKETS, ChildLink
 from tillwire.cli import main
 from tillwire.plans.commands import NIGHTLY, run_commands
-from tillwire.queries.common import SETTINGS
+from tillwire.plans.reports import REPORTS, save_reports
+from tillwire.plans.sync import run_session
+from tillwire.queries.common import SETTINGS, duckdb_sql
 from tillwire.settings import load_settings
+from tillwire.sources.service import Service
+from tillwire.sources.warehouse import Warehouse
+
+
+def run(warehouse: Warehouse, *arguments: str, **settings: object) -> Warehouse:
+    """Call the command line on a warehouse, and return it as it is afterwards."""
+    settings = {"source": warehouse.source.location, "warehouse": warehouse.root, "as_of": SETTINGS.as_of, **settings}
+    main([*arguments, *(f"--set={name}={value}" for name, value in settings.items())], warehouse.spark)
+    return warehouse.reopen()
 
 
 def test_the_nightly_cycle_never_reuses_an_id_and_can_be_repeated(warehouse_over):
@@ -47,14 +59,76 @@ def test_the_command_line_syncs_by_default(spark, warehouse_over, tmp_path):
     assert values(warehouse.reopen().read("outbox"), "id", "status") == [(1, 1), (2, 1), (3, None)]
 
 
-@pytest.mark.parametrize("arguments", [["purge"], ["tidy"], ["--set", "colour=red"], ["--set", "source"]])
+@pytest.mark.parametrize("commands", [("sync", "book"), ("book", "sync")])
+def test_a_recorded_reply_counts_once_whichever_command_uses_it(warehouse_over, commands):
+    replies = [reply(1, "store", 1, result("0")), reply(2, "apply", 1, {"error": "busy"})]
+    warehouse = warehouse_over(tills=[till()], outbox=[entry(1)], service_replies=replies)
+    assert values(run(warehouse, *commands).read("outbox"), "status", "attempts") == [(-1, 2)]
+
+
+def test_the_backfill_command_takes_its_table_and_condition_from_the_settings(warehouse_over):
+    tickets = [{"id": "r1", "ticketid": 5}, {"id": "r2", "ticketid": 9}, {"id": "no receipt", "ticketid": 9}]
+    warehouse = warehouse_over(tickets=tickets, receipts=[{"id": "r1"}, {"id": "r2"}])
+    outbox = run(warehouse, "backfill", backfill_table=TICKETS, backfill_where="ticketid > 5").read("outbox")
+    assert values(outbox, "id", "table_name", "key1_val") == [(1, TICKETS, "r2")]
+
+
+def test_the_model_commands_save_their_results(warehouse_over, chain):
+    warehouse = run(warehouse_over(chain), "learn-failures", "forecast", "score-tills")
+    assert warehouse.read("failure_errors").first().n > 0
+    days = [day for (day,) in values(warehouse.read("volume_outlook").select("day").distinct(), "day")]
+    assert (days[0], len(days)) == (SETTINGS.now.date(), 7)
+    assert warehouse.read("till_scores").count() >= warehouse.read("tills").count()
+
+
+def test_every_report_is_saved_with_the_rows_of_its_query(warehouse_over, odd_chain):
+    warehouse = run(warehouse_over(odd_chain), *(f"--report={name}" for name in REPORTS), retention_days=30)
+    assert warehouse.saved_tables == sorted(f"report_{name}" for name in REPORTS)
+    for name in ("queue_heads", "undelivered_takings", "till_outages", "inbound_conflicts", "purge_orphans"):
+        assert_same_rows(warehouse.read(f"report_{name}"), sql_rows(odd_chain, duckdb_sql(name)))
+
+
+def test_with_a_live_service_the_reports_read_the_request_log(warehouse_over):
+    warehouse = warehouse_over(tills=[till()], outbox=[entry(1)])
+    settings = replace(SETTINGS, failure_limit=3, service_url="https://service.invalid")
+    run_session(warehouse, Service(lambda request: None), settings)
+    save_reports(warehouse, settings, ["till_outages"])
+    outage = warehouse.read("report_till_outages").first()
+    assert (outage.failures, outage.runs, outage.recovered_at) == (6, 1, None) and outage.started_at
+
+
+def test_streams_that_follow_the_landing_folder_share_one_outbox(warehouse_over, tmp_path):
+    arrivals = {
+        "change_feed": [change(1, RECEIPTS, "I", {"ID": "r2"})],
+        "service_replies": [reply(1, "store", 1, result("1"))],
+    }
+    for name, rows in arrivals.items():
+        (tmp_path / name).mkdir()
+        pq.write_table(arrow_table(name, rows), tmp_path / name / "first.parquet")
+    warehouse = warehouse_over(tills=[till()], outbox=[entry(1)])
+    outbox = run(warehouse, "--follow=outbound", "--follow=delivery_state", landing=tmp_path).read("outbox")
+    assert values(outbox, "id", "key1_val", "status") == [(1, "r1", 1), (2, "r2", None)]
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        ["purge"],
+        ["tidy"],
+        ["--set", "colour=red"],
+        ["--set", "source"],
+        ["--report", "gossip"],
+        ["--set", "source=here", "--set", "warehouse=there", "backfill"],
+        ["--set", "source=here", "--set", "warehouse=there", "--follow", "inbound"],
+    ],
+)
 def test_the_command_line_explains_bad_arguments(arguments, capsys):
     with pytest.raises(SystemExit):
         main(arguments)
     assert "error:" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize("overrides", [{}, {"retention_days": "a week"}, {"retention_days": -1}, {"retention_days": 7.5}])
+@pytest.mark.parametrize("overrides", [{}, *({"retention_days": days} for days in ("a week", -1, 7.5))])
 def test_a_missing_or_invalid_retention_falls_back_to_a_hundred_days(overrides):
     assert load_settings(overrides=overrides).retention_days == 100
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from math import ceil
 
 import pytest
@@ -10,21 +11,28 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, values
-from tillwire.operators import sizing, skew
+from tests.helpers import assert_same_rows, session_conf, values
+from tillwire.operators import joins, sizing, skew
 
 
 @pytest.fixture
 def rows(spark, as_on_a_cluster):
     """One group with two thirds of the rows; orders with gaps and below zero; values that are often null."""
     return spark.range(600).selectExpr(
-        "if(id % 3 = 0, id % 7, 0) AS key", "id * 2 - 300 + id div 50 * 90 AS seq", "if(id % 11 < 2, hash(id) % 50, NULL) AS value"
+        "if(id % 3 = 0, id % 7, 0) AS key",
+        "id * 2 - 300 + id div 50 * 90 AS seq",
+        "if(id % 11 < 2, hash(id) % 50, NULL) AS value",
     )
 
 
-def test_running_folds_match_a_window(rows):
+@pytest.mark.parametrize(
+    ("running", "hot_rows"),
+    [(skew.running, 100), (skew.running_in_small_groups, 100), (skew.running_in_small_groups, 1000)],
+)
+def test_running_folds_match_a_window(rows, monkeypatch, running, hot_rows):
+    monkeypatch.setattr(sizing, "HOT_ROWS", hot_rows)
     value, group = F.col("value"), Window.partitionBy("key").orderBy("seq")
-    actual = skew.running(
+    actual = running(
         rows,
         ["key"],
         ["seq"],
@@ -53,11 +61,38 @@ def test_numbers_go_on_after_the_last_id_and_stop_at_a_limit(spark, rows):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_spread_join_matches_a_plain_one_without_gathering_the_large_group(spark, rows, how):
     lookup = spark.range(4).selectExpr("id AS key", "id * 10 AS extra")
-    joined = sizing.spread_join(rows, lookup, ["key"], skew.number_block("seq"), how)
+    joined = joins.spread_join(rows, lookup, ["key"], skew.number_block("seq"), how)
     assert_same_rows(joined, rows.join(lookup, "key", how))
     assert "_block" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("first_key", [0, 1])
+def test_a_salted_join_matches_a_plain_one_even_if_the_key_types_differ(spark, rows, monkeypatch, how, first_key):
+    monkeypatch.setattr(sizing, "HOT_ROWS", 100)
+    lookup = spark.range(first_key, 4).selectExpr("int(id) AS key", "id * 10 AS extra")
+    with_nulls = rows.withColumn("key", F.nullif("key", F.lit(2)))
+    assert_same_rows(joins.salted_join(with_nulls, lookup, ["key"], "seq", how), with_nulls.join(lookup, "key", how))
+
+
+def test_a_salted_join_deals_only_the_hot_key_over_the_tasks(spark, rows, monkeypatch):
+    monkeypatch.setattr(sizing, "HOT_ROWS", 100)
+    joined = joins.salted_join(rows, spark.range(7).selectExpr("id AS key"), ["key"], "seq")
+    with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = Counter(values(joined.withColumn("task", F.spark_partition_id()), "key", "task"))
+    per_key = Counter(key for key, _ in tasks)
+    assert per_key.pop(0) > 3 and set(per_key.values()) == {1}
+    assert max(tasks.values()) < rows.count() / 3
+
+
+def test_a_probe_thins_a_table_out_only_for_a_small_batch(spark):
+    table = spark.range(10_000).selectExpr("id AS key")
+    small, large = (spark.range(size).selectExpr("int(id * 2) AS key") for size in (5, 5000))
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        assert values(joins.Probe(small).narrow(table, ["key"]), "key") == [(0,), (2,), (4,), (6,), (8,)]
+        assert joins.Probe(large).narrow(table, ["key"]) is table
+
+
 @settings(max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.integers(-40, 40), min_size=1, max_size=60), st.integers(1, 100))
 def test_percentiles_are_exact(spark, numbers, percent):

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,19 +12,21 @@ from tests.one_by_one import shared
 from tests.test_capture import assert_ids_follow_the_outbox
 from tillwire.catalog import PAYMENTS, RECEIPTS
 from tillwire.queries import streams
-from tillwire.queries.common import CATALOG, SETTINGS
+from tillwire.queries.common import SETTINGS
 from tillwire.schemas import ROW_KEY
+from tillwire.settings import Settings
 from tillwire.sources.warehouse import Warehouse
-from tillwire.streaming import feed, replies, sync
+from tillwire.streaming.follow import STREAMS
 from tillwire.streaming.runner import read_arrivals
 
 
 class Landing:
     """Lands rows as a new file and runs a stream until it has caught up."""
 
-    def __init__(self, folder: Path, table: str, warehouse: Warehouse, stream, *arguments: object) -> None:
-        self.folder, self.table, self.warehouse = folder, table, warehouse
-        self.start = lambda rows: stream(rows, warehouse.reopen(), *arguments)
+    def __init__(self, folder: Path, stream: str, warehouse: Warehouse, settings: Settings = SETTINGS) -> None:
+        self.folder, self.warehouse = folder, warehouse
+        self.table, start = STREAMS[stream]
+        self.start = lambda rows: start(rows, warehouse.reopen(), settings)
 
     def run(self, *rows: dict) -> Warehouse:
         if rows:
@@ -52,7 +55,8 @@ def test_outbound_gives_every_change_one_id_and_its_current_row(spark, odd_chain
         if row["sound"] and not row["echo"]:
             payload = current.get(tuple(row[name] for name in ROW_KEY))
             found = {"row_found": payload is not None, "payload": payload if payload and row["op"] != "D" else []}
-            expected.append({name: row[name] for name in (*ROW_KEY, "seq", "op")} | found | {"requested": row["source_id"] in named})
+            identity = {name: row[name] for name in (*ROW_KEY, "seq", "op")}
+            expected.append({**identity, **found, "requested": row["source_id"] in named})
     sent = streams.stream_outbound(spark, odd_chain)
     assert_same_rows(sent.drop("id"), expected)
     assert_ids_follow_the_outbox(odd_chain, rows_of(sent))
@@ -60,7 +64,7 @@ def test_outbound_gives_every_change_one_id_and_its_current_row(spark, odd_chain
 
 def test_a_replayed_outbound_batch_adds_no_entry_or_request(warehouse_over, tmp_path, monkeypatch):
     first, second, late = (change(seq, RECEIPTS, "I", {"ID": f"r{seq}"}) for seq in (5, 6, 2))
-    landing = Landing(tmp_path, "change_feed", warehouse_over(tills=[till()], outbox=[entry(10)]), sync.stream_outbound, SETTINGS)
+    landing = Landing(tmp_path, "outbound", warehouse_over(tills=[till()], outbox=[entry(10)]))
     landing.crash_after_commit(monkeypatch, second, first, change(7, RECEIPTS, "I", {"ID": None}))
     landing.run()
     warehouse = landing.run(late, first)
@@ -72,13 +76,13 @@ def test_a_replayed_outbound_batch_adds_no_entry_or_request(warehouse_over, tmp_
 
 
 def test_a_replayed_batch_of_replies_adds_no_attempt(warehouse_over, tmp_path, monkeypatch):
-    landing = Landing(tmp_path, "service_replies", warehouse_over(outbox=[entry(1)]), sync.stream_delivery_state)
+    landing = Landing(tmp_path, "delivery_state", warehouse_over(outbox=[entry(1)]))
     landing.crash_after_commit(monkeypatch, reply(1, "store", 1, result("0")))
     assert values(landing.run().read("outbox"), "status", "attempts") == [(0, 1)]
 
 
 def test_inbound_keeps_one_entry_per_change_and_writes_one_receipt_per_message(warehouse_over, tmp_path, monkeypatch):
-    landing = Landing(tmp_path, "service_replies", warehouse_over(tills=[till()]), sync.stream_inbound, SETTINGS)
+    landing = Landing(tmp_path, "inbound", warehouse_over(tills=[till()]))
     deliveries = [reply(seq, "poll", None, item("c1", "tea", PACKSIZE=str(seq))) for seq in (1, 2, 3)]
     landing.crash_after_commit(monkeypatch, *deliveries[:2])
     landing.run()
@@ -89,15 +93,16 @@ def test_inbound_keeps_one_entry_per_change_and_writes_one_receipt_per_message(w
 
 
 def test_a_replayed_batch_does_not_count_a_payment_twice(warehouse_over, tmp_path, monkeypatch):
-    landing = Landing(tmp_path, "change_feed", warehouse_over(), feed.stream_closed_sales, CATALOG)
+    landing = Landing(tmp_path, "closed_sales", warehouse_over())
     payments = [change(seq, PAYMENTS, "I", {"ID": f"p{seq}", "RECEIPT": "r1", "TOTAL": "2.00"}) for seq in (1, 2)]
     landing.crash_after_commit(monkeypatch, payments[0])
     landing.run()
-    assert values(landing.run(*payments).read("closed_sales"), "sale", "n_payments", "paid", "complete") == [("r1", 2, 4, False)]
+    sales = landing.run(*payments).read("closed_sales")
+    assert values(sales, "sale", "n_payments", "paid", "complete") == [("r1", 2, 4, False)]
 
 
 def test_an_alert_is_written_when_its_streak_completes_and_only_moves_earlier(warehouse_over, tmp_path):
-    landing = Landing(tmp_path, "service_replies", warehouse_over(), replies.stream_failure_alerts, 3)
+    landing = Landing(tmp_path, "failure_alerts", warehouse_over(), replace(SETTINGS, failure_limit=3))
 
     def alerts_after(*failing: int) -> list[tuple]:
         return values(landing.run(*(reply(seq, "store", 1, None) for seq in failing)).read("failure_alerts"), "seq")

@@ -1,18 +1,21 @@
-"""The command line: ``python -m tillwire [command ...]``."""
+"""The command line: ``python -m tillwire [command ...] [--report NAME] [--follow NAME]``."""
 
 from __future__ import annotations
 
 import argparse
 import logging
 from collections.abc import Sequence
+from textwrap import fill
 
 from pyspark.sql import SparkSession
 
 from tillwire.plans.commands import COMMANDS, NIGHTLY, run_commands
+from tillwire.plans.reports import REPORTS, save_reports
 from tillwire.session import build_session
 from tillwire.settings import load_settings
 from tillwire.sources.tables import Source
 from tillwire.sources.warehouse import Warehouse
+from tillwire.streaming.follow import STREAMS, follow
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -25,23 +28,29 @@ def _assignment(text: str) -> tuple[str, str]:
 def _parser() -> argparse.ArgumentParser:
     summaries = {name: job.__doc__.splitlines()[0] for name, job in COMMANDS.items()}
     summaries["nightly"] = f"Run {', '.join(NIGHTLY)}."
+    sections = {
+        "commands": "\n".join(f"  {name:<18}{summary}" for name, summary in summaries.items()),
+        "reports": fill(", ".join(REPORTS), 110, initial_indent="  ", subsequent_indent="  "),
+        "streams": f"  {', '.join(STREAMS)}",
+    }
     parser = argparse.ArgumentParser(
         prog="tillwire",
-        description="Sync the databases of a chain's tills with its central service.",
-        epilog="commands:\n" + "\n".join(f"  {name:<18}{summary}" for name, summary in summaries.items()),
+        description="Sync the databases of a chain's tills with its central service. With nothing to do, run sync.",
+        epilog="\n\n".join(f"{title}:\n{text}" for title, text in sections.items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument(
-        "commands", nargs="*", type=str.lower, choices=summaries, metavar="command", help="run in turn; sync if none"
-    )
+    repeatable = {"action": "append", "default": []}
+    named = {**repeatable, "type": str.lower, "metavar": "NAME"}
+    parser.add_argument("commands", nargs="*", type=str.lower, choices=summaries, metavar="command", help="run in turn")
+    parser.add_argument("--report", choices=REPORTS, help="save a report once the commands are done", **named)
+    parser.add_argument("--follow", choices=STREAMS, help="then run a stream on the landing folder", **named)
     parser.add_argument("--config", metavar="FILE", help="a TOML file of settings")
-    parser.add_argument(
-        "--set", action="append", default=[], type=_assignment, metavar="NAME=VALUE", help="override one setting"
-    )
+    parser.add_argument("--set", type=_assignment, metavar="NAME=VALUE", help="override one setting", **repeatable)
     return parser
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the commands, reports and streams that ``argv`` names, in a session of its own unless one is given."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -50,9 +59,20 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         settings = load_settings(arguments.config, dict(arguments.set))
     except (OSError, TypeError, ValueError) as error:
         parser.error(str(error))
-    if not (settings.source and settings.warehouse):
-        parser.error("the settings source and warehouse are required")
 
-    names = [step for name in arguments.commands or ["sync"] for step in (NIGHTLY if name == "nightly" else [name])]
+    commands = arguments.commands if arguments.commands or arguments.report or arguments.follow else ["sync"]
+    required = ["source", "warehouse"]
+    if arguments.follow:
+        required.append("landing")
+    if "backfill" in commands:
+        required.append("backfill_table")
+    if unset := [name for name in required if not getattr(settings, name)]:
+        parser.error(f"these settings are required: {', '.join(unset)}")
+
     source = Source(spark or build_session(), settings.source, settings.source_options)
-    run_commands(Warehouse(source, settings.warehouse, settings.till_groups), settings, names)
+    warehouse = Warehouse(source, settings.warehouse, settings.till_groups)
+    steps = [step for name in commands for step in (NIGHTLY if name == "nightly" else [name])]
+    run_commands(warehouse, settings, steps)
+    if arguments.report:
+        save_reports(warehouse, settings, arguments.report)
+    follow(warehouse, settings, arguments.follow)

@@ -36,9 +36,8 @@ def train(volumes: DataFrame, start: date) -> DataFrame:
     The shares begin with the weekday of ``start``.
     """
     days_back = F.datediff(F.lit(start), "day")
-    past = volumes.where(days_back > 0).withColumns(
-        {"weight": F.col("volume") * F.pow(_DECAY, F.floor((days_back - 1) / _WEEK)), "weekday": F.pmod(-days_back, _WEEK)}
-    )
+    faded = F.col("volume") * F.pow(_DECAY, F.floor((days_back - 1) / _WEEK))
+    past = volumes.where(days_back > 0).withColumns({"weight": faded, "weekday": F.pmod(-days_back, _WEEK)})
     # Decimal sums do not depend on the order of the rows, so the same input gives the same forecast.
     weight = F.sum(F.col("weight").cast("decimal(28,9)")).cast("double").alias("weight")
     last_week = F.sum(F.when(days_back <= _WEEK, F.col("volume")).otherwise(0)).alias("last_week")
@@ -56,12 +55,17 @@ def train(volumes: DataFrame, start: date) -> DataFrame:
     )
 
 
-def forecast(model: DataFrame, volumes: DataFrame, start: date) -> DataFrame:
-    """The week from ``start``: ``actual``, ``forecast``, and as ``baseline`` the volume a week earlier."""
+def expected_volumes(model: DataFrame, start: date) -> DataFrame:
+    """Each till's ``forecast`` for every day of the week from ``start``."""
     days = model.select("source_id", "weekly_volume", F.posexplode("weekday_shares").alias("ahead", "share"))
-    expected = days.select(
+    return days.select(
         "source_id", F.date_add(F.lit(start), "ahead").alias("day"), F.expr("weekly_volume * share AS forecast")
     )
+
+
+def forecast(model: DataFrame, volumes: DataFrame, start: date) -> DataFrame:
+    """The week from ``start``: ``actual``, ``forecast``, and as ``baseline`` the volume a week earlier."""
+    expected = expected_volumes(model, start)
     ahead = F.datediff("day", F.lit(start))
     known = (
         volumes.where(ahead.between(-_WEEK, _WEEK - 1))

@@ -73,7 +73,7 @@ def train(situations: DataFrame) -> LogisticRegressionModel:
     )
     # At most two rows per situation. In one sorted partition they are always summed in the same order.
     counts = union_all([seen, imagined]).repartition(1).sortWithinPartitions("situation", "failed", "count")
-    examples = counts.select(array_to_vector(F.col("situation")).alias("features"), F.expr("double(failed) AS label"), "count")
+    examples = counts.withColumns({"features": array_to_vector(F.col("situation")), "label": F.expr("double(failed)")})
     return LogisticRegression(weightCol="count", regParam=1e-3, maxIter=25, tol=1e-4, family="binomial").fit(examples)
 
 

@@ -56,7 +56,8 @@ def till_measures(tills: DataFrame, outbox: DataFrame, replies: DataFrame, now:
     last_heard = F.coalesce(F.greatest("last_booked_at", "last_reply_at"), "first_entry_at")
     hours = seconds_between(last_heard, moment(now)).cast("double") / 3600
     known = tills.select("source_id", "host").join(entries, "source_id", "full").join(contact, "source_id", "full")
-    return known.withColumn("silence_hours", F.when(hours < 0, 0.0).otherwise(hours)).select("source_id", "host", *MEASURES)
+    measured = known.withColumn("silence_hours", F.when(hours < 0, 0.0).otherwise(hours))
+    return measured.select("source_id", "host", *MEASURES)
 
 
 def train(measures: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from tillwire.catalog import Catalog, ParentLink
 from tillwire.functions.clock import moment
 from tillwire.functions.keys import by_table, key_name
 from tillwire.operators.feed import sound_changes, suppress_echo
+from tillwire.operators.joins import salted_join
 from tillwire.operators.rows import Tables, current_keys, keyed_rows, naming_entries
 from tillwire.operators.skew import HASH_BLOCKS, hash_block, number_rows
 from tillwire.schemas import ENTRY_HEADER, EVENT_KEY, OUTBOX_COLUMNS, ROW_KEY
@@ -125,8 +126,9 @@ def matching_keys(
         return keys_of(table, chosen)
     parents = keys_of(parent.table, tables[catalog.table(parent.table).dataset])
     children = keys_of(table, chosen, F.col(parent.column).cast("string").alias("parent_key"))
-    link = ["source_id", "parent_key"]
-    return children.join(parents.withColumnRenamed("key1", "parent_key"), link, "left_semi").select(*ROW_KEY)
+    link, salt = ["source_id", "parent_key"], F.struct("key1", "key2")
+    known = parents.selectExpr("source_id", "key1 AS parent_key")
+    return salted_join(children, known, link, salt, "left_semi").select(*ROW_KEY)
 
 
 def unlogged_keys(tables: Tables, outbox: DataFrame, feed: DataFrame, catalog: Catalog) -> DataFrame:

@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwire.functions.states import is_pending
+from tillwire.operators.joins import salted_join
 from tillwire.operators.replies import classify_acks
 from tillwire.operators.rows import union_all
-from tillwire.operators.skew import earlier, number_block, number_rows, running
+from tillwire.operators.skew import earlier, number_block, number_rows, running, running_in_small_groups
 from tillwire.operators.tills import with_identity
 from tillwire.schemas import ENTRY_KEY
 from tillwire.session import ship_with_tasks
@@ -47,7 +48,8 @@ def catch_up(
         ``merge_acks``, whose ``seq`` is their order within their entry.
     """
     acks = scratch.keep(classify_acks(replies)).withColumnRenamed("entry_id", "id")
-    tries = scratch.keep(number_rows(acks, [*ENTRY_KEY, "phase"], ["seq"], "try_no"))
+    try_no = earlier(F.sum, F.lit(1), inclusive=True)
+    tries = scratch.keep(running_in_small_groups(acks, [*ENTRY_KEY, "phase"], ["seq"], try_no=try_no))
     scripts = scratch.keep(_scripts(with_identity(outbox.where(is_pending()), named), tries))
     totals = _count_sessions(scratch.keep(_runs(scripts)), budget, failure_limit, scratch)
     summary = totals.selectExpr("source_id", "sessions", f"{' + '.join(_LANES)} AS replies_used")
@@ -121,7 +123,11 @@ def _count_sessions(runs: DataFrame, budget: int, failure_limit: int, scratch: S
 
 def _used_acks(tries: DataFrame, scripts: DataFrame, totals: DataFrame) -> DataFrame:
     """The replies that lie within the used part of their lane."""
-    lengths = {"store": "store_replies", "fresh": "if(unsent, apply_replies, 0)", "backlog": "if(unsent, 0, apply_replies)"}
+    lengths = {
+        "store": "store_replies",
+        "fresh": "if(unsent, apply_replies, 0)",
+        "backlog": "if(unsent, 0, apply_replies)",
+    }
     before = {f"{lane}_before": earlier(F.sum, F.expr(length)) for lane, length in lengths.items()}
     placed = running(with_identity(scripts, totals), ["source_id"], ["id"], **before)
     shares = placed.selectExpr(
@@ -129,7 +135,7 @@ def _used_acks(tries: DataFrame, scripts: DataFrame, totals: DataFrame) -> DataF
         "least(store_replies, store - store_before) AS store_used",
         "least(apply_replies, if(unsent, fresh - fresh_before, backlog - backlog_before)) AS apply_used",
     )
-    used = tries.join(shares, ENTRY_KEY).where("try_no <= if(phase = 'store', store_used, apply_used)")
+    used = salted_join(tries, shares, ENTRY_KEY, "seq").where("try_no <= if(phase = 'store', store_used, apply_used)")
     order = F.expr("try_no + if(phase = 'apply', greatest(store_used, 0), 0)")
     return used.withColumn("seq", order).withColumnRenamed("id", "entry_id")
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 from itertools import batched, count, groupby
@@ -54,12 +55,13 @@ def deliver_requests(requests: DataFrame, phase: str, service: Service, budget:
     queues = requests.select("source_id", "id", "request")
     if service.prepare:
         queues = service.prepare(queues, phase, budget if phase == "poll" else min(budget, failure_limit))
-    send, schema = service.send, to_arrow_schema(StructType.fromDDL(REQUEST_LOG))
+    # Only the sender travels to the tasks; ``prepare`` may hold a DataFrame.
+    sender, schema = replace(service, prepare=None), to_arrow_schema(StructType.fromDDL(REQUEST_LOG))
 
     def send_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         tills = groupby(rows, itemgetter("source_id"))
-        log = (line for _, queue in tills for line in _work_off(queue, phase, send, budget, failure_limit))
+        log = (line for _, queue in tills for line in _work_off(queue, phase, sender, budget, failure_limit))
         for lines in batched(log, _LOG_BATCH_ROWS):
             yield pa.record_batch(list(zip(*lines, strict=True)), schema=schema)
 
@@ -69,16 +71,14 @@ def deliver_requests(requests: DataFrame, phase: str, service: Service, budget:
     return ordered.mapInArrow(send_partition, REQUEST_LOG)
 
 
-def _work_off(
-    queue: Iterable[dict], phase: str, send: Callable[[Request], Reply | None], budget: int, failure_limit: int
-) -> Iterator[tuple]:
+def _work_off(queue: Iterable[dict], phase: str, service: Service, budget: int, failure_limit: int) -> Iterator[tuple]:
     """Send one till's queue, yielding a line of the request log per attempt."""
     made = streak = 0
     for head in queue:
         till, entry_id, text = head["source_id"], head["id"], head["request"]
         for repeat in count():
-            reply = send(Request(till, phase, entry_id, text, repeat, head.get("context"))) or Reply()
-            replied_at = reply.replied_at or (datetime.now(UTC).replace(tzinfo=None) if reply.body else None)
+            reply = service.send(Request(till, phase, entry_id, text, repeat, head.get("context"))) or Reply()
+            replied_at = reply.replied_at or (datetime.now(UTC).replace(tzinfo=None) if service.live else None)
             ok, settled = read_reply(phase, reply)
             made, streak = made + 1, 0 if ok else streak + 1
             yield till, phase, made, entry_id, text, reply.content_type, reply.body, replied_at, reply.seq, ok, streak

@@ -6,7 +6,7 @@ from datetime import datetime
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,9 +16,9 @@ from tillwire.functions.states import APPLIED, FAILED
 from tillwire.functions.structs import named, with_costly
 from tillwire.functions.text import from_text, parse_time
 from tillwire.operators.capture import last_issued_ids
+from tillwire.operators.joins import salted_join, spread_join
 from tillwire.operators.replies import parse_replies
 from tillwire.operators.requests import receipt
-from tillwire.operators.sizing import spread_join
 from tillwire.operators.skew import hash_block, number_rows
 from tillwire.schemas import EVENT_KEY, INBOX_COLUMNS, MESSAGE_HEADER
 from tillwire.sources.scratch import checkpoint
@@ -93,7 +93,13 @@ def inbound_messages(replies: DataFrame) -> DataFrame:
 def received_entries(inbox: DataFrame, messages: DataFrame) -> DataFrame:
     """Make an inbox entry of every message, with ids after the till's highest, in ``seq`` order."""
     never = F.lit(None).cast("timestamp_ntz")
-    state = {"updated_at": never, "status": F.lit(0), "attempts": F.lit(0), "applied_at": never, "msg": F.lit(_RECEIVED)}
+    state = {
+        "updated_at": never,
+        "status": F.lit(0),
+        "attempts": F.lit(0),
+        "applied_at": never,
+        "msg": F.lit(_RECEIVED),
+    }
     return number_rows(messages, ["source_id"], ["seq"], "id", after=last_issued_ids(inbox)).withColumns(state)
 
 
@@ -108,7 +114,7 @@ def register_inbox(inbox: DataFrame, messages: DataFrame) -> DataFrame:
     """Log each received change once: a redelivery replaces the earlier entry, even an applied one."""
     headers = checkpoint(messages.select(*EVENT_KEY, *MESSAGE_HEADER))
     new = latest_entries(received_entries(inbox, headers).select(*INBOX_COLUMNS))
-    return new.unionByName(inbox.join(headers.select(*CHANGE_KEY).distinct(), CHANGE_KEY, "left_anti"))
+    return new.unionByName(salted_join(inbox, headers.select(*CHANGE_KEY).distinct(), CHANGE_KEY, "id", "left_anti"))
 
 
 def mark_inbox_applied(entries: DataFrame, now: datetime) -> DataFrame:
@@ -141,7 +147,7 @@ def fold_patches(
     """
     key = ["source_id", target.key.lower()]
 
-    def setting(name: str):
+    def setting(name: str) -> Column:
         value = from_text(F.col("values")[name], schema[name.lower()].dataType)
         return F.when(F.map_contains_key("values", name), named(seq=F.col("seq"), value=value))
 
@@ -152,7 +158,7 @@ def fold_patches(
         *(setting(name).alias(f"set_{name.lower()}") for name in target.columns),
     )
     if earlier is not None:
-        patches = patches.unionByName(earlier.join(patches, key, "left_semi"))
+        patches = patches.unionByName(earlier.join(patches.select(*key).distinct(), key, "left_semi"))
     return patches.groupBy(*key).agg(*(F.max(name).alias(name) for name in patches.columns[len(key) :]))
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillwire.catalog import Catalog
 from tillwire.functions.states import is_unapplied, is_unsent
 from tillwire.operators.feed import OPS
-from tillwire.operators.rows import Tables, current_keys, flag_keys, naming_entries, with_row_key
-from tillwire.operators.sizing import spread_join
+from tillwire.operators.joins import spread_join
+from tillwire.operators.rows import Tables, current_keys, naming_entries, with_row_key
 from tillwire.operators.skew import first_rows, number_block, number_rows
 from tillwire.schemas import ENTRY_KEY, ROW_KEY
 from tillwire.sources.scratch import checkpoint
@@ -31,8 +31,9 @@ def deliverable_prefix(outbox: DataFrame, tables: Tables, catalog: Catalog) -> D
     Gives their ``position`` in the queue and ``blocker_id``, the till's first entry without a row.
     """
     unsent = outbox.where(is_unsent())
-    looked_up = flag_keys(with_row_key(unsent, catalog), current_keys(tables, catalog), "row_found")
-    blockers = looked_up.where("NOT row_found").groupBy("source_id").agg(F.min("id").alias("blocker_id"))
+    needed = with_row_key(unsent, catalog).groupBy(*ROW_KEY).agg(F.min("id").alias("id"))
+    gone = needed.join(current_keys(tables, catalog), ROW_KEY, "left_anti")
+    blockers = gone.groupBy("source_id").agg(F.min("id").alias("blocker_id"))
     queue = spread_join(unsent.select(*ENTRY_KEY), checkpoint(blockers), ["source_id"], number_block("id"), "left")
     reachable = queue.where("blocker_id IS NULL OR id < blocker_id")
     return number_rows(reachable, ["source_id"], ["id"], "position").select(*ENTRY_KEY, "position", "blocker_id")

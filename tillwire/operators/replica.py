@@ -15,9 +15,9 @@ from tillwire.functions.keys import stored_key
 from tillwire.functions.payloads import typed_columns
 from tillwire.functions.structs import named
 from tillwire.operators.feed import key_events, renames, sound_changes, with_old_key
+from tillwire.operators.joins import salted_join, spread_join
 from tillwire.operators.rows import Tables, union_all, with_current_row
-from tillwire.operators.sizing import spread_join
-from tillwire.operators.skew import earlier, later, number_block, running
+from tillwire.operators.skew import earlier, later, number_block, running_in_small_groups
 from tillwire.schemas import EVENT_KEY, ROW_KEY
 from tillwire.sources.scratch import checkpoint
 
@@ -49,7 +49,7 @@ def typed_rows(images: DataFrame, schema: StructType, *carried: str) -> DataFram
 def row_history(feed: DataFrame, catalog: Catalog) -> DataFrame:
     """Every version of every changed row, with the change that began it and the one that ended it."""
     begins = F.col("event") == "update"
-    events = running(
+    events = running_in_small_groups(
         checkpoint(key_events(feed, catalog).distinct()),
         ROW_KEY,
         ["seq"],
@@ -131,7 +131,7 @@ def key_lineage(feed: DataFrame, catalog: Catalog) -> DataFrame:
         extended = {name: F.col(f"rest.{name}") for name in ("final_key1", "final_key2", "last_seq", "next_seq")}
         extended["hops"] = F.expr("hops + rest.hops")
         finished.append(stretches.where("next_seq IS NULL"))
-        joined = unfinished.join(following, ["source_id", "next_seq"])
+        joined = salted_join(unfinished, following, ["source_id", "next_seq"], "seq")
         stretches = checkpoint(joined.withColumns(extended).select(*stretches.columns))
     return union_all([*finished, stretches]).drop("next_seq")
 
@@ -141,7 +141,8 @@ def _first_hops(moves: DataFrame) -> DataFrame:
     arrival = named(key1=F.col("key1"), key2=F.col("key2"), leaves=F.lit(False))
     departure = named(key1=F.col("old_key1"), key2=F.col("old_key2"), leaves=F.lit(True))
     visits = moves.select(*EVENT_KEY, "table_name", "old_key1", "old_key2", F.inline(F.array(arrival, departure)))
-    linked = running(visits, ROW_KEY, ["seq"], next_seq=later(F.min, F.when(F.col("leaves"), F.col("seq"))))
+    next_departure = later(F.min, F.when(F.col("leaves"), F.col("seq")))
+    linked = running_in_small_groups(visits, ROW_KEY, ["seq"], next_seq=next_departure)
     return linked.where("NOT leaves").selectExpr(
         *EVENT_KEY,
         "table_name",

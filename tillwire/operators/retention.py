@@ -16,8 +16,8 @@ from tillwire.catalog import Catalog
 from tillwire.functions.keys import stored_key
 from tillwire.functions.states import is_applied, is_pending
 from tillwire.functions.structs import named
-from tillwire.operators.rows import Tables, current_keys, flag_keys, keyed_rows, naming_entries, union_all, with_row_key
-from tillwire.operators.sizing import spread_join
+from tillwire.operators.joins import salted_join, spread_join
+from tillwire.operators.rows import Tables, current_keys, keyed_rows, naming_entries, union_all, with_row_key
 from tillwire.operators.skew import earlier, later, number_block, number_rows, running
 from tillwire.schemas import ENTRY_KEY, ROW_KEY
 from tillwire.sources.scratch import checkpoint
@@ -36,9 +36,9 @@ def purge_anchors(outbox: DataFrame, tables: Tables, catalog: Catalog, cutoff: d
     """The delivered inserts that closed a sale, last answered by ``cutoff``, whose row still exists."""
     closing = catalog.table(catalog.closing_table)
     inserts = outbox.where((F.col("table_name") == closing.name) & (F.col("op") == "I"))
-    existing = keyed_rows(tables, catalog, closing.dataset).withColumnRenamed("key1", "key1_val")
-    due = inserts.where(is_applied() & _answered_by(cutoff))
-    return due.join(existing, ["source_id", "table_name", "key1_val"], "left_semi").select(*outbox.columns)
+    rows = keyed_rows(tables, catalog, closing.dataset).where(F.col("table_name") == closing.name)
+    due, existing = inserts.where(is_applied() & _answered_by(cutoff)), rows.selectExpr("source_id", "key1 AS key1_val")
+    return salted_join(due, existing, ["source_id", "key1_val"], "id", "left_semi").select(*outbox.columns)
 
 
 def released_entries(outbox: DataFrame, anchors: DataFrame, catalog: Catalog) -> DataFrame:
@@ -98,17 +98,17 @@ def purge_rows(rows: DataFrame, dataset: str, plan: DataFrame, catalog: Catalog)
     specs = catalog.tables_in(dataset)
     if not specs:
         return rows
-    planned = plan.where(F.col("table_name").isin([spec.name for spec in specs]))
-    return _without(rows, stored_key(specs[0]), planned)
+    planned = plan.where(F.col("table_name").isin([spec.name for spec in specs])).select(*ROW_KEY).distinct()
+    return rows.withColumns(stored_key(specs[0])).join(planned, ROW_KEY, "left_anti").select(*rows.columns)
 
 
 def purge_children(rows: DataFrame, dataset: str, plan: DataFrame, catalog: Catalog) -> DataFrame:
     """An untracked dataset without the rows whose parent has a planned entry."""
-    for spec in catalog.tables:
-        for link in spec.children:
-            if link.dataset == dataset:
-                parents = plan.where(F.col("table_name") == spec.name)
-                rows = _without(rows, {"key1": F.col(link.column).cast("string")}, parents)
+    links = [(spec.name, link.column) for spec in catalog.tables for link in spec.children if link.dataset == dataset]
+    for parent, column in links:
+        purged = plan.where(F.col("table_name") == parent).selectExpr("source_id", "key1 AS _parent").distinct()
+        children = rows.withColumn("_parent", F.col(column).cast("string"))
+        rows = salted_join(children, purged, purged.columns, F.spark_partition_id(), "left_anti").select(*rows.columns)
     return rows
 
 
@@ -117,19 +117,12 @@ def purge_outbox(outbox: DataFrame, plan: DataFrame) -> DataFrame:
     return outbox.join(plan, ENTRY_KEY, "left_anti")
 
 
-def _without(rows: DataFrame, key: dict[str, Column], planned: DataFrame) -> DataFrame:
-    """Drop the rows whose ``key`` expressions equal the planned columns of the same names, in one till."""
-    key = {"source_id": F.col("source_id"), **key}
-    gone = planned.select(*(F.col(name).alias(f"_{name}") for name in key)).distinct()
-    return rows.join(gone, [value == F.col(f"_{name}") for name, value in key.items()], "left_anti")
-
-
 def purge_orphans(plan: DataFrame, tables: Tables, catalog: Catalog) -> DataFrame:
     """The rows that outlive the purge without their parent.
 
     The ``cause`` is ``purge`` if the plan removes the parent, and ``missing`` if it is gone already.
     """
-    planned = plan.select(*ROW_KEY).distinct()
+    planned = checkpoint(plan.select(*ROW_KEY).distinct())
     children = union_all(
         keyed_rows(
             tables,
@@ -141,14 +134,15 @@ def purge_orphans(plan: DataFrame, tables: Tables, catalog: Catalog) -> DataFram
         for spec in catalog.tables
         if spec.parent
     )
-    survivors = children.where("parent_key IS NOT NULL").join(planned, ROW_KEY, "left_anti")
     is_parent = F.col("table_name").isin([spec.parent.table for spec in catalog.tables if spec.parent])
-    parents = flag_keys(current_keys(tables, catalog).where(is_parent), planned, "purged").selectExpr(
-        "source_id", "table_name AS parent_table", "key1 AS parent_key", "purged"
-    )
-    cause = F.when(F.isnull("purged"), "missing").when(F.col("purged"), "purge")
-    linked = survivors.join(parents, ["source_id", "parent_table", "parent_key"], "left")
-    return linked.select(*ROW_KEY, "parent_key", cause.alias("cause")).where("cause IS NOT NULL")
+    existing = current_keys(tables, catalog).where(is_parent)
+    fates = existing.join(planned.withColumn("gone", F.lit(True)), ROW_KEY, "left")
+    parents = fates.selectExpr("source_id", "table_name AS parent_table", "key1 AS parent_key", "gone <=> true AS gone")
+    link, salt = ["source_id", "parent_table", "parent_key"], F.struct("key1", "key2")
+    linked = salted_join(children.where("parent_key IS NOT NULL"), parents, link, salt, "left")
+    cause = F.when(F.isnull("gone"), "missing").when(F.col("gone"), "purge")
+    parentless = linked.select(*ROW_KEY, "parent_key", cause.alias("cause")).where("cause IS NOT NULL")
+    return parentless.join(planned, ROW_KEY, "left_anti")
 
 
 def compare_retention(

@@ -12,7 +12,7 @@ from tillwire.catalog import Catalog
 from tillwire.functions.keys import entry_key2, stored_key
 from tillwire.functions.payloads import empty_payload, image_payload, row_payload
 from tillwire.functions.structs import with_costly
-from tillwire.operators.sizing import Probe
+from tillwire.operators.joins import Probe, salted_join
 from tillwire.schemas import ROW_KEY
 
 type Tables = Mapping[str, DataFrame]
@@ -58,10 +58,11 @@ def naming_entries(entries: DataFrame, catalog: Catalog) -> DataFrame:
     return with_row_key(entries, catalog).where("key2 IS NOT NULL")
 
 
-def flag_keys(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
-    """Add the boolean ``name``: whether a row's key is among the distinct row ``keys``."""
-    marked = keys.select(*ROW_KEY, F.lit(True).alias(name))
-    return rows.join(marked, ROW_KEY, "left").withColumn(name, F.col(name).isNotNull())
+def with_row_found(entries: DataFrame, tables: Tables, catalog: Catalog) -> DataFrame:
+    """Outbox entries with their row key and ``row_found``: whether the row that each names exists."""
+    existing = current_keys(tables, catalog).withColumn("row_found", F.lit(True))
+    joined = salted_join(with_row_key(entries, catalog), existing, ROW_KEY, "id", "left")
+    return joined.withColumn("row_found", F.isnotnull("row_found"))
 
 
 def _typed_rows(tables: Tables, catalog: Catalog) -> tuple[DataFrame, Column]:
@@ -93,24 +94,28 @@ def encode_rows(tables: Tables, catalog: Catalog) -> DataFrame:
     return rows.select(*ROW_KEY, payload.alias("payload"))
 
 
-def with_current_row(keyed: DataFrame, tables: Tables, catalog: Catalog) -> DataFrame:
+def with_current_row(keyed: DataFrame, tables: Tables, catalog: Catalog, salt: str | None = None) -> DataFrame:
     """Add ``row_found`` and the current ``payload`` of each row key; it is empty without a row.
 
-    Both sides of the join are plain shuffles, so adaptive execution splits a much-named row's partition.
+    Args:
+        salt: a column that tells the rows of one key apart, if a key can have very many.
     """
     rows, payload = _typed_rows(tables, catalog)
-    joined = keyed.join(rows.withColumn("row_found", F.lit(True)), ROW_KEY, "left")
-    found = F.col("row_found").isNotNull()
-    return joined.select(*keyed.columns, found.alias("row_found"), payload.alias("payload"))
+    rows = rows.withColumn("row_found", F.lit(True))
+    joined = salted_join(keyed, rows, ROW_KEY, salt, "left") if salt else keyed.join(rows, ROW_KEY, "left")
+    return joined.select(*keyed.columns, F.isnotnull("row_found").alias("row_found"), payload.alias("payload"))
 
 
-def hydrate_changes(entries: DataFrame, tables: Tables, catalog: Catalog) -> DataFrame:
+def hydrate_changes(entries: DataFrame, tables: Tables, catalog: Catalog, budgeted: bool = False) -> DataFrame:
     """Attach to each outbox entry the row that it names, as that row is now.
 
     Adds the row key, ``row_found``, ``payload`` and ``lookup``: ``found``, ``missing``, or ``unknown`` for
     an entry that names no row. A delete carries no payload, even if the key is in use again.
+
+    Args:
+        budgeted: no till has more entries than a request budget, so there is no hot row to look for.
     """
     lookup = F.when(F.col("key2").isNull(), "unknown").when(F.col("row_found"), "found").otherwise("missing")
     payload = F.when(F.col("op") == "D", empty_payload()).otherwise(F.col("payload"))
-    hydrated = with_current_row(with_row_key(entries, catalog), tables, catalog)
+    hydrated = with_current_row(with_row_key(entries, catalog), tables, catalog, None if budgeted else "id")
     return hydrated.withColumns({"lookup": lookup, "payload": payload})

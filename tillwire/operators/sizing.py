@@ -1,19 +1,22 @@
-"""Steps that look at the size of an input first. Each has a second way that works at any size.
+"""How large an input is and whether a few keys dominate it, for steps that have one way for each case.
 
 Sizes are Spark's own estimates, the ones that it broadcasts by. They are exact for a table that was just written
-and too high after a filter, join or aggregate, so checkpoint a small result before passing it here.
+and too high after a filter, join or aggregate, so checkpoint a small result before asking about it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One 64-bit hash as a row of a broadcast.
-_BYTES_PER_HASH = 16
+# A key is hot from this many rows on. The sample then holds hundreds of them, so it cannot be missed.
+HOT_ROWS = 50_000
+SAMPLE_FRACTION = 0.01
+# How many hot keys are singled out. Any other key holds less than a thousandth of the rows.
+_MOST_HOT_KEYS = 1000
+
 # Compressed JSON that keeps one core busy for some tenths of a second.
 _BYTES_PER_TASK = 128 * 2**10
 # Spark cuts files no finer than about this, and never within a Parquet row group.
@@ -25,52 +28,31 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _broadcast_threshold(rows: DataFrame) -> int:
+def broadcast_threshold(rows: DataFrame) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= _broadcast_threshold(rows)
-
+    """Whether ``rows`` are within the broadcast threshold."""
+    return estimated_bytes(rows) <= broadcast_threshold(rows)
 
-def spread_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], block: Column, how: str = "inner"
-) -> DataFrame:
-    """Join a ``lookup`` that has one row per key, without gathering a key's ``rows`` in one task.
 
-    A lookup within the broadcast threshold is broadcast. Beyond it, each lookup row is repeated once per ``block``
-    in which its key occurs, and the join runs on key and block. That reads the key columns of ``rows`` twice.
-    """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    blocked = rows.withColumn("_block", block)
-    per_block = blocked.select(*keys, "_block").distinct().join(lookup, list(keys))
-    return blocked.join(per_block, [*keys, "_block"], how).drop("_block")
+def key_hash(keys: Sequence[str], typed_like: DataFrame) -> Column:
+    """A hash of ``keys`` that is the same on both sides of a join, as it reads them with one side's types."""
+    return F.xxhash64(*(F.col(key).try_cast(typed_like.schema[key].dataType) for key in keys))
 
 
-class Probe:
-    """A batch whose keys are about to be looked up in much larger tables. It must be cheap to read again.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The ``key_hash`` of the keys that have too many rows for one task, found in a sample of the key columns.
 
-    Spark cannot broadcast the side that an outer or anti join preserves, so even a small batch would shuffle each
-    table whole. If the hashes of the batch's keys fit a broadcast, by count, the tables are thinned out while they
-    are scanned. Otherwise they stay whole and the join shuffles them.
+    The answer steers how work is divided and never what comes out of it. ``rows`` must be cheap to read again.
     """
-
-    def __init__(self, rows: DataFrame) -> None:
-        self._rows = rows
-
-    @cached_property
-    def _is_small(self) -> bool:
-        return self._rows.count() * _BYTES_PER_HASH <= _broadcast_threshold(self._rows)
-
-    def narrow(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows of ``table`` whose ``keys`` occur in the batch, and perhaps others."""
-        if _broadcast_threshold(table) < 0 or fits_broadcast(table) or not self._is_small:
-            return table
-        alike = (F.col(key).try_cast(table.schema[key].dataType) for key in keys)
-        hashes = self._rows.select(F.xxhash64(*alike).alias("_hash"))
-        return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+    if fits_broadcast(rows):
+        return []
+    sample = rows.sample(SAMPLE_FRACTION, seed=0).select(key_hash(keys, rows).alias("hash"))
+    frequent = sample.groupBy("hash").count().where(F.col("count") >= HOT_ROWS * SAMPLE_FRACTION)
+    return [row.hash for row in frequent.orderBy(F.desc("count")).head(_MOST_HOT_KEYS)]
 
 
 def share_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

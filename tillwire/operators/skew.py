@@ -4,7 +4,7 @@ A window over a till sorts that till in one task, and one till may hold a third
 group is cut into *blocks* of neighbouring order values. Rows are sorted within their block only, and
 what a block must know about the others comes from a window over one summary row per block.
 
-Group keys and order values must not be null.
+Group keys and order values must not be null, and rows that agree in both must be merged beforehand.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillwire.operators.sizing import hot_keys
+
 # Ids and sequence numbers are unique in a till, so a block holds at most 2 ** BLOCK_BITS rows.
 BLOCK_BITS = 13
 # Into how many blocks a group is cut when its rows have no order of their own.
@@ -51,6 +53,10 @@ class Fold:
             return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
         return {F.min: F.least, F.max: F.greatest}[self.aggregate](left, right)
 
+    def within(self, keys: Sequence[str], order: Sequence[str], carry: Column) -> Column:
+        """The fold within a window over ``keys``, on top of the ``carry`` from outside it."""
+        return self.merge(carry, self.aggregate(self.value).over(_frame(keys, order, self.forward, self.inclusive)))
+
 
 def earlier(aggregate: Callable[[Column], Column], value: Column, inclusive: bool = False) -> Fold:
     """Fold the rows before the current one. Over no rows a sum is 0, a minimum or maximum null."""
@@ -89,16 +95,23 @@ def running(
         for name, fold in folds.items()
     }
     carried = totals.withColumns(carries).drop(*folds).dropna(how="all", subset=list(carries))
-    results = {
-        name: fold.merge(
-            F.col(f"_carry_{name}"),
-            fold.aggregate(fold.value).over(_frame(block_key, order, fold.forward, fold.inclusive)),
-        )
-        for name, fold in folds.items()
-    }
+    results = {name: fold.within(block_key, order, F.col(f"_carry_{name}")) for name, fold in folds.items()}
     return blocked.join(carried, block_key, "left").withColumns(results).drop("_block", *carries)
 
 
+def running_in_small_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column | None = None, **folds: Fold
+) -> DataFrame:
+    """``running`` for groups that are nearly always small, such as the changes of one row.
+
+    Their block summaries would be as many as the rows. So a plain window is used unless a sample finds a large
+    group, for which ``rows`` must be cheap to read again.
+    """
+    if hot_keys(rows, keys):
+        return running(rows, keys, order, block, **folds)
+    return rows.withColumns({name: fold.within(keys, order, F.lit(None)) for name, fold in folds.items()})
+
+
 def number_rows(
     rows: DataFrame,
     keys: Sequence[str],

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwire.catalog import Catalog
-from tillwire.operators.sizing import spread_join
+from tillwire.operators.joins import spread_join
 from tillwire.operators.skew import number_block
 
 

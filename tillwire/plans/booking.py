@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwire.operators.joins import Probe, salted_join
 from tillwire.operators.replies import classify_acks, merge_acks
-from tillwire.operators.sizing import Probe
-from tillwire.plans.ledgers import unhandled
+from tillwire.plans.ledgers import unused_replies
 from tillwire.schemas import ENTRY_KEY, EVENT_KEY
 from tillwire.sources.scratch import Scratch
 from tillwire.sources.warehouse import Append, Replace, Upsert, Warehouse
@@ -33,19 +33,25 @@ def book_replies(warehouse: Warehouse, replies: DataFrame, rewrite: bool = True)
     if booked_before is not None:
         booked_before = probe.narrow(booked_before, _ANSWERED_ENTRY)
 
-    acks = classify_acks(unhandled(replies, warehouse, "booked_replies", "quarantined_replies"))
-    entries = concerned.selectExpr("source_id", "id AS entry_id", "true AS known")
-    reason = F.when(~F.col("booked"), "transport_failure").when(F.isnull("known"), "no_entry")
     with Scratch(warehouse.spark) as scratch:
-        judged = scratch.keep(acks.join(entries, _ANSWERED_ENTRY, "left").withColumn("reason", reason))
+        acks = scratch.keep(classify_acks(unused_replies(replies, warehouse)))
+        judged = _with_reason(acks, concerned, scratch)
         bookable, refused = judged.where("reason IS NULL"), judged.where("reason IS NOT NULL")
         if rewrite:
-            writes = [Replace("outbox", merge_acks(outbox, bookable, booked_before), by_till=True)]
+            writes = [Replace("outbox", merge_acks(outbox, acks, booked_before), by_till=True)]
         else:
-            changed = merge_acks(concerned, bookable, booked_before, changed_only=True)
+            changed = merge_acks(concerned, acks, booked_before, changed_only=True)
             writes = [*warehouse.adopt("outbox", by_till=True), Upsert("outbox", changed, ENTRY_KEY)]
         warehouse.commit(
             *writes,
             Append("booked_replies", bookable.select(*EVENT_KEY, "entry_id")),
-            Append("quarantined_replies", refused.drop("known", "booked", "ok")),
+            Append("quarantined_replies", refused.drop("booked", "ok")),
         )
+
+
+def _with_reason(acks: DataFrame, outbox: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add the ``reason`` why an ack cannot be booked. Unknown entries are rare, so the acks are seldom shuffled."""
+    answered, entries = acks.select(*_ANSWERED_ENTRY).distinct(), outbox.selectExpr("source_id", "id AS entry_id")
+    unknown = scratch.keep(answered.join(entries, _ANSWERED_ENTRY, "left_anti").withColumn("unknown", F.lit(True)))
+    reason = F.when(~F.col("booked"), "transport_failure").when(F.expr("entry_id IS NULL OR unknown"), "no_entry")
+    return salted_join(acks, unknown, _ANSWERED_ENTRY, "seq", "left").select(*acks.columns, reason.alias("reason"))

@@ -40,7 +40,8 @@ def prepare_capture(
 
     Unsound changes to tracked tables are quarantined with their images and a ``reason``.
     """
-    arrived = unhandled(feed.where(is_tracked(catalog)), warehouse, "captured_changes", "quarantined_changes")
+    ledgers = warehouse.saved("captured_changes"), warehouse.saved("quarantined_changes")
+    arrived = unhandled(feed.where(is_tracked(catalog)), *ledgers)
     screened = screen_changes(arrived, catalog).withColumnRenamed("fault", "reason")
     unsound = F.isnotnull("reason")
     narrowed = (

@@ -4,23 +4,33 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
 from tillwire.functions.clock import moment
 from tillwire.operators.rows import union_all
-from tillwire.plans import booking, capture, export, inbound, purge, replica, staging, sync
+from tillwire.plans import booking, capture, export, inbound, purge, replica, staging, sync, training
 from tillwire.settings import Settings
-from tillwire.sources.warehouse import Append, Warehouse
+from tillwire.sources.warehouse import Append, Replace, Warehouse
 
 log = logging.getLogger(__name__)
 
+# The latest replies, on which the failure model is measured and not trained.
+_HELD_OUT = timedelta(days=14)
+
 
 def _sync(warehouse: Warehouse, settings: Settings) -> None:
     """Run one sync session for every till, or resume the one that was interrupted."""
     sync.run_session(warehouse, sync.configured_service(warehouse, settings), settings)
 
 
+def _backfill(warehouse: Warehouse, settings: Settings) -> None:
+    """Enqueue the rows of backfill_table that meet backfill_where and whose parent exists."""
+    spec = settings.catalog.table(settings.backfill_table)
+    capture.backfill(warehouse, settings, spec.name, settings.backfill_where, spec.parent)
+
+
 def _book(warehouse: Warehouse, settings: Settings) -> None:
     """Book the recorded store and apply replies into the outbox."""
     booking.book_replies(warehouse, warehouse.read("service_replies"))
@@ -46,6 +56,16 @@ def _stage(warehouse: Warehouse, settings: Settings) -> None:
     staging.stage_tables(warehouse, staging.till_tables(settings.catalog))
 
 
+def _learn_failures(warehouse: Warehouse, settings: Settings) -> None:
+    """Train the model of failing requests, and measure it on the last two weeks."""
+    training.train_request_failure(warehouse, settings.now - _HELD_OUT)
+
+
+def _score_tills(warehouse: Warehouse, settings: Settings) -> None:
+    """Rank the tills by how unusually they sync."""
+    warehouse.commit(Replace("till_scores", training.score_tills(warehouse, settings)))
+
+
 def _compact(warehouse: Warehouse, settings: Settings) -> None:
     """Rewrite the tables that many small commits have split into pieces."""
     warehouse.compact()
@@ -54,6 +74,7 @@ def _compact(warehouse: Warehouse, settings: Settings) -> None:
 COMMANDS: dict[str, Callable[[Warehouse, Settings], object]] = {
     "sync": _sync,
     "capture": capture.capture_feed,
+    "backfill": _backfill,
     "enqueue-unlogged": capture.enqueue_unlogged,
     "export-store": export.export_store_requests,
     "export-apply": export.export_apply_requests,
@@ -63,6 +84,9 @@ COMMANDS: dict[str, Callable[[Warehouse, Settings], object]] = {
     "safe-purge": _safe_purge,
     "replicate": _replicate,
     "stage": _stage,
+    "learn-failures": _learn_failures,
+    "forecast": training.forecast_next_week,
+    "score-tills": _score_tills,
     "compact": _compact,
 }
 NIGHTLY = ("book", "purge", "capture")

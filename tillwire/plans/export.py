@@ -37,7 +37,8 @@ def store_requests(warehouse: Warehouse, settings: Settings) -> DataFrame:
     catalog = settings.catalog
     heads = next_unsent(warehouse.read("outbox"), settings.request_budget)
     addressed = with_identity(heads, named_tills(warehouse.read("tills"), catalog))
-    return build_store_requests(hydrate_changes(addressed, warehouse.read_all(catalog.datasets), catalog))
+    tables = warehouse.read_all(catalog.datasets)
+    return build_store_requests(hydrate_changes(addressed, tables, catalog, budgeted=True))
 
 
 def apply_requests(warehouse: Warehouse, settings: Settings, outbox: DataFrame) -> DataFrame:
@@ -92,7 +93,8 @@ def load_store_requests(
     def rows_of(spec: TableSpec, latest: DataFrame) -> DataFrame:
         rows = latest.where(F.col("table_name") == spec.name)
         if spec.as_images:
-            return rows.selectExpr("source_id", "table_name", "key1 AS row_key", "to_json(`values`) AS image", "entry_id")
+            image = F.to_json("values").alias("image")
+            return rows.select("source_id", "table_name", F.col("key1").alias("row_key"), image, "entry_id")
         return rows.select("source_id", *typed_columns(F.col("values"), schemas[spec.dataset]), "entry_id")
 
     with Scratch(warehouse.spark) as scratch:
@@ -104,7 +106,8 @@ def load_store_requests(
             .agg(F.max("id").alias("entry_id"), F.max_by("values", "id").alias("values"))
         )
         latest = scratch.keep(deciding.where(F.size("values") > 0))
+        refused = screened.where("reason IS NOT NULL").select("source_id", "request", "reason")
         warehouse.commit(
             *(Replace(loaded_table(spec.name), rows_of(spec, latest)) for spec in catalog.tables),
-            Replace("quarantined_requests", screened.where("reason IS NOT NULL").select("source_id", "request", "reason")),
+            Replace("quarantined_requests", refused),
         )

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tillwire.catalog import InboundTarget
 from tillwire.operators import inbound
+from tillwire.operators.joins import Probe
 from tillwire.operators.requests import receipt
-from tillwire.operators.sizing import Probe
 from tillwire.operators.tills import named_tills, with_identity
 from tillwire.plans.ledgers import unhandled
 from tillwire.schemas import EVENT_KEY, INBOX_COLUMNS, MESSAGE_HEADER
@@ -41,7 +41,7 @@ def prepare_inbound(
     """The writes of ``receive_changes``, for a job that commits them along with its own."""
     target = settings.catalog.inbound
     stored = warehouse.read(target.dataset)
-    polls = unhandled(replies.where("phase = 'poll'"), warehouse, "handled_items")
+    polls = unhandled(replies.where("phase = 'poll'"), warehouse.saved("handled_items"))
     screened = inbound.screen_items(polls, target, stored.schema)
     items = scratch.keep(screened.withColumn("body", F.when(F.isnotnull("reason"), F.col("body"))))
 

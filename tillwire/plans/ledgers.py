@@ -3,19 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillwire.operators.joins import Probe, salted_join
 from tillwire.operators.rows import union_all
-from tillwire.operators.sizing import Probe
 from tillwire.schemas import EVENT_KEY
 from tillwire.sources.warehouse import Warehouse
 
 
-def unhandled(events: DataFrame, warehouse: Warehouse, *ledgers: str) -> DataFrame:
+def unhandled(events: DataFrame, *ledgers: DataFrame | None) -> DataFrame:
     """The raw ``events`` that none of the ledgers lists, so that only these are parsed.
 
-    A highest handled ``seq`` would not do, since rows can arrive days after those that follow them.
+    A highest handled ``seq`` would not do, since rows can arrive days after those that follow them. A ledger is
+    None before its job's first run.
     """
-    handled = [warehouse.read(name).select(*EVENT_KEY) for name in ledgers if name in warehouse.saved_tables]
+    handled = [ledger.select(*EVENT_KEY) for ledger in ledgers if ledger is not None]
     if not handled:
         return events
-    return events.join(Probe(events).narrow(union_all(handled), EVENT_KEY), EVENT_KEY, "left_anti")
+    listed = Probe(events).narrow(union_all(handled), EVENT_KEY)
+    return salted_join(events, listed, EVENT_KEY, F.spark_partition_id(), "left_anti")
+
+
+def unused_replies(replies: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The recorded replies that booking has not handled and no session has played back, so none counts twice."""
+    played = warehouse.saved("request_log")
+    if played is not None:
+        played = played.selectExpr("source_id", "reply_seq AS seq")
+    return unhandled(replies, played, warehouse.saved("booked_replies"), warehouse.saved("quarantined_replies"))

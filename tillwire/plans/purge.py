@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillwire.catalog import Catalog
 from tillwire.operators import retention
-from tillwire.operators.rows import union_all
+from tillwire.operators.rows import union_all, with_row_key
 from tillwire.plans.capture import last_ids
 from tillwire.schemas import ENTRY_KEY
 from tillwire.session import in_parallel
@@ -64,7 +64,8 @@ def purge(warehouse: Warehouse, settings: Settings, keep_pending: bool = False,
     if warehouse.progress("purge") is None:
         plan = plan_purge(warehouse, settings)
         if keep_pending:
-            plan = retention.spare_pending(plan, warehouse.read("outbox"), catalog).where("NOT spared").select(*plan.columns)
+            reviewed = retention.spare_pending(plan, warehouse.read("outbox"), catalog)
+            plan = reviewed.where("NOT spared").select(*plan.columns)
         save_plan(warehouse, plan)
     plan, plan_version = warehouse.read("purge_plan"), warehouse.progress("purge")
 
@@ -80,9 +81,10 @@ def purge(warehouse: Warehouse, settings: Settings, keep_pending: bool = False,
     in_parallel(warehouse.spark, purge_table, undone)
     if "outbox" in datasets:
         outbox = warehouse.read("outbox")
+        rowless = with_row_key(outbox, catalog).where("key2 IS NULL").select(*outbox.columns)
         warehouse.commit(
             Replace("outbox", retention.purge_outbox(outbox, plan), by_till=True),
-            Append("purged_rowless_entries", outbox.join(plan.where("key2 IS NULL"), ENTRY_KEY, "left_semi")),
+            Append("purged_rowless_entries", rowless.join(plan.where("key2 IS NULL"), ENTRY_KEY, "left_semi")),
             progress={"purge": None},
         )
 

@@ -17,7 +17,8 @@ def merge_into_replica(warehouse: Warehouse, batch: DataFrame, catalog: Catalog)
     """Merge a batch of the feed into the copy. Batches may come in any order and more than once."""
     incoming = latest_images(suppress_echo(batch, catalog), catalog)
     replica = warehouse.saved("replica")
-    screened = screen_changes(unhandled(batch.where(is_tracked(catalog)), warehouse, "replica_quarantine"), catalog)
+    arrived = unhandled(batch.where(is_tracked(catalog)), warehouse.saved("replica_quarantine"))
+    screened = screen_changes(arrived, catalog)
     unsound = screened.where("fault IS NOT NULL").select(*batch.columns, F.col("fault").alias("reason"))
     warehouse.commit(
         Upsert("replica", incoming if replica is None else newer_images(incoming, replica), ROW_KEY),

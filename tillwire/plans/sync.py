@@ -18,7 +18,7 @@ from tillwire.operators.rows import union_all
 from tillwire.operators.tills import named_tills
 from tillwire.plans.export import apply_requests, poll_requests, report_skipped_tills, store_requests
 from tillwire.plans.inbound import prepare_inbound
-from tillwire.schemas import EVENT_KEY
+from tillwire.plans.ledgers import unused_replies
 from tillwire.settings import Settings
 from tillwire.sources.scratch import Scratch
 from tillwire.sources.service import Service, http_service
@@ -28,13 +28,10 @@ PHASES = ("poll", "store", "apply")
 
 
 def configured_service(warehouse: Warehouse, settings: Settings) -> Service:
-    """The service at the configured address, or else the recorded replies that no session has used yet."""
+    """The service at the configured address, or else the recorded replies that nothing has used yet."""
     if settings.service_url:
         return http_service(settings.service_url, settings.service_timeout, settings.service_headers)
-    replies, log = warehouse.read("service_replies"), warehouse.saved("request_log")
-    if log is not None:
-        replies = replies.join(log.selectExpr("source_id", "reply_seq AS seq"), EVENT_KEY, "left_anti")
-    return recorded_service(replies)
+    return recorded_service(unused_replies(warehouse.read("service_replies"), warehouse))
 
 
 def run_session(
@@ -67,7 +64,7 @@ def run_session(
         if phase == stop_after:
             return run_id
 
-    replies = _session_replies(warehouse, run_id)
+    replies = logged_replies(session_log(warehouse, run_id))
     with Scratch(warehouse.spark) as scratch:
         warehouse.commit(
             _book_on_queues(warehouse.read("outbox"), decode_acks(replies)),
@@ -84,7 +81,8 @@ def _requests(warehouse: Warehouse, settings: Settings, run_id: int, phase: str)
     if phase == "store":
         return store_requests(warehouse, settings)
     # A store reply with a status is the last for its entry, so the apply queue is known without booking it.
-    stored = decode_acks(_session_replies(warehouse, run_id)).selectExpr("source_id", "entry_id AS id", "status")
+    acks = decode_acks(logged_replies(session_log(warehouse, run_id)))
+    stored = acks.selectExpr("source_id", "entry_id AS id", "status")
     waiting = warehouse.read("outbox").select(*stored.columns).union(stored).where(is_unapplied())
     return apply_requests(warehouse, settings, waiting)
 
@@ -100,15 +98,15 @@ def session_log(warehouse: Warehouse, run_id: int) -> DataFrame:
     return warehouse.read("request_log").where(F.col("run_id") == run_id)
 
 
-def _session_replies(warehouse: Warehouse, run_id: int) -> DataFrame:
-    """A session's log as replies, with a ``seq`` that rises from request to request and session to session.
+def logged_replies(log: DataFrame) -> DataFrame:
+    """A request log as replies, with a ``seq`` that rises from request to request and session to session.
 
     A poll that was played back keeps its recorded ``seq``, by which the inbound job knows it.
     """
-    place = "(run_id * 2 + int(phase = 'apply')) * 4294967296 + request_no"
-    seq = F.expr(f"coalesce(if(phase = 'poll', reply_seq, NULL), {place})")
-    reply = ["phase", "entry_id", "replied_at", "content_type", "body"]
-    return session_log(warehouse, run_id).select("source_id", seq.alias("seq"), *reply)
+    phase_no = F.col("run_id") * len(PHASES) + F.array_position(F.lit(list(PHASES)), F.col("phase"))
+    seq = F.coalesce(F.expr("if(phase = 'poll', reply_seq, NULL)"), F.shiftleft(phase_no, 32) + F.col("request_no"))
+    reply = ["run_id", "phase", "entry_id", "replied_at", "content_type", "body"]
+    return log.select("source_id", seq.alias("seq"), *reply)
 
 
 def session_outcomes(

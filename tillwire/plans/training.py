@@ -44,6 +44,15 @@ def train_change_volume(warehouse: Warehouse, settings: Settings, start: date) -
         )
 
 
+def forecast_next_week(warehouse: Warehouse, settings: Settings) -> None:
+    """Forecast each till's changes for the seven days from today, as the table volume_outlook."""
+    outbox, feed, today = warehouse.read("outbox"), warehouse.read("change_feed"), settings.now.date()
+    with Scratch(warehouse.spark) as scratch:
+        volumes = scratch.keep(change_volume.daily_volumes(outbox, feed, settings.catalog))
+        expected = change_volume.expected_volumes(change_volume.train(volumes, today), today)
+        warehouse.commit(Replace("volume_outlook", expected))
+
+
 def score_tills(warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Save ``till_measures`` and the ``anomaly_model`` learned from them, and rank the tills by it."""
     tills, outbox, replies = map(warehouse.read, ("tills", "outbox", "service_replies"))

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwire.catalog import TICKETS, TICKET_LINES
+from tillwire.catalog import PAYMENTS, TICKET_LINES, TICKETS
 from tillwire.operators import capture, feed
 from tillwire.plans.capture import backfill, capture_feed, enqueue_unlogged
-from tillwire.queries.common import CATALOG, SETTINGS, fresh_warehouse, read, tracked_tables
+from tillwire.queries.common import CATALOG, NOW, SETTINGS, fresh_warehouse, read, tracked_tables
 from tillwire.reports import quality
 from tillwire.schemas import ENTRY_KEY, OUTBOX_COLUMNS, ROW_KEY
+from tillwire.sources.scratch import checkpoint
 from tillwire.sources.warehouse import Replace
 
 BACKFILL_ABOVE_TICKET = 60_000
@@ -32,7 +33,7 @@ def capture_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of the outbox after capture, for which nothing is written."""
+    """A preview of the outbox after capture, which saves no outbox."""
     return capture.append_outbox(read(spark, data_dir, "outbox"), capture_tables(spark, data_dir))
 
 
@@ -50,6 +51,14 @@ def capture_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture.capture_snapshot_diff(before, after, ["source_id", "id"])
 
 
+def backfill_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A preview of sending every payment that has a receipt again: the entries that would be added."""
+    tables, receipt = tracked_tables(spark, data_dir), CATALOG.table(PAYMENTS).parent
+    keys = checkpoint(capture.matching_keys(tables, CATALOG, PAYMENTS, "true", receipt))
+    last_ids = capture.last_issued_ids(read(spark, data_dir, "outbox"))
+    return capture.backfill_outbox(keys, last_ids, CATALOG, NOW).select(*OUTBOX_COLUMNS)
+
+
 def backfill_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enqueue the high-numbered tickets that have a receipt, and return their new entries."""
     chosen, receipt = F.col("ticketid") > BACKFILL_ABOVE_TICKET, CATALOG.table(TICKETS).parent

@@ -71,7 +71,8 @@ def deliver_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     queued = store_requests(warehouse, settings)
     log = delivery.deliver_requests(queued, "store", service, settings.request_budget, settings.failure_limit)
     warehouse.commit(Append("store_attempts", log))
-    return warehouse.read("store_attempts").selectExpr("source_id", "request_no", "entry_id AS id", "reply_seq", "ok", "streak")
+    attempts = warehouse.read("store_attempts")
+    return attempts.selectExpr("source_id", "request_no", "entry_id AS id", "reply_seq", "ok", "streak")
 
 
 def deliver_to_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,8 @@ def deliver_to_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
         return sync.waiting_requests(warehouse, SETTINGS).withColumn("outcome", F.lit("not_sent"))
     run_id = sync.run_session(warehouse, http_service(url, SETTINGS.service_timeout), SETTINGS)
     outcome = "CASE WHEN ok THEN 'succeeded' WHEN body IS NULL THEN 'no_reply' ELSE 'failed' END AS outcome"
-    return sync.session_log(warehouse, run_id).selectExpr("source_id", "phase", "request_no", "entry_id", "request", outcome)
+    log = sync.session_log(warehouse, run_id)
+    return log.selectExpr("source_id", "phase", "request_no", "entry_id", "request", outcome)
 
 
 def sync_run(spark: SparkSession, data_dir: str) -> DataFrame:

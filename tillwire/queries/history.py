@@ -40,7 +40,8 @@ def payments_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save and return the payments as they were at the restore point."""
     warehouse = fresh_warehouse(spark, data_dir)
     payments, feed = warehouse.read("payments"), warehouse.read("change_feed")
-    warehouse.commit(Replace("restored_payments", replica.table_as_of(payments, feed, CATALOG, PAYMENTS, RESTORE_POINT)))
+    restored = replica.table_as_of(payments, feed, CATALOG, PAYMENTS, RESTORE_POINT)
+    warehouse.commit(Replace("restored_payments", restored))
     return warehouse.read("restored_payments")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwire.operators import retention
-from tillwire.operators.rows import current_keys, flag_keys, with_row_key
+from tillwire.operators.rows import with_row_found
 from tillwire.plans.purge import count_removed, due_anchors, plan_purge, purge, purged_datasets, save_plan
 from tillwire.queries.common import CATALOG, NOW, SETTINGS, fresh_warehouse, read
 from tillwire.schemas import ENTRY_KEY, OUTBOX_COLUMNS
@@ -27,7 +27,7 @@ def purge_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purge_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of the outbox after the purge, for which nothing is written."""
+    """A preview of the outbox after the purge, which saves no outbox."""
     warehouse = fresh_warehouse(spark, data_dir)
     return retention.purge_outbox(warehouse.read("outbox"), plan_purge(warehouse, SETTINGS))
 
@@ -44,8 +44,8 @@ def purge_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def purge_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the tax lines that remain once their receipts are purged, and return them."""
     warehouse = fresh_warehouse(spark, data_dir)
-    remaining = retention.purge_children(warehouse.read("taxlines"), "taxlines", plan_purge(warehouse, SETTINGS), CATALOG)
-    warehouse.commit(Replace("taxlines", remaining))
+    taxlines, plan = warehouse.read("taxlines"), plan_purge(warehouse, SETTINGS)
+    warehouse.commit(Replace("taxlines", retention.purge_children(taxlines, "taxlines", plan, CATALOG)))
     return warehouse.read("taxlines")
 
 
@@ -85,6 +85,5 @@ def purge_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     purge(warehouse, SETTINGS, stop_after="payments")
     restarted = warehouse.reopen()
     purge(restarted, SETTINGS)
-    remaining = current_keys(restarted.read_all(CATALOG.datasets), CATALOG)
-    entries = flag_keys(with_row_key(restarted.read("outbox"), CATALOG), remaining, "row_found")
+    entries = with_row_found(restarted.read("outbox"), restarted.read_all(CATALOG.datasets), CATALOG)
     return entries.select(*OUTBOX_COLUMNS, "row_found")

@@ -5,71 +5,60 @@ Each returns the table that its stream keeps, as it stands after the last batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from tillwire import schemas
-from tillwire.catalog import PAYMENTS
 from tillwire.operators.inbound import live_rows
 from tillwire.queries.common import CATALOG, SETTINGS, fresh_warehouse
 from tillwire.queries.delivery import DELIVERY_STATE
 from tillwire.sources.warehouse import Warehouse
-from tillwire.streaming import feed, replies, sync
+from tillwire.streaming.follow import STREAMS
 from tillwire.streaming.replay import replay
 
 
-def _replayed(
-    spark: SparkSession, data_dir: str, table: str, stream: Callable[..., StreamingQuery], *arguments: object
-) -> Warehouse:
-    warehouse = fresh_warehouse(spark, data_dir)
-    replay(warehouse.source, table, lambda rows: stream(rows, warehouse.reopen(), *arguments))
+def _replayed(spark: SparkSession, data_dir: str, stream: str) -> Warehouse:
+    warehouse, (table, start) = fresh_warehouse(spark, data_dir), STREAMS[stream]
+    replay(warehouse.source, table, lambda rows: start(rows, warehouse.reopen(), SETTINGS))
     return warehouse.reopen()
 
 
 def stream_outbound(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each captured change with its outbox id, its current row and whether a request was written."""
-    return _replayed(spark, data_dir, "change_feed", sync.stream_outbound, SETTINGS).read("outbound_changes")
+    return _replayed(spark, data_dir, "outbound").read("outbound_changes")
 
 
 def stream_delivery_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry's delivery state once all replies have arrived."""
-    warehouse = _replayed(spark, data_dir, "service_replies", sync.stream_delivery_state)
-    return warehouse.read("outbox").select(*DELIVERY_STATE)
+    return _replayed(spark, data_dir, "delivery_state").read("outbox").select(*DELIVERY_STATE)
 
 
 def stream_inbound(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products once all of head office's changes have arrived, with the last message applied to each."""
-    warehouse = _replayed(spark, data_dir, "service_replies", sync.stream_inbound, SETTINGS)
+    warehouse = _replayed(spark, data_dir, "inbound")
     last_applied = warehouse.read("inbound_patches").select("source_id", "id", "last_seq")
     return live_rows(warehouse.read("products"), CATALOG.inbound).join(last_applied, ["source_id", "id"], "left")
 
 
 def stream_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments of all tills as mirrored from the feed into one typed table."""
-    schema = StructType.fromDDL(schemas.PAYMENTS)
-    warehouse = _replayed(spark, data_dir, "change_feed", feed.stream_replica, CATALOG, PAYMENTS, schema)
-    return warehouse.read("mirrored_payments").where("NOT deleted").select(*schema.names, "last_seq")
+    mirrored = _replayed(spark, data_dir, "replica").read("mirrored_payments")
+    return mirrored.where("NOT deleted").drop("key1", "key2", "deleted")
 
 
 def stream_closed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that a payment has closed, assembled from the inserts into four tables."""
-    return _replayed(spark, data_dir, "change_feed", feed.stream_closed_sales, CATALOG).read("closed_sales")
+    return _replayed(spark, data_dir, "closed_sales").read("closed_sales")
 
 
 def stream_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes per hour and tracked table."""
-    return _replayed(spark, data_dir, "change_feed", feed.stream_change_rates, CATALOG).read("change_rates")
+    return _replayed(spark, data_dir, "change_rates").read("change_rates")
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per run and phase that reached the limit of failures in a row."""
-    warehouse = _replayed(spark, data_dir, "service_replies", replies.stream_failure_alerts, SETTINGS.failure_limit)
-    return warehouse.read("failure_alerts")
+    return _replayed(spark, data_dir, "failure_alerts").read("failure_alerts")
 
 
 def stream_apply_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored entry with the time until it was applied, or still waiting."""
-    return _replayed(spark, data_dir, "service_replies", replies.stream_apply_lag).read("apply_lag")
+    return _replayed(spark, data_dir, "apply_lag").read("apply_lag")

@@ -34,8 +34,8 @@ def scan_till_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the business and log tables, and report the rows, nulls and tills of every staged column."""
     warehouse, keys = fresh_warehouse(spark, data_dir), till_tables(CATALOG)
     stage_tables(warehouse, keys)
-    staged = warehouse.read_all(list(keys))
-    return rows.union_all(profile_columns(table).select(F.lit(name).alias("dataset"), "*") for name, table in staged.items())
+    profiles = {name: profile_columns(table) for name, table in warehouse.read_all(list(keys)).items()}
+    return rows.union_all(profile.select(F.lit(name).alias("dataset"), "*") for name, profile in profiles.items())
 
 
 def encode_rows(spark: SparkSession, data_dir: str) -> DataFrame:

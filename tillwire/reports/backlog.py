@@ -84,7 +84,8 @@ def delivery_latency(outbox: DataFrame) -> DataFrame:
         F.count_if(F.col("seconds") > 86_400).alias("over_one_day"),
     )
     wanted = {"p50_seconds": 50, "p95_seconds": 95}
-    percentiles = exact_percentiles(timed.where("seconds >= 0"), ["source_id"], "seconds", seconds_block("seconds"), wanted)
+    positive = timed.where("seconds >= 0")
+    percentiles = exact_percentiles(positive, ["source_id"], "seconds", seconds_block("seconds"), wanted)
     figures = (F.col(name).cast("double") for name in (*wanted, "max_seconds", "mean_seconds"))
     return totals.join(percentiles, "source_id", "left").select("source_id", "n", "negative", *figures, "over_one_day")
 
@@ -94,7 +95,8 @@ def approx_latency_quantiles(outbox: DataFrame, percents: Sequence[int], accurac
     fractions = [percent / 100 for percent in percents]
     estimates = F.percentile_approx(F.col("seconds").cast("double"), fractions, accuracy)
     tables = latencies(outbox).where("seconds >= 0").groupBy("table_name")
-    sketched = tables.agg(F.count("*").alias("n"), estimates.alias("seconds"), F.lit(list(percents)).alias("percentile"))
+    labels = F.lit(list(percents)).alias("percentile")
+    sketched = tables.agg(F.count("*").alias("n"), estimates.alias("seconds"), labels)
     listed = sketched.select("table_name", "n", F.inline(F.arrays_zip("percentile", "seconds")))
     return listed.select("table_name", "percentile", "n", "seconds")
 

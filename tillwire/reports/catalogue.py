@@ -12,10 +12,11 @@ from tillwire.functions.states import is_applied
 from tillwire.functions.structs import named
 from tillwire.operators.feed import suppress_echo
 from tillwire.operators.inbound import CHANGE_KEY, latest_entries
+from tillwire.operators.joins import salted_join, spread_join
 from tillwire.operators.rows import union_all
-from tillwire.operators.sizing import spread_join
-from tillwire.operators.skew import earlier, exact_percentiles, later, number_block, running
+from tillwire.operators.skew import earlier, exact_percentiles, later, number_block, running_in_small_groups
 from tillwire.schemas import ENTRY_KEY, EVENT_KEY
+from tillwire.sources.scratch import checkpoint
 
 # One column of one product in one till.
 _CELL = ["source_id", "product", "column_name"]
@@ -24,15 +25,15 @@ _CELL = ["source_id", "product", "column_name"]
 def _cell_writes(accepted: DataFrame) -> DataFrame:
     """One row per column that an accepted message sets, with the ``value`` as it was sent."""
     cells = accepted.withColumn("column_name", F.explode(member_names(F.col("values"))))
-    return cells.selectExpr(
-        *EVENT_KEY, "key_val AS product", "column_name", "`values`[column_name] AS value", "chid", "created_at", "replied_at"
-    )
+    write = ["`values`[column_name] AS value", "chid", "created_at", "replied_at"]
+    return cells.selectExpr(*EVENT_KEY, "key_val AS product", "column_name", *write)
 
 
 def stale_overwrites(accepted: DataFrame) -> DataFrame:
     """The values that end up outdated because an older change was delivered after a newer one."""
     write = F.struct("created_at", "seq", "chid", "value")
-    cells = _cell_writes(accepted).groupBy(*_CELL).agg(F.max_by(write, "seq").alias("applied"), F.max(write).alias("newest"))
+    applied, newest = F.max_by(write, "seq").alias("applied"), F.max(write).alias("newest")
+    cells = _cell_writes(accepted).groupBy(*_CELL).agg(applied, newest)
     return cells.where("applied.created_at < newest.created_at AND NOT applied.value <=> newest.value").selectExpr(
         *_CELL,
         "applied.chid AS applied_chid",
@@ -46,29 +47,27 @@ def inbound_conflicts(feed: DataFrame, accepted: DataFrame, catalog: Catalog) ->
     """Local edits of a product and the message that overwrote each.
 
     The conflict is ``concurrent`` if head office made its change before the edit and so could not have
-    known of it. Edits and messages share one timeline per cell, so they are never paired off one by one.
+    known of it. Edits and messages share one timeline of instants per cell, so they are never paired off one by one.
     """
     updates = suppress_echo(feed, catalog).where(
         (F.col("table_name") == catalog.inbound.name) & F.expr("op = 'U' AND changed_at IS NOT NULL")
     )
     old, new = F.col("old"), F.col("new")
     images = with_object(with_object(updates, "old", F.col("old_row")), "new", F.col("new_row"))
-    edits = (
+    edits = checkpoint(
         images.withColumns({"product": new[catalog.inbound.key], "column_name": F.explode(changed_members(old, new))})
-        .selectExpr(*_CELL, "seq", "new[column_name] AS local_value", "changed_at AS at", "false AS inbound")
+        .selectExpr(*_CELL, "seq", "new[column_name] AS local_value", "changed_at AS at")
+        .where("product IS NOT NULL")
         .distinct()
     )
-    writes = _cell_writes(accepted).selectExpr(
-        *_CELL, "struct(seq, chid, value, created_at) AS message", "replied_at AS at", "true AS inbound"
-    )
-    timeline = running(
-        union_all([edits, writes]),
-        _CELL,
-        ["at", "inbound"],
-        minute_number(F.col("at")),
-        winner=later(F.min, F.col("message")),
-    )
-    return timeline.where("NOT inbound AND winner IS NOT NULL").selectExpr(
+    message = F.struct("seq", "chid", "value", "created_at").alias("message")
+    writes = _cell_writes(accepted).select(*_CELL, F.col("replied_at").alias("at"), message)
+    events = union_all([edits.select(*_CELL, "at"), writes])
+    instants = checkpoint(events.groupBy(*_CELL, "at").agg(F.min("message").alias("message")))
+    winner = later(F.min, F.col("message"), inclusive=True)
+    timeline = running_in_small_groups(instants, _CELL, ["at"], minute_number(F.col("at")), winner=winner)
+    overwritten = salted_join(edits, timeline.where("winner IS NOT NULL"), [*_CELL, "at"], "seq")
+    return overwritten.selectExpr(
         *EVENT_KEY,
         "column_name",
         "product",
@@ -110,31 +109,35 @@ def price_drift(products: DataFrame) -> DataFrame:
     return compared.where("NOT pricesell <=> usual_price").select("source_id", "id", "pricesell", *usual.columns[1:])
 
 
-def sales_before_update(inbox: DataFrame, ticketlines: DataFrame, receipts: DataFrame, target: InboundTarget) -> DataFrame:
+def sales_before_update(inbox: DataFrame, lines: DataFrame, receipts: DataFrame, target: InboundTarget) -> DataFrame:
     """Per applied change, what its till sold of the product between the change and its arrival.
 
     The sales within a span are the difference of two running totals, so overlapping spans cost no more
     than separate ones. A ticket has a single time, which makes its count additive too.
     """
-    item, measures = ["source_id", "product"], ["n_lines", "n_tickets", "units"]
+    item, measures = ["source_id", "product"], {"n_lines": "bigint", "n_tickets": "bigint", "units": "decimal(28,3)"}
     for_target = (F.col("table_name") == target.name) & (F.col("key_name") == target.key)
     changes = inbox.where(for_target & is_applied() & F.isnotnull("created_at") & F.isnotnull("applied_at"))
-    start = named(at=F.col("created_at"), sign=F.lit(-1))
-    end = named(at=F.greatest("created_at", "applied_at"), sign=F.lit(1))
+    start = named(at=F.col("created_at"), is_end=F.lit(False))
+    end = named(at=F.greatest("created_at", "applied_at"), is_end=F.lit(True))
     bounds = changes.select(*ENTRY_KEY, "chid", F.col("key_val").alias("product"), F.inline(F.array(start, end)))
 
+    times = receipts.where("datenew IS NOT NULL").selectExpr("source_id", "id AS ticket", "datenew AS at")
     sold = (
-        ticketlines.groupBy(*item, "ticket")
+        salted_join(lines.where("product IS NOT NULL"), times, ["source_id", "ticket"], "line")
+        .groupBy(*item, "ticket", "at")
         .agg(F.count("*").alias("n_lines"), F.lit(1).alias("n_tickets"), F.sum("units").alias("units"))
-        .join(receipts.selectExpr("source_id", "id AS ticket", "datenew AS at"), ["source_id", "ticket"])
-        .where("at IS NOT NULL")
     )
-    # A bound sorts before the sales of its own instant: a span includes its start and excludes its end.
-    timeline = union_all([bounds, sold]).withColumn("is_sale", F.isnull("sign"))
-    totals = {f"{name}_so_far": earlier(F.sum, F.col(name)) for name in measures}
-    scanned = running(timeline, item, ["at", "is_sale"], F.col("at").cast("date"), **totals)
-    types = {"n_lines": "bigint", "n_tickets": "bigint", "units": "decimal(28,3)"}
+    events = union_all([bounds.select(*item, "at", "is_end"), sold])
+    sums = (F.sum(name).cast(data_type).alias(name) for name, data_type in measures.items())
+    instants = checkpoint(events.groupBy(*item, "at").agg(*sums, (F.count("is_end") > 0).alias("is_bound")))
+
+    # A total leaves out the sales of its own instant: a span includes its start and excludes its end.
+    totals = {f"{name}_before": earlier(F.sum, F.col(name)) for name in measures}
+    timeline = running_in_small_groups(instants, item, ["at"], F.col("at").cast("date"), **totals)
+    at_bounds = salted_join(bounds, timeline.where("is_bound").select(*item, "at", *totals), [*item, "at"], "id")
     within = (
-        F.expr(f"CAST(sum(if(sign > 0, {name}_so_far, -{name}_so_far)) AS {types[name]}) AS {name}") for name in measures
+        F.expr(f"sum(if(is_end, {name}_before, -{name}_before))").cast(data_type).alias(name)
+        for name, data_type in measures.items()
     )
-    return scanned.where("NOT is_sale").groupBy(*ENTRY_KEY, "chid", "product").agg(*within)
+    return at_bounds.groupBy(*ENTRY_KEY, "chid", "product").agg(*within)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwire.catalog import Catalog
@@ -19,9 +19,10 @@ from tillwire.operators.feed import (
     suppress_echo,
     with_old_key,
 )
-from tillwire.operators.rows import Tables, current_keys, flag_keys, naming_entries, narrow_tables, with_row_key
-from tillwire.operators.sizing import Probe, share_out
-from tillwire.operators.skew import earlier, running
+from tillwire.operators.joins import Probe, salted_join
+from tillwire.operators.rows import Tables, current_keys, naming_entries, narrow_tables, union_all, with_row_key
+from tillwire.operators.sizing import share_out
+from tillwire.operators.skew import number_block
 from tillwire.schemas import EVENT_KEY, ROW_KEY
 from tillwire.sources.scratch import checkpoint
 
@@ -52,23 +53,45 @@ def key_changes(feed: DataFrame, outbox: DataFrame, tables: Tables, catalog: Cat
     """The tills' own renames, and whether the old key was ever logged and whether a row has it now."""
     moves = renames(suppress_echo(feed, catalog), catalog).withColumnsRenamed({"key1": "new_key1", "key2": "new_key2"})
     by_old_key = checkpoint(moves).selectExpr("*", "old_key1 AS key1", "old_key2 AS key2")
-    logged = Probe(by_old_key).narrow(naming_entries(outbox, catalog).select(*ROW_KEY), ROW_KEY).distinct()
-    existing = current_keys(narrow_tables(tables, catalog, by_old_key), catalog)
-    flagged = flag_keys(flag_keys(by_old_key, logged, "old_key_logged"), existing, "old_key_exists")
-    return flagged.select(*moves.columns, "old_key_logged", "old_key_exists")
+    sightings = {
+        "old_key_logged": Probe(by_old_key).narrow(naming_entries(outbox, catalog).select(*ROW_KEY), ROW_KEY),
+        "old_key_exists": current_keys(narrow_tables(tables, catalog, by_old_key), catalog),
+    }
+    seen = union_all(keys.withColumn(name, F.lit(True)) for name, keys in sightings.items())
+    known = seen.groupBy(*ROW_KEY).agg(*(F.bool_or(name).alias(name) for name in sightings))
+    flagged = salted_join(by_old_key, known, ROW_KEY, "seq", "left")
+    return flagged.select(*moves.columns, *(F.isnotnull(name).alias(name) for name in sightings))
 
 
 def number_gaps(rows: DataFrame, number: str, time: str) -> DataFrame:
-    """The holes in each till's series of ``number``, with the ``time`` of the rows on either side."""
-    series = rows.select("source_id", F.col(number).alias("number"), F.col(time).alias("at"))
-    paired = running(series, ["source_id"], ["number"], previous=earlier(F.max, F.struct("number", "at")))
-    return paired.where("number - 1 > previous.number").selectExpr(
-        "source_id",
-        "previous.number + 1 AS gap_start",
-        "number - 1 AS gap_end",
-        "number - 1 - previous.number AS missing",
-        "previous.at AS before_at",
-        "at AS after_at",
+    """The holes in each till's series of ``number``, with the ``time`` of the rows on either side.
+
+    Neighbours are found within each block of numbers, and between the ends of consecutive blocks. Copies merge
+    before the shuffle, so a block stays small however often a row is repeated.
+    """
+    blocks = rows.groupBy("source_id", number_block(number).alias("block"))
+    points = blocks.agg(F.sort_array(F.collect_set(named(number=F.col(number), at=F.col(time)))).alias("points"))
+    pairs = F.size("points") - 1
+    neighbours = F.arrays_zip(F.slice("points", 1, pairs).alias("low"), F.slice("points", 2, pairs).alias("high"))
+    within = points.select("source_id", F.inline(neighbours))
+
+    ends = blocks.agg(
+        named(number=F.min(number), at=F.min_by(time, number)).alias("first"),
+        named(number=F.max(number), at=F.max_by(time, number)).alias("last"),
+    )
+    previous = F.lag("last").over(Window.partitionBy("source_id").orderBy("block"))
+    between = ends.select("source_id", previous.alias("low"), F.col("first").alias("high"))
+    return (
+        within.unionByName(between)
+        .where("high.number - 1 > low.number")
+        .selectExpr(
+            "source_id",
+            "low.number + 1 AS gap_start",
+            "high.number - 1 AS gap_end",
+            "high.number - 1 - low.number AS missing",
+            "low.at AS before_at",
+            "high.at AS after_at",
+        )
     )
 
 
@@ -106,7 +129,9 @@ def schema_drift(feed: DataFrame) -> DataFrame:
         .groupBy("table_name", "source_id", "shape")
         .agg(F.count("*").alias("n"), F.min("changed_at").alias("first_seen"), F.max("changed_at").alias("last_seen"))
     )
-    tables = shapes.groupBy("table_name").agg(F.sum("n").alias("all_changes"), F.count_distinct("source_id").alias("all_tills"))
+    tables = shapes.groupBy("table_name").agg(
+        F.sum("n").alias("all_changes"), F.count_distinct("source_id").alias("all_tills")
+    )
     columns = (
         shapes.select("*", F.inline_outer("shape"))
         .where("column_name IS NOT NULL")

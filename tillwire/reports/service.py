@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwire.functions.clock import hour_start, seconds_between
 from tillwire.functions.text import message_signature, parse_time
+from tillwire.operators.joins import salted_join
 from tillwire.operators.replies import RUN_KEY, about_entries, reply_outcomes
 from tillwire.operators.skew import earlier, exact_percentiles, later, running, seconds_block
 from tillwire.schemas import EVENT_KEY
@@ -132,9 +133,8 @@ def apply_lag(accepted: DataFrame) -> DataFrame:
         .agg(F.min("seq").alias("store_seq"), F.min_by("replied_at", "seq").alias("stored_at"))
     )
     confirming = F.when(F.expr("confirms AND seq >= store_seq"), F.col("seq"))
-    # The shuffle that the hint adds lets adaptive execution split the replies of a much-repeated entry.
     pairs = (
-        accepted.join(stores.hint("rebalance"), entry)
+        salted_join(accepted, stores, entry, "seq")
         .groupBy(*stores.columns)
         .agg(F.min(confirming).alias("apply_seq"), F.min_by("replied_at", confirming).alias("applied_at"))
     )

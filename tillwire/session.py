@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -27,6 +28,19 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_conf(spark: SparkSession, conf: Mapping[str, object]) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, until the end of the block."""
+    unset = [name for name in conf if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, str(conf[name]))
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """How many tasks a step of fixed width gets: the session's setting, or else one per core."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)

@@ -40,6 +40,11 @@ class Settings:
         service_url: the address of the central service; without it, recorded replies answer.
         service_timeout: seconds to wait for one reply.
         service_headers: further HTTP headers for every request.
+        backfill_table: the tracked table whose existing rows the backfill command enqueues.
+        backfill_where: a SQL condition that those rows must meet.
+        landing: the folder in whose ``change_feed`` and ``service_replies`` the streams find new files.
+        trigger_interval: how often a stream looks for them, such as ``1 minute``. Without one it works off
+            what has arrived and stops.
         catalog: the tracked tables.
     """
 
@@ -54,6 +59,10 @@ class Settings:
     service_url: str | None = None
     service_timeout: int = 30
     service_headers: Mapping[str, str] = field(default_factory=dict, repr=False)
+    backfill_table: str | None = None
+    backfill_where: str = "true"
+    landing: str | None = None
+    trigger_interval: str | None = None
     catalog: Catalog = POINT_OF_SALE
 
     @property

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwire.session import shuffle_tasks
+from tillwire.session import default_conf, shuffle_tasks
 
 
 def write_request_files(requests: DataFrame, path: str, by_till: bool = True) -> None:
@@ -26,6 +26,8 @@ def read_request_files(spark: SparkSession, *paths: str, base_path: str | None =
 
     Several ``paths`` need the ``base_path`` that they share.
     """
-    lines = spark.read.option("basePath", base_path or paths[0]).text(list(paths))
+    # Left to itself, Spark starts one task per till just to list its folder.
+    with default_conf(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": shuffle_tasks(spark)}):
+        lines = spark.read.option("basePath", base_path or paths[0]).text(list(paths))
     till = "source_id" if "source_id" in lines.columns else "NULL"
     return lines.selectExpr(f"bigint({till}) AS source_id", "value AS request")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillwire import schemas
 from tillwire.catalog import PAYMENTS, RECEIPTS, TICKETS, TICKET_LINES, Catalog
 from tillwire.functions.clock import hour_start
 from tillwire.functions.keys import by_table
@@ -17,6 +18,7 @@ from tillwire.functions.text import parse_decimal
 from tillwire.operators.feed import is_echo, sound_changes, suppress_echo
 from tillwire.operators.replica import latest_images, typed_rows
 from tillwire.schemas import EVENT_KEY
+from tillwire.settings import Settings
 from tillwire.sources.warehouse import Upsert, Warehouse
 from tillwire.streaming.runner import start_stream
 
@@ -25,30 +27,31 @@ _SALE_COLUMNS = {RECEIPTS: "ID", TICKETS: "ID", TICKET_LINES: "TICKET", PAYMENTS
 
 
 def _keep_current(
-    updates: DataFrame, warehouse: Warehouse, table: str, keys: Sequence[str], every: str | None
+    updates: DataFrame, warehouse: Warehouse, settings: Settings, table: str, keys: Sequence[str]
 ) -> StreamingQuery:
-    return start_stream(updates, warehouse, table, lambda batch: warehouse.commit(Upsert(table, batch, keys)), every)
+    return start_stream(updates, warehouse, settings, table, lambda batch: warehouse.commit(Upsert(table, batch, keys)))
 
 
 def stream_replica(
-    feed: DataFrame, warehouse: Warehouse, catalog: Catalog, table: str, schema: StructType, every: str | None = None
+    feed: DataFrame, warehouse: Warehouse, settings: Settings, table: str = PAYMENTS, columns: str = schemas.PAYMENTS
 ) -> StreamingQuery:
-    """Mirror one tracked table of all tills as ``mirrored_<dataset>``, with the columns of ``schema``.
+    """Mirror one tracked table of all tills as ``mirrored_<dataset>``, with the given typed ``columns``.
 
     A deleted row stays behind as its key with ``deleted`` set.
     """
+    catalog, key = settings.catalog, ["key1", "key2"]
     changes = suppress_echo(feed.where(F.col("table_name") == table), catalog)
-    rows = typed_rows(latest_images(changes, catalog), schema, "last_seq", "key1", "key2", "deleted")
-    return _keep_current(rows, warehouse, f"mirrored_{catalog.table(table).dataset}", ["source_id", "key1", "key2"], every)
+    rows = typed_rows(latest_images(changes, catalog), StructType.fromDDL(columns), "last_seq", *key, "deleted")
+    return _keep_current(rows, warehouse, settings, f"mirrored_{catalog.table(table).dataset}", ["source_id", *key])
 
 
 def closed_sales(feed: DataFrame, catalog: Catalog) -> DataFrame:
     """Per sale with a payment: its inserted lines and payments, what was paid, and if it is ``complete``."""
     parts = feed.where(F.col("table_name").isin(*_SALE_COLUMNS) & (F.col("op") == "I"))
-    image = F.col("image")
+    sale, total = F.col("image")[by_table(_SALE_COLUMNS)], parse_decimal(F.col("image")["TOTAL"])
     inserts = (
         sound_changes(suppress_echo(parts, catalog), catalog)
-        .select(*EVENT_KEY, "table_name", image[by_table(_SALE_COLUMNS)].alias("sale"), parse_decimal(image["TOTAL"]).alias("total"))
+        .select(*EVENT_KEY, "table_name", sale.alias("sale"), total.alias("total"))
         .where("sale IS NOT NULL")
         .dropDuplicates(EVENT_KEY)
     )
@@ -63,9 +66,10 @@ def closed_sales(feed: DataFrame, catalog: Catalog) -> DataFrame:
     return sales.where("n_payments > 0")
 
 
-def stream_closed_sales(feed: DataFrame, warehouse: Warehouse, catalog: Catalog, every: str | None = None) -> StreamingQuery:
+def stream_closed_sales(feed: DataFrame, warehouse: Warehouse, settings: Settings) -> StreamingQuery:
     """Keep ``closed_sales`` current as the parts of each sale arrive, in any order."""
-    return _keep_current(closed_sales(feed, catalog), warehouse, "closed_sales", ["source_id", "sale"], every)
+    sales = closed_sales(feed, settings.catalog)
+    return _keep_current(sales, warehouse, settings, "closed_sales", ["source_id", "sale"])
 
 
 def change_rates(feed: DataFrame, catalog: Catalog) -> DataFrame:
@@ -85,6 +89,7 @@ def change_rates(feed: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
-def stream_change_rates(feed: DataFrame, warehouse: Warehouse, catalog: Catalog, every: str | None = None) -> StreamingQuery:
+def stream_change_rates(feed: DataFrame, warehouse: Warehouse, settings: Settings) -> StreamingQuery:
     """Keep ``change_rates`` current, however late a change arrives."""
-    return _keep_current(change_rates(feed, catalog), warehouse, "change_rates", ["hour_start", "table_name"], every)
+    rates = change_rates(feed, settings.catalog)
+    return _keep_current(rates, warehouse, settings, "change_rates", ["hour_start", "table_name"])

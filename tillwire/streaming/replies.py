@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwire.operators.joins import Probe, salted_join
 from tillwire.operators.replies import RUN_KEY, judge_replies
 from tillwire.reports.service import accepted_deliveries, apply_lag
+from tillwire.settings import Settings
 from tillwire.sources.scratch import Scratch
 from tillwire.sources.warehouse import Append, Upsert, Warehouse
 from tillwire.streaming.runner import start_stream
@@ -27,8 +29,8 @@ def failure_streaks(replies: DataFrame, length: int) -> DataFrame:
     spans = failures.withColumn("span", F.expr(f"explode(sequence(seq div {_SPAN}, (seq + {length - 1}) div {_SPAN}))"))
     failure = F.struct("seq", "entry_id", "replied_at", "transport_failure")
     seen = spans.groupBy(*RUN_KEY, "span").agg(F.sort_array(F.collect_set(failure)).alias("seen"))
-    begins = f"array_position(transform(seen, (one, i) -> get(seen, i + {length - 1}).seq - one.seq = {length - 1}), true)"
-    streaks = seen.withColumn("begins", F.expr(begins)).where("begins > 0")
+    unbroken = F.transform("seen", lambda one, i: F.get("seen", i + length - 1)["seq"] - one["seq"] == length - 1)
+    streaks = seen.withColumn("begins", F.array_position(unbroken, True)).where("begins > 0")
     return streaks.withColumn("streak", F.expr(f"slice(seen, int(begins), {length})")).selectExpr(
         *RUN_KEY,
         "element_at(streak, -1).seq AS seq",
@@ -38,8 +40,11 @@ def failure_streaks(replies: DataFrame, length: int) -> DataFrame:
     )
 
 
-def stream_failure_alerts(replies: DataFrame, warehouse: Warehouse, length: int, every: str | None = None) -> StreamingQuery:
-    """Keep ``failure_alerts`` current: one alert per run and phase, which a late reply can move earlier."""
+def stream_failure_alerts(replies: DataFrame, warehouse: Warehouse, settings: Settings) -> StreamingQuery:
+    """Keep ``failure_alerts`` current: one per run and phase that hit the failure limit.
+
+    A late reply can complete a streak, or move an alert to an earlier one.
+    """
 
     def save(streaks: DataFrame) -> None:
         alert = F.min_by(F.struct("seq", "entry_id", "alerted_at", "transport_failures"), "seq")
@@ -49,10 +54,10 @@ def stream_failure_alerts(replies: DataFrame, warehouse: Warehouse, length: int,
             alerts = known.where("raised_seq IS NULL OR seq < raised_seq").drop("raised_seq")
         warehouse.commit(Upsert("failure_alerts", alerts, RUN_KEY))
 
-    return start_stream(failure_streaks(replies, length), warehouse, "failure_alerts", save, every)
+    return start_stream(failure_streaks(replies, settings.failure_limit), warehouse, settings, "failure_alerts", save)
 
 
-def stream_apply_lag(replies: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def stream_apply_lag(replies: DataFrame, warehouse: Warehouse, settings: Settings) -> StreamingQuery:
     """Keep ``apply_lag`` current: each stored entry with its confirmation, or still ``waiting``.
 
     A late store reply can make any earlier confirmation the right one, and an entry can be confirmed
@@ -65,7 +70,8 @@ def stream_apply_lag(replies: DataFrame, warehouse: Warehouse, every: str | None
         with Scratch(warehouse.spark) as scratch:
             known = arrived = scratch.keep(accepted_deliveries(batch))
             if (history := warehouse.saved("accepted_replies")) is not None:
-                known = arrived.unionByName(history.join(arrived.select(*entry).distinct(), entry, "left_semi"))
+                touched, candidates = arrived.select(*entry).distinct(), Probe(arrived).narrow(history, entry)
+                known = arrived.unionByName(salted_join(candidates, touched, entry, "seq", "left_semi"))
             warehouse.commit(Append("accepted_replies", arrived), Upsert("apply_lag", apply_lag(known), entry))
 
-    return start_stream(replies, warehouse, "apply_lag", pair, every)
+    return start_stream(replies, warehouse, settings, "apply_lag", pair)

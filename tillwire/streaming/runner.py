@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwire.schemas import DECLARED
-from tillwire.session import shuffle_tasks
+from tillwire.session import default_conf, shuffle_tasks
+from tillwire.settings import Settings
 from tillwire.sources.warehouse import Warehouse
 
 # Every batch adds a piece to its tables. Beyond this many, rewriting one costs less than reading the pieces.
@@ -24,35 +24,21 @@ _STATE_CONF = {
 }
 
 
-def read_arrivals(spark: SparkSession, table: str, folder: str, max_bytes: int = 64 * 2**30) -> DataFrame:
-    """The Parquet files that land in ``folder`` as a stream, with the declared schema of ``table``."""
+def read_arrivals(spark: SparkSession, table: str, folder: str, max_bytes: int = 16 * 2**30) -> DataFrame:
+    """The Parquet files that land in ``folder`` as a stream, with the declared schema of ``table``.
+
+    ``max_bytes`` bounds a batch, and with it the copies of one row that a task of a stateful step can be sent.
+    """
     reader = spark.readStream.schema(DECLARED[table])
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes).parquet(folder)
 
 
-@contextmanager
-def _defaults(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, for as long as it takes a stream to copy them."""
-    unset = [name for name in conf if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, conf[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def start_stream(
-    rows: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame], None], every: str | None
+    rows: DataFrame, warehouse: Warehouse, settings: Settings, name: str, handle: Callable[[DataFrame], None]
 ) -> StreamingQuery:
-    """Hand each batch of new or updated ``rows`` to ``handle``, resuming from the stream's checkpoint.
+    """Hand each batch of new or updated ``rows`` to ``handle``, resuming from the checkpoint called ``name``.
 
     Streams that share a ``warehouse`` take turns, batch by batch, so none of them overwrites another's work.
-
-    Args:
-        every: the trigger interval, such as ``"1 minute"``. Without one the stream works off what has
-            arrived and stops.
     """
 
     def save_batch(batch: DataFrame, _: int) -> None:
@@ -60,12 +46,12 @@ def start_stream(
             handle(batch)
             warehouse.compact(more_than=MOST_PIECES)
 
+    spark, interval = rows.sparkSession, settings.trigger_interval
     writer = (
         rows.writeStream.outputMode("update")
         .foreachBatch(save_batch)
         .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
-    spark = rows.sparkSession
-    with _defaults(spark, {**_STATE_CONF, "spark.sql.shuffle.partitions": str(shuffle_tasks(spark))}):
+    with default_conf(spark, {**_STATE_CONF, "spark.sql.shuffle.partitions": shuffle_tasks(spark)}):
         return writer.start()

@@ -6,13 +6,15 @@ take over from a nightly job and the other way round.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwire.operators.joins import spread_join
 from tillwire.operators.requests import build_store_requests
 from tillwire.operators.rows import hydrate_changes, narrow_tables, with_row_key
-from tillwire.operators.sizing import spread_join
 from tillwire.operators.skew import number_block
 from tillwire.operators.tills import named_tills
 from tillwire.plans.booking import book_replies
@@ -47,20 +49,17 @@ def send_outbound(warehouse: Warehouse, feed: DataFrame, settings: Settings) ->
         )
 
 
-def stream_outbound(feed: DataFrame, warehouse: Warehouse, settings: Settings, every: str | None = None) -> StreamingQuery:
+def stream_outbound(feed: DataFrame, warehouse: Warehouse, settings: Settings) -> StreamingQuery:
     """Turn arriving changes into outbox entries and store requests."""
-    return start_stream(feed, warehouse, "outbound", lambda batch: send_outbound(warehouse, batch, settings), every)
+    return start_stream(feed, warehouse, settings, "outbound", partial(send_outbound, warehouse, settings=settings))
 
 
-def stream_delivery_state(replies: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def stream_delivery_state(replies: DataFrame, warehouse: Warehouse, settings: Settings) -> StreamingQuery:
     """Keep the outbox current as store and apply replies arrive, writing only the entries that change."""
-    return start_stream(replies, warehouse, "delivery_state", lambda batch: book_replies(warehouse, batch, rewrite=False), every)
+    return start_stream(replies, warehouse, settings, "delivery_state", partial(book_replies, warehouse, rewrite=False))
 
 
-def stream_inbound(replies: DataFrame, warehouse: Warehouse, settings: Settings, every: str | None = None) -> StreamingQuery:
+def stream_inbound(replies: DataFrame, warehouse: Warehouse, settings: Settings) -> StreamingQuery:
     """Register, apply and acknowledge head office's changes as they arrive."""
-
-    def handle(batch: DataFrame) -> None:
-        receive_changes(warehouse, batch, settings, every_message=True)
-
-    return start_stream(replies, warehouse, "inbound", handle, every)
+    receive = partial(receive_changes, warehouse, settings=settings, every_message=True)
+    return start_stream(replies, warehouse, settings, "inbound", receive)
