@@ -24,7 +24,9 @@ _TYPES = {
     "units": pa.decimal128(12, 3),
     "flag": pa.bool_(),
     "blob": pa.binary(),
-    "settings": pa.list_(pa.struct({"id": pa.string(), "name": pa.string(), "restype": pa.int32(), "content": pa.binary()})),
+    "settings": pa.list_(
+        pa.struct({"id": pa.string(), "name": pa.string(), "restype": pa.int32(), "content": pa.binary()})
+    ),
 }
 _STATE = "created_at:time updated_at:time status:int attempts:int applied_at:time msg"
 _COLUMNS = {
@@ -79,9 +81,19 @@ def entry(id: int, table_name: str = "APP.RECEIPTS", key: str = "r1", **columns:
     return {"id": id, "table_name": table_name, **defaults, **columns}
 
 
-def change(seq: int, table_name: str, op: str, new: dict | None = None, old: dict | None = None, **columns: object) -> dict:
+def change(
+    seq: int, table_name: str, op: str, new: dict | None = None, old: dict | None = None, **columns: object
+) -> dict:
     images = {"new_row": new and json.dumps(new), "old_row": old and json.dumps(old)}
-    return {"seq": seq, "table_name": table_name, "op": op, "changed_at": NOON, "changed_by": "APP", **images, **columns}
+    return {
+        "seq": seq,
+        "table_name": table_name,
+        "op": op,
+        "changed_at": NOON,
+        "changed_by": "APP",
+        **images,
+        **columns,
+    }
 
 
 def reply(seq: int, phase: str, entry_id: int | None, body: dict | str | None, **columns: object) -> dict:

@@ -55,7 +55,13 @@ class _Chain(Random):
         members = {_KEYS.get(table, "ID"): self.mostly(self.choice(_IDS) if key is None else key, None, 5, rate=0.06)}
         if table == "APP.TICKETLINES":
             members["LINE"] = self.mostly(self.choice("01"), *_LINES, 1, rate=0.3)
-        optional = {"RECEIPT": _IDS, "TOTAL": _AMOUNTS, "NOTE": _TEXTS, "ATTRIBUTES": ["00ff", None], "note": ["x", True]}
+        optional = {
+            "RECEIPT": _IDS,
+            "TOTAL": _AMOUNTS,
+            "NOTE": _TEXTS,
+            "ATTRIBUTES": ["00ff", None],
+            "note": ["x", True],
+        }
         if table == "APP.PRODUCTS":
             optional = {"PRICESELL": _AMOUNTS, "TITLE": _TEXTS}
         members |= {name: self.choice(pool) for name, pool in optional.items() if self.random() < 0.7}
@@ -67,10 +73,17 @@ class _Chain(Random):
 
     def state(self, statuses: list[int | None]) -> dict:
         times = {name: self.mostly(self.time(), None) for name in ("created_at", "updated_at", "applied_at")}
-        return {**times, "status": self.choice(statuses), "attempts": self.choice([0, 1, 2, 10]), "msg": self.choice(_TEXTS[:5])}
+        return {
+            **times,
+            "status": self.choice(statuses),
+            "attempts": self.choice([0, 1, 2, 10]),
+            "msg": self.choice(_TEXTS[:5]),
+        }
 
     def money(self) -> Decimal | None:
-        return self.choice([None, Decimal("0.00"), Decimal("0.50"), Decimal("1.50"), Decimal("-2"), Decimal("9999999999.99")])
+        return self.choice(
+            [None, Decimal("0.00"), Decimal("0.50"), Decimal("1.50"), Decimal("-2"), Decimal("9999999999.99")]
+        )
 
     def business_rows(self) -> dict[str, list[dict]]:
         def some_ids() -> list[str]:
@@ -86,7 +99,12 @@ class _Chain(Random):
         units = [None, Decimal("1"), Decimal("-2"), Decimal("0.125")]
         return {
             "receipts": [
-                {"id": key, "money": link(), "datenew": self.mostly(self.time(), None), "attributes": self.choice([None, b"", b"\xff"])}
+                {
+                    "id": key,
+                    "money": link(),
+                    "datenew": self.mostly(self.time(), None),
+                    "attributes": self.choice([None, b"", b"\xff"]),
+                }
                 for key in some_ids()
             ],
             "tickets": [
@@ -99,14 +117,29 @@ class _Chain(Random):
                 for line in self.sample(range(-1, 6), 5)
             ],
             "payments": [
-                {"id": key, "receipt": link(), "tender": text(), "total": self.money(), "note": text()} for key in some_ids()
+                {
+                    "id": key,
+                    "receipt": link(),
+                    "tender": text(),
+                    "total": self.money(),
+                    "note": text(),
+                } for key in some_ids()
             ],
             "taxlines": [{"receipt": link(), "taxid": "std", "amount": Decimal("1")} for _ in range(14)],
             "side_rows": [
-                {"table_name": name, "row_key": key, "image": self.image(name, key)} for name in shared for key in some_ids()
+                {
+                    "table_name": name,
+                    "row_key": key,
+                    "image": self.image(name, key),
+                } for name in shared for key in some_ids()
             ],
             "products": [
-                {"id": key, "is_current": current, "title": self.mostly("Tea", *_TEXTS, rate=0.4), "pricesell": self.money()}
+                {
+                    "id": key,
+                    "is_current": current,
+                    "title": self.mostly("Tea", *_TEXTS, rate=0.4),
+                    "pricesell": self.money(),
+                }
                 for current in (False, True)
                 for key in some_ids()
             ],
@@ -128,7 +161,13 @@ class _Chain(Random):
 
     def inbox_entry(self, id: int) -> dict:
         target = {"table_name": self.mostly("APP.PRODUCTS", "APP.OTHER"), "key_name": self.mostly("ID", "CODE")}
-        return {"id": id, "chid": str(self.randrange(30)), "key_val": self.choice(_IDS), **target, **self.state([None, 0, -1, 1, 1, 2])}
+        return {
+            "id": id,
+            "chid": str(self.randrange(30)),
+            "key_val": self.choice(_IDS),
+            **target,
+            **self.state([None, 0, -1, 1, 1, 2]),
+        }
 
     def change(self, seq: int) -> dict:
         table = self.choice([*_KEYS, "APP.PAYMENTS", "APP.PAYMENTS", "APP.TICKETLINES", "APP.PRODUCTS"])
@@ -164,9 +203,14 @@ class _Chain(Random):
         return self.mostly({"item": message}, *odd, rate=0.15)
 
     def ack_body(self, phase: str) -> dict:
-        state = self.mostly("0" if phase == "store" else "1", "0", "1", 1, 0, "-1", "2", " 1", "01", 1.0, "ok", None, "", True, rate=0.25)
+        odd_states = ["0", "1", 1, 0, "-1", "2", " 1", "01", 1.0, "ok", None, "", True]
+        state = self.mostly("0" if phase == "store" else "1", *odd_states, rate=0.25)
         message = self.choice([*_TEXTS[:6], "Lock  wait 15ms\tOVER", "lock WAIT #7 over ", "İ K x"])
-        answer = {"STATE": state, "MSG": message, "APPLIED_DATE": self.mostly(self.choice(_TIME_TEXTS[:6]), *_TIME_TEXTS)}
+        answer = {
+            "STATE": state,
+            "MSG": message,
+            "APPLIED_DATE": self.mostly(self.choice(_TIME_TEXTS[:6]), *_TIME_TEXTS),
+        }
         odd = [{}, {"error": ""}, {"error": {"code": 5}}, {"error": "No", "resultItem": answer}, {"resultitem": answer}]
         odd += [{"resultItem": value} for value in (None, {}, [], "", 0, [answer], json.dumps(answer))]
         return self.mostly({"error": None, "resultItem": answer}, *odd)
@@ -207,7 +251,11 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
 
     tables: dict[str, list[dict]] = {
         "tills": [
-            {"source_id": 1, "host": "one.invalid", "resources": [None, setting(' Каса "1"\n'.encode()), setting(b"later")]},
+            {
+                "source_id": 1,
+                "host": "one.invalid",
+                "resources": [None, setting(' Каса "1"\n'.encode()), setting(b"later")],
+            },
             {"source_id": 2, "host": None, "resources": [setting(b"twin")]},
             {"source_id": -6, "host": "", "resources": [setting(b"x", "pos.clientsyncname"), setting(b"twin")]},
             {"source_id": 3, "host": "three.invalid", "resources": [setting(b"three")]},

@@ -57,11 +57,15 @@ class Tills:
         return log
 
     def run_session(self) -> list[dict]:
-        return [line for till in self.named for phase in ("poll", "store", "apply") for line in self.run_phase(till, phase)]
+        return [
+            line for till in self.named for phase in ("poll", "store", "apply") for line in self.run_phase(till, phase)
+        ]
 
     def drain(self, till: int) -> dict:
         sessions = used = 0
-        while answered := sum(line["reply_seq"] is not None for phase in _WAITING for line in self.run_phase(till, phase)):
+        while answered := sum(
+            line["reply_seq"] is not None for phase in _WAITING for line in self.run_phase(till, phase)
+        ):
             sessions, used = sessions + 1, used + answered
         unsent, unapplied = (len(self.queue(till, phase)) for phase in _WAITING)
         left = {"unsent": unsent, "unapplied": unapplied, "drained": unsent + unapplied == 0}

@@ -10,12 +10,19 @@ from tillwire.plans.booking import book_replies
 def test_late_replies_add_attempts_and_repeated_ones_nothing(spark, warehouse_over, rewrite):
     warehouse = warehouse_over(outbox=[entry(1), entry(2), entry(3)])
     first = [reply(5, "apply", 1, result("1")), reply(6, "store", 2, result("0")), reply(7, "store", 3, None)]
-    second = [reply(4, "store", 1, result("0")), reply(8, "apply", 2, {"error": "busy"}), reply(9, "store", 77, result("0"))]
+    second = [
+        reply(4, "store", 1, result("0")),
+        reply(8, "apply", 2, {"error": "busy"}),
+        reply(9, "store", 77, result("0")),
+    ]
 
     book_replies(warehouse, table(spark, "service_replies", first), rewrite)
     earlier_outbox = warehouse.read("outbox")
     for _ in range(2):
         book_replies(warehouse, table(spark, "service_replies", first + second), rewrite)
         assert values(warehouse.read("outbox"), "id", "status", "attempts") == [(1, 1, 2), (2, -1, 2), (3, None, 0)]
-        assert values(warehouse.read("quarantined_replies"), "seq", "reason") == [(7, "transport_failure"), (9, "no_entry")]
+        assert values(warehouse.read("quarantined_replies"), "seq", "reason") == [
+            (7, "transport_failure"),
+            (9, "no_entry"),
+        ]
     assert values(earlier_outbox, "id", "status", "attempts") == [(1, 1, 1), (2, 0, 1), (3, None, 0)]

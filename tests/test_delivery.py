@@ -25,7 +25,11 @@ def test_each_kind_of_reply_books_its_own_state(spark):
         ("store", result("0", APPLIED_DATE="n/a"), lost),
         ("apply", result("-1", APPLIED_DATE="n/a"), lost),
         ("store", {"error": ""}, (True, False, None, "Server Sync Service Failed to store! Reason:", None)),
-        ("apply", {"error": "Full", **result("1")}, (True, False, -1, "Server Sync Service Failed to apply! Reason:Full", None)),
+        (
+            "apply",
+            {"error": "Full", **result("1")},
+            (True, False, -1, "Server Sync Service Failed to apply! Reason:Full", None),
+        ),
         ("apply", {}, (True, False, -1, "Server Sync Service Failed to apply! Reason: no result item!", None)),
         ("store", result("0", **DATED), (True, True, 0, "Fine", APPLIED)),
         ("apply", result("0", **DATED), (True, False, 0, "Fine", APPLIED)),
@@ -34,7 +38,9 @@ def test_each_kind_of_reply_books_its_own_state(spark):
         ("store", result("-1", APPLIED_DATE="n/a"), (True, False, -1, "!NO SERVER STORE RESULT MESSAGE!", None)),
         ("apply", result(None, APPLIED_DATE=""), (True, False, -1, "!NO SERVER APPLY RESULT MESSAGE!", None)),
     ]
-    replies = table(spark, "service_replies", [reply(seq, phase, 1, body) for seq, (phase, body, _) in enumerate(cases)])
+    replies = table(
+        spark, "service_replies", [reply(seq, phase, 1, body) for seq, (phase, body, _) in enumerate(cases)]
+    )
     acks = values(classify_acks(replies), "seq", "booked", "ok", "status", "msg", "applied_at")
     assert [ack[1:] for ack in acks] == [expected for _, _, expected in cases]
 
@@ -48,7 +54,9 @@ def test_every_booked_reply_is_an_attempt_and_the_last_sets_the_state(spark):
 
 def test_a_success_resets_the_streak_and_the_limit_ends_the_run(spark):
     states = ["-1", "-1", "1", "-1", "-1", "-1", "1"]
-    replies = table(spark, "service_replies", [reply(seq, "apply", 1, result(state)) for seq, state in enumerate(states)])
+    replies = table(
+        spark, "service_replies", [reply(seq, "apply", 1, result(state)) for seq, state in enumerate(states)]
+    )
     kept = values(limit_attempts(replies, budget=100, failure_limit=3), "attempt_no", "streak", "stop_reason")
     assert kept == [(1, 1, None), (2, 2, None), (3, 0, None), (4, 1, None), (5, 2, None), (6, 3, "failures")]
     assert values(limit_attempts(replies, budget=3, failure_limit=3), "attempt_no", "stop_reason")[-1] == (3, "budget")
@@ -64,7 +72,8 @@ def test_the_sending_loop_reads_every_reply_as_spark_books_it(spark, request, fo
             "store": row["status"] is not None,
             "apply": (row["status"] or 0) > 0,
         }
-        assert read_reply(row["phase"], Reply(row["content_type"], row["body"])) == (row["ok"], settled[row["phase"]]), row
+        verdict = read_reply(row["phase"], Reply(row["content_type"], row["body"]))
+        assert verdict == (row["ok"], settled[row["phase"]]), row
 
 
 def test_a_sender_sees_each_till_in_id_order(spark):
@@ -77,7 +86,9 @@ def test_a_sender_sees_each_till_in_id_order(spark):
         return Reply(JSON, json.dumps({"resultItem": {"STATE": "0" if in_order else "-1"}}))
 
     log = deliver_requests(requests.repartition(5), "store", Service(send), budget=80, failure_limit=10)
-    assert values(log.groupBy("source_id", "ok").count(), "source_id", "ok", "count") == [(till, True, 80) for till in range(3)]
+    assert values(log.groupBy("source_id", "ok").count(), "source_id", "ok", "count") == [
+        (till, True, 80) for till in range(3)
+    ]
 
 
 def test_the_http_sender_posts_utf8_and_reconnects_after_a_failure(monkeypatch):
@@ -92,7 +103,12 @@ def test_the_http_sender_posts_utf8_and_reconnects_after_a_failure(monkeypatch):
 
     replies = [sender(Request(1, "poll", None, '{"POS_Name":"Каса"}')) for _ in range(4)]
 
-    assert [reply and reply[:2] for reply in replies] == [(JSON, '{"error":"зайнято"}'), None, None, (JSON, '{"error":"зайнято"}')]
+    assert [reply and reply[:2] for reply in replies] == [
+        (JSON, '{"error":"зайнято"}'),
+        None,
+        None,
+        (JSON, '{"error":"зайнято"}'),
+    ]
     assert [connection.close.called for connection in connections] == [True, True, False]
     method, path, body, headers = connections[0].request.call_args.args
     assert (method, path, body) == ("POST", "/sync/syncService", '{"POS_Name":"Каса"}'.encode())

@@ -30,10 +30,14 @@ def test_changed_rows_are_estimated_within_five_percent(spark, request, folder):
         if row["names_row"] and row["created_at"]:
             days[row["table_name"], row["created_at"].date()].append((row["source_id"], row["key1"], row["key2"]))
     estimates = rows_of(monitoring.approx_changed_rows(spark, folder))
-    assert Counter({(row["table_name"], row["day"]): row["entries"] for row in estimates}) == {key: len(keys) for key, keys in days.items()}
+    assert Counter({(row["table_name"], row["day"]): row["entries"] for row in estimates}) == {
+        key: len(keys) for key, keys in days.items()
+    }
     for row in estimates:
         for column, span in (("rows_day", 1), ("rows_week", 7)):
-            keys = {key for back in range(span) for key in days.get((row["table_name"], row["day"] - timedelta(back)), [])}
+            keys = {
+                key for back in range(span) for key in days.get((row["table_name"], row["day"] - timedelta(back)), [])
+            }
             assert row[column] == pytest.approx(len(keys), rel=0.05, abs=1)
 
 
@@ -41,13 +45,17 @@ def test_changed_rows_are_estimated_within_five_percent(spark, request, folder):
 def test_latency_quantiles_are_within_two_per_mille_of_their_rank(spark, request, folder):
     folder, latencies = request.getfixturevalue(folder), defaultdict(list)
     for row in stored_rows(folder, "outbox"):
-        if (row["status"] or 0) > 0 and row["created_at"] and row["applied_at"] and row["applied_at"] >= row["created_at"]:
-            latencies[row["table_name"]].append((row["applied_at"] - row["created_at"]).total_seconds())
+        created, applied = row["created_at"], row["applied_at"]
+        if (row["status"] or 0) > 0 and created and applied and applied >= created:
+            latencies[row["table_name"]].append((applied - created).total_seconds())
     estimates = values(monitoring.approx_latency_quantiles(spark, folder), "table_name", "percentile", "n", "seconds")
-    assert [row[:3] for row in estimates] == [(name, p, len(latencies[name])) for name in sorted(latencies) for p in (50, 90, 99)]
+    assert [row[:3] for row in estimates] == [
+        (name, p, len(latencies[name])) for name in sorted(latencies) for p in (50, 90, 99)
+    ]
     for name, percentile, n, seconds in estimates:
         ordered, share = sorted(latencies[name]), percentile / 100
-        assert ordered[max(floor((share - 0.002) * n), 1) - 1] <= seconds <= ordered[min(ceil((share + 0.002) * n), n) - 1]
+        lowest, highest = max(floor((share - 0.002) * n), 1), min(ceil((share + 0.002) * n), n)
+        assert ordered[lowest - 1] <= seconds <= ordered[highest - 1]
 
 
 def test_failure_predictions_beat_repeating_the_last_outcome(warehouse_over, large_chain):
@@ -64,10 +72,14 @@ def test_failure_predictions_beat_repeating_the_last_outcome(warehouse_over, lar
     warehouse = warehouse_over(large_chain)
     training.train_request_failure(warehouse, models.FAILURE_SPLIT)
     predictions = rows_of(warehouse.read("failure_predictions"))
-    assert {(row["source_id"], row["seq"]): row["failed"] for row in predictions} == {key: known[0] for key, known in held_out.items()}
+    assert {(row["source_id"], row["seq"]): row["failed"] for row in predictions} == {
+        key: known[0] for key, known in held_out.items()
+    }
     model_error = mean((row["probability"] - row["failed"]) ** 2 for row in predictions)
     assert model_error < baseline_error
-    assert tuple(warehouse.read("failure_errors").first()) == pytest.approx((len(held_out), model_error, baseline_error))
+    assert tuple(warehouse.read("failure_errors").first()) == pytest.approx(
+        (len(held_out), model_error, baseline_error)
+    )
     assert LogisticRegressionModel.load(warehouse.progress("failure_model")).numClasses == 2
 
 
@@ -83,7 +95,9 @@ def test_a_prediction_does_not_see_its_own_reply_even_if_the_clock_jumps_back(sp
 
 def test_without_training_replies_either_outcome_is_as_likely(spark, tmp_path):
     folder = write_tables(tmp_path, service_replies=[reply(1, "store", 1, None, replied_at=datetime(2024, 3, 30))])
-    assert values(models.predict_request_failure(spark, folder), "failed", "probability") == [(True, pytest.approx(0.5))]
+    assert values(models.predict_request_failure(spark, folder), "failed", "probability") == [
+        (True, pytest.approx(0.5))
+    ]
 
 
 def test_the_forecast_beats_repeating_last_week(warehouse_over, large_chain):
@@ -95,9 +109,14 @@ def test_the_forecast_beats_repeating_last_week(warehouse_over, large_chain):
     training.train_change_volume(warehouse, SETTINGS, models.FORECAST_START)
     forecasts = values(warehouse.read("volume_forecasts"), "source_id", "day", "actual", "baseline", "forecast")
     week = [(source_id, models.FORECAST_START + timedelta(ahead)) for source_id in sorted(active) for ahead in range(7)]
-    assert [row[:4] for row in forecasts] == [(one, day, volumes[one, day], volumes[one, day - timedelta(7)]) for one, day in week]
+    assert [row[:4] for row in forecasts] == [
+        (one, day, volumes[one, day], volumes[one, day - timedelta(7)]) for one, day in week
+    ]
     _, _, actual, baseline, forecast = zip(*forecasts, strict=True)
-    errors = [mean((guess - true) ** 2 for guess, true in zip(guesses, actual, strict=True)) ** 0.5 for guesses in (forecast, baseline)]
+    errors = [
+        mean((guess - true) ** 2 for guess, true in zip(guesses, actual, strict=True)) ** 0.5
+        for guesses in (forecast, baseline)
+    ]
     assert errors[0] < errors[1] and min(forecast) >= 0 and sum(forecast) == pytest.approx(sum(actual), rel=0.1)
     assert tuple(warehouse.read("volume_errors").first()) == pytest.approx((len(week), *errors))
 
@@ -105,20 +124,29 @@ def test_the_forecast_beats_repeating_last_week(warehouse_over, large_chain):
 def test_the_forecast_does_not_see_the_week_that_it_forecasts(spark, tmp_path_factory):
     def forecasts(days: int) -> list[tuple]:
         outbox = [entry(id, created_at=datetime(2024, 3, 1) + timedelta(id // 3)) for id in range(3 * days)]
-        return values(models.forecast_change_volume(spark, write_tables(tmp_path_factory.mktemp("days"), outbox=outbox)), "day", "forecast")
+        return values(
+            models.forecast_change_volume(spark, write_tables(tmp_path_factory.mktemp("days"), outbox=outbox)),
+            "day",
+            "forecast",
+        )
 
     assert forecasts(24) == forecasts(31)
 
 
 def test_troubled_tills_rank_first_and_a_large_healthy_one_does_not(spark, tmp_path):
-    def entries(source_id: int, count: int = 20, hours: int = 1, end: datetime = datetime(2024, 3, 31), **state: object) -> list[dict]:
+    def entries(
+        source_id: int, count: int = 20, hours: int = 1, end: datetime = datetime(2024, 3, 31), **state: object
+    ) -> list[dict]:
         times = {"created_at": end - timedelta(hours=hours), "updated_at": end, "applied_at": end}
         return [entry(id, source_id=source_id, **times, **{"status": 1, **state}) for id in range(count)]
 
     outbox = [row for source_id in range(1, 30) for row in entries(source_id, count=2000 if source_id == 1 else 20)]
     outbox += entries(31, status=None) + entries(32, hours=200) + entries(33, end=datetime(2024, 1, 5))
     outbox += entries(34, count=200) + [entry(999, source_id=34, status=-1, attempts=400)]
-    replies = [reply(1, "store", 1, None if source_id == 29 else result("0"), source_id=source_id) for source_id in range(1, 30)]
+    replies = [
+        reply(1, "store", 1, None if source_id == 29 else result("0"), source_id=source_id)
+        for source_id in range(1, 30)
+    ]
     folder = write_tables(tmp_path, tills=[till(30)], outbox=outbox, service_replies=replies)
 
     ranked = values(models.till_anomaly_scores(spark, folder), "rank", "source_id", "main_cause", "unusual", "score")

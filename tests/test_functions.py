@@ -31,11 +31,16 @@ def test_amount_text_is_never_rounded(spark):
 
 def test_times_ignore_the_sessions_summer_time(spark, as_on_a_cluster):
     def of_time(function):
-        return applied(spark, lambda column: function(text.parse_time(column)), ["2024-03-31 02:30:00.0129", "2023-02-29 10:00:00"])
+        return applied(
+            spark, lambda column: function(text.parse_time(column)), ["2024-03-31 02:30:00.0129", "2023-02-29 10:00:00"]
+        )
 
     assert of_time(text.format_time) == ["2024-03-31 02:30:00.012", None]
     assert of_time(clock.hour_start) == [datetime(2024, 3, 31, 2), None]
-    assert of_time(lambda time: clock.seconds_between(time, clock.moment(datetime(2024, 3, 31, 4)))) == [Decimal("5399.9871"), None]
+    assert of_time(lambda time: clock.seconds_between(time, clock.moment(datetime(2024, 3, 31, 4)))) == [
+        Decimal("5399.9871"),
+        None,
+    ]
 
 
 def test_signatures_hide_numbers_case_and_spacing(spark):
@@ -44,8 +49,17 @@ def test_signatures_hide_numbers_case_and_spacing(spark):
 
 
 def test_only_one_whole_json_object_parses(spark):
-    # Corrupted on purpose, each in a way that a lenient parser lets through.
-    broken = ['{"a":1} x', '{"a":1}{}', '{"a":1},{}', '{"a":1}]}', '{"a":1}],"b":[{}', "{'a':1}", '{"a":NaN}', '{"a":"\\q","b":1}']
+    # Made up for the test and corrupted on purpose, each in a way that a lenient parser lets through.
+    broken = [
+        '{"a":1} x',
+        '{"a":1}{}',
+        '{"a":1},{}',
+        '{"a":1}]}',
+        '{"a":1}],"b":[{}',
+        "{'a':1}",
+        '{"a":NaN}',
+        '{"a":"\\q","b":1}',
+    ]
     others = ["", "null", "[{}]", "1"]
     assert applied(spark, parse_object, broken + others) == [None] * len(broken + others)
     assert applied(spark, parse_object, [' {"a": [1, {"b": true}], "c": 2}\n']) == [{"a": '[1,{"b":true}]', "c": "2"}]

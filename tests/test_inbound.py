@@ -14,7 +14,9 @@ def test_receiving_the_same_replies_again_changes_nothing(warehouse_over, odd_ch
     receive_changes(warehouse, warehouse.read("service_replies"), SETTINGS)
     first = warehouse.read_all(warehouse.saved_tables)
 
-    merged = sql_rows(odd_chain, f"SELECT * EXCLUDE (action), true AS is_current FROM ({duckdb_sql('upsert_products')})")
+    merged = sql_rows(
+        odd_chain, f"SELECT * EXCLUDE (action), true AS is_current FROM ({duckdb_sql('upsert_products')})"
+    )
     assert_same_rows(first["products"].where("is_current"), merged)
     assert_same_rows(first["products"].where("NOT is_current"), snapshot)
 
@@ -38,17 +40,25 @@ def test_rejected_messages_are_marked_quarantined_and_acknowledged(warehouse_ove
     receive_changes(warehouse, warehouse.read("service_replies"), SETTINGS)
 
     assert values(warehouse.read("products"), "title", "pricesell") == [("Tea", Decimal("2.00"))]
-    assert values(warehouse.read("inbox"), "id", "chid", "status", "msg") == [(2, "c2", -1, "bad_value"), (3, "c1", 1, "Data applied.")]
+    assert values(warehouse.read("inbox"), "id", "chid", "status", "msg") == [
+        (2, "c2", -1, "bad_value"),
+        (3, "c1", 1, "Data applied."),
+    ]
     assert values(warehouse.read("quarantined_items"), "seq", "reason", "body") == [
         (1, "bad_value", json.dumps(bodies[1])),
         (2, "not_a_message", json.dumps(bodies[2])),
     ]
     receipts = [json.loads(text) for (text,) in values(warehouse.read("inbound_receipts"), "request")]
-    assert [(one["ServerSyncDataID"], one["SyncDataID"], one["Status"]) for one in receipts] == [("c1", "3", "1"), ("c2", "2", "-1")]
+    assert [(one["ServerSyncDataID"], one["SyncDataID"], one["Status"]) for one in receipts] == [
+        ("c1", "3", "1"),
+        ("c2", "2", "-1"),
+    ]
 
 
 def test_a_late_message_sets_only_the_columns_that_no_later_one_has_set(spark, warehouse_over):
-    warehouse = warehouse_over(products=[{"id": "tea", "is_current": True, "code": "007", "title": "Tea", "packsize": 1}])
+    warehouse = warehouse_over(
+        products=[{"id": "tea", "is_current": True, "code": "007", "title": "Tea", "packsize": 1}]
+    )
     for seq, body in [(9, item("c9", "tea", TITLE=None)), (3, item("c3", "tea", TITLE="Old tea", PACKSIZE="6"))]:
         receive_changes(warehouse, table(spark, "service_replies", [reply(seq, "poll", None, body)]), SETTINGS)
     assert values(warehouse.read("products"), "code", "title", "packsize") == [("007", None, 6)]

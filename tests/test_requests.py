@@ -76,19 +76,25 @@ def test_poll_requests(spark, folder):
 def test_store_requests(spark, folder):
     expected = queued(folder, "store")
     assert_same_requests(outbound.build_store_requests(spark, folder), expected)
-    assert_same_requests(outbound.export_store_requests(spark, folder), [row for row in expected if row["position"] <= 500])
+    assert_same_requests(
+        outbound.export_store_requests(spark, folder), [row for row in expected if row["position"] <= 500]
+    )
 
 
 def test_apply_requests(spark, folder):
     expected = queued(folder, "apply")
     assert_same_requests(outbound.build_control_requests(spark, folder), expected)
-    assert_same_requests(outbound.export_apply_requests(spark, folder), [row for row in expected if row["position"] <= 500])
+    assert_same_requests(
+        outbound.export_apply_requests(spark, folder), [row for row in expected if row["position"] <= 500]
+    )
 
 
 def test_receipts(spark, folder):
     names = {named["source_id"]: named["pos_name"] for named in shared(folder, "named_tills")}
     changes = {(message["source_id"], message["chid"]): {} for message in shared(folder, "messages")}
-    changes |= {(row["source_id"], row["chid"]): row for row in sorted(stored_rows(folder, "inbox"), key=lambda row: row["id"])}
+    changes |= {
+        (row["source_id"], row["chid"]): row for row in sorted(stored_rows(folder, "inbox"), key=lambda row: row["id"])
+    }
     expected = []
     for (source_id, chid), row in changes.items():
         error = "no_entry" if not row else None if source_id in names else "no_name"
@@ -101,7 +107,9 @@ def test_receipts(spark, folder):
             AppliedDate=time_text(state["applied_at"]),
             Msg=state["msg"],
         )
-        expected.append({"source_id": source_id, "chid": chid, **state, "error": error, "request": None if error else receipt})
+        expected.append(
+            {"source_id": source_id, "chid": chid, **state, "error": error, "request": None if error else receipt}
+        )
     assert_same_requests(inbound.build_inbound_receipts(spark, folder), expected)
 
 
@@ -120,14 +128,28 @@ def test_request_files_hold_one_till_each_in_id_order(warehouse_over):
     assert [int(json.loads(line)["SyncDataOut"]["ID"]) for line in lines] == list(range(100))
     assert '"POS_Name":"Каса"' in lines[0]
     assert values(warehouse.read("skipped_tills"), "source_id", "error") == [(3, "not_utf8")]
-    assert values(warehouse.read("rowless_entries"), "source_id", "id", "lookup") == [(1, 0, "unknown"), (1, 1, "missing"), (2, 1, "missing")]
+    assert values(warehouse.read("rowless_entries"), "source_id", "id", "lookup") == [
+        (1, 0, "unknown"),
+        (1, 1, "missing"),
+        (2, 1, "missing"),
+    ]
 
 
 def test_a_new_column_appears_in_payloads(spark, odd_chain):
     tables = tracked_tables(spark, odd_chain)
-    tables["payments"] = table(spark, "payments", [{"id": "p"}]).withColumns({"stamp": F.lit(b"\xab"), "tip.rate": F.lit(5)})
+    tables["payments"] = table(spark, "payments", [{"id": "p"}]).withColumns(
+        {"stamp": F.lit(b"\xab"), "tip.rate": F.lit(5)}
+    )
     payload = encode_rows(tables, CATALOG).where(F.col("table_name") == PAYMENTS).first().payload
-    assert dict(payload) == {"ID": "p", "NOTE": "", "RECEIPT": "", "STAMP": "ab", "TENDER": "", "TIP.RATE": "5", "TOTAL": ""}
+    assert dict(payload) == {
+        "ID": "p",
+        "NOTE": "",
+        "RECEIPT": "",
+        "STAMP": "ab",
+        "TENDER": "",
+        "TIP.RATE": "5",
+        "TOTAL": "",
+    }
 
 
 def test_loading_keeps_the_highest_request_and_quarantines_the_rest(spark, warehouse_over):
@@ -136,7 +158,7 @@ def test_loading_keeps_the_highest_request_and_quarantines_the_rest(spark, wareh
         pairs = [{"name": name, "value": value} for name, value in payload.items()]
         return json.dumps(store_request({**row, "payload": pairs}, {"pos_name": "One", "host": None}))
 
-    # The last two lines are corrupted on purpose.
+    # The lines are made up for the test, and the last two are corrupted on purpose.
     texts = [
         line(10, PAYMENTS, "p1", ID="p1", TOTAL="2.50"),
         line(9, PAYMENTS, "p1", ID="p1", TOTAL="1.00"),
@@ -152,7 +174,9 @@ def test_loading_keeps_the_highest_request_and_quarantines_the_rest(spark, wareh
     lines = spark.createDataFrame([(1, text) for text in texts], "source_id bigint, request string")
     export.load_store_requests(warehouse, lines, schemas, CATALOG)
 
-    assert values(warehouse.read(export.loaded_table(PAYMENTS)), "id", "total", "entry_id") == [("p1", Decimal("2.50"), 10)]
+    assert values(warehouse.read(export.loaded_table(PAYMENTS)), "id", "total", "entry_id") == [
+        ("p1", Decimal("2.50"), 10)
+    ]
     assert values(warehouse.read(export.loaded_table(CASH_SESSIONS)), "row_key", "image") == [("m1", '{"MONEY":"m1"}')]
     assert values(warehouse.read("quarantined_requests"), "reason", "request") == [
         ("malformed", texts[6]),

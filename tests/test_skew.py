@@ -89,8 +89,8 @@ def test_a_probe_thins_a_table_out_only_for_a_small_batch(spark):
     table = spark.range(10_000).selectExpr("id AS key")
     small, large = (spark.range(size).selectExpr("int(id * 2) AS key") for size in (5, 5000))
     with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
-        assert values(joins.Probe(small).narrow(table, ["key"]), "key") == [(0,), (2,), (4,), (6,), (8,)]
-        assert joins.Probe(large).narrow(table, ["key"]) is table
+        assert values(joins.Probe(small, ["key"]).narrow(table), "key") == [(0,), (2,), (4,), (6,), (8,)]
+        assert joins.Probe(large, ["key"]).narrow(table) is table
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))

@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, entry, stored_rows, table, values
+from tests.helpers import assert_same_rows, entry, session_conf, stored_rows, table, values
+from tillwire.operators.joins import Probe
 from tillwire.plans.staging import stage_tables, till_tables
 from tillwire.queries.common import CATALOG, read
 from tillwire.queries.tables import scan_till_tables
@@ -35,8 +36,12 @@ def test_staging_reports_every_column(spark, odd_chain):
 def test_an_empty_staged_table_keeps_its_columns(warehouse_over):
     warehouse = warehouse_over()
     stage_tables(warehouse, {"taxlines": ["receipt"]})
-    profile = values(profile_columns(warehouse.read("taxlines")), "position", "column_name", "n_rows", "n_null", "n_tills")
-    assert profile == [(place, name, 0, 0, 0) for place, name in enumerate(["source_id", "receipt", "taxid", "base", "amount"], 1)]
+    profile = values(
+        profile_columns(warehouse.read("taxlines")), "position", "column_name", "n_rows", "n_null", "n_tills"
+    )
+    assert profile == [
+        (place, name, 0, 0, 0) for place, name in enumerate(["source_id", "receipt", "taxid", "base", "amount"], 1)
+    ]
 
 
 def test_a_staged_copy_is_exact_and_one_till_reads_one_folder(warehouse_over, odd_chain):
@@ -93,7 +98,9 @@ def test_of_two_jobs_from_the_same_state_only_one_commits(spark, warehouse_over)
 
 def test_upserts_and_appends_read_the_same_after_compaction(spark, warehouse_over):
     warehouse, key = warehouse_over(outbox=[entry(1), entry(2)]), ["source_id", "id"]
-    warehouse.commit(*warehouse.adopt("outbox", by_till=True), Upsert("outbox", table(spark, "outbox", [entry(1, status=0)]), key))
+    warehouse.commit(
+        *warehouse.adopt("outbox", by_till=True), Upsert("outbox", table(spark, "outbox", [entry(1, status=0)]), key)
+    )
     warehouse.commit(Append("outbox", table(spark, "outbox", [entry(3), entry(4)])))
     warehouse.commit(Upsert("outbox", table(spark, "outbox", [entry(1, status=1), entry(3, status=0)]), key))
     expected, pieces = [(1, 1), (2, None), (3, 0), (4, None)], warehouse.paths("outbox")
@@ -104,6 +111,16 @@ def test_upserts_and_appends_read_the_same_after_compaction(spark, warehouse_ove
     assert len(warehouse.paths("outbox")) == 1 and warehouse.superseded_paths() == pieces
 
 
+def test_a_probe_thins_out_every_piece_before_upserts_are_merged(spark, warehouse_over):
+    warehouse, key = warehouse_over(outbox=[entry(id) for id in range(50)]), ["source_id", "id"]
+    for status, ids in enumerate([(1, 2, 3), (2, 4)]):
+        patch = table(spark, "outbox", [entry(id, status=status) for id in ids])
+        warehouse.commit(*warehouse.adopt("outbox"), Upsert("outbox", patch, key))
+    wanted = Probe(table(spark, "outbox", [entry(1), entry(2), entry(9)]), key)
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
+        assert values(warehouse.read("outbox", only=wanted.narrow), "id", "status") == [(1, 0), (2, 1), (9, None)]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_are_removed(spark):
     shared_folder = new_shared_path(spark, "any").rsplit("/", 1)[0].removeprefix("file:")
     with Scratch(spark) as scratch:

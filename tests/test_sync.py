@@ -62,7 +62,11 @@ def test_a_restart_sends_no_saved_request_and_a_finished_session_nothing(warehou
         receipts=[{"id": "r1", "money": "m1"}],
     )
     journal = str(tmp_path / "sent")
-    answers = {"store": [result("0")], "apply": [{"error": "busy"}, result("1")], "poll": [item("c1", "tea", TITLE="Tea"), {}]}
+    answers = {
+        "store": [result("0")],
+        "apply": [{"error": "busy"}, result("1")],
+        "poll": [item("c1", "tea", TITLE="Tea"), {}],
+    }
 
     def send(request):
         with open(journal, "a", encoding="utf-8") as sent:
@@ -81,7 +85,11 @@ def test_a_restart_sends_no_saved_request_and_a_finished_session_nothing(warehou
     restarted = warehouse.reopen()
     assert sync.run_session(restarted, Service(send), SETTINGS) == run_id
     assert [request["SyncDataOut"] for request in sent()[4:]] == [{"ID": "1"}, {"ID": "1"}, {"ID": "2"}, {"ID": "2"}]
-    assert values(restarted.read("outbox"), "source_id", "id", "status", "attempts") == [(1, 1, 1, 3), (1, 2, 1, 3), (2, 1, None, 0)]
+    assert values(restarted.read("outbox"), "source_id", "id", "status", "attempts") == [
+        (1, 1, 1, 3),
+        (1, 2, 1, 3),
+        (2, 1, None, 0),
+    ]
     assert values(restarted.read("products"), "id", "is_current", "title") == [("tea", True, "Tea")]
     assert values(restarted.read("inbox"), "chid", "status") == [("c1", 1)]
     assert json.loads(restarted.read("inbound_receipts").first().request)["ServerSyncDataID"] == "c1"
@@ -100,7 +108,8 @@ def test_without_an_address_live_delivery_only_lists_the_requests(spark, odd_cha
         for number, row in enumerate(tills.queue(named, phase), start=1)
     ]
     listed = rows_of(delivery.deliver_to_live_service(spark, odd_chain))
-    assert sorted((row["source_id"], row["phase"], row["request_no"], row["entry_id"]) for row in listed) == sorted(expected)
+    requests = [(row["source_id"], row["phase"], row["request_no"], row["entry_id"]) for row in listed]
+    assert sorted(requests) == sorted(expected)
     assert {row["outcome"] for row in listed} == {"not_sent"}
 
 
@@ -116,7 +125,9 @@ def tangled_queues(seed: int) -> dict[str, list[dict]]:
         tables["tills"].append(till(source_id))
         stored_share, trouble = random.choice([0, 0.1, 0.5]), random.choice([0, 0.05, 0.3])
         for id in range(random.choice([0, 5, 40, 90])):
-            tables["outbox"].append(entry(id, source_id=source_id, status=0 if random.random() < stored_share else None))
+            tables["outbox"].append(
+                entry(id, source_id=source_id, status=0 if random.random() < stored_share else None)
+            )
             for phase, usual in (("store", "0"), ("apply", "1")):
                 bodies = [result(usual)]
                 if random.random() < trouble:

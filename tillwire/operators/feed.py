@@ -70,8 +70,8 @@ def renames(feed: DataFrame, catalog: Catalog) -> DataFrame:
     return updates.where("renamed").select(*columns).distinct()
 
 
-def key_events(feed: DataFrame, catalog: Catalog) -> DataFrame:
-    """What each sound change does to row keys: one row per key that it touches.
+def key_events(changes: DataFrame, catalog: Catalog) -> DataFrame:
+    """What each of the sound ``changes`` does to row keys: one row per key that it touches.
 
     ``event`` is ``update`` where the key gets a new row, whose JSON text is ``image``; ``delete``; or
     ``rename`` for the key that a row moves away from.
@@ -87,5 +87,4 @@ def key_events(feed: DataFrame, catalog: Catalog) -> DataFrame:
         key1=F.col("old_key1"), key2=F.col("old_key2"), event=F.lit("rename"), image=F.lit(None).cast("string")
     )
     events = F.when(F.col("renamed"), F.array(own, left)).otherwise(F.array(own))
-    changes = with_old_key(sound_changes(feed, catalog), catalog)
-    return changes.select("source_id", "table_name", "seq", "changed_at", F.inline(events))
+    return with_old_key(changes, catalog).select("source_id", "table_name", "seq", "changed_at", F.inline(events))

@@ -90,8 +90,8 @@ def inbound_messages(replies: DataFrame) -> DataFrame:
     return classify_poll_replies(replies).where("outcome = 'item' AND is_message").drop("outcome", "is_message")
 
 
-def received_entries(inbox: DataFrame, messages: DataFrame) -> DataFrame:
-    """Make an inbox entry of every message, with ids after the till's highest, in ``seq`` order."""
+def received_entries(messages: DataFrame, last_ids: DataFrame) -> DataFrame:
+    """Make an inbox entry of every message; their ids follow each till's last one in ``seq`` order."""
     never = F.lit(None).cast("timestamp_ntz")
     state = {
         "updated_at": never,
@@ -100,7 +100,7 @@ def received_entries(inbox: DataFrame, messages: DataFrame) -> DataFrame:
         "applied_at": never,
         "msg": F.lit(_RECEIVED),
     }
-    return number_rows(messages, ["source_id"], ["seq"], "id", after=last_issued_ids(inbox)).withColumns(state)
+    return number_rows(messages, ["source_id"], ["seq"], "id", after=last_ids).withColumns(state)
 
 
 def latest_entries(entries: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def latest_entries(entries: DataFrame) -> DataFrame:
 def register_inbox(inbox: DataFrame, messages: DataFrame) -> DataFrame:
     """Log each received change once: a redelivery replaces the earlier entry, even an applied one."""
     headers = checkpoint(messages.select(*EVENT_KEY, *MESSAGE_HEADER))
-    new = latest_entries(received_entries(inbox, headers).select(*INBOX_COLUMNS))
+    new = latest_entries(received_entries(headers, last_issued_ids(inbox)).select(*INBOX_COLUMNS))
     return new.unionByName(salted_join(inbox, headers.select(*CHANGE_KEY).distinct(), CHANGE_KEY, "id", "left_anti"))
 
 

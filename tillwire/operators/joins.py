@@ -63,16 +63,16 @@ class Probe:
     are scanned. Otherwise they stay whole and the join shuffles them.
     """
 
-    def __init__(self, rows: DataFrame) -> None:
-        self._rows = rows
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self._rows, self._keys = rows, keys
 
     @cached_property
     def _is_small(self) -> bool:
         return self._rows.count() * _BYTES_PER_HASH <= broadcast_threshold(self._rows)
 
-    def narrow(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows of ``table`` whose ``keys`` occur in the batch, and perhaps others."""
+    def narrow(self, table: DataFrame) -> DataFrame:
+        """The rows of ``table`` whose keys occur in the batch, and perhaps others."""
         if broadcast_threshold(table) < 0 or fits_broadcast(table) or not self._is_small:
             return table
-        hashes = self._rows.select(key_hash(keys, table).alias("_hash"))
-        return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+        hashes = self._rows.select(key_hash(self._keys, table).alias("_hash"))
+        return table.join(F.broadcast(hashes), F.xxhash64(*self._keys) == F.col("_hash"), "left_semi")

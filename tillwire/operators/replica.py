@@ -22,12 +22,12 @@ from tillwire.schemas import EVENT_KEY, ROW_KEY
 from tillwire.sources.scratch import checkpoint
 
 
-def latest_images(feed: DataFrame, catalog: Catalog) -> DataFrame:
-    """Per row key, what its last change leaves: ``last_seq``, ``deleted`` and the JSON ``image``.
+def latest_images(changes: DataFrame, catalog: Catalog) -> DataFrame:
+    """Per row key, what the last of the sound ``changes`` leaves: ``last_seq``, ``deleted`` and the JSON ``image``.
 
     Repeated and late rows make no difference, so this also works as a streaming aggregate.
     """
-    last = key_events(feed, catalog).groupBy(*ROW_KEY).agg(F.max(F.struct("seq", "image")).alias("last"))
+    last = key_events(changes, catalog).groupBy(*ROW_KEY).agg(F.max(F.struct("seq", "image")).alias("last"))
     return last.selectExpr(*ROW_KEY, "last.seq AS last_seq", "last.image IS NULL AS deleted", "last.image")
 
 
@@ -50,7 +50,7 @@ def row_history(feed: DataFrame, catalog: Catalog) -> DataFrame:
     """Every version of every changed row, with the change that began it and the one that ended it."""
     begins = F.col("event") == "update"
     events = running_in_small_groups(
-        checkpoint(key_events(feed, catalog).distinct()),
+        checkpoint(key_events(sound_changes(feed, catalog), catalog).distinct()),
         ROW_KEY,
         ["seq"],
         version=earlier(F.sum, begins.cast("bigint"), inclusive=True),
@@ -104,7 +104,7 @@ def reconcile_feed(feed: DataFrame, tables: Tables, catalog: Catalog) -> DataFra
 
     The ``finding`` is ``missing``, ``undeleted``, or ``different`` with the ``differing`` columns.
     """
-    compared = with_current_row(latest_images(feed, catalog), tables, catalog)
+    compared = with_current_row(latest_images(sound_changes(feed, catalog), catalog), tables, catalog)
     expected = with_object(compared, "expected", F.when(F.col("row_found"), F.col("image")))
     differing = F.expr("filter(payload, pair -> NOT deleted AND pair.value != coalesce(expected[pair.name], '')).name")
     finding = (

@@ -38,12 +38,12 @@ def current_keys(tables: Tables, catalog: Catalog) -> DataFrame:
 
 def narrow_tables(tables: Tables, catalog: Catalog, keyed: DataFrame) -> Tables:
     """The tracked tables, thinned out to about the rows that ``keyed`` names if those are few."""
-    probe = Probe(keyed)
+    probe = Probe(keyed, ROW_KEY)
 
     def narrowed(dataset: str) -> DataFrame:
         key = stored_key(catalog.tables_in(dataset)[0])
         added = [name for name in key if name not in tables[dataset].columns]
-        return probe.narrow(tables[dataset].withColumns(key), ROW_KEY).drop(*added)
+        return probe.narrow(tables[dataset].withColumns(key)).drop(*added)
 
     return {dataset: narrowed(dataset) for dataset in catalog.datasets}
 

@@ -15,12 +15,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillwire.operators.sizing import hot_keys
+from tillwire.operators.sizing import estimated_bytes, hot_keys
 
 # Ids and sequence numbers are unique in a till, so a block holds at most 2 ** BLOCK_BITS rows.
 BLOCK_BITS = 13
 # Into how many blocks a group is cut when its rows have no order of their own.
 HASH_BLOCKS = 4096
+# The most rows that one task may be sent to pick a group's first ones from, and about what a task scans.
+MOST_CANDIDATES = 1_000_000
+BYTES_PER_SCAN = 128 * 2**20
 
 
 def number_block(number: Column | str) -> Column:
@@ -146,9 +149,10 @@ def number_rows(
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: str, limit: int, name: str) -> DataFrame:
     """The ``limit`` rows with the lowest ``order`` in each group, numbered from 1 in ``name``."""
-    if limit >= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    # Below this threshold every scan task cuts each group to the limit, but a group's remains still meet in one task.
+    threshold = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    if limit >= threshold or estimated_bytes(rows) // BYTES_PER_SCAN * limit > MOST_CANDIDATES:
         return number_rows(rows, keys, [order], name, limit=limit)
-    # Below the threshold Spark itself cuts every group to the limit before it shuffles.
     ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(order)))
     return ranked.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("bigint"))
 

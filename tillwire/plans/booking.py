@@ -27,18 +27,15 @@ def book_replies(warehouse: Warehouse, replies: DataFrame, rewrite: bool = True)
     Args:
         rewrite: write the outbox anew; otherwise write only the entries that change.
     """
-    outbox, booked_before = warehouse.read("outbox"), warehouse.saved("booked_replies")
-    probe = Probe(replies.selectExpr("source_id", "entry_id", "entry_id AS id"))
-    concerned = probe.narrow(outbox, ENTRY_KEY)
-    if booked_before is not None:
-        booked_before = probe.narrow(booked_before, _ANSWERED_ENTRY)
-
     with Scratch(warehouse.spark) as scratch:
         acks = scratch.keep(classify_acks(unused_replies(replies, warehouse)))
+        answered = Probe(acks.withColumnRenamed("entry_id", "id"), ENTRY_KEY)
+        concerned = warehouse.read("outbox", only=answered.narrow)
+        booked_before = warehouse.saved("booked_replies", only=Probe(acks, _ANSWERED_ENTRY).narrow)
         judged = _with_reason(acks, concerned, scratch)
         bookable, refused = judged.where("reason IS NULL"), judged.where("reason IS NOT NULL")
         if rewrite:
-            writes = [Replace("outbox", merge_acks(outbox, acks, booked_before), by_till=True)]
+            writes = [Replace("outbox", merge_acks(warehouse.read("outbox"), acks, booked_before), by_till=True)]
         else:
             changed = merge_acks(concerned, acks, booked_before, changed_only=True)
             writes = [*warehouse.adopt("outbox", by_till=True), Upsert("outbox", changed, ENTRY_KEY)]

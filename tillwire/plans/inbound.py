@@ -1,7 +1,8 @@
 """The job that takes in head office's changes.
 
 Saved tables: ``inbox``; the target table; ``inbound_receipts`` as JSON lines; ``quarantined_items``;
-``handled_items``; and ``inbound_patches``, which remembers the message behind each column of a row.
+``handled_items``; ``last_inbox_ids``; and ``inbound_patches``, which remembers the message behind each
+column of a row.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwire.catalog import InboundTarget
 from tillwire.operators import inbound
+from tillwire.operators.capture import last_issued_ids
 from tillwire.operators.joins import Probe
 from tillwire.operators.requests import receipt
 from tillwire.operators.tills import named_tills, with_identity
@@ -19,7 +21,7 @@ from tillwire.schemas import EVENT_KEY, INBOX_COLUMNS, MESSAGE_HEADER
 from tillwire.session import in_parallel
 from tillwire.settings import Settings
 from tillwire.sources.scratch import Scratch
-from tillwire.sources.warehouse import Append, AppendRequests, Upsert, Warehouse, Write
+from tillwire.sources.warehouse import Append, AppendRequests, Replace, Upsert, Warehouse, Write
 
 
 def receive_changes(warehouse: Warehouse, replies: DataFrame, settings: Settings, every_message: bool = False) -> None:
@@ -40,25 +42,31 @@ def prepare_inbound(
 ) -> list[Write]:
     """The writes of ``receive_changes``, for a job that commits them along with its own."""
     target = settings.catalog.inbound
-    stored = warehouse.read(target.dataset)
+    schema = warehouse.read(target.dataset).schema
     polls = unhandled(replies.where("phase = 'poll'"), warehouse.saved("handled_items"))
-    screened = inbound.screen_items(polls, target, stored.schema)
+    screened = inbound.screen_items(polls, target, schema)
     items = scratch.keep(screened.withColumn("body", F.when(F.isnotnull("reason"), F.col("body"))))
 
     messages = items.where("is_message").select(*EVENT_KEY, *MESSAGE_HEADER, "reason")
-    received = inbound.received_entries(warehouse.read("inbox"), messages)
+    last_ids = warehouse.saved("last_inbox_ids")
+    if last_ids is None:
+        last_ids = last_issued_ids(warehouse.read("inbox"))
+    received = inbound.received_entries(messages, last_ids)
     marked = inbound.mark_inbox_applied(received, settings.now).select(*INBOX_COLUMNS)
-    accepted = items.where("reason IS NULL")
-    folded = inbound.fold_patches(accepted, target, stored.schema, warehouse.saved("inbound_patches"))
+
+    accepted, key = items.where("reason IS NULL"), ["source_id", target.key.lower()]
+    addressed = Probe(accepted.select("source_id", F.col("key_val").alias(key[1])), key)
+    folded = inbound.fold_patches(accepted, target, schema, warehouse.saved("inbound_patches", only=addressed.narrow))
     entries, patches = in_parallel(warehouse.spark, scratch.keep, [marked, folded])
 
     latest = inbound.latest_entries(entries)
     named = named_tills(warehouse.read("tills"), settings.catalog)
     acknowledged = with_identity(entries if every_message else latest, named)
     return [
-        *_patch_target(warehouse, stored, patches, target),
+        *_patch_target(warehouse, warehouse.read(target.dataset, only=addressed.narrow), patches, target),
         *warehouse.adopt("inbox"),
         Upsert("inbox", latest, inbound.CHANGE_KEY),
+        Replace("last_inbox_ids", last_issued_ids(entries, last_ids)),
         AppendRequests("inbound_receipts", acknowledged.select(receipt().alias("request"))),
         Append("handled_items", items.select(*EVENT_KEY)),
         Append("quarantined_items", items.where("reason IS NOT NULL").select(*EVENT_KEY, "chid", "reason", "body")),
@@ -68,8 +76,7 @@ def prepare_inbound(
 def _patch_target(warehouse: Warehouse, stored: DataFrame, patches: DataFrame, target: InboundTarget) -> list[Write]:
     """The writes of the target's changed rows, and of the patches that later batches build on."""
     key = ["source_id", target.key.lower()]
-    rows = Probe(patches).narrow(inbound.live_rows(stored, target), key)
-    changed = inbound.upsert_rows(rows, patches, target, changed_only=True)
+    changed = inbound.upsert_rows(inbound.live_rows(stored, target), patches, target, changed_only=True)
     flag = {target.current_flag: F.lit(True)} if target.current_flag else {}
     return [
         *warehouse.adopt(target.dataset),

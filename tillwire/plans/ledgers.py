@@ -20,7 +20,7 @@ def unhandled(events: DataFrame, *ledgers: DataFrame | None) -> DataFrame:
     handled = [ledger.select(*EVENT_KEY) for ledger in ledgers if ledger is not None]
     if not handled:
         return events
-    listed = Probe(events).narrow(union_all(handled), EVENT_KEY)
+    listed = Probe(events, EVENT_KEY).narrow(union_all(handled))
     return salted_join(events, listed, EVENT_KEY, F.spark_partition_id(), "left_anti")
 
 

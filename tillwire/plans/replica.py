@@ -7,20 +7,24 @@ from pyspark.sql import functions as F
 
 from tillwire.catalog import Catalog
 from tillwire.operators.feed import is_tracked, screen_changes, suppress_echo
+from tillwire.operators.joins import Probe
 from tillwire.operators.replica import latest_images, newer_images
 from tillwire.plans.ledgers import unhandled
 from tillwire.schemas import ROW_KEY
+from tillwire.sources.scratch import Scratch
 from tillwire.sources.warehouse import Append, Upsert, Warehouse
 
 
 def merge_into_replica(warehouse: Warehouse, batch: DataFrame, catalog: Catalog) -> None:
     """Merge a batch of the feed into the copy. Batches may come in any order and more than once."""
-    incoming = latest_images(suppress_echo(batch, catalog), catalog)
-    replica = warehouse.saved("replica")
-    arrived = unhandled(batch.where(is_tracked(catalog)), warehouse.saved("replica_quarantine"))
-    screened = screen_changes(arrived, catalog)
-    unsound = screened.where("fault IS NOT NULL").select(*batch.columns, F.col("fault").alias("reason"))
-    warehouse.commit(
-        Upsert("replica", incoming if replica is None else newer_images(incoming, replica), ROW_KEY),
-        Append("replica_quarantine", unsound.distinct()),
-    )
+    with Scratch(warehouse.spark) as scratch:
+        screened = scratch.keep(screen_changes(batch.where(is_tracked(catalog)), catalog).drop("image"))
+        incoming = latest_images(suppress_echo(screened.where("fault IS NULL"), catalog), catalog)
+        if "replica" in warehouse.saved_tables:
+            incoming = scratch.keep(incoming)
+            incoming = newer_images(incoming, warehouse.read("replica", only=Probe(incoming, ROW_KEY).narrow))
+        unsound = screened.where("fault IS NOT NULL").select(*batch.columns, F.col("fault").alias("reason"))
+        warehouse.commit(
+            Upsert("replica", incoming, ROW_KEY),
+            Append("replica_quarantine", unhandled(unsound, warehouse.saved("replica_quarantine")).distinct()),
+        )

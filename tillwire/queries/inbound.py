@@ -7,11 +7,13 @@ from pyspark.sql.types import StructType
 
 from tillwire import schemas
 from tillwire.operators import inbound
+from tillwire.operators.capture import last_issued_ids
 from tillwire.operators.tills import named_tills
 from tillwire.plans.inbound import receive_changes
 from tillwire.queries.common import CATALOG, NOW, SETTINGS, fresh_warehouse, read
 from tillwire.reports import catalogue
 from tillwire.schemas import EVENT_KEY, INBOX_COLUMNS, MESSAGE_HEADER
+from tillwire.sources.scratch import checkpoint
 from tillwire.sources.warehouse import Replace, ReplaceRequests
 
 TARGET = CATALOG.inbound
@@ -47,7 +49,7 @@ def register_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
 def mark_inbox_applied(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inbox entry of every message as applied or failed, including those that a redelivery replaces."""
     messages = _items(spark, data_dir).where("is_message").select(*EVENT_KEY, *MESSAGE_HEADER, "reason")
-    entries = inbound.received_entries(read(spark, data_dir, "inbox"), messages)
+    entries = inbound.received_entries(checkpoint(messages), last_issued_ids(read(spark, data_dir, "inbox")))
     return inbound.mark_inbox_applied(entries, NOW).select(*INBOX_COLUMNS)
 
 

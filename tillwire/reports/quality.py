@@ -54,7 +54,7 @@ def key_changes(feed: DataFrame, outbox: DataFrame, tables: Tables, catalog: Cat
     moves = renames(suppress_echo(feed, catalog), catalog).withColumnsRenamed({"key1": "new_key1", "key2": "new_key2"})
     by_old_key = checkpoint(moves).selectExpr("*", "old_key1 AS key1", "old_key2 AS key2")
     sightings = {
-        "old_key_logged": Probe(by_old_key).narrow(naming_entries(outbox, catalog).select(*ROW_KEY), ROW_KEY),
+        "old_key_logged": Probe(by_old_key, ROW_KEY).narrow(naming_entries(outbox, catalog).select(*ROW_KEY)),
         "old_key_exists": current_keys(narrow_tables(tables, catalog, by_old_key), catalog),
     }
     seen = union_all(keys.withColumn(name, F.lit(True)) for name, keys in sightings.items())

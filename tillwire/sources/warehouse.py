@@ -9,7 +9,7 @@ readable, and of two jobs that start from the same commit only one can finish.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from threading import Lock
@@ -29,6 +29,8 @@ from tillwire.sources.tables import Source, empty_table, write_by_till
 # The logs that begin empty in a source that has never synced.
 _LOGS = ("outbox", "inbox")
 
+type KeyFilter = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Write:
@@ -110,23 +112,28 @@ class Warehouse:
         """What ``job`` last committed about its own progress, or None."""
         return self._progress.get(job)
 
-    def read(self, name: str, till: int | None = None) -> DataFrame:
-        """The current rows of a table, or only those of one ``till``."""
+    def read(self, name: str, till: int | None = None, only: KeyFilter = lambda rows: rows) -> DataFrame:
+        """The current rows of a table, or only those of one ``till``.
+
+        Args:
+            only: keeps or drops rows by their key. It runs before a table's upserts are merged in, so that
+                looking up a few rows does not shuffle all the others.
+        """
         if name in self._tables:
-            rows = self._read_saved(name, till)
+            rows = self._read_saved(name, till, only)
         elif name in _LOGS and not self.source.has(name):
             rows = empty_table(self.spark, DECLARED[name])
         else:
-            rows = self.source.read(name)
+            rows = only(self.source.read(name))
         return rows if till is None else rows.where(F.col("source_id") == till)
 
     def read_all(self, names: list[str]) -> dict[str, DataFrame]:
         """Several tables by name, their schemas discovered side by side."""
         return dict(zip(names, in_parallel(self.spark, self.read, names), strict=True))
 
-    def saved(self, name: str) -> DataFrame | None:
+    def saved(self, name: str, only: KeyFilter = lambda rows: rows) -> DataFrame | None:
         """A table that an earlier run has saved, or None before the first run."""
-        return self.read(name) if name in self._tables else None
+        return self.read(name, only=only) if name in self._tables else None
 
     def commit(self, *writes: Write, progress: Mapping[str, Any] | None = None) -> None:
         """Write tables side by side, then publish them and the jobs' ``progress`` in one step.
@@ -205,7 +212,7 @@ class Warehouse:
             self._commits.publish_text(_commit_name(commit["version"]), json.dumps(commit))
             self._load(commit)
 
-    def _read_saved(self, name: str, till: int | None) -> DataFrame:
+    def _read_saved(self, name: str, till: int | None, only: KeyFilter) -> DataFrame:
         table, base_path = self._tables[name], f"{self.root}/{name}"
         if table.schema is None:
             return read_request_files(self.spark, *self.paths(name), base_path=base_path)
@@ -216,14 +223,14 @@ class Warehouse:
             rows = reader.parquet(*(self._path(name, label) for label in labels))
             if till is not None and table.till_groups is not None:
                 rows = rows.where(F.col("till_group") == till % table.till_groups)
-            return rows
+            return only(rows)
 
-        rows = load(table.patches or table.pieces)
+        rows = patches = load(table.patches or table.pieces)
         if len(table.patches) > 1:
             age = F.row_number().over(Window.partitionBy(*table.keys).orderBy(F.desc("piece")))
             rows = rows.withColumn("_age", age).where("_age = 1").drop("_age")
         if table.patches and table.pieces:
-            rows = rows.unionByName(load(table.pieces).join(load(table.patches), list(table.keys), "left_anti"))
+            rows = rows.unionByName(load(table.pieces).join(patches, list(table.keys), "left_anti"))
         return rows.drop("piece", "till_group")
 
 

@@ -40,7 +40,7 @@ def stream_replica(
     A deleted row stays behind as its key with ``deleted`` set.
     """
     catalog, key = settings.catalog, ["key1", "key2"]
-    changes = suppress_echo(feed.where(F.col("table_name") == table), catalog)
+    changes = sound_changes(suppress_echo(feed.where(F.col("table_name") == table), catalog), catalog)
     rows = typed_rows(latest_images(changes, catalog), StructType.fromDDL(columns), "last_seq", *key, "deleted")
     return _keep_current(rows, warehouse, settings, f"mirrored_{catalog.table(table).dataset}", ["source_id", *key])
 

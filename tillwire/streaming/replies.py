@@ -69,9 +69,9 @@ def stream_apply_lag(replies: DataFrame, warehouse: Warehouse, settings: Setting
     def pair(batch: DataFrame) -> None:
         with Scratch(warehouse.spark) as scratch:
             known = arrived = scratch.keep(accepted_deliveries(batch))
-            if (history := warehouse.saved("accepted_replies")) is not None:
-                touched, candidates = arrived.select(*entry).distinct(), Probe(arrived).narrow(history, entry)
-                known = arrived.unionByName(salted_join(candidates, touched, entry, "seq", "left_semi"))
+            if (history := warehouse.saved("accepted_replies", only=Probe(arrived, entry).narrow)) is not None:
+                touched = arrived.select(*entry).distinct()
+                known = arrived.unionByName(salted_join(history, touched, entry, "seq", "left_semi"))
             warehouse.commit(Append("accepted_replies", arrived), Upsert("apply_lag", apply_lag(known), entry))
 
     return start_stream(replies, warehouse, settings, "apply_lag", pair)
