@@ -6,11 +6,15 @@ from http.client import RemoteDisconnected
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tests.helpers import JSON, entry, reply, result, rows_of, table, values
 from tillwire.operators.delivery import deliver_requests, read_reply
+from tillwire.operators.queues import next_unsent
 from tillwire.operators.replies import classify_acks, judge_replies, limit_attempts, merge_acks
 from tillwire.queries.common import read
+from tillwire.session import shuffle_tasks
 from tillwire.sources.service import HttpSender, Reply, Request, Service
 
 APPLIED = datetime(2024, 3, 1, 12, 0, 5)
@@ -91,6 +95,16 @@ def test_a_sender_sees_each_till_in_id_order(spark):
     ]
 
 
+def test_tills_send_side_by_side_however_little_they_have_to_send(spark):
+    def send(request):
+        return Reply(JSON, json.dumps({"error": str(TaskContext.get().partitionId())}))
+
+    outbox = table(spark, "outbox", [entry(1, source_id=source_id) for source_id in range(200)])
+    requests = next_unsent(outbox, 5).withColumn("request", F.lit("{}"))
+    log = deliver_requests(requests, "store", Service(send), budget=1, failure_limit=1)
+    assert len({row["body"] for row in rows_of(log)}) == shuffle_tasks(spark)
+
+
 def test_the_http_sender_posts_utf8_and_reconnects_after_a_failure(monkeypatch):
     answer = Mock(read=lambda: '{"error":"зайнято"}'.encode(), getheader={"Content-Type": JSON}.get)
     connections = [

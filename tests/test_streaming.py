@@ -75,6 +75,17 @@ def test_a_replayed_outbound_batch_adds_no_entry_or_request(warehouse_over, tmp_
     assert values(warehouse.read("quarantined_changes"), "seq", "reason") == [(7, "no_key")]
 
 
+def test_a_batch_of_many_tills_writes_few_request_files_each_in_order(warehouse_over, tmp_path):
+    tills, seqs = range(60), (9, 3, 5)
+    landing = Landing(tmp_path, "outbound", warehouse_over(tills=[till(source_id) for source_id in tills]))
+    changes = [change(seq, RECEIPTS, "I", {"ID": f"r{seq}"}, source_id=one) for seq in seqs for one in tills]
+    (piece,) = landing.run(*changes).paths("outbound_requests")
+    files = [pq.read_table(path, columns=["source_id", "id"]).to_pylist() for path in Path(piece).rglob("*.parquet")]
+    entries = [[tuple(row.values()) for row in rows] for rows in files]
+    assert len(files) < 20 and all(in_file == sorted(in_file) for in_file in entries)
+    assert sorted(key for in_file in entries for key in in_file) == [(one, id) for one in tills for id in (1, 2, 3)]
+
+
 def test_a_replayed_batch_of_replies_adds_no_attempt(warehouse_over, tmp_path, monkeypatch):
     landing = Landing(tmp_path, "delivery_state", warehouse_over(outbox=[entry(1)]))
     landing.crash_after_commit(monkeypatch, reply(1, "store", 1, result("0")))

@@ -66,9 +66,10 @@ def deliver_requests(requests: DataFrame, phase: str, service: Service, budget:
             yield pa.record_batch(list(zip(*lines, strict=True)), schema=schema)
 
     ship_with_tasks()
-    # The tasks wait for the network, so their number is fixed and not left to shrink with the data.
-    ordered = queues.repartition(shuffle_tasks(spark), "source_id").sortWithinPartitions("source_id", "id")
-    return ordered.mapInArrow(send_partition, REQUEST_LOG)
+    # The tasks wait for the network, so their number must not shrink with the data. Spark would drop a shuffle by
+    # the till itself if the rows come from one, and then merge that shuffle's small partitions.
+    dealt = queues.repartition(shuffle_tasks(spark), F.xxhash64("source_id"))
+    return dealt.sortWithinPartitions("source_id", "id").mapInArrow(send_partition, REQUEST_LOG)
 
 
 def _work_off(queue: Iterable[dict], phase: str, service: Service, budget: int, failure_limit: int) -> Iterator[tuple]:

@@ -62,7 +62,7 @@ def write_table(rows: DataFrame, location: str, name: str, options: Mapping[str,
 
 
 def write_by_till(rows: DataFrame, path: str, groups: int) -> None:
-    """Write Parquet into ``till_group=<source_id mod groups>`` folders, each file sorted by till.
+    """Write Parquet into ``till_group=<source_id mod groups>`` folders, each file sorted by till and entry id.
 
     Most tills are far too small for a file of their own, so a folder holds many. Reading one till opens one folder
     and skips the other tills' row groups in it.
@@ -71,7 +71,8 @@ def write_by_till(rows: DataFrame, path: str, groups: int) -> None:
     if groups > _FILES_PER_TASK:
         # Rebalancing gathers each group, and splits that of a large till over as many tasks as it needs.
         grouped = grouped.hint("rebalance", "till_group")
-    grouped.sortWithinPartitions("till_group", "source_id").write.partitionBy("till_group").parquet(path)
+    order = ["till_group", "source_id", *(["id"] if ("id", "bigint") in rows.dtypes else [])]
+    grouped.sortWithinPartitions(*order).write.partitionBy("till_group").parquet(path)
 
 
 def _sql_name(name: str) -> str:

@@ -20,18 +20,19 @@ from tillwire.operators.tills import named_tills
 from tillwire.plans.booking import book_replies
 from tillwire.plans.capture import prepare_capture
 from tillwire.plans.inbound import receive_changes
-from tillwire.schemas import EVENT_KEY
+from tillwire.schemas import ENTRY_KEY, EVENT_KEY
 from tillwire.settings import Settings
 from tillwire.sources.scratch import Scratch
-from tillwire.sources.warehouse import Append, AppendRequests, Warehouse
+from tillwire.sources.warehouse import Append, Warehouse
 from tillwire.streaming.runner import start_stream
 
 
 def send_outbound(warehouse: Warehouse, feed: DataFrame, settings: Settings) -> None:
     """Capture one batch of the feed and write a store request for each new entry of a named till.
 
-    Besides the tables of capture, saves ``outbound_requests`` as JSON lines, and ``outbound_changes``:
-    each change with its id, the row that was attached and whether it was ``requested``.
+    Besides the tables of capture, saves ``outbound_changes``: each change with its id, the row that was attached
+    and whether it was ``requested``; and ``outbound_requests``: each till's requests side by side in id order.
+    Tills share their files there, as a file per till and batch would soon swamp the file system.
     """
     catalog = settings.catalog
     columns = [*EVENT_KEY, "id", "table_name", "op", "key1", "key2", "row_found", "payload"]
@@ -42,10 +43,11 @@ def send_outbound(warehouse: Warehouse, feed: DataFrame, settings: Settings) ->
         tables = narrow_tables(warehouse.read_all(catalog.datasets), catalog, with_row_key(entries, catalog))
         requests = build_store_requests(hydrate_changes(addressed, tables, catalog))
         outbound = scratch.keep(requests.select(*columns, F.isnotnull("pos_name").alias("requested"), "request"))
+        queued = outbound.where("requested").select(*ENTRY_KEY, "request").repartitionByRange(*ENTRY_KEY)
         warehouse.commit(
             *writes,
             Append("outbound_changes", outbound.drop("request")),
-            AppendRequests("outbound_requests", outbound.where("requested"), by_till=True),
+            Append("outbound_requests", queued, by_till=True),
         )
 
 
