@@ -17,6 +17,15 @@ def shared(folder: str, table: str, order: str = "source_id") -> list[dict]:
     return sql_rows(folder, with_shared_tables(f"-- with: {table}\nSELECT * FROM {table}\n") + f" ORDER BY {order}")
 
 
+def assert_ids_follow_the_outbox(folder: str, entries: list[dict]) -> None:
+    """Each till's new entries take the ids after its highest one, each once and without gaps."""
+    last_ids = {row["source_id"]: row["last_id"] for row in shared(folder, "last_ids")}
+    issued = defaultdict(list)
+    for row in entries:
+        issued[row["source_id"]].append(row["id"] - last_ids.get(row["source_id"], 0))
+    assert issued and all(sorted(ids) == list(range(1, len(ids) + 1)) for ids in issued.values())
+
+
 class Tills:
     """The outboxes of a chain and the recorded replies that are still unused."""
 

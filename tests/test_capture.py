@@ -1,13 +1,12 @@
 from __future__ import annotations
 
-from collections import defaultdict
 from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import arrow_table, assert_same_rows, change, entry, rows_of, stored_rows, table, values
-from tests.one_by_one import shared
+from tests.one_by_one import assert_ids_follow_the_outbox, shared
 from tillwire.catalog import PAYMENTS, RECEIPTS, TableSpec
 from tillwire.plans import capture
 from tillwire.queries.capture import backfill_outbox, backfill_tickets
@@ -16,14 +15,6 @@ from tillwire.schemas import ROW_KEY
 from tillwire.sources.scratch import Scratch
 
 
-def assert_ids_follow_the_outbox(folder: str, entries: list[dict]) -> None:
-    last_ids = {row["source_id"]: row["last_id"] for row in shared(folder, "last_ids")}
-    issued = defaultdict(list)
-    for row in entries:
-        issued[row["source_id"]].append(row["id"] - last_ids.get(row["source_id"], 0))
-    assert issued and all(sorted(ids) == list(range(1, len(ids) + 1)) for ids in issued.values())
-
-
 def test_capturing_the_same_feed_again_adds_nothing(warehouse_over, odd_chain):
     warehouse, names = warehouse_over(odd_chain), ["outbox", "last_ids", "captured_changes", "quarantined_changes"]
     capture.capture_feed(warehouse, SETTINGS)

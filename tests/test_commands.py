@@ -2,9 +2,11 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.helpers import arrow_table, assert_same_rows, change, entry, reply, result, sql_rows, till, values
 from tillwire.catalog import PAYMENTS, RECEIPTS, TICKETS, ChildLink
@@ -25,6 +27,10 @@ def run(warehouse: Warehouse, *arguments: str, **settings: object) -> Warehouse:
     return warehouse.reopen()
 
 
+def report(warehouse: Warehouse, name: str) -> DataFrame:
+    return warehouse.spark.read.parquet(f"{warehouse.root}/reports/{name}").drop("run")
+
+
 def test_the_nightly_cycle_never_reuses_an_id_and_can_be_repeated(warehouse_over):
     warehouse = warehouse_over(
         outbox=[entry(7, PAYMENTS, "p1")],
@@ -81,11 +87,12 @@ def test_the_model_commands_save_their_results(warehouse_over, chain):
     assert warehouse.read("till_scores").count() >= warehouse.read("tills").count()
 
 
-def test_every_report_is_saved_with_the_rows_of_its_query(warehouse_over, odd_chain):
+def test_every_report_is_saved_without_a_commit(warehouse_over, odd_chain):
     warehouse = run(warehouse_over(odd_chain), *(f"--report={name}" for name in REPORTS), retention_days=30)
-    assert warehouse.saved_tables == sorted(f"report_{name}" for name in REPORTS)
+    assert {done.parents[1].name for done in Path(warehouse.root).glob("reports/*/run=*/_SUCCESS")} == set(REPORTS)
+    assert warehouse.version == 0
     for name in ("queue_heads", "undelivered_takings", "till_outages", "inbound_conflicts", "purge_orphans"):
-        assert_same_rows(warehouse.read(f"report_{name}"), sql_rows(odd_chain, duckdb_sql(name)))
+        assert_same_rows(report(warehouse, name), sql_rows(odd_chain, duckdb_sql(name)))
 
 
 def test_with_a_live_service_the_reports_read_the_request_log(warehouse_over):
@@ -93,7 +100,7 @@ def test_with_a_live_service_the_reports_read_the_request_log(warehouse_over):
     settings = replace(SETTINGS, failure_limit=3, service_url="https://service.invalid")
     run_session(warehouse, Service(lambda request: None), settings)
     save_reports(warehouse, settings, ["till_outages"])
-    outage = warehouse.read("report_till_outages").first()
+    outage = report(warehouse, "till_outages").first()
     assert (outage.failures, outage.runs, outage.recovered_at) == (6, 1, None) and outage.started_at
 
 

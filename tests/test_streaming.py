@@ -8,8 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import arrow_table, assert_same_rows, change, entry, item, reply, result, rows_of, till, values
-from tests.one_by_one import shared
-from tests.test_capture import assert_ids_follow_the_outbox
+from tests.one_by_one import assert_ids_follow_the_outbox, shared
 from tillwire.catalog import PAYMENTS, RECEIPTS
 from tillwire.queries import streams
 from tillwire.queries.common import SETTINGS

@@ -68,6 +68,11 @@ class InboundTarget:
     columns: tuple[str, ...]
     current_flag: str | None = None
 
+    @property
+    def row_key(self) -> list[str]:
+        """The columns that identify a live row in the dataset."""
+        return ["source_id", self.key.lower()]
+
 
 @dataclass(frozen=True)
 class Catalog:

@@ -15,6 +15,7 @@ from tillwire.schemas import PAYLOAD
 
 
 def empty_payload() -> Column:
+    """What is sent for a delete, or when the row is gone."""
     return F.array().cast(PAYLOAD)
 
 

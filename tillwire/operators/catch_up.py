@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwire.functions.states import is_pending
-from tillwire.operators.joins import salted_join
+from tillwire.operators.joins import salted_join, spread_join
 from tillwire.operators.replies import classify_acks
 from tillwire.operators.rows import union_all
 from tillwire.operators.skew import earlier, number_block, number_rows, running, running_in_small_groups
@@ -51,6 +51,7 @@ def catch_up(
     try_no = earlier(F.sum, F.lit(1), inclusive=True)
     tries = scratch.keep(running_in_small_groups(acks, [*ENTRY_KEY, "phase"], ["seq"], try_no=try_no))
     scripts = scratch.keep(_scripts(with_identity(outbox.where(is_pending()), named), tries))
+    scripts = _reachable(scripts, scratch)
     totals = _count_sessions(scratch.keep(_runs(scripts)), budget, failure_limit, scratch)
     summary = totals.selectExpr("source_id", "sessions", f"{' + '.join(_LANES)} AS replies_used")
     return summary, _used_acks(tries, scripts, totals)
@@ -82,6 +83,14 @@ def _scripts(pending: DataFrame, tries: DataFrame) -> DataFrame:
     )
 
 
+def _reachable(scripts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Leave out the entries behind the first one that blocks their own queue, as no session gets to them."""
+    queue, blocking = ["source_id", "unsent"], scripts.where("if(unsent, store_ok, apply_ok) IS NULL")
+    blockers = scratch.keep(blocking.groupBy(*queue).agg(F.min("id").alias("blocker_id")))
+    marked = spread_join(scripts, blockers, queue, number_block("id"), "left")
+    return marked.where("blocker_id IS NULL OR id <= blocker_id").select(*scripts.columns)
+
+
 def _runs(scripts: DataFrame) -> DataFrame:
     """Merge neighbouring entries with equal scripts, and divide each till's runs into slabs."""
     blocked = scripts.withColumn("block", number_block("id"))

@@ -21,6 +21,7 @@ OPS = ("I", "U", "D")
 
 
 def is_tracked(catalog: Catalog) -> Column:
+    """Whether ``table_name`` is exactly that of a tracked table."""
     return F.col("table_name").isin([spec.name for spec in catalog.tables])
 
 

@@ -145,7 +145,7 @@ def fold_patches(
     ``value`` of the last message that sets it, or null if none does. Given the ``earlier`` patches, a late
     message wins only those columns that no later one has set, so the order of batches does not matter.
     """
-    key = ["source_id", target.key.lower()]
+    key, key_column = target.row_key, target.key.lower()
 
     def setting(name: str) -> Column:
         value = from_text(F.col("values")[name], schema[name.lower()].dataType)
@@ -153,7 +153,7 @@ def fold_patches(
 
     patches = accepted.select(
         "source_id",
-        from_text(F.col("key_val"), schema[key[1]].dataType).alias(key[1]),
+        from_text(F.col("key_val"), schema[key_column].dataType).alias(key_column),
         F.col("seq").alias("last_seq"),
         *(setting(name).alias(f"set_{name.lower()}") for name in target.columns),
     )
@@ -167,8 +167,7 @@ def upsert_rows(rows: DataFrame, patches: DataFrame, target: InboundTarget, chan
 
     Adds ``action`` (``inserted``, ``updated`` or ``kept``) and the patch's ``last_seq``.
     """
-    key = ["source_id", target.key.lower()]
-    joined = patches.join(rows.withColumn("_existed", F.lit(True)), key, "left" if changed_only else "full")
+    joined = patches.join(rows.withColumn("_existed", F.lit(True)), target.row_key, "left" if changed_only else "full")
     names = [name.lower() for name in target.columns]
     merged = {name: F.expr(f"if(`set_{name}` IS NULL, `{name}`, `set_{name}`.value)") for name in names}
     action = F.when(F.isnull("_existed"), "inserted").when(F.isnull("last_seq"), "kept").otherwise("updated")

@@ -48,6 +48,7 @@ def apply_requests(warehouse: Warehouse, settings: Settings, outbox: DataFrame)
 
 
 def report_skipped_tills(warehouse: Warehouse, settings: Settings) -> Write:
+    """The write that lists the tills without a sync name, for which no request is built."""
     return Replace("skipped_tills", unnamed_tills(warehouse.read("tills"), settings.catalog))
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwire.catalog import InboundTarget
 from tillwire.operators import inbound
@@ -18,7 +19,6 @@ from tillwire.operators.requests import receipt
 from tillwire.operators.tills import named_tills, with_identity
 from tillwire.plans.ledgers import unhandled
 from tillwire.schemas import EVENT_KEY, INBOX_COLUMNS, MESSAGE_HEADER
-from tillwire.session import in_parallel
 from tillwire.settings import Settings
 from tillwire.sources.scratch import Scratch
 from tillwire.sources.warehouse import Append, AppendRequests, Replace, Upsert, Warehouse, Write
@@ -46,40 +46,45 @@ def prepare_inbound(
     polls = unhandled(replies.where("phase = 'poll'"), warehouse.saved("handled_items"))
     screened = inbound.screen_items(polls, target, schema)
     items = scratch.keep(screened.withColumn("body", F.when(F.isnotnull("reason"), F.col("body"))))
-
-    messages = items.where("is_message").select(*EVENT_KEY, *MESSAGE_HEADER, "reason")
-    last_ids = warehouse.saved("last_inbox_ids")
-    if last_ids is None:
-        last_ids = last_issued_ids(warehouse.read("inbox"))
-    received = inbound.received_entries(messages, last_ids)
-    marked = inbound.mark_inbox_applied(received, settings.now).select(*INBOX_COLUMNS)
-
-    accepted, key = items.where("reason IS NULL"), ["source_id", target.key.lower()]
-    addressed = Probe(accepted.select("source_id", F.col("key_val").alias(key[1])), key)
-    folded = inbound.fold_patches(accepted, target, schema, warehouse.saved("inbound_patches", only=addressed.narrow))
-    entries, patches = in_parallel(warehouse.spark, scratch.keep, [marked, folded])
-
-    latest = inbound.latest_entries(entries)
-    named = named_tills(warehouse.read("tills"), settings.catalog)
-    acknowledged = with_identity(entries if every_message else latest, named)
     return [
-        *_patch_target(warehouse, warehouse.read(target.dataset, only=addressed.narrow), patches, target),
-        *warehouse.adopt("inbox"),
-        Upsert("inbox", latest, inbound.CHANGE_KEY),
-        Replace("last_inbox_ids", last_issued_ids(entries, last_ids)),
-        AppendRequests("inbound_receipts", acknowledged.select(receipt().alias("request"))),
+        *_apply(warehouse, items.where("reason IS NULL"), target, schema, scratch),
+        *_register(warehouse, items.where("is_message"), settings, scratch, every_message),
         Append("handled_items", items.select(*EVENT_KEY)),
         Append("quarantined_items", items.where("reason IS NOT NULL").select(*EVENT_KEY, "chid", "reason", "body")),
     ]
 
 
-def _patch_target(warehouse: Warehouse, stored: DataFrame, patches: DataFrame, target: InboundTarget) -> list[Write]:
+def _apply(
+    warehouse: Warehouse, accepted: DataFrame, target: InboundTarget, schema: StructType, scratch: Scratch
+) -> list[Write]:
     """The writes of the target's changed rows, and of the patches that later batches build on."""
-    key = ["source_id", target.key.lower()]
-    changed = inbound.upsert_rows(inbound.live_rows(stored, target), patches, target, changed_only=True)
+    addressed = Probe(accepted.select("source_id", "key_val").toDF(*target.row_key), target.row_key)
+    earlier = warehouse.saved("inbound_patches", only=addressed.narrow)
+    patches = scratch.keep(inbound.fold_patches(accepted, target, schema, earlier))
+    rows = inbound.live_rows(warehouse.read(target.dataset, only=addressed.narrow), target)
     flag = {target.current_flag: F.lit(True)} if target.current_flag else {}
+    changed = inbound.upsert_rows(rows, patches, target, changed_only=True).withColumns(flag)
     return [
         *warehouse.adopt(target.dataset),
-        Upsert(target.dataset, changed.withColumns(flag).select(*stored.columns), [*key, *flag]),
-        Upsert("inbound_patches", patches, key),
+        Upsert(target.dataset, changed.select(*schema.names), [*target.row_key, *flag]),
+        Upsert("inbound_patches", patches, target.row_key),
+    ]
+
+
+def _register(
+    warehouse: Warehouse, messages: DataFrame, settings: Settings, scratch: Scratch, every_message: bool
+) -> list[Write]:
+    """The writes of each message's inbox entry, marked as applied or failed, and of its receipt."""
+    last_ids = warehouse.saved("last_inbox_ids")
+    if last_ids is None:
+        last_ids = last_issued_ids(warehouse.read("inbox"))
+    received = inbound.received_entries(messages.select(*EVENT_KEY, *MESSAGE_HEADER, "reason"), last_ids)
+    entries = scratch.keep(inbound.mark_inbox_applied(received, settings.now).select(*INBOX_COLUMNS))
+    latest, named = inbound.latest_entries(entries), named_tills(warehouse.read("tills"), settings.catalog)
+    acknowledged = with_identity(entries if every_message else latest, named)
+    return [
+        *warehouse.adopt("inbox"),
+        Upsert("inbox", latest, inbound.CHANGE_KEY),
+        Replace("last_inbox_ids", last_issued_ids(entries, last_ids)),
+        AppendRequests("inbound_receipts", acknowledged.select(receipt().alias("request"))),
     ]

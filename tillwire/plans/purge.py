@@ -64,8 +64,8 @@ def purge(warehouse: Warehouse, settings: Settings, keep_pending: bool = False,
     if warehouse.progress("purge") is None:
         plan = plan_purge(warehouse, settings)
         if keep_pending:
-            reviewed = retention.spare_pending(plan, warehouse.read("outbox"), catalog)
-            plan = reviewed.where("NOT spared").select(*plan.columns)
+            marked = retention.spare_pending(plan, warehouse.read("outbox"), catalog)
+            plan = marked.where("NOT spared").select(*plan.columns)
         save_plan(warehouse, plan)
     plan, plan_version = warehouse.read("purge_plan"), warehouse.progress("purge")
 

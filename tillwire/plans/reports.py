@@ -1,9 +1,11 @@
-"""The reports by name, computed on a warehouse's current tables. Saved tables: ``report_<name>``."""
+"""The reports by name, computed on a warehouse's current tables."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +16,9 @@ from tillwire.plans.purge import plan_purge
 from tillwire.plans.sync import logged_replies
 from tillwire.reports import backlog, catalogue, churn, quality, service
 from tillwire.settings import Settings
-from tillwire.sources.warehouse import Replace, Warehouse
+from tillwire.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -96,6 +100,12 @@ REPORTS: dict[str, Callable[[Chain], DataFrame]] = {
 
 
 def save_reports(warehouse: Warehouse, settings: Settings, names: Iterable[str]) -> None:
-    """Compute reports on one state of the warehouse and publish them together."""
-    chain = Chain(warehouse, settings)
-    warehouse.commit(*(Replace(f"report_{name}", REPORTS[name](chain)) for name in dict.fromkeys(names)))
+    """Write reports on one state of the warehouse to ``reports/<name>/run=<time>`` below its root.
+
+    They are plain Parquet and no commit, so any tool can read them and they never conflict with a running job.
+    """
+    chain, started = Chain(warehouse, settings), datetime.now(UTC)
+    for name in dict.fromkeys(names):
+        path = f"{warehouse.root}/reports/{name}/run={started:%Y%m%dT%H%M%S.%f}"
+        REPORTS[name](chain).write.parquet(path)
+        log.info("%s is in %s", name, path)

@@ -20,10 +20,12 @@ CATALOG = SETTINGS.catalog
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table."""
     return Source(spark, data_dir).read(name)
 
 
 def tracked_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The input tables that hold the tracked rows, by name."""
     return Source(spark, data_dir).read_all(CATALOG.datasets)
 
 

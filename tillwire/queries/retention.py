@@ -53,10 +53,10 @@ def purge_keep_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a plan that spares the rows with undelivered changes, and show which entries it spares."""
     warehouse = fresh_warehouse(spark, data_dir)
     plan = plan_purge(warehouse, SETTINGS)
-    warehouse.commit(Replace("purge_review", retention.spare_pending(plan, warehouse.read("outbox"), CATALOG)))
-    reviewed = warehouse.read("purge_review")
-    save_plan(warehouse, reviewed.where("NOT spared").select(*plan.columns))
-    return reviewed.select(*ENTRY_KEY, "table_name", "spared", "pending_id")
+    warehouse.commit(Replace("marked_plan", retention.spare_pending(plan, warehouse.read("outbox"), CATALOG)))
+    marked = warehouse.read("marked_plan")
+    save_plan(warehouse, marked.where("NOT spared").select(*plan.columns))
+    return marked.select(*ENTRY_KEY, "table_name", "spared", "pending_id")
 
 
 def purge_orphans(spark: SparkSession, data_dir: str) -> DataFrame:

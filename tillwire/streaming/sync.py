@@ -1,7 +1,7 @@
 """Capture, booking and inbound sync as streams.
 
-Their state is the warehouse itself and they share their ledgers with the batch jobs, so a stream can
-take over from a nightly job and the other way round.
+Their state is the warehouse itself and they share their ledgers with the batch jobs, so either
+can take over from the other.
 """
 
 from __future__ import annotations
