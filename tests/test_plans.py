@@ -2,26 +2,19 @@
 
 from __future__ import annotations
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
-from pyspark.sql import DataFrame
 
+from tests.helpers import plan_of
 from tillwire.operators import skew
+from tillwire.operators.capture import unlogged_keys
 from tillwire.operators.queues import next_unapplied, next_unsent
 from tillwire.operators.rows import hydrate_changes
 from tillwire.plans.reports import REPORTS, Chain
 from tillwire.queries.common import CATALOG, SETTINGS, read, tracked_tables
 
 
-def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
-
-
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_report_pairs_all_rows_runs_python_or_gathers_rows(warehouse_over, odd_chain, as_on_a_cluster, name):
     plan = plan_of(REPORTS[name](Chain(warehouse_over(odd_chain), SETTINGS)))
@@ -43,6 +36,11 @@ def test_queues_are_cut_before_the_shuffle_and_huge_ones_by_block(spark, chain,
     assert "_block" in plan_of(next_unsent(outbox, 500))
 
 
+def test_the_feed_is_parsed_once_to_find_unlogged_rows(spark, chain):
+    outbox, feed = read(spark, chain, "outbox"), read(spark, chain, "change_feed")
+    assert plan_of(unlogged_keys(tracked_tables(spark, chain), outbox, feed, CATALOG)).count("from_json(") == 1
+
+
 def test_private_columns_are_not_even_read(spark, chain):
     hydrated = hydrate_changes(read(spark, chain, "outbox"), tracked_tables(spark, chain), CATALOG)
     schemas = re.findall("ReadSchema: .*", plan_of(hydrated))

@@ -132,7 +132,12 @@ def matching_keys(
 
 
 def unlogged_keys(tables: Tables, outbox: DataFrame, feed: DataFrame, catalog: Catalog) -> DataFrame:
-    """The keys of current rows that no entry names and that the feed is not about to enqueue."""
+    """The keys of current rows that no entry names and that the feed is not about to enqueue.
+
+    This is an aggregate because Spark would repeat an anti join for every table, and parse the feed each time.
+    """
     logged = naming_entries(outbox, catalog).select(*ROW_KEY)
     coming = sound_changes(suppress_echo(feed, catalog), catalog).select(*ROW_KEY)
-    return current_keys(tables, catalog).join(logged.union(coming).distinct(), ROW_KEY, "left_anti")
+    known = logged.union(coming).withColumn("known", F.lit(True))
+    keys = current_keys(tables, catalog).withColumn("known", F.lit(False)).unionByName(known)
+    return keys.groupBy(*ROW_KEY).agg(F.bool_or("known").alias("known")).where("NOT known").drop("known")

@@ -181,7 +181,7 @@ def build_inbound_receipts(inbox: DataFrame, messages: DataFrame, named_tills: D
     that cannot sync.
     """
     entries = latest_entries(inbox.select(*CHANGE_KEY, "id", "status", "applied_at", "msg"))
-    changes = entries.join(messages.select(*CHANGE_KEY).distinct(), CHANGE_KEY, "full")
+    changes = entries.join(checkpoint(messages.select(*CHANGE_KEY).distinct()), CHANGE_KEY, "full")
     addressed = spread_join(changes, named_tills, ["source_id"], hash_block("chid"), "left")
     error = F.when(F.isnull("id"), "no_entry").when(F.isnull("pos_name"), "no_name")
     return addressed.select(*entries.columns, error.alias("error"), F.when(error.isNull(), receipt()).alias("request"))
