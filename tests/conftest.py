@@ -35,11 +35,13 @@ def odd_chain(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_on_a_cluster(spark, monkeypatch):
-    """Make small inputs take the paths of large ones: many blocks per till, hot keys, and no broadcasts.
+    """Make small inputs take the paths of large ones: many blocks and tiers per till, hot keys, and no broadcasts.
 
     The time zone has a summer time gap on the last day of the data.
     """
     monkeypatch.setattr(skew, "BLOCK_BITS", 3)
+    monkeypatch.setattr(skew, "TIER_BITS", 2)
+    monkeypatch.setattr(skew, "UNTIERED_BYTES", 0)
     monkeypatch.setattr(sizing, "HOT_ROWS", 3)
     monkeypatch.setattr(sizing, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(catch_up, "SLAB_RUNS", 25)

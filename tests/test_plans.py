@@ -36,6 +36,22 @@ def test_queues_are_cut_before_the_shuffle_and_huge_ones_by_block(spark, chain,
     assert "_block" in plan_of(next_unsent(outbox, 500))
 
 
+def test_only_large_inputs_get_tiers_and_these_cost_no_further_scan(spark, chain, monkeypatch):
+    def final_plan() -> str:
+        numbered = skew.number_rows(read(spark, chain, "outbox").select("source_id", "id"), ["source_id"], ["id"], "n")
+        numbered.collect()
+        return plan_of(numbered)
+
+    def scans(plan: str) -> int:
+        return plan.partition("== Initial Plan ==")[0].count("Scan parquet")
+
+    plain = final_plan()
+    monkeypatch.setattr(skew, "UNTIERED_BYTES", 0)
+    tiered = final_plan()
+    assert "_tier" in tiered and "_tier" not in plain
+    assert scans(tiered) == scans(plain) == 2
+
+
 def test_the_feed_is_parsed_once_to_find_unlogged_rows(spark, chain):
     outbox, feed = read(spark, chain, "outbox"), read(spark, chain, "change_feed")
     assert plan_of(unlogged_keys(tracked_tables(spark, chain), outbox, feed, CATALOG)).count("from_json(") == 1

@@ -58,6 +58,16 @@ def test_numbers_go_on_after_the_last_id_and_stop_at_a_limit(spark, rows):
     assert_same_rows(skew.first_rows(rows, ["key"], "seq", 40, "n"), rows.withColumn("n", place).where("n <= 40"))
 
 
+def test_tiers_cope_with_numbers_scattered_over_all_64_bits(spark, monkeypatch):
+    monkeypatch.setattr(skew, "UNTIERED_BYTES", 0)
+    assert skew.BLOCK_BITS + (skew.TIERS + 1) * skew.TIER_BITS >= 64
+    extremes = spark.range(1).select(F.explode(F.lit([-(2**63), 2**63 - 1])).alias("seq"))
+    scattered = spark.range(3000).selectExpr("shiftright(xxhash64(id), int(id % 60)) AS seq").union(extremes).distinct()
+    rows, last_ids = scattered.withColumn("key", F.lit(1)), spark.range(1).selectExpr("1 AS key", "7L AS last_id")
+    expected = [(seq, number) for number, (seq,) in enumerate(values(rows, "seq"), start=8)]
+    assert values(skew.number_rows(rows, ["key"], ["seq"], "n", after=last_ids), "seq", "n") == expected
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_spread_join_matches_a_plain_one_without_gathering_the_large_group(spark, rows, how):
     lookup = spark.range(4).selectExpr("id AS key", "id * 10 AS extra")

@@ -28,6 +28,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` are computed from, which a join does not inflate."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(tables.apply(place).stats().sizeInBytes())) for place in range(tables.size()))
+
+
 def broadcast_threshold(rows: DataFrame) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -2,7 +2,8 @@
 
 A window over a till sorts that till in one task, and one till may hold a third of all rows. Here a
 group is cut into *blocks* of neighbouring order values. Rows are sorted within their block only, and
-what a block must know about the others comes from a window over one summary row per block.
+what a block must know about the others comes from a window over one summary row per block. In a large input
+even those are too many for one task, so they are cut and summarized in turn, in *tiers*.
 
 Group keys and order values must not be null, and rows that agree in both must be merged beforehand.
 """
@@ -11,20 +12,30 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillwire.operators.sizing import estimated_bytes, hot_keys
+from tillwire.operators.sizing import estimated_bytes, hot_keys, scanned_bytes
 
 # Ids and sequence numbers are unique in a till, so a block holds at most 2 ** BLOCK_BITS rows.
 BLOCK_BITS = 13
+# A block, two tiers and the window above them cover all 64 bits of a number, so none of these windows holds more
+# than 2 ** TIER_BITS summaries, however many numbers a till has and however far apart they lie.
+TIER_BITS = 17
+TIERS = 2
+# Tables up to this size do without tiers, as one task could sort a summary for each of their rows.
+UNTIERED_BYTES = 256 * 2**20
 # Into how many blocks a group is cut when its rows have no order of their own.
 HASH_BLOCKS = 4096
 # The most rows that one task may be sent to pick a group's first ones from, and about what a task scans.
 MOST_CANDIDATES = 1_000_000
 BYTES_PER_SCAN = 128 * 2**20
 
+_BEFORE_ALL_BLOCKS = -(2**63)
+
 
 def number_block(number: Column | str) -> Column:
     """The block of an id or a sequence number."""
@@ -56,6 +67,10 @@ class Fold:
             return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
         return {F.min: F.least, F.max: F.greatest}[self.aggregate](left, right)
 
+    def matters(self, carry: Column) -> Column:
+        """Whether merging with ``carry`` can change a result."""
+        return carry != 0 if self.aggregate is F.sum else carry.isNotNull()
+
     def within(self, keys: Sequence[str], order: Sequence[str], carry: Column) -> Column:
         """The fold within a window over ``keys``, on top of the ``carry`` from outside it."""
         return self.merge(carry, self.aggregate(self.value).over(_frame(keys, order, self.forward, self.inclusive)))
@@ -83,6 +98,39 @@ def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block
     return keyed.withColumn("_block", number_block(order[0]) if block is None else block)
 
 
+def _tiers(rows: DataFrame, block: Column | None = None) -> int:
+    """Only number blocks need tiers. Hashes and the calendar make a bounded number of blocks."""
+    return TIERS if block is None and scanned_bytes(rows) > UNTIERED_BYTES else 0
+
+
+def _fold_in_blocks(
+    blocked: DataFrame, keys: Sequence[str], order: Sequence[str], block: str, folds: Mapping[str, Fold], tiers: int
+) -> DataFrame:
+    """Fold the rows of each ``block``, on top of what the summaries of the other blocks carry into it."""
+    block_key = [*keys, block]
+    totals = blocked.groupBy(*block_key).agg(*(f.aggregate(f.value).alias(name) for name, f in folds.items()))
+    carries = {f"_carry_{name}": Fold(f.aggregate, F.col(name), f.forward, False) for name, f in folds.items()}
+    needed = reduce(or_, (fold.matters(F.col(name)) for name, fold in carries.items()))
+    carried = _fold_summaries(totals, keys, block, carries, tiers).where(needed).drop(*folds)
+    results = {name: fold.within(block_key, order, F.col(f"_carry_{name}")) for name, fold in folds.items()}
+    return blocked.join(carried, block_key, "left").withColumns(results).drop(block, *carries)
+
+
+def _fold_summaries(
+    summaries: DataFrame, keys: Sequence[str], block: str, folds: Mapping[str, Fold], tiers: int
+) -> DataFrame:
+    if not tiers:
+        return summaries.withColumns({name: fold.within(keys, [block], F.lit(None)) for name, fold in folds.items()})
+    # If this could be null, Spark would push a check of it into one more scan of the rows for every tier.
+    tier, coarser = f"_tier_{tiers}", F.coalesce(F.shiftright(block, TIER_BITS), F.lit(0))
+    return _fold_in_blocks(summaries.withColumn(tier, coarser), keys, [block], tier, folds, tiers - 1)
+
+
+def along_blocks(summaries: DataFrame, keys: Sequence[str], block: str, **folds: Fold) -> DataFrame:
+    """``running`` over rows that each summarize one number ``block`` of their group."""
+    return _fold_summaries(summaries, keys, block, folds, _tiers(summaries))
+
+
 def running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column | None = None, **folds: Fold
 ) -> DataFrame:
@@ -90,16 +138,7 @@ def running(
 
     ``block`` must never fall as the order rises; by default it is the first order column's number block.
     """
-    blocked = _in_blocks(rows, keys, order, block)
-    block_key = [*keys, "_block"]
-    totals = blocked.groupBy(*block_key).agg(*(f.aggregate(f.value).alias(name) for name, f in folds.items()))
-    carries = {
-        f"_carry_{name}": fold.aggregate(F.col(name)).over(_frame(keys, ["_block"], fold.forward, False))
-        for name, fold in folds.items()
-    }
-    carried = totals.withColumns(carries).drop(*folds).dropna(how="all", subset=list(carries))
-    results = {name: fold.within(block_key, order, F.col(f"_carry_{name}")) for name, fold in folds.items()}
-    return blocked.join(carried, block_key, "left").withColumns(results).drop("_block", *carries)
+    return _fold_in_blocks(_in_blocks(rows, keys, order, block), keys, order, "_block", folds, _tiers(rows, block))
 
 
 def running_in_small_groups(
@@ -133,11 +172,11 @@ def number_rows(
     blocked = _in_blocks(rows, keys, order, block)
     block_key = [*keys, "_block"]
     sizes = blocked.groupBy(*block_key).count()
-    offset = F.coalesce(F.sum("count").over(_frame(keys, ["_block"], True, False)), F.lit(0))
     if after is not None:
-        sizes = sizes.join(after, list(keys), "left")
-        offset += F.coalesce("last_id", F.lit(0))
-    offsets = sizes.select(*block_key, offset.alias("_offset"))
+        issued = _in_blocks(after, keys, order, F.lit(_BEFORE_ALL_BLOCKS))
+        sizes = sizes.unionByName(issued.withColumnRenamed("last_id", "count"))
+    before = {"_offset": earlier(F.sum, F.col("count"))}
+    offsets = _fold_summaries(sizes, keys, "_block", before, _tiers(rows, block)).drop("count")
     if limit is None:
         placed = blocked.join(offsets.where("_offset != 0"), block_key, "left")
     else:

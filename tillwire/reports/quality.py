@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwire.catalog import Catalog
@@ -22,7 +22,7 @@ from tillwire.operators.feed import (
 from tillwire.operators.joins import Probe, salted_join
 from tillwire.operators.rows import Tables, current_keys, naming_entries, narrow_tables, union_all, with_row_key
 from tillwire.operators.sizing import share_out
-from tillwire.operators.skew import number_block
+from tillwire.operators.skew import along_blocks, earlier, number_block
 from tillwire.schemas import EVENT_KEY, ROW_KEY
 from tillwire.sources.scratch import checkpoint
 
@@ -79,8 +79,8 @@ def number_gaps(rows: DataFrame, number: str, time: str) -> DataFrame:
         named(number=F.min(number), at=F.min_by(time, number)).alias("first"),
         named(number=F.max(number), at=F.max_by(time, number)).alias("last"),
     )
-    previous = F.lag("last").over(Window.partitionBy("source_id").orderBy("block"))
-    between = ends.select("source_id", previous.alias("low"), F.col("first").alias("high"))
+    linked = along_blocks(ends, ["source_id"], "block", low=earlier(F.max, F.col("last")))
+    between = linked.select("source_id", "low", F.col("first").alias("high"))
     return (
         within.unionByName(between)
         .where("high.number - 1 > low.number")
