@@ -1,15 +1,17 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from http.client import RemoteDisconnected
+from threading import Barrier
 from unittest.mock import Mock
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.helpers import JSON, entry, reply, result, rows_of, table, values
+from tests.helpers import JSON, entry, reply, result, rows_of, session_conf, table, values
 from tillwire.operators.delivery import deliver_requests, read_reply
 from tillwire.operators.queues import next_unsent
 from tillwire.operators.replies import classify_acks, judge_replies, limit_attempts, merge_acks
@@ -105,6 +107,44 @@ def test_tills_send_side_by_side_however_little_they_have_to_send(spark):
     assert len({row["body"] for row in rows_of(log)}) == shuffle_tasks(spark)
 
 
+def test_one_task_sends_for_several_tills_at_once_and_for_each_in_order(spark):
+    requests = spark.range(60).selectExpr("id % 6 AS source_id", "id", "'{}' AS request")
+    shared = {}
+
+    def send(request):
+        # No request is answered unless three are in flight together.
+        shared.setdefault("barrier", Barrier(3)).wait(timeout=20)
+        return Reply(JSON, json.dumps({"resultItem": {"STATE": "0"}} if request.repeat else {"error": "busy"}))
+
+    with session_conf(spark, {"spark.sql.shuffle.partitions": "1"}):
+        log = deliver_requests(requests, "store", Service(send, connections=3), budget=15, failure_limit=2)
+        attempts = values(log, "source_id", "request_no", "entry_id", "ok")
+    assert attempts == [(till, n + 1, till + n // 2 * 6, n % 2 == 1) for till in range(6) for n in range(15)]
+
+
+def test_an_error_in_a_sending_thread_fails_the_task(spark):
+    def send(request):
+        raise RuntimeError("broken sender")
+
+    requests = spark.range(2).selectExpr("id AS source_id", "id", "'{}' AS request")
+    with pytest.raises(Exception, match="broken sender"):
+        deliver_requests(requests, "store", Service(send, connections=4), budget=1, failure_limit=1).collect()
+
+
+def test_requests_in_flight_together_never_share_a_connection(monkeypatch):
+    sender, both_sent = HttpSender("https://service.invalid", timeout=5), Barrier(2)
+
+    def answer():
+        both_sent.wait(timeout=20)
+        return Mock(read=lambda: b"{}")
+
+    connections = [Mock(getresponse=answer), Mock(getresponse=answer)]
+    monkeypatch.setattr(sender, "connect", Mock(side_effect=connections))
+    with ThreadPoolExecutor(2) as pool:
+        assert all(pool.map(sender, [Request(till, "poll", None, "{}") for till in range(6)]))
+    assert [connection.request.call_count for connection in connections] == [3, 3]
+
+
 def test_the_http_sender_posts_utf8_and_reconnects_after_a_failure(monkeypatch):
     answer = Mock(read=lambda: '{"error":"зайнято"}'.encode(), getheader={"Content-Type": JSON}.get)
     connections = [

@@ -10,10 +10,11 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Iterator
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
-from itertools import batched, count, groupby
+from itertools import batched, chain, count, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -60,9 +61,9 @@ def deliver_requests(requests: DataFrame, phase: str, service: Service, budget:
 
     def send_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        tills = groupby(rows, itemgetter("source_id"))
-        log = (line for _, queue in tills for line in _work_off(queue, phase, sender, budget, failure_limit))
-        for lines in batched(log, _LOG_BATCH_ROWS):
+        tills = (list(queue) for _, queue in groupby(rows, itemgetter("source_id")))
+        logs = (_work_off(queue, phase, sender, budget, failure_limit) for queue in tills)
+        for lines in batched(_side_by_side(logs, sender.connections), _LOG_BATCH_ROWS):
             yield pa.record_batch(list(zip(*lines, strict=True)), schema=schema)
 
     ship_with_tasks()
@@ -72,6 +73,21 @@ def deliver_requests(requests: DataFrame, phase: str, service: Service, budget:
     return dealt.sortWithinPartitions("source_id", "id").mapInArrow(send_partition, REQUEST_LOG)
 
 
+def _side_by_side(logs: Iterable[Iterator[tuple]], width: int) -> Iterator[tuple]:
+    """The lines of all tills' ``logs``, working off up to ``width`` of them at a time and reading no further ahead."""
+    if width == 1:
+        yield from chain.from_iterable(logs)
+        return
+    with ThreadPoolExecutor(width) as pool:
+        sending: set[Future] = set()
+        for log in logs:
+            sending.add(pool.submit(list, log))
+            if len(sending) == width:
+                finished, sending = wait(sending, return_when=FIRST_COMPLETED)
+                yield from chain.from_iterable(map(Future.result, finished))
+        yield from chain.from_iterable(map(Future.result, sending))
+
+
 def _work_off(queue: Iterable[dict], phase: str, service: Service, budget: int, failure_limit: int) -> Iterator[tuple]:
     """Send one till's queue, yielding a line of the request log per attempt."""
     made = streak = 0

@@ -30,7 +30,9 @@ PHASES = ("poll", "store", "apply")
 def configured_service(warehouse: Warehouse, settings: Settings) -> Service:
     """The service at the configured address, or else the recorded replies that nothing has used yet."""
     if settings.service_url:
-        return http_service(settings.service_url, settings.service_timeout, settings.service_headers)
+        return http_service(
+            settings.service_url, settings.service_timeout, settings.service_headers, settings.service_connections
+        )
     return recorded_service(unused_replies(warehouse.read("service_replies"), warehouse))
 
 

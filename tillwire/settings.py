@@ -21,6 +21,7 @@ _MINIMUMS = {
     "retention_days": 0,
     "till_groups": 1,
     "service_timeout": 1,
+    "service_connections": 1,
 }
 
 
@@ -39,6 +40,7 @@ class Settings:
         as_of: a fixed time for new entries and for retention, in place of the clock.
         service_url: the address of the central service; without it, recorded replies answer.
         service_timeout: seconds to wait for one reply.
+        service_connections: how many tills each task sends for at the same time.
         service_headers: further HTTP headers for every request.
         backfill_table: the tracked table whose existing rows the backfill command enqueues.
         backfill_where: a SQL condition that those rows must meet.
@@ -58,6 +60,7 @@ class Settings:
     as_of: datetime | None = None
     service_url: str | None = None
     service_timeout: int = 30
+    service_connections: int = 1
     service_headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     backfill_table: str | None = None
     backfill_where: str = "true"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -52,15 +53,17 @@ class Service:
         prepare: may add a ``context`` column to a phase's requests, which ``send`` finds on each request.
             It is given the requests, the phase and how often one request can be made at most.
         live: whether sending has effects outside Spark.
+        connections: for how many tills one task may call ``send`` at the same time, each in a thread.
     """
 
     send: Callable[[Request], Reply | None]
     prepare: Callable[[DataFrame, str, int], DataFrame] | None = None
     live: bool = True
+    connections: int = 1
 
 
 class HttpSender:
-    """Posts requests over one connection per task, which is opened anew after any failure."""
+    """Posts requests, from any number of threads. A connection is used again until it fails."""
 
     def __init__(self, url: str, timeout: float, headers: Mapping[str, str] | None = None) -> None:
         address = urlsplit(url)
@@ -71,24 +74,29 @@ class HttpSender:
         self._path = f"{address.path.rstrip('/')}/{_ENDPOINT}"
         self._timeout = timeout
         self._headers = {**_HEADERS, **(headers or {})}
-        self._connection: HTTPConnection | None = None
+        self._idle: deque[HTTPConnection] = deque()
 
     def connect(self) -> HTTPConnection:
         return (HTTPSConnection if self._secure else HTTPConnection)(self._host, timeout=self._timeout)
 
     def __call__(self, request: Request) -> Reply | None:
-        self._connection = self._connection or self.connect()
         try:
-            self._connection.request("POST", self._path, request.body.encode("utf-8"), self._headers)
-            response = self._connection.getresponse()
+            connection = self._idle.pop()
+        except IndexError:
+            connection = self.connect()
+        try:
+            connection.request("POST", self._path, request.body.encode("utf-8"), self._headers)
+            response = connection.getresponse()
             body = response.read().decode("utf-8", errors="replace")
         except (OSError, HTTPException):
-            self._connection.close()
-            self._connection = None
+            connection.close()
             return None
+        self._idle.append(connection)
         return Reply(response.getheader("Content-Type"), body, datetime.now(UTC).replace(tzinfo=None))
 
 
-def http_service(url: str, timeout: float = 30, headers: Mapping[str, str] | None = None) -> Service:
+def http_service(
+    url: str, timeout: float = 30, headers: Mapping[str, str] | None = None, connections: int = 1
+) -> Service:
     """The real service at ``url``. A timeout or a broken connection counts as a transport failure."""
-    return Service(HttpSender(url, timeout, headers))
+    return Service(HttpSender(url, timeout, headers), connections=connections)
