@@ -7,7 +7,19 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import arrow_table, assert_same_rows, change, entry, item, reply, result, rows_of, till, values
+from tests.helpers import (
+    arrow_table,
+    assert_same_rows,
+    change,
+    entry,
+    item,
+    reply,
+    result,
+    rows_of,
+    session_conf,
+    till,
+    values,
+)
 from tests.one_by_one import assert_ids_follow_the_outbox, shared
 from tillwire.catalog import PAYMENTS, RECEIPTS
 from tillwire.queries import streams
@@ -15,6 +27,7 @@ from tillwire.queries.common import SETTINGS
 from tillwire.schemas import ROW_KEY
 from tillwire.settings import Settings
 from tillwire.sources.warehouse import Warehouse
+from tillwire.streaming.copies import merge_nearby_copies
 from tillwire.streaming.follow import STREAMS
 from tillwire.streaming.runner import read_arrivals
 
@@ -121,3 +134,14 @@ def test_an_alert_is_written_when_its_streak_completes_and_only_moves_earlier(wa
     assert alerts_after(202) == [(202,)]
     assert alerts_after(63) == [(64,)]
     assert alerts_after(199) == [(64,)]
+
+
+def test_a_task_merges_its_copies_and_keeps_rows_that_only_look_alike(spark):
+    rows = spark.range(90_000, numPartitions=3).selectExpr(
+        "if(id % 3 = 0, NULL, id % 5) AS seq",
+        "elt(int(id % 4) + 1, NULL, '', ' ', 'Каса') AS sale",
+        "if(id % 2 = 0, NULL, -0.50) AS total",
+        "timestamp_ntz'2024-03-31 02:30:00' AS changed_at",
+    )
+    with session_conf(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
+        assert_same_rows(merge_nearby_copies(rows), rows_of(rows.distinct()) * 3)

@@ -20,6 +20,7 @@ from tillwire.operators.replica import latest_images, typed_rows
 from tillwire.schemas import EVENT_KEY
 from tillwire.settings import Settings
 from tillwire.sources.warehouse import Upsert, Warehouse
+from tillwire.streaming.copies import drop_copies
 from tillwire.streaming.runner import start_stream
 
 # The column in which each part of a sale names the sale.
@@ -49,12 +50,9 @@ def closed_sales(feed: DataFrame, catalog: Catalog) -> DataFrame:
     """Per sale with a payment: its inserted lines and payments, what was paid, and if it is ``complete``."""
     parts = feed.where(F.col("table_name").isin(*_SALE_COLUMNS) & (F.col("op") == "I"))
     sale, total = F.col("image")[by_table(_SALE_COLUMNS)], parse_decimal(F.col("image")["TOTAL"])
-    inserts = (
-        sound_changes(suppress_echo(parts, catalog), catalog)
-        .select(*EVENT_KEY, "table_name", sale.alias("sale"), total.alias("total"))
-        .where("sale IS NOT NULL")
-        .dropDuplicates(EVENT_KEY)
-    )
+    changes = sound_changes(suppress_echo(parts, catalog), catalog)
+    narrowed = changes.select(*EVENT_KEY, "table_name", sale.alias("sale"), total.alias("total"))
+    inserts = drop_copies(narrowed.where("sale IS NOT NULL"), EVENT_KEY)
     part = {table: F.col("table_name") == table for table in _SALE_COLUMNS}
     sales = inserts.groupBy("source_id", "sale").agg(
         F.count_if(part[TICKET_LINES]).alias("n_lines"),
@@ -82,7 +80,7 @@ def change_rates(feed: DataFrame, catalog: Catalog) -> DataFrame:
     change = named(seq=F.col("seq"), kind=F.when(is_echo(catalog), "echo").otherwise(F.col("op")))
     till = named(seq=F.lit(None).cast("bigint"), kind=F.lit("till"))
     hour = hour_start(F.col("changed_at")).alias("hour_start")
-    tokens = changes.select(hour, "table_name", "source_id", F.inline(F.array(change, till))).dropDuplicates()
+    tokens = drop_copies(changes.select(hour, "table_name", "source_id", F.inline(F.array(change, till))))
     counted = {"inserts": "I", "updates": "U", "deletes": "D", "echoes": "echo", "tills": "till"}
     return tokens.groupBy("hour_start", "table_name").agg(
         *(F.count_if(F.col("kind") == kind).alias(name) for name, kind in counted.items())
