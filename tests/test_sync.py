@@ -9,6 +9,8 @@ import pytest
 from tests.helpers import JSON, assert_same_rows, entry, item, reply, result, rows_of, till, values, write_tables
 from tests.one_by_one import Tills
 from tillwire.plans import sync
+from tillwire.plans.booking import book_replies
+from tillwire.plans.commands import run_commands
 from tillwire.queries import delivery
 from tillwire.queries.common import SETTINGS
 from tillwire.sources.service import Reply, Service
@@ -81,6 +83,8 @@ def test_a_restart_sends_no_saved_request_and_a_finished_session_nothing(warehou
     assert sent()[2]["SyncDataOutValues"] == {"DATENEW": "", "ID": "r1", "MONEY": "m1"}
     with pytest.raises(RuntimeError, match="unfinished"):
         sync.run_session(warehouse.reopen(), Service(send), SETTINGS, run_id + 1)
+    with pytest.raises(RuntimeError, match="unfinished"):
+        sync.sync_until_drained(warehouse.reopen(), SETTINGS)
 
     restarted = warehouse.reopen()
     assert sync.run_session(restarted, Service(send), SETTINGS) == run_id
@@ -147,3 +151,35 @@ def test_catching_up_is_exact_for_tangled_queues(warehouse_over, tmp_path, as_on
     sync.sync_until_drained(warehouse, settings)
     assert_same_rows(sync.catch_up_report(warehouse, settings), [tills.drain(named) for named in tills.named])
     assert_same_rows(warehouse.read("outbox"), tills.outbox)
+
+
+def test_replies_that_catching_up_has_used_count_nowhere_again(warehouse_over):
+    replies = [reply(1, "store", 1, None), reply(2, "store", 1, result("0")), reply(3, "apply", 1, {"error": "busy"})]
+    warehouse = warehouse_over(tills=[till()], outbox=[entry(1)], service_replies=replies)
+    sync.sync_until_drained(warehouse, SETTINGS)
+    run_commands(warehouse, SETTINGS, ["catch-up"])
+    book_replies(warehouse, warehouse.read("service_replies"))
+    assert values(warehouse.read("outbox"), "status", "attempts") == [(-1, 2)]
+    assert values(warehouse.read("quarantined_replies"), "seq", "reason") == [(1, "transport_failure")]
+
+
+def test_booking_after_a_session_lets_only_newer_replies_set_the_state(warehouse_over):
+    resent = [reply(1, "store", 1, result("0")), reply(2, "store", 1, result("0")), reply(3, "apply", 1, result("1"))]
+    timed_out = [reply(4, "store", 2, result("0")), reply(5, "store", 2, result("1")), reply(6, "apply", 2, None)]
+    warehouse = warehouse_over(tills=[till()], outbox=[entry(1), entry(2)], service_replies=resent + timed_out)
+    sync.run_session(warehouse, sync.configured_service(warehouse, SETTINGS), SETTINGS)
+    book_replies(warehouse, warehouse.read("service_replies"))
+    assert values(warehouse.read("outbox"), "id", "status", "attempts") == [(1, 1, 3), (2, 1, 2)]
+
+
+@pytest.mark.parametrize(("refused", "sessions", "statuses"), [(None, [1, 2], [1, 1]), (1, [1], [None, None])])
+def test_sessions_repeat_until_the_queues_are_empty_or_stuck(warehouse_over, refused, sessions, statuses):
+    warehouse = warehouse_over(tills=[till()], outbox=[entry(1), entry(2)])
+    answers = {"poll": {}, "store": result("0"), "apply": result("1")}
+
+    def send(request):
+        stuck = request.phase == "store" and request.entry_id == refused
+        return Reply(JSON, json.dumps({"error": "no"} if stuck else answers[request.phase]))
+
+    assert sync.repeat_sessions(warehouse, Service(send), replace(SETTINGS, request_budget=1)) == sessions
+    assert [status for _, status in values(warehouse.read("outbox"), "id", "status")] == statuses

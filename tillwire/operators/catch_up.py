@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillwire.functions.states import is_pending
 from tillwire.operators.joins import salted_join, spread_join
-from tillwire.operators.replies import classify_acks
+from tillwire.operators.replies import ACK_COLUMNS, classify_acks
 from tillwire.operators.rows import union_all
 from tillwire.operators.skew import earlier, number_block, number_rows, running, running_in_small_groups
 from tillwire.operators.tills import with_identity
@@ -45,7 +45,7 @@ def catch_up(
 
     Returns:
         ``sessions`` and ``replies_used`` per till with pending entries; and the used replies as acks for
-        ``merge_acks``, whose ``seq`` is their order within their entry.
+        ``merge_acks``, with their ``turn``: the order in which their entry used them.
     """
     acks = scratch.keep(classify_acks(replies)).withColumnRenamed("entry_id", "id")
     try_no = earlier(F.sum, F.lit(1), inclusive=True)
@@ -145,8 +145,8 @@ def _used_acks(tries: DataFrame, scripts: DataFrame, totals: DataFrame) -> DataF
         "least(apply_replies, if(unsent, fresh - fresh_before, backlog - backlog_before)) AS apply_used",
     )
     used = salted_join(tries, shares, ENTRY_KEY, "seq").where("try_no <= if(phase = 'store', store_used, apply_used)")
-    order = F.expr("try_no + if(phase = 'apply', greatest(store_used, 0), 0)")
-    return used.withColumn("seq", order).withColumnRenamed("id", "entry_id")
+    turn = F.expr("try_no + if(phase = 'apply', greatest(store_used, 0), 0) AS turn")
+    return used.withColumnRenamed("id", "entry_id").select(*ACK_COLUMNS, turn)
 
 
 class _Phase:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tillwire.operators.joins import Probe, salted_join
 from tillwire.operators.replies import classify_acks, merge_acks
-from tillwire.plans.ledgers import unused_replies
+from tillwire.plans.ledgers import booked_acks, record_acks, unused_replies
 from tillwire.schemas import ENTRY_KEY, EVENT_KEY
 from tillwire.sources.scratch import Scratch
-from tillwire.sources.warehouse import Append, Replace, Upsert, Warehouse
+from tillwire.sources.warehouse import Replace, Upsert, Warehouse
 
 _ANSWERED_ENTRY = ["source_id", "entry_id"]
 
@@ -31,19 +31,13 @@ def book_replies(warehouse: Warehouse, replies: DataFrame, rewrite: bool = True)
         acks = scratch.keep(classify_acks(unused_replies(replies, warehouse)))
         answered = Probe(acks.withColumnRenamed("entry_id", "id"), ENTRY_KEY)
         concerned = warehouse.read("outbox", only=answered.narrow)
-        booked_before = warehouse.saved("booked_replies", only=Probe(acks, _ANSWERED_ENTRY).narrow)
-        judged = _with_reason(acks, concerned, scratch)
-        bookable, refused = judged.where("reason IS NULL"), judged.where("reason IS NOT NULL")
+        booked_before = booked_acks(warehouse, only=Probe(acks, _ANSWERED_ENTRY).narrow)
         if rewrite:
             writes = [Replace("outbox", merge_acks(warehouse.read("outbox"), acks, booked_before), by_till=True)]
         else:
             changed = merge_acks(concerned, acks, booked_before, changed_only=True)
             writes = [*warehouse.adopt("outbox", by_till=True), Upsert("outbox", changed, ENTRY_KEY)]
-        warehouse.commit(
-            *writes,
-            Append("booked_replies", bookable.select(*EVENT_KEY, "entry_id")),
-            Append("quarantined_replies", refused.drop("booked", "ok")),
-        )
+        warehouse.commit(*writes, *record_acks(_with_reason(acks, concerned, scratch)))
 
 
 def _with_reason(acks: DataFrame, outbox: DataFrame, scratch: Scratch) -> DataFrame:

@@ -25,6 +25,14 @@ def _sync(warehouse: Warehouse, settings: Settings) -> None:
     sync.run_session(warehouse, sync.configured_service(warehouse, settings), settings)
 
 
+def _catch_up(warehouse: Warehouse, settings: Settings) -> None:
+    """Work off the backlog after an outage, in as many sessions as move an entry."""
+    if settings.service_url:
+        sync.repeat_sessions(warehouse, sync.configured_service(warehouse, settings), settings)
+    else:
+        sync.sync_until_drained(warehouse, settings)
+
+
 def _backfill(warehouse: Warehouse, settings: Settings) -> None:
     """Enqueue the rows of backfill_table that meet backfill_where and whose parent exists."""
     spec = settings.catalog.table(settings.backfill_table)
@@ -73,6 +81,7 @@ def _compact(warehouse: Warehouse, settings: Settings) -> None:
 
 COMMANDS: dict[str, Callable[[Warehouse, Settings], object]] = {
     "sync": _sync,
+    "catch-up": _catch_up,
     "capture": capture.capture_feed,
     "backfill": _backfill,
     "enqueue-unlogged": capture.enqueue_unlogged,

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwire.operators.joins import Probe, salted_join
+from tillwire.operators.replies import decode_acks
 from tillwire.operators.rows import union_all
 from tillwire.schemas import EVENT_KEY
-from tillwire.sources.warehouse import Warehouse
+from tillwire.sources.warehouse import Append, KeyFilter, Warehouse, Write
 
 
 def unhandled(events: DataFrame, *ledgers: DataFrame | None) -> DataFrame:
@@ -30,3 +31,24 @@ def unused_replies(replies: DataFrame, warehouse: Warehouse) -> DataFrame:
     if played is not None:
         played = played.selectExpr("source_id", "reply_seq AS seq")
     return unhandled(replies, played, warehouse.saved("booked_replies"), warehouse.saved("quarantined_replies"))
+
+
+def booked_acks(warehouse: Warehouse, only: KeyFilter) -> DataFrame | None:
+    """Till, ``seq`` and ``entry_id`` of the recorded replies that booking or a session has put on the outbox.
+
+    ``only`` keeps or drops them by till and entry. Gives None before the first run of either job.
+    """
+    booked = [warehouse.saved("booked_replies", only=only)]
+    if (log := warehouse.saved("request_log", only=only)) is not None:
+        played = log.where("reply_seq IS NOT NULL").withColumnRenamed("reply_seq", "seq")
+        booked.append(decode_acks(played).where("booked"))
+    ledgers = [acks.select(*EVENT_KEY, "entry_id") for acks in booked if acks is not None]
+    return union_all(ledgers) if ledgers else None
+
+
+def record_acks(judged: DataFrame) -> list[Write]:
+    """The writes that mark acks as handled: as booked, or as quarantined if they have a ``reason``."""
+    return [
+        Append("booked_replies", judged.where("reason IS NULL").select(*EVENT_KEY, "entry_id")),
+        Append("quarantined_replies", judged.where("reason IS NOT NULL").drop("booked", "ok")),
+    ]

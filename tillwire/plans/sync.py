@@ -18,7 +18,7 @@ from tillwire.operators.rows import union_all
 from tillwire.operators.tills import named_tills
 from tillwire.plans.export import apply_requests, poll_requests, report_skipped_tills, store_requests
 from tillwire.plans.inbound import prepare_inbound
-from tillwire.plans.ledgers import unused_replies
+from tillwire.plans.ledgers import record_acks, unused_replies
 from tillwire.settings import Settings
 from tillwire.sources.scratch import Scratch
 from tillwire.sources.service import Service, http_service
@@ -46,12 +46,11 @@ def run_session(
             begun. The number of a finished session does nothing, which lets a scheduler retry blindly.
         stop_after: the last phase to run for now.
     """
-    state = warehouse.progress("sync") or {"run_id": 0, "phases": [], "finished": True}
+    state = _last_session(warehouse)
     if run_id is None:
         run_id = state["run_id"] + 1 if state["finished"] else state["run_id"]
     if run_id > state["run_id"]:
-        if not state["finished"]:
-            raise RuntimeError(f"session {state['run_id']} is unfinished; resume it before starting another")
+        _require_finished(state)
         state = {"run_id": run_id, "phases": [], "finished": False}
     if run_id < state["run_id"] or state["finished"]:
         return run_id
@@ -77,6 +76,34 @@ def run_session(
     return run_id
 
 
+def repeat_sessions(warehouse: Warehouse, service: Service, settings: Settings) -> list[int]:
+    """Run sessions until the queues are empty or one session moves no entry, and return their numbers.
+
+    A reply only ever moves an entry forward, so this ends even if the service refuses everything.
+    """
+
+    def phases_left() -> int:
+        pending = warehouse.read("outbox").where(is_pending())
+        return pending.agg(F.count("*") + F.count_if(is_unsent())).first()[0]
+
+    run_ids, left = [], phases_left()
+    while left:
+        run_ids.append(run_session(warehouse, service, settings))
+        before, left = left, phases_left()
+        if left == before:
+            break
+    return run_ids
+
+
+def _last_session(warehouse: Warehouse) -> dict:
+    return warehouse.progress("sync") or {"run_id": 0, "phases": [], "finished": True}
+
+
+def _require_finished(state: dict) -> None:
+    if not state["finished"]:
+        raise RuntimeError(f"session {state['run_id']} is unfinished; resume it before starting another")
+
+
 def _requests(warehouse: Warehouse, settings: Settings, run_id: int, phase: str) -> DataFrame:
     if phase == "poll":
         return poll_requests(warehouse, settings)
@@ -136,13 +163,20 @@ def waiting_requests(warehouse: Warehouse, settings: Settings) -> DataFrame:
 def sync_until_drained(warehouse: Warehouse, settings: Settings) -> None:
     """Book what session after session would get from the recorded replies, until the queues stop moving.
 
-    Saves the ``outbox`` and ``catch_up``, the sessions and replies that each till with a backlog needed.
+    Saves the ``outbox`` and ``catch_up``, the sessions and replies that each till with a backlog needed. The used
+    replies go into the ledgers of booking, so no later job counts them again.
     """
+    _require_finished(_last_session(warehouse))
     outbox, named = warehouse.read("outbox"), named_tills(warehouse.read("tills"), settings.catalog)
-    replies = warehouse.read("service_replies")
+    replies = unused_replies(warehouse.read("service_replies"), warehouse)
     with Scratch(warehouse.spark) as scratch:
         summary, acks = catch_up(outbox, named, replies, settings.request_budget, settings.failure_limit, scratch)
-        warehouse.commit(_book_on_queues(outbox, acks), Replace("catch_up", summary))
+        used = scratch.keep(acks)
+        warehouse.commit(
+            _book_on_queues(outbox, used.withColumn("seq", F.col("turn"))),
+            Replace("catch_up", summary),
+            *record_acks(used.drop("turn").withColumn("reason", F.when(~F.col("booked"), "transport_failure"))),
+        )
 
 
 def catch_up_report(warehouse: Warehouse, settings: Settings) -> DataFrame:
