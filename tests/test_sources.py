@@ -87,6 +87,14 @@ def test_a_failed_commit_publishes_none_of_its_tables(spark, warehouse_over):
     assert (reopened.saved_tables, reopened.progress("job")) == (["words"], 1)
 
 
+@pytest.mark.parametrize(("column", "unfit"), [("lane", "lane int"), ("word", "word int")])
+def test_rows_that_a_saved_table_cannot_hold_are_refused(spark, warehouse_over, column, unfit):
+    warehouse, words = warehouse_over(), numbers(spark, (1, "old"))
+    warehouse.commit(Replace("words", words))
+    with pytest.raises(ValueError, match=f"table words has no column {unfit}"):
+        warehouse.commit(Append("words", words.withColumn(column, F.lit(4))))
+
+
 def test_of_two_jobs_from_the_same_state_only_one_commits(spark, warehouse_over):
     first = warehouse_over()
     second = first.reopen()

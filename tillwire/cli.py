@@ -61,7 +61,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         parser.error(str(error))
 
     commands = arguments.commands if arguments.commands or arguments.report or arguments.follow else ["sync"]
-    required = ["source", "warehouse"]
+    required = ["warehouse"] if settings.till_databases else ["source", "warehouse"]
     if arguments.follow:
         required.append("landing")
     if "backfill" in commands:
@@ -69,7 +69,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if unset := [name for name in required if not getattr(settings, name)]:
         parser.error(f"these settings are required: {', '.join(unset)}")
 
-    source = Source(spark or build_session(), settings.source, settings.source_options)
+    # A chain that was onboarded from its tills needs no source; as one, the warehouse's folder is simply empty.
+    source = Source(spark or build_session(), settings.source or settings.warehouse, settings.source_options)
     warehouse = Warehouse(source, settings.warehouse, settings.till_groups)
     steps = [step for name in commands for step in (NIGHTLY if name == "nightly" else [name])]
     run_commands(warehouse, settings, steps)

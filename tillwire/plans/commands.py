@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwire.functions.clock import moment
 from tillwire.operators.rows import union_all
-from tillwire.plans import booking, capture, export, inbound, purge, replica, staging, sync, training
+from tillwire.plans import booking, capture, export, inbound, onboarding, purge, replica, staging, sync, training
 from tillwire.settings import Settings
 from tillwire.sources.warehouse import Append, Replace, Warehouse
 
@@ -92,6 +92,7 @@ COMMANDS: dict[str, Callable[[Warehouse, Settings], object]] = {
     "purge": purge.purge,
     "safe-purge": _safe_purge,
     "replicate": _replicate,
+    "onboard": onboarding.onboard_tills,
     "stage": _stage,
     "learn-failures": _learn_failures,
     "forecast": training.forecast_next_week,

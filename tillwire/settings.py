@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import tomllib
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field, fields, replace
 from datetime import UTC, datetime
@@ -11,6 +12,7 @@ from pathlib import Path
 from typing import Any
 
 from tillwire.catalog import POINT_OF_SALE, Catalog, ChildLink, InboundTarget, ParentLink, TableSpec
+from tillwire.sources.till_databases import TillDatabase
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +34,7 @@ class Settings:
     Attributes:
         source: the folder or JDBC address of the input tables, which are only ever read.
         source_options: further options for Spark's JDBC reader, such as the user.
+        till_databases: the tills' own databases, which the onboard command copies with ``source_options``.
         warehouse: the shared folder in which the jobs save their tables.
         till_groups: into how many folders the tills of a divided table are sorted.
         request_budget: requests that a till may make in one phase of one session.
@@ -52,6 +55,7 @@ class Settings:
 
     source: str | None = None
     source_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    till_databases: tuple[TillDatabase, ...] = ()
     warehouse: str | None = None
     till_groups: int = 8
     request_budget: int = 100
@@ -87,6 +91,8 @@ def load_settings(path: str | None = None, overrides: Mapping[str, Any] | None =
         values[name] = _whole_number(name, values[name])
     if "as_of" in values:
         values["as_of"] = datetime.fromisoformat(str(values["as_of"]))
+    if "till_databases" in values:
+        values["till_databases"] = _till_databases(values["till_databases"])
     if "catalog" in values:
         values["catalog"] = _catalog(values["catalog"])
     return Settings(**values)
@@ -101,6 +107,13 @@ def _whole_number(name: str, value: Any) -> int:
     return default
 
 
+def _till_databases(sections: list[dict]) -> tuple[TillDatabase, ...]:
+    tills = tuple(TillDatabase(**section) for section in sections)
+    if repeated := [str(number) for number, times in Counter(till.source_id for till in tills).items() if times > 1]:
+        raise ValueError(f"till_databases lists till {', '.join(repeated)} more than once")
+    return tills
+
+
 def _catalog(section: Mapping[str, Any]) -> Catalog:
     """The point-of-sale catalog with the parts that ``section`` names replaced."""
     parts = dict(section)

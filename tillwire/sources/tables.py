@@ -44,15 +44,20 @@ def scan_table(
         ValueError: if ``source_id`` or one of ``keys`` is not among them.
     """
     if is_database(location):
-        table = _scan_database(spark, location, name, options or {})
+        table = scan_database(spark, location, name, options or {})
     else:
         table = spark.read.parquet(f"{location}/{name}.parquet")
     columns = [column.lower() for column in table.columns]
-    if absent := [key for key in ("source_id", *keys) if key not in columns]:
-        raise ValueError(f"table {name} lacks the key column {', '.join(absent)}; it has {', '.join(columns)}")
+    require_keys(name, columns, ("source_id", *keys))
     return table if columns == table.columns else table.toDF(*columns)
 
 
+def require_keys(name: str, columns: list[str], keys: Iterable[str]) -> None:
+    """Raise a ``ValueError`` that names the ``keys`` which are not among a table's ``columns``."""
+    if absent := [key for key in keys if key not in columns]:
+        raise ValueError(f"table {name} lacks the key column {', '.join(absent)}; it has {', '.join(columns)}")
+
+
 def write_table(rows: DataFrame, location: str, name: str, options: Mapping[str, str] | None = None) -> None:
     """Write a new table that ``scan_table`` can read. An existing table is never overwritten."""
     if is_database(location):
@@ -81,14 +86,14 @@ def _sql_name(name: str) -> str:
     return name
 
 
-def _scan_database(spark: SparkSession, url: str, name: str, options: Mapping[str, str]) -> DataFrame:
-    """Read over several connections, each taking one range of a numeric column."""
+def scan_database(spark: SparkSession, url: str, name: str, options: Mapping[str, str]) -> DataFrame:
+    """Read a table as it is over several connections, each taking one range of a numeric column."""
     defaults = {"preferTimestampNTZ": "true", "numPartitions": spark.sparkContext.defaultParallelism}
     reader = spark.read.format("jdbc").options(**{**defaults, **options}, url=url, dbtable=_sql_name(name))
     table = reader.load()
     numeric = {c.name.lower(): c.name for c in table.schema if isinstance(c.dataType, IntegralType)}
     split = next((numeric[column] for column in _SPLIT_COLUMNS if column in numeric), None)
-    if split is None or "partitionColumn" in options:
+    if split is None or "partitionColumn" in options or str(options.get("numPartitions")) == "1":
         return table
     lowest, highest = table.agg(F.min(split), F.max(split)).first()
     if lowest is None:

@@ -108,6 +108,10 @@ class Warehouse:
         """The names of the tables that have been written."""
         return sorted(self._tables)
 
+    def has(self, name: str) -> bool:
+        """Whether ``read`` finds the table."""
+        return name in self._tables or name in _LOGS or self.source.has(name)
+
     def progress(self, job: str) -> Any:
         """What ``job`` last committed about its own progress, or None."""
         return self._progress.get(job)
@@ -142,6 +146,7 @@ class Warehouse:
 
         Raises:
             FileExistsError: if another process has committed since this warehouse was opened.
+            ValueError: before anything is written, if rows for a saved table have a column or type that it lacks.
         """
         labels = [f"{self.version + 1:012d}-{order:03d}-{uuid4().hex[:8]}" for order in range(len(writes))]
         changed: dict[str, _Table] = {}
@@ -189,6 +194,8 @@ class Warehouse:
             schema = None if isinstance(write, ReplaceRequests | AppendRequests) else write.rows.schema.jsonValue()
             divided = write.by_till or (table is not None and table.till_groups is not None)
             table = _Table(schema, self._till_groups if divided else None)
+        elif table.schema and (unfit := _unfit_columns(write.rows, StructType.fromJson(table.schema))):
+            raise ValueError(f"table {write.table} has no column {', '.join(unfit)}; replace it to change its columns")
         if isinstance(write, Upsert):
             return replace(table, keys=list(write.keys), patches=[*table.patches, label])
         return replace(table, pieces=[*table.pieces, label])
@@ -234,5 +241,11 @@ class Warehouse:
         return rows.drop("piece", "till_group")
 
 
+def _unfit_columns(rows: DataFrame, schema: StructType) -> list[str]:
+    """The columns of ``rows`` that would be lost or unreadable in a table that is read with ``schema``."""
+    known = {(column.name, column.dataType.simpleString()) for column in schema}
+    return [" ".join(column) for column in rows.dtypes if column not in known]
+
+
 def _commit_name(version: int) -> str:
     return f"{version:012d}.json"
