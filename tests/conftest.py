@@ -16,7 +16,8 @@ from tillwire.sources.warehouse import Warehouse
 @pytest.fixture(scope="session")
 def spark():
     conf = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false", "spark.driver.memory": "4g"}
-    session = build_session("local[*]", conf)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, session_conf, values
+from tests.helpers import assert_same_rows, plan_of, session_conf, values
 from tillwire.operators import joins, sizing, skew
 
 
@@ -50,6 +50,14 @@ def test_running_folds_match_a_window(rows, monkeypatch, running, hot_rows):
     assert_same_rows(actual, expected)
 
 
+@pytest.mark.parametrize(("room", "all_in_blocks"), [(1, True), (2, False)])
+def test_small_groups_skip_the_blocks_unless_large_ones_may_be_unlisted(rows, monkeypatch, room, all_in_blocks):
+    monkeypatch.setattr(sizing, "HOT_ROWS", 100)
+    monkeypatch.setattr(skew, "MOST_HOT_KEYS", room)
+    plan = plan_of(skew.running_in_small_groups(rows, ["key"], ["seq"], n=skew.earlier(F.sum, F.lit(1))))
+    assert "_block" in plan and ("Union" not in plan) == all_in_blocks
+
+
 def test_numbers_go_on_after_the_last_id_and_stop_at_a_limit(spark, rows):
     place = F.row_number().over(Window.partitionBy("key").orderBy("seq"))
     last_ids = spark.createDataFrame([(0, 1000)], "key bigint, last_id bigint")

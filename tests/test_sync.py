@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import json
+import os
 from dataclasses import replace
 from random import Random
 
 import pytest
+from pyspark import TaskContext
 
 from tests.helpers import JSON, assert_same_rows, entry, item, reply, result, rows_of, till, values, write_tables
 from tests.one_by_one import Tills
@@ -103,6 +105,23 @@ def test_a_restart_sends_no_saved_request_and_a_finished_session_nothing(warehou
     assert len(sent()) == 8 and restarted.reopen().version == restarted.version
 
 
+def test_a_task_that_dies_midway_resends_in_order_and_is_booked_once(warehouse_over, tmp_path):
+    warehouse, journal = warehouse_over(tills=[till()], outbox=[entry(id) for id in (1, 2, 3)]), tmp_path / "sent"
+    applied = Reply(JSON, json.dumps(result("1")))
+
+    def send(request):
+        if request.entry_id == 3 and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        with journal.open("a") as sent:
+            sent.write(f"{request.entry_id or ''}")
+        return applied
+
+    run_id = sync.run_session(warehouse, Service(send), SETTINGS)
+    assert journal.read_text() == "12123"
+    assert values(sync.session_log(warehouse, run_id).where("phase = 'store'"), "entry_id") == [(1,), (2,), (3,)]
+    assert values(warehouse.read("outbox"), "status", "attempts") == [(1, 1)] * 3
+
+
 def test_without_an_address_live_delivery_only_lists_the_requests(spark, odd_chain):
     tills = Tills(odd_chain, 500, 10)
     expected = [(named, "poll", 1, None) for named in tills.named] + [

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 HOT_ROWS = 50_000
 SAMPLE_FRACTION = 0.01
 # How many hot keys are singled out. Any other key holds less than a thousandth of the rows.
-_MOST_HOT_KEYS = 1000
+MOST_HOT_KEYS = 1000
 
 # Compressed JSON that keeps one core busy for some tenths of a second.
 _BYTES_PER_TASK = 128 * 2**10
@@ -58,7 +58,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
         return []
     sample = rows.sample(SAMPLE_FRACTION, seed=0).select(key_hash(keys, rows).alias("hash"))
     frequent = sample.groupBy("hash").count().where(F.col("count") >= HOT_ROWS * SAMPLE_FRACTION)
-    return [row.hash for row in frequent.orderBy(F.desc("count")).head(_MOST_HOT_KEYS)]
+    return [row.hash for row in frequent.orderBy(F.desc("count")).head(MOST_HOT_KEYS)]
 
 
 def share_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -18,7 +18,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillwire.operators.sizing import estimated_bytes, hot_keys, scanned_bytes
+from tillwire.operators.sizing import MOST_HOT_KEYS, estimated_bytes, hot_keys, key_hash, scanned_bytes
 
 # Ids and sequence numbers are unique in a till, so a block holds at most 2 ** BLOCK_BITS rows.
 BLOCK_BITS = 13
@@ -103,6 +103,10 @@ def _tiers(rows: DataFrame, block: Column | None = None) -> int:
     return TIERS if block is None and scanned_bytes(rows) > UNTIERED_BYTES else 0
 
 
+def _fold_whole(rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    return rows.withColumns({name: fold.within(keys, order, F.lit(None)) for name, fold in folds.items()})
+
+
 def _fold_in_blocks(
     blocked: DataFrame, keys: Sequence[str], order: Sequence[str], block: str, folds: Mapping[str, Fold], tiers: int
 ) -> DataFrame:
@@ -120,7 +124,7 @@ def _fold_summaries(
     summaries: DataFrame, keys: Sequence[str], block: str, folds: Mapping[str, Fold], tiers: int
 ) -> DataFrame:
     if not tiers:
-        return summaries.withColumns({name: fold.within(keys, [block], F.lit(None)) for name, fold in folds.items()})
+        return _fold_whole(summaries, keys, [block], folds)
     # If this could be null, Spark would push a check of it into one more scan of the rows for every tier.
     tier, coarser = f"_tier_{tiers}", F.coalesce(F.shiftright(block, TIER_BITS), F.lit(0))
     return _fold_in_blocks(summaries.withColumn(tier, coarser), keys, [block], tier, folds, tiers - 1)
@@ -146,12 +150,18 @@ def running_in_small_groups(
 ) -> DataFrame:
     """``running`` for groups that are nearly always small, such as the changes of one row.
 
-    Their block summaries would be as many as the rows. So a plain window is used unless a sample finds a large
-    group, for which ``rows`` must be cheap to read again.
+    Their block summaries would be as many as the rows. So only the large groups that a sample finds are cut into
+    blocks, and the others get a plain window. ``rows`` must be cheap to read again.
     """
-    if hot_keys(rows, keys):
+    hot = hot_keys(rows, keys)
+    if not hot:
+        return _fold_whole(rows, keys, order, folds)
+    if len(hot) == MOST_HOT_KEYS:
+        # There may be further large groups that the list has no room for.
         return running(rows, keys, order, block, **folds)
-    return rows.withColumns({name: fold.within(keys, order, F.lit(None)) for name, fold in folds.items()})
+    is_hot = key_hash(keys, rows).isin(hot)
+    large = running(rows.where(is_hot), keys, order, block, **folds)
+    return _fold_whole(rows.where(~is_hot), keys, order, folds).unionByName(large)
 
 
 def number_rows(

@@ -12,7 +12,7 @@ from tillwire.functions.clock import hour_start, seconds_between
 from tillwire.functions.text import message_signature, parse_time
 from tillwire.operators.joins import salted_join
 from tillwire.operators.replies import RUN_KEY, about_entries, reply_outcomes
-from tillwire.operators.skew import earlier, exact_percentiles, later, running, seconds_block
+from tillwire.operators.skew import earlier, exact_percentiles, later, running, running_in_small_groups, seconds_block
 from tillwire.schemas import EVENT_KEY
 from tillwire.sources.scratch import checkpoint
 
@@ -117,10 +117,11 @@ def accepted_deliveries(replies: DataFrame) -> DataFrame:
 def delivery_order_audit(replies: DataFrame) -> DataFrame:
     """Deliveries that the service accepted again (``repeat``) or after a later entry (``out_of_order``)."""
     accepted = checkpoint(accepted_deliveries(replies).select(*EVENT_KEY, "phase", "entry_id"))
-    highest = running(accepted, ["source_id", "phase"], ["seq"], highest_before=earlier(F.max, F.col("entry_id")))
-    counted = running(highest, ["source_id", "phase", "entry_id"], ["seq"], times_before=earlier(F.sum, F.lit(1)))
+    queue = ["source_id", "phase"]
+    counted = running_in_small_groups(accepted, [*queue, "entry_id"], ["seq"], times_before=earlier(F.sum, F.lit(1)))
+    compared = running(counted, queue, ["seq"], highest_before=earlier(F.max, F.col("entry_id")))
     finding = F.when(F.col("times_before") > 0, "repeat").otherwise("out_of_order").alias("finding")
-    suspect = counted.where("highest_before >= entry_id")
+    suspect = compared.where("highest_before >= entry_id")
     return suspect.select(*EVENT_KEY, "phase", "entry_id", finding, "highest_before", "times_before")
 
 
