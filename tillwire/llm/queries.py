@@ -6,7 +6,7 @@ constants are DuckDB statements that say, independently of Spark, what some of t
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwire.llm import (
@@ -21,6 +21,7 @@ from tillwire.llm import (
     toxicity,
     warc,
 )
+from tillwire.llm.texts import lower_hex
 from tillwire.llm.word_cache import TOKEN_ID, tokenizer_file
 from tillwire.operators.sizing import share_out
 from tillwire.sources.scratch import new_shared_path
@@ -89,10 +90,6 @@ def _texts(docs: DataFrame) -> DataFrame:
     return share_out(docs.select("doc_id", "text"), ["doc_id"])
 
 
-def _lower_hex(value: Column | str) -> Column:
-    return F.translate(F.hex(value), "ABCDEF", "abcdef")
-
-
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document. A quarter of them is ``held_out`` of the training, to measure accuracy on."""
     docs = read(spark, data_dir, "documents")
@@ -145,7 +142,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(
         warc.page_id_of(warc.field("fields", "WARC-Record-ID")).alias("page_id"),
         F.length("payload").cast("bigint").alias("payload_bytes"),
-        _lower_hex("digest").alias("payload_digest"),
+        lower_hex("digest").alias("payload_digest"),
         warc.field("fields", "WARC-Type").alias("record_type"),
         warc.page_id_of(warc.field("fields", "WARC-Refers-To")).alias("refers_to"),
     )
@@ -160,13 +157,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which of its exact copies stays and how many there are."""
     judged = exact_dedup.exact_duplicates(read(spark, data_dir, "documents"))
-    return judged.withColumn("text_sha256", _lower_hex("digest")).drop("digest")
+    return judged.withColumn("text_sha256", lower_hex("digest")).drop("digest")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and its group of near copies."""
     grouped = simhash.near_duplicates(read(spark, data_dir, "documents"), shingle_words=3, most_bits=2)
-    return grouped.withColumn("fingerprint", F.lpad(_lower_hex("fingerprint"), 16, "0"))
+    return grouped.withColumn("fingerprint", F.lpad(lower_hex("fingerprint"), 16, "0"))
 
 
 def sequence_layout(docs: DataFrame) -> DataFrame:

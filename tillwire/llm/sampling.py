@@ -23,6 +23,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most_texts: int) -> Data
     sized = spread_join(known, checkpoint(known.groupBy("label").count()), ["label"], hash_block("doc_id"))
     # About the document's place in a random order of its label, found without sorting that label.
     place = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS)) / _DRAWS * F.col("count")
-    early = sized.select("doc_id", "label", place.alias("place")).where(F.col("place") <= most_texts)
+    early = sized.select("doc_id", "label", place.alias("place")).where(F.col("place") <= 2 * most_texts)
     chosen = early.orderBy("place", "doc_id", "label").limit(most_texts).drop("place")
     return identified_texts(docs).join(F.broadcast(chosen), "doc_id").select("text", "label").distinct()

@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 from itertools import combinations
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwire.functions.text import ascii_lower
 from tillwire.llm.bloom import apply_verdicts
 from tillwire.llm.texts import WHITE_SPACE, shared_texts
 from tillwire.operators.components import connected_components
@@ -34,8 +34,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     A bit is set if it is in the XXH64 (seed 42) of more than half of the shingles. Words are split at ASCII white
     space, with A-Z in lower case. A text with too few words is one shingle, and a null or blank one gives 0.
     """
-    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
-    split = F.regexp_extract_all(lowered, F.lit(f"[^{WHITE_SPACE}]+"), 0)
+    split = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(f"[^{WHITE_SPACE}]+"), 0)
     words = shared_texts(docs).select("doc_id", split.alias("words"))
     starts = F.when(F.size("words") > 0, F.sequence(F.lit(0), F.greatest(F.size("words") - shingle_words, F.lit(0))))
     hashes = F.transform(starts, lambda at: F.xxhash64(F.concat_ws(" ", F.slice("words", at + 1, shingle_words))))

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwire.functions.text import ascii_lower
 from tillwire.operators.sizing import share_out
 from tillwire.session import ship_with_tasks
 
@@ -24,6 +25,11 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def lower_hex(value: Column | str) -> Column:
+    """A number or bytes in lower-case hexadecimal."""
+    return ascii_lower(F.hex(value))
+
+
 def identified_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the ``whole_text`` of the rows that have an id."""
     return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwire.llm.bloom import may_be_in
-from tillwire.llm.texts import CHUNK_BYTES
+from tillwire.llm.texts import CHUNK_BYTES, lower_hex
 from tillwire.operators.joins import salted_join
 from tillwire.session import ship_with_tasks
 from tillwire.sources.scratch import Scratch
@@ -72,7 +72,7 @@ def _page_header(captured_at: datetime) -> Column:
         "WARC-Record-ID": F.concat(F.lit(f"<{_PAGE_URN}"), "page_id", F.lit(">")),
         "WARC-Date": F.lit(f"{captured_at:%Y-%m-%dT%H:%M:%SZ}"),
         "WARC-Target-URI": target,
-        "WARC-Payload-Digest": F.concat(F.lit("sha256:"), F.to_char("digest", F.lit("hex"))),
+        "WARC-Payload-Digest": F.concat(F.lit("sha256:"), lower_hex("digest")),
         "WARC-Profile": F.when(is_revisit, REVISIT_PROFILE),
         "WARC-Refers-To": F.concat(F.lit(f"<{_PAGE_URN}"), "refers_to", F.lit(">")),
         "Content-Type": F.lit(HTTP_RESPONSE),
