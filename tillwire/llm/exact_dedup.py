@@ -105,7 +105,7 @@ def _verdicts(docs: DataFrame, digests: DataFrame) -> DataFrame:
         suspects = _content_of_hits(docs, digests, visited, scratch)
         longest = F.min_by("doc_id", F.struct(-F.col("n_chars"), "doc_id"))
         groups = suspects.groupBy("digest", "content").agg(longest.alias("keep_id"), F.count("*").alias("group_size"))
-        members = salted_join(suspects, groups, ["digest", "content"], "doc_id")
+        members = salted_join(suspects, scratch.keep(groups), ["digest", "content"], "doc_id")
         return checkpoint(members.select("doc_id", "digest", "n_chars", "keep_id", "group_size"))
 
 
