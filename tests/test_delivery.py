@@ -70,7 +70,11 @@ def test_a_success_resets_the_streak_and_the_limit_ends_the_run(spark):
 
 @pytest.mark.parametrize("folder", ["chain", "odd_chain"])
 def test_the_sending_loop_reads_every_reply_as_spark_books_it(spark, request, folder):
-    replies = read(spark, request.getfixturevalue(folder), "service_replies").where("phase != 'ping'")
+    # Made up to set two parsers at odds: a forged end mark, endless zeros, and numbers that are not plain.
+    bodies = ['{"resultItem":{"STATE":"1"}},{"tillwire_end":""}', result("0" * 5000 + "1")]
+    bodies += [f'{{"resultItem":{{"STATE":{number}}}}}' for number in ("1.0", "1e0", "-0", "1" * 5000)]
+    tricky = table(spark, "service_replies", [reply(-seq, "store", 1, body) for seq, body in enumerate(bodies, 9000)])
+    replies = read(spark, request.getfixturevalue(folder), "service_replies").where("phase != 'ping'").union(tricky)
     statuses = classify_acks(replies).select("source_id", "seq", "status")
     for row in rows_of(judge_replies(replies).join(statuses, ["source_id", "seq"], "left")):
         settled = {

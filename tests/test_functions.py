@@ -56,6 +56,11 @@ def test_only_one_whole_json_object_parses(spark):
         '{"a":1},{}',
         '{"a":1}]}',
         '{"a":1}],"b":[{}',
+        '{"a":1},{"tillwire_end":""}',
+        '{"a":1},{"tillwire_end":""}]}',
+        '{"a":01}',
+        '{"a":1.}',
+        '{"a":1,2:3}',
         "{'a':1}",
         '{"a":NaN}',
         '{"a":"\\q","b":1}',
@@ -65,6 +70,12 @@ def test_only_one_whole_json_object_parses(spark):
     assert applied(spark, parse_object, [' {"a": [1, {"b": true}], "c": 2}\n']) == [{"a": '[1,{"b":true}]', "c": "2"}]
 
 
+def test_a_bare_number_keeps_its_own_text(spark):
+    image = r'{"a":12345678.5, "b" : 1e2 ,"c":{"d":[2],"e":3},"f":"x\":4,","g":-0.50,"h":"%s","i":-0}' % ("\\n" * 50_000)
+    [parsed] = applied(spark, parse_object, [image])
+    assert [parsed[name] for name in "abcfgi"] == ["12345678.5", "1e2", '{"d":[2],"e":3}', 'x":4,', "-0.50", "-0"]
+
+
 @settings(max_examples=5, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.dictionaries(st.text(), st.none() | st.text(), max_size=4), min_size=20, max_size=20))
 def test_any_image_parses_back_unaltered(spark, images):

@@ -62,3 +62,11 @@ def test_a_late_message_sets_only_the_columns_that_no_later_one_has_set(spark, w
     for seq, body in [(9, item("c9", "tea", TITLE=None)), (3, item("c3", "tea", TITLE="Old tea", PACKSIZE="6"))]:
         receive_changes(warehouse, table(spark, "service_replies", [reply(seq, "poll", None, body)]), SETTINGS)
     assert values(warehouse.read("products"), "code", "title", "packsize") == [("007", None, 6)]
+
+
+def test_a_price_that_is_a_bare_number_is_judged_by_its_own_text(warehouse_over):
+    bodies = [json.dumps(item(price, price, PRICESELL="?")).replace('"?"', price) for price in ("12345678.5", "1e2")]
+    warehouse = warehouse_over(service_replies=[reply(seq, "poll", None, body) for seq, body in enumerate(bodies)])
+    receive_changes(warehouse, warehouse.read("service_replies"), SETTINGS)
+    assert values(warehouse.read("products"), "pricesell") == [(Decimal("12345678.50"),)]
+    assert values(warehouse.read("quarantined_items"), "chid", "reason") == [("1e2", "bad_value")]

@@ -2,35 +2,56 @@
 
 ``from_json`` ignores whatever follows the first value, so it would accept a cut-off reply with another one glued to
 it. Here a text is parsed as the first element of an array, and counts only if the second element is the end mark
-that was put behind it.
+that was put behind it. The mark's value is drawn at random, so a text cannot bring its own.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwire.functions.structs import named, with_costly
 
-_MARK = "tillwire_end"
+_MARK, _MARK_VALUE = "tillwire_end", uuid4().hex
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unparsed",
 }
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*+[,}])"
+# Java's patterns cannot recurse, so they skip arrays and objects down to a fixed depth.
+_DEEPEST_SKIPPED = 16
+
+
+def quote_numbers(text: Column, fields: str | None = None) -> Column:
+    """An object's text with quotes around each number that ``fields``, or an image, would read as text.
+
+    Left to ``from_json``, such a number passes through a double, and ``12345678.5`` comes out as ``1.23456785E7``.
+    """
+    nested = "(?!)"
+    for _ in range(_DEEPEST_SKIPPED):
+        nested = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{nested})*+[\]}}]'
+    entered = "".join(rf'|"{name}"\s*+:' for name in re.findall(r"(\w+)`?[: ](?:struct|map)<", fields or ""))
+    skipped = rf'(?:\A{entered})\s*+\{{|{_STRING}|{nested}|[^"\[{{\d-]++'
+    quoted = F.regexp_replace(text, rf"\G((?:{skipped})*+)({_NUMBER})", '$1"$2"')
+    return F.when(text.rlike(r'"\s*+:\s*+[\d-]'), quoted).otherwise(text)
+
 
 def _parse_framed(text: Column, fields: str | None) -> Column:
     element = f"struct<{fields},{_MARK}:string>" if fields else "map<string,string>"
-    framed = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":""}}]}}'))
+    framed = F.concat(F.lit(f'{{"{_MARK}":['), quote_numbers(text, fields), F.lit(f',{{"{_MARK}":"{_MARK_VALUE}"}}]}}'))
     return F.from_json(framed, f"{_MARK} array<{element}>, unparsed string", _STRICT)
 
 
 def _unframe(parsed: Column) -> Column:
     values = parsed[_MARK]
-    ended = F.get(values, 1)[_MARK].isNotNull()
+    ended = F.get(values, 1)[_MARK] == _MARK_VALUE
     return F.when(ended & parsed["unparsed"].isNull(), F.get(values, 0))
 
 

@@ -33,7 +33,7 @@ REQUEST_LOG = """
     body string, replied_at timestamp_ntz, reply_seq bigint, ok boolean, streak bigint
 """
 
-_INTEGER = re.compile(r" *-?0*[0-9]{1,10} *")
+_INTEGER = re.compile(r" *(-?)0*([0-9]{1,10}) *")
 _TIME = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?")
 _LOG_BATCH_ROWS = 2000
 
@@ -117,12 +117,13 @@ def read_reply(phase: str, reply: Reply) -> tuple[bool, bool]:
         return True, body.get("item") is None
     result = body.get("resultItem") or {}
     state, date = str(result.get("STATE")), result.get("APPLIED_DATE")
-    if not (_INTEGER.fullmatch(state) and -(2**31) <= int(state) < 2**31):
+    digits = _INTEGER.fullmatch(state)
+    if not (digits and -(2**31) <= (status := int(digits[1] + digits[2])) < 2**31):
         return False, False
     ok = state == "1" or (state == "0" and phase == "store")
     if (ok or phase == "apply") and date not in (None, "") and not _is_time(str(date)):
         return False, False
-    return ok, phase == "store" or int(state) > 0
+    return ok, phase == "store" or status > 0
 
 
 def _answer(reply: Reply) -> dict | None:
@@ -130,8 +131,8 @@ def _answer(reply: Reply) -> dict | None:
     if "application/json" not in (reply.content_type or ""):
         return None
     try:
-        # int() refuses NaN and Infinity, which are not JSON.
-        body = json.loads(reply.body or "", parse_constant=int)
+        # Numbers keep their own text, and int() refuses NaN and Infinity, which are not JSON.
+        body = json.loads(reply.body or "", parse_int=str, parse_float=str, parse_constant=int)
     except (ValueError, RecursionError):
         return None
     readable = isinstance(body, dict) and isinstance(body.get("resultItem"), dict | None)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillwire.catalog import InboundTarget
 from tillwire.functions.clock import moment
+from tillwire.functions.json_text import quote_numbers
 from tillwire.functions.states import APPLIED, FAILED
 from tillwire.functions.structs import named, with_costly
 from tillwire.functions.text import from_text, parse_time
@@ -52,7 +53,7 @@ def classify_poll_replies(replies: DataFrame) -> DataFrame:
     distinct = polls.select(*EVENT_KEY, "replied_at", "outcome", item_body).distinct()
 
     # The body is valid JSON by now. A lenient parse nulls just the member that is not an object.
-    parsed = with_costly(distinct, _item=F.from_json("body", _POLL_BODY)["item"])
+    parsed = with_costly(distinct, _item=F.from_json(quote_numbers(F.col("body"), _POLL_BODY), _POLL_BODY)["item"])
     members = {"chid": "CHID", "table_name": "TABLENAME", "key_name": "KEYNAME", "key_val": "KEYVAL"}
     is_message = F.expr(" AND ".join(f"_item.{member} IS NOT NULL" for member in members.values()))
     message = F.when(is_message, F.col("_item"))
