@@ -7,7 +7,7 @@ import pytest
 
 from tests.helpers import session_conf, write_tables
 from tests.odd_chain import odd_tables
-from tillwire.operators import catch_up, sizing, skew
+from tillwire.operators import sizing, skew
 from tillwire.session import build_session
 from tillwire.sources.tables import Source
 from tillwire.sources.warehouse import Warehouse
@@ -45,9 +45,9 @@ def as_on_a_cluster(spark, monkeypatch):
     monkeypatch.setattr(skew, "UNTIERED_BYTES", 0)
     monkeypatch.setattr(sizing, "HOT_ROWS", 3)
     monkeypatch.setattr(sizing, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(catch_up, "SLAB_RUNS", 25)
     conf = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "25",
         "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
         "spark.sql.session.timeZone": "Europe/Berlin",
     }

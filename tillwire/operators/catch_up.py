@@ -4,7 +4,7 @@ A till with a long backlog needs thousands of sessions, too many to run as Spark
 entry always takes the same replies, wherever the sessions end: some failures, then perhaps the reply
 that settles it. Spark works that *script* out for every entry and merges neighbours with equal scripts
 into *runs*. What remains is to count where the sessions end along the runs. Only that count is
-sequential, and it proceeds in slabs of bounded size.
+sequential: the runs stream through it in one pass, and a flawless one costs a step per session.
 
 Replies fall into three *lanes*, each of which is used up strictly from its start: ``store``;
 ``fresh``, the apply replies of entries stored on the way; and ``backlog``, those of entries that were
@@ -13,9 +13,10 @@ stored before.
 
 from __future__ import annotations
 
-import json
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -24,16 +25,13 @@ from pyspark.sql import functions as F
 from tillwire.functions.states import is_pending
 from tillwire.operators.joins import salted_join, spread_join
 from tillwire.operators.replies import ACK_COLUMNS, classify_acks
-from tillwire.operators.rows import union_all
-from tillwire.operators.skew import earlier, number_block, number_rows, running, running_in_small_groups
+from tillwire.operators.skew import earlier, number_block, running, running_in_small_groups
 from tillwire.operators.tills import with_identity
 from tillwire.schemas import ENTRY_KEY
 from tillwire.session import ship_with_tasks
 from tillwire.sources.scratch import Scratch
 
-# How many runs of one till a task counts through at a time.
-SLAB_RUNS = 200_000
-
+_TILLS_PER_BATCH = 10_000
 _LANES = ("store", "fresh", "backlog")
 _SCRIPT = ["unsent", "store_replies", "store_ok", "queued", "apply_replies", "apply_ok"]
 
@@ -52,7 +50,7 @@ def catch_up(
     tries = scratch.keep(running_in_small_groups(acks, [*ENTRY_KEY, "phase"], ["seq"], try_no=try_no))
     scripts = scratch.keep(_scripts(with_identity(outbox.where(is_pending()), named), tries))
     scripts = _reachable(scripts, scratch)
-    totals = _count_sessions(scratch.keep(_runs(scripts)), budget, failure_limit, scratch)
+    totals = scratch.keep(_count_sessions(_runs(scripts), budget, failure_limit))
     summary = totals.selectExpr("source_id", "sessions", f"{' + '.join(_LANES)} AS replies_used")
     return summary, _used_acks(tries, scripts, totals)
 
@@ -92,42 +90,26 @@ def _reachable(scripts: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _runs(scripts: DataFrame) -> DataFrame:
-    """Merge neighbouring entries with equal scripts, and divide each till's runs into slabs."""
+    """Merge neighbouring entries with equal scripts."""
     blocked = scripts.withColumn("block", number_block("id"))
     in_block = Window.partitionBy("source_id", "block").orderBy("id")
     among_equals = Window.partitionBy("source_id", "block", *_SCRIPT).orderBy("id")
     islands = blocked.withColumn("island", F.row_number().over(in_block) - F.row_number().over(among_equals))
-    runs = islands.groupBy("source_id", "block", "island", *_SCRIPT).agg(
-        F.min("id").alias("id"), F.count("*").alias("entries")
-    )
-    numbered = number_rows(runs, ["source_id"], ["id"], "run_no")
-    return numbered.selectExpr(*ENTRY_KEY, "entries", *_SCRIPT, f"(run_no - 1) div {SLAB_RUNS} AS slab")
+    runs = islands.groupBy("source_id", "block", "island", *_SCRIPT)
+    return runs.agg(F.min("id").alias("id"), F.count("*").alias("entries")).drop("block", "island")
 
 
-def _count_sessions(runs: DataFrame, budget: int, failure_limit: int, scratch: Scratch) -> DataFrame:
+def _count_sessions(runs: DataFrame, budget: int, failure_limit: int) -> DataFrame:
     """Per till, its ``sessions`` and how many replies it uses of each lane."""
 
-    def count_slab(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tallies = [
-                _Tally(budget, failure_limit, saved.as_py()).count(slab.as_py())
-                for saved, slab in zip(batch["tally"], batch["runs"], strict=True)
-            ]
-            yield batch.select(["source_id", "slab"]).append_column("tally", pa.array(tallies, pa.string()))
+    def count_tills(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tills = groupby((run for batch in batches for run in batch.to_pylist()), itemgetter("source_id"))
+        totals = ({"source_id": till, **_Tally(budget, failure_limit).count(own)} for till, own in tills)
+        return map(pa.RecordBatch.from_pylist, batched(totals, _TILLS_PER_BATCH))
 
     ship_with_tasks()
-    counted: list[DataFrame] = []
-    in_order = F.sort_array(F.collect_list(F.struct("id", "entries", *_SCRIPT))).alias("runs")
-    for number in range((runs.agg(F.max("slab")).first()[0] or 0) + 1):
-        slabs = runs.where(F.col("slab") == number).groupBy("source_id", "slab").agg(in_order)
-        if counted:
-            slabs = slabs.join(counted[-1].drop("slab"), "source_id")
-        else:
-            slabs = slabs.withColumn("tally", F.lit(None).cast("string"))
-        counted.append(scratch.keep(slabs.mapInArrow(count_slab, "source_id bigint, slab bigint, tally string")))
-    fields = ", ".join(f"{name} bigint" for name in ("sessions", *_LANES))
-    final = union_all(counted).groupBy("source_id").agg(F.from_json(F.max_by("tally", "slab"), fields).alias("tally"))
-    return final.select("source_id", "tally.*")
+    schema = ", ".join(f"{name} bigint" for name in ("source_id", "sessions", *_LANES))
+    return runs.repartition("source_id").sortWithinPartitions(*ENTRY_KEY).mapInArrow(count_tills, schema)
 
 
 def _used_acks(tries: DataFrame, scripts: DataFrame, totals: DataFrame) -> DataFrame:
@@ -155,9 +137,9 @@ class _Phase:
     Unless the phase is ``blocked``, unused sessions follow the last one without end.
     """
 
-    def __init__(self, budget: int, failure_limit: int, sessions: list[list[int]], blocked: bool) -> None:
+    def __init__(self, budget: int, failure_limit: int) -> None:
         self.budget, self.failure_limit = budget, failure_limit
-        self.sessions, self.blocked = deque(sessions), blocked
+        self.sessions, self.blocked = deque([[1, 0, 0]]), False
         self.last_used = 0
 
     def wait_for(self, number: int) -> None:
@@ -193,27 +175,23 @@ class _Phase:
 
 
 class _Tally:
-    """One till's count of sessions and replies, which is saved as JSON between slabs.
+    """One till's count of sessions and replies.
 
     Entries are taken in id order. That is exact, because within a session a lower id always goes first:
     an entry gets the first room that lower ids have left, in a session no earlier than the one that
     stored it.
     """
 
-    def __init__(self, budget: int, failure_limit: int, saved: str | None) -> None:
-        state = json.loads(saved or "{}")
-        self.counts = {name: state.get(name, 0) for name in ("sessions", *_LANES)}
-        phases = state.get("phases") or [([[1, 0, 0]], False)] * 2
-        self.store, self.apply = (_Phase(budget, failure_limit, *phase) for phase in phases)
+    def __init__(self, budget: int, failure_limit: int) -> None:
+        self.counts = dict.fromkeys(_LANES, 0)
+        self.store, self.apply = _Phase(budget, failure_limit), _Phase(budget, failure_limit)
 
-    def count(self, runs: list[dict]) -> str:
+    def count(self, runs: Iterable[dict]) -> dict[str, int]:
         for run in runs:
             left = run["entries"]
             while left and (self.store if run["unsent"] else self.apply).sessions:
                 left -= self._take(run, left)
-        self.counts["sessions"] = max(self.counts["sessions"], self.store.last_used, self.apply.last_used)
-        phases = [(list(phase.sessions), phase.blocked) for phase in (self.store, self.apply)]
-        return json.dumps({**self.counts, "phases": phases})
+        return {"sessions": max(self.store.last_used, self.apply.last_used), **self.counts}
 
     def _take(self, run: dict, left: int) -> int:
         """Play as many entries of a run as can go in one step, and return how many that is."""

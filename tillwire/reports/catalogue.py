@@ -123,8 +123,10 @@ def sales_before_update(inbox: DataFrame, lines: DataFrame, receipts: DataFrame,
     bounds = changes.select(*ENTRY_KEY, "chid", F.col("key_val").alias("product"), F.inline(F.array(start, end)))
 
     times = receipts.where("datenew IS NOT NULL").selectExpr("source_id", "id AS ticket", "datenew AS at")
+    changed_items = changes.selectExpr("source_id", "key_val AS product").distinct()
+    concerned = salted_join(lines, changed_items, item, F.struct("ticket", "line"), "left_semi")
     sold = (
-        salted_join(lines.where("product IS NOT NULL"), times, ["source_id", "ticket"], "line")
+        salted_join(concerned, times, ["source_id", "ticket"], "line")
         .groupBy(*item, "ticket", "at")
         .agg(F.count("*").alias("n_lines"), F.lit(1).alias("n_tickets"), F.sum("units").alias("units"))
     )
