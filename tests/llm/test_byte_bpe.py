@@ -41,7 +41,8 @@ def test_odd_texts_get_the_ids_of_tiktoken_and_decode_to_themselves(spark, ranks
     monkeypatch.setattr(word_cache, "MOST_WORDS", 50)
     draw, parts = random.Random(0), [*" \n\t\r\xa0\x1c\x85　'.,-07aAé語😀", "  ", "'s", "'ll", "the"]
     jumbles = ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(1500)]
-    texts = [*ODD_TEXTS, *ODD_TEXTS, *jumbles, prose(40_000, 1), "a" * 5000, " " * 3000, "".join(map(chr, range(0x800)))]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *jumbles, prose(40_000, 1), "a" * 5000, " " * 3000]
+    texts.append("".join(map(chr, range(0x800))))
     assert round_trip(spark, ranks, texts) == [(expected_ids(text), (text or "").encode()) for text in texts]
 
 

@@ -7,7 +7,7 @@ import random
 from tests.helpers import session_conf, values
 from tests.llm.corpus import documents, prose
 from tillwire.llm import queries
-from tillwire.llm.quotations import format_conversations
+from tillwire.llm.quotations import format_conversations, transcripts
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
@@ -22,14 +22,16 @@ def test_replies_follow_what_they_quote_and_lose_their_quotes(spark):
         "A new topic: bicycles.",
         "On Monday, Sam wrote:\r\n> which OVEN is\r\n> best for sourdough?\r\n\r\nA cast-iron pot.",
         "> A new topic: bicycles.\nI like mine.\n> never said by anyone\nWho said that?",
-        "> Sam wrote:\n>> Which oven is best for sourdough?\n> > And which flour?\n> A cast-iron pot.\n\n  Agreed: 2 > 1.",
+        "> Sam wrote:\n>> Which oven is best for sourdough?\n> > And which flour?\n"
+        "> A cast-iron pot.\n\n  Agreed: 2 > 1.",
         "> lost message\n> > And which flour?\nRye.",
         "> Written later.\nToo early.",
         "Written later.",
     ]
     rows = [*((1, turn, "user", text) for turn, text in enumerate(texts)), (2, 9, "assistant", "> Rye.\nElsewhere.")]
     result = formatted(spark, rows)
-    assert values(result, "conv_id", "position", "turn", "reply_to", "thread_turn", "depth", "quote_levels", "text") == [
+    columns = "conv_id", "position", "turn", "reply_to", "thread_turn", "depth", "quote_levels", "text"
+    assert values(result, *columns) == [
         (1, 0, 0, None, 0, 0, 0, texts[0]),
         (1, 1, 2, 0, 0, 1, 1, "A cast-iron pot."),
         (1, 2, 5, 0, 0, 1, 2, "Rye."),
@@ -55,6 +57,12 @@ def test_a_long_branching_conversation_is_ordered_across_tasks(spark, at_scale):
     assert found == [(position, turn, parents[turn], depths[turn]) for position, turn in enumerate(order)]
 
 
+def test_a_long_conversation_goes_on_in_further_transcripts(spark):
+    rows = [(1, 0, "user", "a"), (1, 1, "user", "b"), (1, 2, "bot", "> a\nc")]
+    joined = transcripts(format_conversations(documents(spark, rows, TURNS), "%s: %s;"), most_messages=2)
+    assert values(joined, "part", "n_messages", "transcript") == [(0, 2, "user: a;bot: c;"), (1, 1, "user: b;")]
+
+
 def test_odd_rows_have_their_stated_results(spark):
     long = prose(50_000, 1)
     rows = [

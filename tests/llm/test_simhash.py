@@ -52,7 +52,8 @@ def test_one_row_of_each_group_stays(spark):
 
 
 @pytest.mark.parametrize(
-    ("most_bits", "segments", "bucket"), [(0, None, 3), (1, None, 3), (2, None, 999), (2, None, 3), (2, 4, 3), (3, 2, 3)]
+    ("most_bits", "segments", "bucket"),
+    [(0, None, 3), (1, None, 3), (2, None, 999), (2, None, 3), (2, 4, 3), (3, 2, 3)],
 )
 def test_every_close_pair_is_found_however_crowded_the_buckets(spark, monkeypatch, most_bits, segments, bucket):
     monkeypatch.setattr(simhash, "MOST_PER_BUCKET", bucket)

@@ -61,7 +61,8 @@ def test_odd_texts_are_clean_and_keep_their_columns(spark, model):
 
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1)]])
 def test_without_both_kinds_of_example_all_is_clean(spark, labels):
-    blank = toxicity.train_severity_model(documents(spark, [(1, "text")][: len(labels)]), documents(spark, labels, LABELS))
+    docs = documents(spark, [(doc_id, "text") for doc_id, _ in labels])
+    blank = toxicity.train_severity_model(docs, documents(spark, labels, LABELS))
     assert [tuple(row) for row in assessed(spark, blank, ["text"])] == [(0.0, 0, 0.0)]
 
 

@@ -45,7 +45,8 @@ def test_a_page_is_a_well_formed_record_and_a_revisit_has_no_body(spark, tmp_pat
     head = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: 9\r\n\r\n"
     assert response == (
         "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:1>\r\nWARC-Date: 1970-01-01T00:00:00Z\r\n"
-        f"WARC-Target-URI: http://a.example/\r\nWARC-Payload-Digest: sha256:{sha256('<p>é</p>'.encode()).hexdigest()}\r\n"
+        "WARC-Target-URI: http://a.example/\r\n"
+        f"WARC-Payload-Digest: sha256:{sha256('<p>é</p>'.encode()).hexdigest()}\r\n"
         f"Content-Type: application/http;msgtype=response\r\nContent-Length: {len(head) + 9}\r\n\r\n"
         f"{head}<p>é</p>\r\n\r\n"
     )

@@ -2,7 +2,7 @@
 
 Each quote level of a message is cut into passages, which are normalized and hashed. Joining quoted passages to the
 messages that first wrote them shows who answers whom. The conversation is then put in reply order, without its
-quotes. Only hashes take part in the linking, and no step gathers a conversation in one task.
+quotes. Only hashes take part in linking and ordering, and no step gathers a conversation in one task.
 """
 
 from __future__ import annotations
@@ -83,11 +83,10 @@ def _threads(parents: DataFrame, scratch: Scratch) -> DataFrame:
     return replies.drop("climbing")
 
 
-def _numbered(messages: DataFrame) -> DataFrame:
+def _numbered(places: DataFrame) -> DataFrame:
     """Add the ``position`` in the conversation. A long one spans several ranges, which are numbered side by side."""
-    ranged = messages.repartitionByRange("conv_id", *_READING_ORDER).withColumn("part", F.spark_partition_id())
-    ranged = checkpoint(ranged.dropDuplicates(["conv_id", *_READING_ORDER]))
-    ranged = ranged.withColumn("stretch", F.struct("conv_id", "part"))
+    stretch = F.struct("conv_id", F.spark_partition_id().alias("part"))
+    ranged = checkpoint(places.repartitionByRange("conv_id", *_READING_ORDER).withColumn("stretch", stretch))
     earlier = Window.partitionBy("stretch.conv_id").orderBy("stretch.part").rowsBetween(Window.unboundedPreceding, -1)
     before = ranged.groupBy("stretch").count().select("stretch", F.sum("count").over(earlier).alias("before")).dropna()
     within = F.row_number().over(Window.partitionBy("stretch").orderBy(*_READING_ORDER))
@@ -119,10 +118,10 @@ def format_conversations(turns: DataFrame, template: str = CHATML) -> DataFrame:
     )
     with Scratch(turns.sparkSession) as scratch:
         replies = _threads(_parents(scratch.keep(_passages(messages))), scratch)
-        linked = unquoted.distinct().join(replies, "message", "left").fillna({"depth": 0})
+        linked = messages.select("message").distinct().join(replies, "message", "left").fillna({"depth": 0})
         placed = linked.withColumns({"conv_id": F.col("message.conv_id"), "thread": F.coalesce("thread", "message")})
         numbered = _numbered(scratch.keep(placed))
-    return numbered.select(
+    return unquoted.dropDuplicates(["message"]).join(numbered, "message").select(
         "conv_id",
         "position",
         "message.turn",
@@ -134,3 +133,13 @@ def format_conversations(turns: DataFrame, template: str = CHATML) -> DataFrame:
         "text",
         F.format_string(template, "role", "text").alias("chat"),
     )
+
+
+def transcripts(formatted: DataFrame, most_messages: int = 256) -> DataFrame:
+    """Join the result of ``format_conversations`` into ``conv_id``, ``part``, ``n_messages`` and ``transcript``.
+
+    A conversation with more than ``most_messages`` goes on in further parts, which count from 0.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("position", "chat"))).getField("chat")
+    parts = formatted.groupBy("conv_id", F.expr(f"position div {most_messages} AS part"))
+    return parts.agg(F.count("*").alias("n_messages"), F.array_join(in_order, "").alias("transcript"))

@@ -99,11 +99,11 @@ def close_fingerprints(nodes: DataFrame, most_bits: int = 2, segments: int | Non
     """
     segments = segments or most_bits // 2 + 1
     radius, spare = divmod(most_bits, segments)
-    links = []
+    nodes, links = nodes.select("node", "fingerprint"), []
     # If the first spare + 1 segments all differ in more than the radius, one of the rest differs in less.
     for segment in range(segments if radius else spare + 1):
         bits = list(range(segment * BITS // segments, (segment + 1) * BITS // segments))
-        links.append(_links_by_segment(nodes.select("node", "fingerprint"), bits, radius - (segment > spare), most_bits))
+        links.append(_links_by_segment(nodes, bits, radius - (segment > spare), most_bits))
     return reduce(DataFrame.union, links)
 
 

@@ -78,13 +78,14 @@ def _page_header(captured_at: datetime) -> Column:
         "Content-Type": F.lit(HTTP_RESPONSE),
         "Content-Length": F.octet_length(http_head) + F.when(is_revisit, 0).otherwise(F.col("size")),
     }
-    lines = F.concat_ws("\r\n", F.lit(VERSION), *(F.concat(F.lit(f"{name}: "), value) for name, value in fields.items()))
-    return F.concat(lines, F.lit(BLANK_LINE), http_head).cast("binary")
+    lines = (F.concat(F.lit(f"{name}: "), value) for name, value in fields.items())
+    return F.concat(F.concat_ws("\r\n", F.lit(VERSION), *lines), F.lit(BLANK_LINE), http_head).cast("binary")
 
 
 def _write_payloads(payloads: DataFrame, repeated: DataFrame, path: str) -> None:
     """Store each distinct ``payload`` once. Only those whose digest may be among the ``repeated`` are shuffled."""
-    addressed, may_repeat = payloads.select(_sha256("payload").alias("digest"), "payload"), may_be_in(repeated, "digest")
+    addressed = payloads.select(_sha256("payload").alias("digest"), "payload")
+    may_repeat = may_be_in(repeated, "digest")
     distinct = addressed.where(~may_repeat).union(addressed.where(may_repeat).distinct())
     distinct.write.parquet(f"{path}/payloads", compression="zstd")
 
@@ -196,4 +197,5 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist(records)
 
     ship_with_tasks()
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(split, "header binary, payload binary")
+    files = spark.read.format("binaryFile").load(path).select("content")
+    return files.mapInArrow(split, "header binary, payload binary")
