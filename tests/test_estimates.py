@@ -70,7 +70,7 @@ def test_failure_predictions_beat_repeating_the_last_outcome(warehouse_over, lar
     baseline_error = mean((rates[after_failure] - failed) ** 2 for failed, after_failure in held_out.values())
 
     warehouse = warehouse_over(large_chain)
-    training.train_request_failure(warehouse, models.FAILURE_SPLIT)
+    training.train_request_failure(warehouse, SETTINGS, models.FAILURE_SPLIT)
     predictions = rows_of(warehouse.read("failure_predictions"))
     assert {(row["source_id"], row["seq"]): row["failed"] for row in predictions} == {
         key: known[0] for key, known in held_out.items()

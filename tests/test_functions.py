@@ -71,8 +71,8 @@ def test_only_one_whole_json_object_parses(spark):
 
 
 def test_a_bare_number_keeps_its_own_text(spark):
-    image = r'{"a":12345678.5, "b" : 1e2 ,"c":{"d":[2],"e":3},"f":"x\":4,","g":-0.50,"h":"%s","i":-0}' % ("\\n" * 50_000)
-    [parsed] = applied(spark, parse_object, [image])
+    image = r'{"a":12345678.5, "b" : 1e2 ,"c":{"d":[2],"e":3},"f":"x\":4,","g":-0.50,"h":"%s","i":-0}'
+    [parsed] = applied(spark, parse_object, [image % ("\\n" * 50_000)])
     assert [parsed[name] for name in "abcfgi"] == ["12345678.5", "1e2", '{"d":[2],"e":3}', 'x":4,', "-0.50", "-0"]
 
 

@@ -1,11 +1,18 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 from decimal import Decimal
 
-from tests.helpers import assert_same_rows, item, reply, sql_rows, table, till, values
-from tillwire.plans.inbound import receive_changes
+import pytest
+
+from tests.helpers import JSON, assert_same_rows, item, reply, sql_rows, table, till, values
+from tests.one_by_one import shared
+from tillwire.plans.inbound import receive_changes, retry_open_entries
+from tillwire.plans.receipts import deliver_receipts
 from tillwire.queries.common import SETTINGS, duckdb_sql
+from tillwire.queries.inbound import deliver_inbound_receipts
+from tillwire.sources.service import Reply, Service
 
 
 def test_receiving_the_same_replies_again_changes_nothing(warehouse_over, odd_chain):
@@ -70,3 +77,49 @@ def test_a_price_that_is_a_bare_number_is_judged_by_its_own_text(warehouse_over)
     receive_changes(warehouse, warehouse.read("service_replies"), SETTINGS)
     assert values(warehouse.read("products"), "pricesell") == [(Decimal("12345678.50"),)]
     assert values(warehouse.read("quarantined_items"), "chid", "reason") == [("1e2", "bad_value")]
+
+
+def test_a_retry_marks_only_the_entries_that_agree_in_change_table_and_key(warehouse_over):
+    saved = {"chid": "c1", "table_name": "APP.PRODUCTS", "key_name": "ID", "key_val": "tea", "status": 0, "attempts": 2}
+    others = [{}, {"status": 1}, {"key_val": "milk"}, {"key_name": "CODE"}, {"table_name": "APP.TAXES"}]
+    warehouse = warehouse_over(
+        inbox=[{**saved, "id": id, **other} for id, other in enumerate(others)],
+        service_replies=[reply(seq, "poll", None, item("c1", "tea", PACKSIZE=str(seq))) for seq in (1, 2, 2)],
+    )
+    retry_open_entries(warehouse, warehouse.read("service_replies"), SETTINGS)
+    assert values(warehouse.read("inbox"), "id", "status", "attempts") == [
+        *((id, 1, 3) for id in (0, 1)),
+        *((id, 0, 2) for id in (2, 3, 4)),
+    ]
+    assert values(warehouse.read("products"), "id", "packsize") == [("tea", 2)]
+    assert values(warehouse.read("unmatched_inbox_entries"), "id") == [(2,), (3,), (4,)]
+
+
+def test_a_sender_sees_each_receipt_in_order_until_it_is_delivered_across_restarts(warehouse_over, tmp_path):
+    polls = [reply(seq, "poll", None, item(f"c{seq}", "tea", TITLE="Tea")) for seq in (1, 2, 3)]
+    warehouse, journal = warehouse_over(tills=[till()], service_replies=polls), tmp_path / "sent"
+    receive_changes(warehouse, warehouse.read("service_replies"), SETTINGS, every_message=True)
+
+    def send(request):
+        with journal.open("a") as sent:
+            sent.write(json.loads(request.body)["SyncDataID"])
+        return None if 2 <= len(journal.read_text()) <= 4 else Reply(JSON, "{}")
+
+    for stop_after, so_far in [(3, "122"), (None, "1222"), (None, "122223"), (None, "122223")]:
+        deliver_receipts(warehouse.reopen(), Service(send), replace(SETTINGS, failure_limit=3), stop_after)
+        assert journal.read_text() == so_far
+
+
+@pytest.mark.parametrize("folder", ["chain", "odd_chain"])
+def test_recorded_polls_answer_the_receipts_as_they_would_one_by_one(spark, request, folder):
+    folder, expected = request.getfixturevalue(folder), []
+    polls, messages = (shared(folder, name, "seq") for name in ("polls", "messages"))
+    for named in (row["source_id"] for row in shared(folder, "named_tills")):
+        answers, streak = (poll["outcome"] != "error" for poll in polls if poll["source_id"] == named), 0
+        for seq in (message["seq"] for message in messages if message["source_id"] == named):
+            times_sent, delivered = 0, False
+            while not delivered and streak < 10:
+                times_sent, delivered = times_sent + 1, next(answers)
+                streak = 0 if delivered else streak + 1
+            expected.append({"source_id": named, "seq": seq, "times_sent": times_sent, "delivered": delivered})
+    assert_same_rows(deliver_inbound_receipts(spark, folder).select(*expected[0]), expected)

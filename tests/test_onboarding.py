@@ -10,14 +10,19 @@ from uuid import uuid4
 
 import pytest
 
-from tests.helpers import change, entry, till, values
-from tillwire.catalog import CASH_SESSIONS, RECEIPTS
+from tests.helpers import JSON, change, entry, item, result, till, values
+from tillwire.catalog import CASH_SESSIONS, PAYMENTS, RECEIPTS
 from tillwire.cli import main
 from tillwire.plans import onboarding
 from tillwire.plans.capture import capture_feed
 from tillwire.plans.export import store_requests
-from tillwire.queries.common import SETTINGS
+from tillwire.plans.purge import purge
+from tillwire.plans.refresh import refresh_tills
+from tillwire.plans.sync import run_session
+from tillwire.plans.write_back import write_back
+from tillwire.queries.common import CATALOG, SETTINGS
 from tillwire.settings import load_settings
+from tillwire.sources.service import Reply, Service
 from tillwire.sources.tables import Source
 from tillwire.sources.till_databases import TillDatabase
 from tillwire.sources.warehouse import Warehouse
@@ -55,6 +60,18 @@ ROWS = [
 ]
 
 
+def execute(spark, url: str, *statements: str) -> None:
+    connection = spark._jvm.java.sql.DriverManager.getConnection(url)
+    for statement in statements:
+        connection.createStatement().execute(statement)
+    connection.close()
+
+
+def logged(id: int, table: str, op: str, key: str) -> str:
+    columns = "ID, TABLENAME, OTYPE, TABLEKEY1IDNAME, TABLEKEY1IDVAL"
+    return f"INSERT INTO APP.SYNCDATAOUT ({columns}) VALUES ({id}, '{table}', '{op}', 'ID', '{key}')"
+
+
 @pytest.fixture
 def database(spark, tmp_path):
     """Make a till's database, some of its tables with other columns than usual, and return its address."""
@@ -62,11 +79,8 @@ def database(spark, tmp_path):
 
     def create(**layout: str) -> str:
         url = f"jdbc:derby:memory:{uuid4().hex}"
-        connection = spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true")
         tables = [f"CREATE TABLE APP.{name} ({columns})" for name, columns in (LAYOUT | layout).items()]
-        for statement in [*tables, *(f"INSERT INTO APP.{rows}" for rows in ROWS)]:
-            connection.createStatement().execute(statement)
-        connection.close()
+        execute(spark, f"{url};create=true", *tables, *(f"INSERT INTO APP.{rows}" for rows in ROWS))
         return url
 
     return create
@@ -118,6 +132,53 @@ def test_only_new_and_readable_tills_join_a_running_chain(warehouse_over, databa
     assert warehouse.version == version
 
 
+def test_over_two_days_sales_come_from_a_till_and_results_go_back_to_it(spark, database, tmp_path):
+    urls = [database(), database(PRODUCTS=f"ID {TEXT}, TITLE VARCHAR(3)")]
+    catalog = replace(CATALOG, inbound=replace(CATALOG.inbound, columns=("TITLE",)))
+    settings = replace(SETTINGS, catalog=catalog, till_databases=tuple(TillDatabase(*pair) for pair in enumerate(urls)))
+    warehouse = Warehouse(Source(spark, str(tmp_path)), f"{tmp_path}/warehouse", till_groups=2)
+    answers = [json.dumps(item("c2", "tea", TITLE="Green tea")), json.dumps(result("1"))]
+
+    def send(request):
+        return Reply(JSON, answers[request.phase != "poll" or request.repeat > 0], datetime(2024, 1, 1))
+
+    def at_till(table: str, *columns: str, till: int = 0) -> list[tuple]:
+        return values(spark.read.jdbc(urls[till], f"APP.{table}"), *columns)
+
+    execute(spark, urls[0], logged(42, PAYMENTS, "I", "p1"), "INSERT INTO APP.TAXLINES VALUES 'r1', 'r1'")
+    refresh_tills(warehouse, settings)
+    run_session(warehouse, Service(send), settings)
+    purge(warehouse, settings)
+
+    # The till goes on trading: it makes a sale and closes the cash session, which the copy has just purged.
+    execute(
+        spark,
+        urls[0],
+        "INSERT INTO APP.PAYMENTS VALUES ('p2', 2.5)",
+        "UPDATE APP.CLOSEDCASH SET DATEEND = '2024-03-01 20:00:00'",
+        logged(43, PAYMENTS, "I", "p2"),
+        logged(44, CASH_SESSIONS, "U", "m1").replace("'ID'", "'MONEY'"),
+    )
+    write_back(warehouse, settings)
+    assert at_till("PRODUCTS", "TITLE") == [("Green tea",)] and at_till("SYNCDATAIN", "ID", "CHID")[1] == (4, "c2")
+    assert at_till("SYNCDATAOUT", "ID") == [(43,), (44,)] and at_till("PAYMENTS", "ID") == [("p2",)]
+    assert at_till("RECEIPTS", "ID") == at_till("TAXLINES", "RECEIPT") == [] and at_till("CLOSEDCASH", "MONEY")
+    # The other till cannot hold the new title, so it is reported and nothing of its write remains.
+    assert values(warehouse.read("till_writes").where("error IS NOT NULL"), "source_id") == [(1,)]
+    assert at_till("SYNCDATAOUT", "STATUS", till=1) == [(None,), (None,)]
+
+    refresh_tills(warehouse, settings)
+    requests = values(warehouse.read("outbound_requests"), "id", "request")
+    sent = [json.loads(text)["SyncDataOutValues"] for _, text in requests]
+    assert sent[0] == {"ID": "p2", "TOTAL": "2.500"} and sent[1]["DATEEND"] == "2024-03-01 20:00:00.000"
+
+    execute(spark, urls[0], "UPDATE APP.PRODUCTS SET TITLE = 'Local tea'")
+    execute(spark, urls[1], f"ALTER TABLE APP.PRODUCTS ALTER TITLE SET DATA TYPE {TEXT}")
+    write_back(warehouse, settings)
+    assert [at_till("PRODUCTS", "TITLE", till=till) for till in (0, 1)] == [[("Local tea",)], [("Green tea",)]]
+    assert at_till("SYNCDATAOUT", "STATUS", "ATTEMPTSCOUNT", till=1) == [(1, 1), (1, 3)]
+
+
 def test_two_databases_cannot_claim_one_till():
     with pytest.raises(ValueError, match="till 1 more than once"):
         load_settings(overrides={"till_databases": [{"source_id": 1, "url": url} for url in ("jdbc:a", "jdbc:b")]})

@@ -4,9 +4,11 @@ from datetime import datetime
 
 import pytest
 
-from tests.helpers import assert_same_rows, entry, values
+from tests.helpers import assert_same_rows, entry, reply, table, values
 from tillwire.catalog import PAYMENTS, RECEIPTS, TICKETS, TICKET_LINES
 from tillwire.operators.retention import purge_plan
+from tillwire.plans.booking import book_replies
+from tillwire.plans.commands import run_commands
 from tillwire.plans.purge import due_anchors, plan_purge, purge, purged_datasets, save_plan
 from tillwire.queries.common import CATALOG, SETTINGS
 
@@ -74,3 +76,18 @@ def test_a_purge_that_lost_its_anchors_finishes_from_the_saved_plan(warehouse_ov
     assert restarted.paths("payments") == stopped.paths("payments")
     for name in purged_datasets(CATALOG):
         assert_same_rows(restarted.read(name), whole.read(name))
+
+
+@pytest.mark.parametrize(("keep_pending", "remaining"), [(False, [1, 3, 6]), (True, [1, 2, 3, 6])])
+def test_a_resumed_purge_spares_an_entry_that_a_reply_has_reopened(spark, two_sales, keep_pending, remaining):
+    purge(two_sales, SETTINGS, stop_after="payments")
+    book_replies(two_sales, table(spark, "service_replies", [reply(1, "apply", 1, {"error": "undone"})]))
+    purge(two_sales, SETTINGS, keep_pending=keep_pending)
+    assert [id for (id,) in values(two_sales.read("outbox").where("id <= 6"), "id")] == remaining
+    assert values(two_sales.read("receipts", till=1), "id") == [("r1",), ("r2",)]
+
+
+def test_any_command_finishes_an_interrupted_purge_first(two_sales):
+    purge(two_sales, SETTINGS, stop_after="payments")
+    run_commands(two_sales, SETTINGS, ["book"])
+    assert two_sales.progress("purge") is None and two_sales.read("outbox").count() == 5

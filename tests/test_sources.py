@@ -15,7 +15,7 @@ from tillwire.queries.tables import scan_till_tables
 from tillwire.reports.quality import profile_columns
 from tillwire.sources.scratch import Scratch, new_shared_path
 from tillwire.sources.tables import Source, scan_table, write_table
-from tillwire.sources.warehouse import Append, Replace, Upsert
+from tillwire.sources.warehouse import GONE, Append, Replace, Upsert
 
 
 def numbers(spark, *rows: tuple[int, str]):
@@ -119,6 +119,23 @@ def test_upserts_and_appends_read_the_same_after_compaction(spark, warehouse_ove
     assert len(warehouse.paths("outbox")) == 1 and warehouse.superseded_paths() == pieces
 
 
+def test_merging_new_pieces_keeps_removals_and_leaves_the_large_piece_alone(spark, warehouse_over):
+    warehouse, key = warehouse_over(), ["source_id"]
+    warehouse.commit(
+        Replace("words", numbers(spark, (1, "old"), (2, "old"), (3, "old"))),
+        Append("words", numbers(spark, (4, "added"))),
+        Append("words", numbers(spark, (5, "added"))),
+        Upsert("words", numbers(spark, (1, "first"), (2, "first")), key),
+        Upsert("words", numbers(spark, (1, "one"), (1, "of two")), key),
+        Upsert("words", numbers(spark, (2, None), (4, None)).withColumn(GONE, F.lit(True)), key),
+    )
+    base, *small = warehouse.paths("words")
+    for _ in range(2):
+        assert values(warehouse.read("words"), *key, "word") == [(1, "of two"), (1, "one"), (3, "old"), (5, "added")]
+        warehouse.merge_new_pieces(more_than=1)
+    assert (warehouse.version, warehouse.paths("words")[0], warehouse.superseded_paths()) == (2, base, small)
+
+
 def test_a_probe_thins_out_every_piece_before_upserts_are_merged(spark, warehouse_over):
     warehouse, key = warehouse_over(outbox=[entry(id) for id in range(50)]), ["source_id", "id"]
     for status, ids in enumerate([(1, 2, 3), (2, 4)]):

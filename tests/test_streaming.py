@@ -16,9 +16,11 @@ from tests.helpers import (
     reply,
     result,
     rows_of,
+    rows_read,
     session_conf,
     till,
     values,
+    write_tables,
 )
 from tests.one_by_one import assert_ids_follow_the_outbox, shared
 from tillwire.catalog import PAYMENTS, RECEIPTS
@@ -26,6 +28,7 @@ from tillwire.queries import streams
 from tillwire.queries.common import SETTINGS
 from tillwire.schemas import ROW_KEY
 from tillwire.settings import Settings
+from tillwire.sources.tables import Source
 from tillwire.sources.warehouse import Warehouse
 from tillwire.streaming.copies import merge_nearby_copies
 from tillwire.streaming.follow import STREAMS
@@ -145,3 +148,32 @@ def test_a_task_merges_its_copies_and_keeps_rows_that_only_look_alike(spark):
     )
     with session_conf(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
         assert_same_rows(merge_nearby_copies(rows), rows_of(rows.distinct()) * 3)
+
+
+@pytest.mark.parametrize("stream", ["outbound", "delivery_state", "inbound", "apply_lag"])
+def test_a_batch_from_one_till_reads_no_more_in_a_chain_ten_times_the_size(spark, tmp_path_factory, stream):
+    def events(source_id: int, seqs: range) -> list[dict]:
+        if stream == "outbound":
+            return [change(seq, RECEIPTS, "U", {"ID": f"r{seq % 40}"}, source_id=source_id) for seq in seqs]
+        if stream == "inbound":
+            return [reply(n, "poll", None, item(f"c{n}", f"p{n % 40}", TITLE="T"), source_id=source_id) for n in seqs]
+        return [reply(seq, "store", seq % 40, result("0"), source_id=source_id) for seq in seqs]
+
+    def cost(tills: int) -> int:
+        keys = [(source_id, n) for source_id in range(tills) for n in range(40)]
+        folder = write_tables(
+            tmp_path_factory.mktemp("source"),
+            tills=[till(source_id) for source_id in range(tills)],
+            outbox=[entry(n, source_id=source_id) for source_id, n in keys],
+            products=[{"source_id": source_id, "id": f"p{n}", "is_current": True} for source_id, n in keys],
+        )
+        # As in a large chain, row groups and folders grow in number and not in size.
+        receipts = arrow_table("receipts", [{"source_id": source_id, "id": f"r{n}"} for source_id, n in keys])
+        pq.write_table(receipts, f"{folder}/receipts.parquet", row_group_size=40)
+        warehouse = Warehouse(Source(spark, folder), str(tmp_path_factory.mktemp("warehouse")), till_groups=tills)
+        landing = Landing(tmp_path_factory.mktemp("landing"), stream, warehouse)
+        landing.run(*(event for source_id in range(tills) for event in events(source_id, range(0, 80, 2))))
+        with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
+            return rows_read(spark, tmp_path_factory.mktemp("log"), lambda: landing.run(*events(1, range(41, 44))))
+
+    assert 0 < cost(tills=20) < 1.5 * cost(tills=2)

@@ -4,11 +4,25 @@ import json
 import os
 from dataclasses import replace
 from random import Random
+from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
 
-from tests.helpers import JSON, assert_same_rows, entry, item, reply, result, rows_of, till, values, write_tables
+from tests.helpers import (
+    JSON,
+    assert_same_rows,
+    change,
+    entry,
+    item,
+    reply,
+    result,
+    rows_of,
+    session_conf,
+    till,
+    values,
+    write_tables,
+)
 from tests.one_by_one import Tills
 from tillwire.plans import sync
 from tillwire.plans.booking import book_replies
@@ -16,6 +30,8 @@ from tillwire.plans.commands import run_commands
 from tillwire.queries import delivery
 from tillwire.queries.common import SETTINGS
 from tillwire.sources.service import Reply, Service
+from tillwire.sources.tables import Source
+from tillwire.sources.warehouse import Warehouse
 
 LOG_COLUMNS = ["source_id", "phase", "request_no", "entry_id", "reply_seq", "ok", "streak"]
 
@@ -122,7 +138,7 @@ def test_a_task_that_dies_midway_resends_in_order_and_is_booked_once(warehouse_o
     assert values(warehouse.read("outbox"), "status", "attempts") == [(1, 1)] * 3
 
 
-def test_without_an_address_live_delivery_only_lists_the_requests(spark, odd_chain):
+def test_a_dry_run_lists_the_waiting_requests(spark, odd_chain):
     tills = Tills(odd_chain, 500, 10)
     expected = [(named, "poll", 1, None) for named in tills.named] + [
         (named, phase, number, row["id"])
@@ -130,10 +146,63 @@ def test_without_an_address_live_delivery_only_lists_the_requests(spark, odd_cha
         for phase in ("store", "apply")
         for number, row in enumerate(tills.queue(named, phase), start=1)
     ]
-    listed = rows_of(delivery.deliver_to_live_service(spark, odd_chain))
+    listed = rows_of(delivery.waiting_requests(spark, odd_chain))
     requests = [(row["source_id"], row["phase"], row["request_no"], row["entry_id"]) for row in listed]
     assert sorted(requests) == sorted(expected)
-    assert {row["outcome"] for row in listed} == {"not_sent"}
+
+
+def test_without_an_address_live_delivery_is_answered_by_the_recordings(spark, odd_chain):
+    sent = delivery.deliver_to_live_service(spark, odd_chain).where("answered_by = 'recording'")
+    outcomes = sent.selectExpr("source_id", "phase", "request_no", "entry_id", "outcome = 'succeeded' AS ok")
+    assert_same_rows(outcomes, only(Tills(odd_chain, 500, 10).run_session(), outcomes.columns))
+
+
+def test_live_delivery_outlasts_a_timeout_and_a_lost_task_and_goes_on_next_time(spark, tmp_path, monkeypatch):
+    folder, journal = write_tables(tmp_path, tills=[till()], outbox=[entry(id) for id in (1, 2, 3)]), tmp_path / "sent"
+
+    class Connection:
+        """Stands in for the network: entry 1 times out once, and the task dies when it first sends entry 2."""
+
+        def __init__(self, host, timeout):
+            assert host == "service.invalid"
+
+        def request(self, method, path, body, headers):
+            with journal.open("a") as sent:
+                sent.write(json.loads(body).get("SyncDataOut", {}).get("ID", ""))
+
+        def getresponse(self):
+            if journal.read_text() == "1":
+                raise TimeoutError
+            if journal.read_text() == "112":
+                os._exit(1)
+            return SimpleNamespace(read=lambda: b'{"resultItem":{"STATE":"1"}}', getheader=lambda name: JSON)
+
+        def close(self):
+            pass
+
+    monkeypatch.setattr("tillwire.sources.service.HTTPSConnection", Connection)
+    monkeypatch.setattr(delivery, "SETTINGS", replace(SETTINGS, request_budget=3))
+    with session_conf(spark, {delivery.SERVICE_URL_SETTING: "https://service.invalid"}):
+        with pytest.raises(ValueError, match=delivery.WAREHOUSE_SETTING):
+            delivery.deliver_to_live_service(spark, folder)
+        with session_conf(spark, {delivery.WAREHOUSE_SETTING: f"{tmp_path}/warehouse"}):
+            first = delivery.deliver_to_live_service(spark, folder).where("phase = 'store'")
+            write_tables(tmp_path, tills=[till()], change_feed=[change(1, "APP.RECEIPTS", "I", {"ID": "r2"})])
+            run_commands(Warehouse(Source(spark, folder), f"{tmp_path}/warehouse"), SETTINGS, ["capture"])
+            second = delivery.deliver_to_live_service(spark, folder).where("phase = 'store'")
+    assert journal.read_text() == "112" + "123" + "4"
+    assert values(first, "entry_id", "outcome", "answered_by") == [(id, "succeeded", "service") for id in (1, 2, 3)]
+    assert values(second, "entry_id", "outcome") == [(4, "succeeded")]
+
+
+def test_a_later_session_writes_only_the_entries_that_it_changes(spark, warehouse_over):
+    replies = [reply(id, "store", id, result("1")) for id in range(50)]
+    warehouse = warehouse_over(tills=[till()], outbox=[entry(id) for id in range(50)], service_replies=replies)
+    settings = replace(SETTINGS, request_budget=2)
+    for _ in range(2):
+        sync.run_session(warehouse, sync.configured_service(warehouse, settings), settings)
+    assert [spark.read.parquet(path).count() for path in warehouse.paths("outbox")] == [50, 2]
+    assert values(warehouse.read("outbox").where("status = 1"), "id") == [(0,), (1,), (2,), (3,)]
 
 
 def test_catching_up_counts_the_sessions_that_running_them_takes(spark, chain):

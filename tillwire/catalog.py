@@ -113,6 +113,11 @@ class Catalog:
         """The untracked tables that are purged along with tracked rows."""
         return list(dict.fromkeys(link.dataset for spec in self.tables for link in spec.children))
 
+    @property
+    def business_datasets(self) -> list[str]:
+        """The tracked datasets and their children."""
+        return [*self.datasets, *self.child_datasets]
+
     def key_columns(self, dataset: str) -> list[str]:
         """The columns by which the rows of a tracked or child dataset are addressed within a till."""
         for spec in self.tables_in(dataset):

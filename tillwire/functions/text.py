@@ -58,22 +58,22 @@ def from_text(text: Column, data_type: T.DataType) -> Column:
             return text.try_cast(data_type)
 
 
-def format_time(moment: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss.SSS``, finer digits cut off.
+def format_time(moment: Column, digits: int = 3) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` and a fraction of so many ``digits``, finer ones cut off.
 
     ``date_format`` would pass through the session's zone and shift times that fall into a summer time gap.
     """
     text = moment.cast("string")
-    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 3), 3, "0"))
+    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, digits), digits, "0"))
 
 
-def to_text(value: Column, data_type: T.DataType) -> Column:
+def to_text(value: Column, data_type: T.DataType, time_digits: int = 3) -> Column:
     """Write a column's value as the text that the service expects; null stays null."""
     match data_type:
         case T.StringType():
             return value
         case T.TimestampNTZType() | T.TimestampType():
-            return format_time(value)
+            return format_time(value, time_digits)
         case T.BinaryType():
             return F.lower(F.hex(value))
         case _:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 from collections.abc import Iterable, Iterator
 from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from dataclasses import replace
@@ -23,9 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillwire.operators.replies import stop_reason
-from tillwire.operators.skew import first_rows
+from tillwire.operators.replies import reply_outcomes, stop_reason
+from tillwire.operators.skew import earlier, first_rows, number_rows, running
 from tillwire.session import ship_with_tasks, shuffle_tasks
+from tillwire.sources.scratch import checkpoint
 from tillwire.sources.service import Reply, Request, Service
 
 REQUEST_LOG = """
@@ -38,7 +40,9 @@ _TIME = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-
 _LOG_BATCH_ROWS = 2000
 
 
-def deliver_requests(requests: DataFrame, phase: str, service: Service, budget: int, failure_limit: int) -> DataFrame:
+def deliver_requests(
+    requests: DataFrame, phase: str, service: Service, budget: int | None, failure_limit: int
+) -> DataFrame:
     """Send each till's requests in ``id`` order and log every attempt, as ``REQUEST_LOG``.
 
     A request is repeated until a reply takes it off the queue. A till stops when its queue is empty,
@@ -49,11 +53,15 @@ def deliver_requests(requests: DataFrame, phase: str, service: Service, budget:
 
     Args:
         requests: ``source_id``, ``id`` (null for a poll) and ``request``; at most ``budget`` per till.
+            To go on with a phase, add the attempts that the till has ``made`` in it and its ``streak`` of failures.
+        budget: without one, queues of any length stream through, so a task sends for one till at a time.
     """
     spark = requests.sparkSession
     if service.live and spark.sparkContext.getConf().get("spark.speculation", "false").lower() == "true":
         raise ValueError("turn spark.speculation off: two copies of a task would send a till's requests at once")
-    queues = requests.select("source_id", "id", "request")
+    queues = requests.select("source_id", "id", "request", *sorted({"made", "streak"} & set(requests.columns)))
+    if budget is None:
+        service, budget = replace(service, connections=1), sys.maxsize
     if service.prepare:
         queues = service.prepare(queues, phase, budget if phase == "poll" else min(budget, failure_limit))
     # Only the sender travels to the tasks; ``prepare`` may hold a DataFrame.
@@ -61,7 +69,8 @@ def deliver_requests(requests: DataFrame, phase: str, service: Service, budget:
 
     def send_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        tills = (list(queue) for _, queue in groupby(rows, itemgetter("source_id")))
+        tills = (queue for _, queue in groupby(rows, itemgetter("source_id")))
+        tills = map(list, tills) if sender.connections > 1 else tills
         logs = (_work_off(queue, phase, sender, budget, failure_limit) for queue in tills)
         for lines in batched(_side_by_side(logs, sender.connections), _LOG_BATCH_ROWS):
             yield pa.record_batch(list(zip(*lines, strict=True)), schema=schema)
@@ -90,8 +99,10 @@ def _side_by_side(logs: Iterable[Iterator[tuple]], width: int) -> Iterator[tuple
 
 def _work_off(queue: Iterable[dict], phase: str, service: Service, budget: int, failure_limit: int) -> Iterator[tuple]:
     """Send one till's queue, yielding a line of the request log per attempt."""
-    made = streak = 0
+    made = streak = None
     for head in queue:
+        if made is None:
+            made, streak = head.get("made", 0), head.get("streak", 0)
         till, entry_id, text = head["source_id"], head["id"], head["request"]
         for repeat in count():
             reply = service.send(Request(till, phase, entry_id, text, repeat, head.get("context"))) or Reply()
@@ -113,8 +124,8 @@ def read_reply(phase: str, reply: Reply) -> tuple[bool, bool]:
     body = _answer(reply)
     if body is None:
         return False, False
-    if phase == "poll":
-        return True, body.get("item") is None
+    if phase in ("poll", "receipt"):
+        return True, phase == "receipt" or body.get("item") is None
     result = body.get("resultItem") or {}
     state, date = str(result.get("STATE")), result.get("APPLIED_DATE")
     digits = _INTEGER.fullmatch(state)
@@ -150,7 +161,7 @@ def recorded_service(replies: DataFrame) -> Service:
     """A stand-in that plays back recorded replies, for rehearsals and for studying past sessions.
 
     The n-th request for an entry gets the n-th reply recorded for that till, entry and phase, and the
-    n-th poll the till's n-th poll reply. When they run out, no reply comes.
+    n-th poll or receipt the till's n-th poll reply. When they run out, no reply comes.
     """
     return Service(_play_back, partial(_attach_recordings, replies), live=False)
 
@@ -162,10 +173,18 @@ def _play_back(request: Request) -> Reply | None:
 
 def _attach_recordings(replies: DataFrame, requests: DataFrame, phase: str, depth: int) -> DataFrame:
     """Give each request the first ``depth`` replies recorded for it, which is all that it can use."""
-    key = ["source_id"] if phase == "poll" else ["source_id", "id"]
     fields = ["seq", "content_type", "body", "replied_at"]
-    recorded = replies.where(F.col("phase") == phase).withColumnRenamed("entry_id", "id")
-    usable = first_rows(recorded.select(*key, *fields).distinct(), key, "seq", depth, "place")
+    if phase == "receipt":
+        # Each success delivers one receipt, so the successes before a reply tell whose turn it is.
+        key, polls = ["source_id", "turn"], reply_outcomes(replies.where("phase = 'poll'"), *fields[1:], "ok")
+        counted = running(checkpoint(polls), ["source_id"], ["seq"], successes=earlier(F.sum, F.col("ok").cast("int")))
+        recorded = counted.selectExpr("source_id", "successes + 1 AS turn", *fields)
+        requests = number_rows(requests, ["source_id"], ["id"], "turn")
+    else:
+        key = ["source_id"] if phase == "poll" else ["source_id", "id"]
+        own = replies.where(F.col("phase") == phase).withColumnRenamed("entry_id", "id")
+        recorded = own.select(*key, *fields).distinct()
+    usable = first_rows(recorded, key, "seq", depth, "place")
     recordings = usable.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("context"))
     return requests.join(recordings, key, "left")
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tillwire.catalog import InboundTarget
 from tillwire.functions.clock import moment
 from tillwire.functions.json_text import quote_numbers
-from tillwire.functions.states import APPLIED, FAILED
+from tillwire.functions.states import APPLIED, FAILED, is_pending
 from tillwire.functions.structs import named, with_costly
 from tillwire.functions.text import from_text, parse_time
 from tillwire.operators.capture import last_issued_ids
@@ -21,10 +21,12 @@ from tillwire.operators.joins import salted_join, spread_join
 from tillwire.operators.replies import parse_replies
 from tillwire.operators.requests import receipt
 from tillwire.operators.skew import hash_block, number_rows
-from tillwire.schemas import EVENT_KEY, INBOX_COLUMNS, MESSAGE_HEADER
+from tillwire.schemas import ENTRY_STATE, EVENT_KEY, INBOX_COLUMNS, MESSAGE_HEADER
 from tillwire.sources.scratch import checkpoint
 
 CHANGE_KEY = ["source_id", "chid"]
+# What a message and a saved inbox entry must agree in for the one to mark the other.
+MATCH_KEY = [*CHANGE_KEY, "table_name", "key_name", "key_val"]
 
 # The layout of a poll reply that carries a change.
 _POLL_BODY = """
@@ -119,7 +121,7 @@ def register_inbox(inbox: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def mark_inbox_applied(entries: DataFrame, now: datetime) -> DataFrame:
-    """Book one attempt on each new entry: applied, or failed with its message's ``reason``."""
+    """Book one attempt on each entry: applied, or failed with its message's ``reason``."""
     applied = F.isnull("reason")
     return entries.withColumns(
         {
@@ -132,6 +134,25 @@ def mark_inbox_applied(entries: DataFrame, now: datetime) -> DataFrame:
     )
 
 
+def messages_to_retry(inbox: DataFrame, messages: DataFrame) -> DataFrame:
+    """For the saved entries that are not applied, the last of the screened ``messages`` that matches each, once."""
+    rest = [name for name in messages.columns if name not in MATCH_KEY]
+    last = messages.groupBy(*MATCH_KEY).agg(F.max_by(F.struct(*rest), "seq").alias("_message"))
+    wanted = inbox.where(is_pending()).select(*MATCH_KEY).distinct()
+    return last.join(wanted, MATCH_KEY, "left_semi").select(*MATCH_KEY, "_message.*")
+
+
+def mark_saved_entries(inbox: DataFrame, messages: DataFrame, now: datetime) -> DataFrame:
+    """The inbox with an attempt booked on every entry that a message matches, and that one's ``message_seq``.
+
+    There must be at most one message per ``MATCH_KEY``.
+    """
+    outcomes = messages.selectExpr(*MATCH_KEY, "seq AS message_seq", "reason")
+    matched = salted_join(inbox, outcomes, MATCH_KEY, "id", "left").withColumn("_before", F.struct(*ENTRY_STATE))
+    state = {name: F.expr(f"if(message_seq IS NULL, _before.{name}, {name})") for name in ENTRY_STATE}
+    return mark_inbox_applied(matched, now).withColumns(state).select(*inbox.columns, "message_seq")
+
+
 def live_rows(rows: DataFrame, target: InboundTarget) -> DataFrame:
     """The target's current rows, without any earlier snapshot that is stored beside them."""
     return rows.where(F.col(target.current_flag)).drop(target.current_flag) if target.current_flag else rows

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwire.operators.sizing import broadcast_threshold, fits_broadcast, hot_keys, key_hash
@@ -17,6 +17,8 @@ from tillwire.session import shuffle_tasks
 
 # One 64-bit hash as a row of a broadcast.
 _BYTES_PER_HASH = 16
+# The most tills that a filter lists. A batch from more than these touches about every folder anyway.
+_MOST_LISTED_TILLS = 2000
 
 
 def spread_join(
@@ -58,21 +60,50 @@ def salted_join(
 class Probe:
     """A batch whose keys are about to be looked up in much larger tables. It must be cheap to read again.
 
-    Spark cannot broadcast the side that an outer or anti join preserves, so even a small batch would shuffle each
-    table whole. If the hashes of the batch's keys fit a broadcast, by count, the tables are thinned out while they
-    are scanned. Otherwise they stay whole and the join shuffles them.
+    Spark cannot broadcast the side that an outer or anti join preserves, so even a small batch would read and shuffle
+    each table whole. Here the batch's tills and the range of each other key become filters of the scan, which skips
+    folders, row groups and pages by them. What remains is thinned out by the hashes of the batch's keys, if these fit
+    a broadcast by count. ``keys`` begin with ``source_id``.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self._rows, self._keys = rows, keys
 
+    @cached_property
+    def _tills(self) -> list[Row] | None:
+        """Per till, its ``size`` and the lowest and highest value of each other key; None if they are too many."""
+        ranges = (F.array_compact(F.array(F.min(key), F.max(key))).alias(key) for key in self._keys[1:])
+        tills = self._rows.groupBy("source_id").agg(F.count("*").alias("size"), *ranges).head(_MOST_LISTED_TILLS + 1)
+        return tills if len(tills) <= _MOST_LISTED_TILLS else None
+
     @cached_property
     def _is_small(self) -> bool:
-        return self._rows.count() * _BYTES_PER_HASH <= broadcast_threshold(self._rows)
+        size = self._rows.count() if self._tills is None else sum(till.size for till in self._tills)
+        return size * _BYTES_PER_HASH <= broadcast_threshold(self._rows)
+
+    def of_its_tills(self, table: DataFrame) -> DataFrame:
+        """The rows of ``table`` that belong to the batch's tills, and perhaps others."""
+        if fits_broadcast(table) or self._tills is None:
+            return table
+        tills = {till.source_id for till in self._tills} - {None}
+        if groups := "till_group" in table.columns and table.schema["till_group"].metadata.get("groups"):
+            table = table.where(_listed("till_group", {till % groups for till in tills}))
+        return table.where(_listed("source_id", tills))
 
     def narrow(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` whose keys occur in the batch, and perhaps others."""
-        if broadcast_threshold(table) < 0 or fits_broadcast(table) or not self._is_small:
+        if fits_broadcast(table):
             return table
+        pruned = self.of_its_tills(table)
+        for key in self._keys[1:]:
+            ends = [end for till in self._tills or () for end in till[key]]
+            if ends and table.schema[key].dataType == self._rows.schema[key].dataType:
+                pruned = pruned.where(F.col(key).between(min(ends), max(ends)))
+        if not self._is_small:
+            return pruned
         hashes = self._rows.select(key_hash(self._keys, table).alias("_hash"))
-        return table.join(F.broadcast(hashes), F.xxhash64(*self._keys) == F.col("_hash"), "left_semi")
+        return pruned.join(F.broadcast(hashes), F.xxhash64(*self._keys) == F.col("_hash"), "left_semi")
+
+
+def _listed(column: str, numbers: set[int]) -> str:
+    return f"{column} IN ({', '.join(map(str, sorted(numbers)))})" if numbers else "false"

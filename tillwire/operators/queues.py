@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwire.catalog import Catalog
-from tillwire.functions.states import is_unapplied, is_unsent
+from tillwire.functions.states import is_pending, is_unapplied, is_unsent
 from tillwire.operators.feed import OPS
-from tillwire.operators.joins import spread_join
+from tillwire.operators.joins import salted_join, spread_join
 from tillwire.operators.rows import Tables, current_keys, naming_entries, with_row_key
 from tillwire.operators.skew import first_rows, number_block, number_rows
 from tillwire.schemas import ENTRY_KEY, ROW_KEY
@@ -39,6 +39,18 @@ def deliverable_prefix(outbox: DataFrame, tables: Tables, catalog: Catalog) -> D
     return number_rows(reachable, ["source_id"], ["id"], "position").select(*ENTRY_KEY, "position", "blocker_id")
 
 
+def jamming_entries(outbox: DataFrame, catalog: Catalog, failure_limit: int) -> DataFrame:
+    """The pending entries that are stuck, with ``failure_limit`` attempts or more, and the later ones for their rows.
+
+    Those must not overtake. ``stuck_id`` is the first stuck entry of the row, or the entry itself if it names none.
+    """
+    pending, is_stuck = with_row_key(outbox.where(is_pending()), catalog), F.col("attempts") >= failure_limit
+    first = checkpoint(pending.where(is_stuck).groupBy(*ROW_KEY).agg(F.min("id").alias("first_stuck")))
+    stuck_id = F.when(F.col("first_stuck") <= F.col("id"), F.col("first_stuck")).when(is_stuck, F.col("id"))
+    marked = salted_join(pending, first, ROW_KEY, "id", "left").select(*outbox.columns, stuck_id.alias("stuck_id"))
+    return marked.where("stuck_id IS NOT NULL")
+
+
 def compact_unsent(outbox: DataFrame, catalog: Catalog) -> DataFrame:
     """The one change, ``net_op``, that each row's unsent entries amount to.
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwire.catalog import Catalog
 from tillwire.functions.keys import entry_key2, stored_key
@@ -36,16 +37,29 @@ def current_keys(tables: Tables, catalog: Catalog) -> DataFrame:
     return union_all(keyed_rows(tables, catalog, dataset) for dataset in catalog.datasets)
 
 
-def narrow_tables(tables: Tables, catalog: Catalog, keyed: DataFrame) -> Tables:
-    """The tracked tables, thinned out to about the rows that ``keyed`` names if those are few."""
+def stored_keys(keyed: DataFrame, catalog: Catalog, dataset: str, schema: StructType) -> DataFrame:
+    """Those of the row keys that lead into a tracked or child ``dataset``, as its own key columns and their types."""
+    owners = catalog.tables_in(dataset) or [s for s in catalog.tables for link in s.children if link.dataset == dataset]
+    parts = ("table_name", "key1") if dataset in catalog.datasets and owners[0].as_images else ("key1", "key2")
+    names = dict(zip(parts, catalog.key_columns(dataset), strict=False))
+    columns = (F.col(part).try_cast(schema[name].dataType).alias(name) for part, name in names.items())
+    return keyed.where(F.col("table_name").isin([spec.name for spec in owners])).select("source_id", *columns)
+
+
+def read_narrowed(read: Callable[..., DataFrame], catalog: Catalog, keyed: DataFrame) -> Tables:
+    """The tracked tables, thinned out to about the rows that ``keyed`` names, by ``read(dataset, only=filter)``."""
     probe = Probe(keyed, ROW_KEY)
 
-    def narrowed(dataset: str) -> DataFrame:
+    def narrowed(dataset: str, table: DataFrame) -> DataFrame:
         key = stored_key(catalog.tables_in(dataset)[0])
-        added = [name for name in key if name not in tables[dataset].columns]
-        return probe.narrow(tables[dataset].withColumns(key)).drop(*added)
+        return probe.narrow(table.withColumns(key)).drop(*(name for name in key if name not in table.columns))
 
-    return {dataset: narrowed(dataset) for dataset in catalog.datasets}
+    return {dataset: read(dataset, only=partial(narrowed, dataset)) for dataset in catalog.datasets}
+
+
+def narrow_tables(tables: Tables, catalog: Catalog, keyed: DataFrame) -> Tables:
+    """``read_narrowed`` for tables that are open already."""
+    return read_narrowed(lambda dataset, only: only(tables[dataset]), catalog, keyed)
 
 
 def with_row_key(entries: DataFrame, catalog: Catalog) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwire.operators.joins import Probe, salted_join
 from tillwire.operators.replies import classify_acks, merge_acks
 from tillwire.plans.ledgers import booked_acks, record_acks, unused_replies
-from tillwire.schemas import ENTRY_KEY, EVENT_KEY
+from tillwire.schemas import ENTRY_KEY
 from tillwire.sources.scratch import Scratch
 from tillwire.sources.warehouse import Replace, Upsert, Warehouse
 
@@ -35,6 +35,7 @@ def book_replies(warehouse: Warehouse, replies: DataFrame, rewrite: bool = True)
         if rewrite:
             writes = [Replace("outbox", merge_acks(warehouse.read("outbox"), acks, booked_before), by_till=True)]
         else:
+            concerned = scratch.keep(concerned)
             changed = merge_acks(concerned, acks, booked_before, changed_only=True)
             writes = [*warehouse.adopt("outbox", by_till=True), Upsert("outbox", changed, ENTRY_KEY)]
         warehouse.commit(*writes, *record_acks(_with_reason(acks, concerned, scratch)))

@@ -12,24 +12,20 @@ from pyspark.sql import functions as F
 from tillwire.catalog import Catalog, ParentLink
 from tillwire.operators import capture
 from tillwire.operators.feed import is_echo, is_tracked, screen_changes
-from tillwire.plans.ledgers import unhandled
+from tillwire.operators.joins import Probe
+from tillwire.plans.ledgers import last_ids, record_ids, unhandled
+from tillwire.plans.rereading import reread_rows, saved_copies, update_copies
 from tillwire.schemas import ENTRY_HEADER, EVENT_KEY, OUTBOX_COLUMNS
 from tillwire.settings import Settings
 from tillwire.sources.scratch import Scratch, checkpoint
-from tillwire.sources.warehouse import Append, Replace, Warehouse, Write
-
-
-def last_ids(warehouse: Warehouse) -> DataFrame:
-    """Each till's last issued outbox id. Every job that adds or removes entries saves it."""
-    known = warehouse.saved("last_ids")
-    return capture.last_issued_ids(warehouse.read("outbox")) if known is None else known
+from tillwire.sources.warehouse import Append, Warehouse, Write
 
 
 def _append_entries(warehouse: Warehouse, entries: DataFrame) -> list[Write]:
     return [
         *warehouse.adopt("outbox", by_till=True),
         Append("outbox", entries.select(*OUTBOX_COLUMNS)),
-        Replace("last_ids", capture.last_issued_ids(entries, last_ids(warehouse))),
+        record_ids(warehouse, entries),
     ]
 
 
@@ -38,10 +34,10 @@ def prepare_capture(
 ) -> tuple[DataFrame, list[Write]]:
     """The entries for the changes in ``feed`` that are new, and the writes that record them.
 
-    Unsound changes to tracked tables are quarantined with their images and a ``reason``.
+    Unsound changes to tracked tables are quarantined with their images and a ``reason``. Where a purge or staging has
+    saved a business table, the rows that the entries name are read from the source again, in the same commit.
     """
-    ledgers = warehouse.saved("captured_changes"), warehouse.saved("quarantined_changes")
-    arrived = unhandled(feed.where(is_tracked(catalog)), *ledgers)
+    arrived = unhandled(feed.where(is_tracked(catalog)), warehouse, "captured_changes", "quarantined_changes")
     screened = screen_changes(arrived, catalog).withColumnRenamed("fault", "reason")
     unsound = F.isnotnull("reason")
     narrowed = (
@@ -51,11 +47,14 @@ def prepare_capture(
     )
     fresh = scratch.keep(narrowed.distinct())
     changes = capture.with_entry_header(fresh.where(~unsound), catalog, F.col("changed_at"))
-    entries = scratch.keep(capture.issue_entries(changes.select(*EVENT_KEY, *ENTRY_HEADER), last_ids(warehouse)))
+    issued = last_ids(warehouse, only=Probe(fresh, EVENT_KEY).of_its_tills)
+    entries = scratch.keep(capture.issue_entries(changes.select(*EVENT_KEY, *ENTRY_HEADER), issued))
+    originals = warehouse.source.read_all(saved_copies(warehouse, catalog))
     return entries, [
         *_append_entries(warehouse, entries),
-        Append("captured_changes", entries.select(*EVENT_KEY, "id")),
-        Append("quarantined_changes", fresh.where(unsound).select(*feed.columns, "reason")),
+        *update_copies(warehouse, reread_rows(entries, originals, catalog, scratch), catalog),
+        Append("captured_changes", entries.select(*EVENT_KEY, "id"), by_till=True),
+        Append("quarantined_changes", fresh.where(unsound).select(*feed.columns, "reason"), by_till=True),
     ]
 
 

@@ -10,7 +10,22 @@ from pyspark.sql import functions as F
 
 from tillwire.functions.clock import moment
 from tillwire.operators.rows import union_all
-from tillwire.plans import booking, capture, export, inbound, onboarding, purge, replica, staging, sync, training
+from tillwire.plans import (
+    booking,
+    capture,
+    export,
+    inbound,
+    onboarding,
+    parking,
+    purge,
+    receipts,
+    refresh,
+    replica,
+    staging,
+    sync,
+    training,
+    write_back,
+)
 from tillwire.settings import Settings
 from tillwire.sources.warehouse import Append, Replace, Warehouse
 
@@ -41,12 +56,23 @@ def _backfill(warehouse: Warehouse, settings: Settings) -> None:
 
 def _book(warehouse: Warehouse, settings: Settings) -> None:
     """Book the recorded store and apply replies into the outbox."""
-    booking.book_replies(warehouse, warehouse.read("service_replies"))
+    if warehouse.source.has("service_replies"):
+        booking.book_replies(warehouse, warehouse.read("service_replies"))
 
 
 def _receive(warehouse: Warehouse, settings: Settings) -> None:
     """Apply head office's changes from the recorded poll replies."""
-    inbound.receive_changes(warehouse, warehouse.read("service_replies"), settings)
+    inbound.receive_changes(warehouse, warehouse.read("service_replies"), settings, every_message=True)
+
+
+def _retry_inbox(warehouse: Warehouse, settings: Settings) -> None:
+    """Apply again the changes that the inbox shows as unapplied or failed."""
+    inbound.retry_open_entries(warehouse, sync.known_replies(warehouse, settings), settings)
+
+
+def _send_receipts(warehouse: Warehouse, settings: Settings) -> None:
+    """Tell head office what became of each change that a till has received."""
+    receipts.deliver_receipts(warehouse, receipts.receipt_service(warehouse, settings), settings)
 
 
 def _safe_purge(warehouse: Warehouse, settings: Settings) -> None:
@@ -66,7 +92,7 @@ def _stage(warehouse: Warehouse, settings: Settings) -> None:
 
 def _learn_failures(warehouse: Warehouse, settings: Settings) -> None:
     """Train the model of failing requests, and measure it on the last two weeks."""
-    training.train_request_failure(warehouse, settings.now - _HELD_OUT)
+    training.train_request_failure(warehouse, settings, settings.now - _HELD_OUT)
 
 
 def _score_tills(warehouse: Warehouse, settings: Settings) -> None:
@@ -75,8 +101,10 @@ def _score_tills(warehouse: Warehouse, settings: Settings) -> None:
 
 
 def _compact(warehouse: Warehouse, settings: Settings) -> None:
-    """Rewrite the tables that many small commits have split into pieces."""
+    """Rewrite the tables that many small commits have split into pieces, and name the folders that they leave."""
     warehouse.compact()
+    for path in warehouse.superseded_paths():
+        log.info("superseded, and safe to remove once no reader is left: %s", path)
 
 
 COMMANDS: dict[str, Callable[[Warehouse, Settings], object]] = {
@@ -89,10 +117,16 @@ COMMANDS: dict[str, Callable[[Warehouse, Settings], object]] = {
     "export-apply": export.export_apply_requests,
     "book": _book,
     "receive": _receive,
+    "retry-inbox": _retry_inbox,
+    "send-receipts": _send_receipts,
+    "park": parking.park_stuck_entries,
+    "unpark": parking.unpark_entries,
     "purge": purge.purge,
     "safe-purge": _safe_purge,
     "replicate": _replicate,
     "onboard": onboarding.onboard_tills,
+    "refresh": refresh.refresh_tills,
+    "write-back": write_back.write_back,
     "stage": _stage,
     "learn-failures": _learn_failures,
     "forecast": training.forecast_next_week,
@@ -105,13 +139,16 @@ NIGHTLY = ("book", "purge", "capture")
 def run_commands(warehouse: Warehouse, settings: Settings, names: Iterable[str]) -> None:
     """Run commands in turn, each on the tables that the one before saved, and log the row counts of each.
 
-    Names ignore case. An unknown name is refused before any command runs.
+    Names ignore case. An unknown name is refused before any command runs. A purge that was interrupted is finished
+    first.
     """
     names = [name.lower() for name in names]
     if unknown := [name for name in names if name not in COMMANDS]:
         raise ValueError(f"unknown command {', '.join(unknown)}; choose from {', '.join(COMMANDS)}")
     for name in names:
         before = {table: warehouse.paths(table) for table in warehouse.saved_tables}
+        if name not in ("purge", "safe-purge"):
+            purge.finish_purge(warehouse, settings)
         COMMANDS[name](warehouse, settings)
         written = [table for table in warehouse.saved_tables if warehouse.paths(table) != before.get(table)]
         log.info("%s wrote %s", name, ", ".join(written) or "nothing")

@@ -1,8 +1,8 @@
-"""The job that takes in head office's changes.
+"""The jobs that take in head office's changes.
 
-Saved tables: ``inbox``; the target table; ``inbound_receipts`` as JSON lines; ``quarantined_items``;
-``handled_items``; ``last_inbox_ids``; and ``inbound_patches``, which remembers the message behind each
-column of a row.
+Saved tables: ``inbox``; the target table; ``inbound_receipts``, each with its till and its JSON ``request``;
+``quarantined_items``; ``handled_items``; ``last_inbox_ids``; and ``inbound_patches``, which remembers the message
+behind each column of a row. A retry reports in ``retried_inbox_entries`` and ``unmatched_inbox_entries``.
 """
 
 from __future__ import annotations
@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwire.catalog import InboundTarget
+from tillwire.functions.states import is_pending
 from tillwire.operators import inbound
-from tillwire.operators.capture import last_issued_ids
 from tillwire.operators.joins import Probe
 from tillwire.operators.requests import receipt
 from tillwire.operators.tills import named_tills, with_identity
-from tillwire.plans.ledgers import unhandled
-from tillwire.schemas import EVENT_KEY, INBOX_COLUMNS, MESSAGE_HEADER
+from tillwire.plans.ledgers import last_ids, record_ids, unhandled
+from tillwire.schemas import ENTRY_KEY, EVENT_KEY, INBOX_COLUMNS, MESSAGE_HEADER
 from tillwire.settings import Settings
 from tillwire.sources.scratch import Scratch
-from tillwire.sources.warehouse import Append, AppendRequests, Replace, Upsert, Warehouse, Write
+from tillwire.sources.warehouse import Append, Replace, Upsert, Warehouse, Write
+
+RECEIPT_COLUMNS = [*EVENT_KEY, "chid", "id", "status", "applied_at", "msg", "request"]
 
 
 def receive_changes(warehouse: Warehouse, replies: DataFrame, settings: Settings, every_message: bool = False) -> None:
@@ -43,17 +45,34 @@ def prepare_inbound(
     """The writes of ``receive_changes``, for a job that commits them along with its own."""
     target = settings.catalog.inbound
     schema = warehouse.read(target.dataset).schema
-    polls = unhandled(replies.where("phase = 'poll'"), warehouse.saved("handled_items"))
+    polls = unhandled(replies.where("phase = 'poll'"), warehouse, "handled_items")
     screened = inbound.screen_items(polls, target, schema)
     items = scratch.keep(screened.withColumn("body", F.when(F.isnotnull("reason"), F.col("body"))))
     return [
         *_apply(warehouse, items.where("reason IS NULL"), target, schema, scratch),
         *_register(warehouse, items.where("is_message"), settings, scratch, every_message),
-        Append("handled_items", items.select(*EVENT_KEY)),
+        Append("handled_items", items.select(*EVENT_KEY), by_till=True),
         Append("quarantined_items", items.where("reason IS NOT NULL").select(*EVENT_KEY, "chid", "reason", "body")),
     ]
 
 
+def retry_open_entries(warehouse: Warehouse, replies: DataFrame, settings: Settings) -> None:
+    """Apply the message behind each saved inbox entry that is not applied, and mark the entries in place."""
+    target, inbox = settings.catalog.inbound, warehouse.read("inbox")
+    schema = warehouse.read(target.dataset).schema
+    messages = inbound.screen_items(replies, target, schema).where("is_message").drop("body")
+    with Scratch(warehouse.spark) as scratch:
+        retried = scratch.keep(inbound.messages_to_retry(inbox, messages))
+        marked = scratch.keep(inbound.mark_saved_entries(inbox, retried, settings.now))
+        is_retried = F.isnotnull("message_seq")
+        warehouse.commit(
+            *_apply(warehouse, retried.where("reason IS NULL"), target, schema, scratch),
+            Replace("inbox", marked.drop("message_seq")),
+            Replace("retried_inbox_entries", marked.where(is_retried).select(*ENTRY_KEY, "message_seq")),
+            Replace("unmatched_inbox_entries", marked.where(is_pending() & ~is_retried).drop("message_seq")),
+        )
+
+
 def _apply(
     warehouse: Warehouse, accepted: DataFrame, target: InboundTarget, schema: StructType, scratch: Scratch
 ) -> list[Write]:
@@ -65,9 +84,9 @@ def _apply(
     flag = {target.current_flag: F.lit(True)} if target.current_flag else {}
     changed = inbound.upsert_rows(rows, patches, target, changed_only=True).withColumns(flag)
     return [
-        *warehouse.adopt(target.dataset),
+        *warehouse.adopt(target.dataset, by_till=True),
         Upsert(target.dataset, changed.select(*schema.names), [*target.row_key, *flag]),
-        Upsert("inbound_patches", patches, target.row_key),
+        Upsert("inbound_patches", patches, target.row_key, by_till=True),
     ]
 
 
@@ -75,16 +94,15 @@ def _register(
     warehouse: Warehouse, messages: DataFrame, settings: Settings, scratch: Scratch, every_message: bool
 ) -> list[Write]:
     """The writes of each message's inbox entry, marked as applied or failed, and of its receipt."""
-    last_ids = warehouse.saved("last_inbox_ids")
-    if last_ids is None:
-        last_ids = last_issued_ids(warehouse.read("inbox"))
-    received = inbound.received_entries(messages.select(*EVENT_KEY, *MESSAGE_HEADER, "reason"), last_ids)
-    entries = scratch.keep(inbound.mark_inbox_applied(received, settings.now).select(*INBOX_COLUMNS))
-    latest, named = inbound.latest_entries(entries), named_tills(warehouse.read("tills"), settings.catalog)
-    acknowledged = with_identity(entries if every_message else latest, named)
+    own_tills = Probe(messages, EVENT_KEY).of_its_tills
+    headers, issued = messages.select(*EVENT_KEY, *MESSAGE_HEADER, "reason"), last_ids(warehouse, "inbox", own_tills)
+    marked = inbound.mark_inbox_applied(inbound.received_entries(headers, issued), settings.now)
+    entries = scratch.keep(marked.select(*INBOX_COLUMNS, "seq"))
+    latest, tills = inbound.latest_entries(entries), warehouse.read("tills", only=own_tills)
+    acknowledged = with_identity(entries if every_message else latest, named_tills(tills, settings.catalog))
     return [
         *warehouse.adopt("inbox"),
-        Upsert("inbox", latest, inbound.CHANGE_KEY),
-        Replace("last_inbox_ids", last_issued_ids(entries, last_ids)),
-        AppendRequests("inbound_receipts", acknowledged.select(receipt().alias("request"))),
+        Upsert("inbox", latest.drop("seq"), inbound.CHANGE_KEY),
+        record_ids(warehouse, entries, "inbox"),
+        Append("inbound_receipts", acknowledged.withColumn("request", receipt()).select(*RECEIPT_COLUMNS)),
     ]

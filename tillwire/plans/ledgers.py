@@ -1,36 +1,59 @@
-"""What makes a job safe to repeat: ledgers of the changes and replies that it has already handled."""
+"""What makes a job safe to repeat: ledgers of the ids that it has issued and the events that it has handled."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwire.operators.capture import last_issued_ids
 from tillwire.operators.joins import Probe, salted_join
 from tillwire.operators.replies import decode_acks
 from tillwire.operators.rows import union_all
 from tillwire.schemas import EVENT_KEY
-from tillwire.sources.warehouse import Append, KeyFilter, Warehouse, Write
+from tillwire.sources.warehouse import Append, KeyFilter, Replace, Upsert, Warehouse, Write
 
+_LAST_IDS = {"outbox": "last_ids", "inbox": "last_inbox_ids"}
 
-def unhandled(events: DataFrame, *ledgers: DataFrame | None) -> DataFrame:
-    """The raw ``events`` that none of the ledgers lists, so that only these are parsed.
 
-    A highest handled ``seq`` would not do, since rows can arrive days after those that follow them. A ledger is
-    None before its job's first run.
+def _ids_are_saved(warehouse: Warehouse, log: str) -> bool:
+    """Whether the saved last ids tell the whole story. A log that is still read from the source may have grown."""
+    return {log, _LAST_IDS[log]} <= set(warehouse.saved_tables)
+
+
+def last_ids(warehouse: Warehouse, log: str = "outbox", only: KeyFilter = lambda rows: rows) -> DataFrame:
+    """Each till's last issued id in the outbox or the inbox, even if that entry has been removed since."""
+    known = warehouse.saved(_LAST_IDS[log], only)
+    return known if _ids_are_saved(warehouse, log) else last_issued_ids(warehouse.read(log), known)
+
+
+def record_ids(warehouse: Warehouse, entries: DataFrame, log: str = "outbox") -> Write:
+    """The write that saves the last ids once ``entries``, which follow them, are added to the log."""
+    if _ids_are_saved(warehouse, log):
+        return Upsert(_LAST_IDS[log], last_issued_ids(entries), ["source_id"])
+    return Replace(_LAST_IDS[log], last_issued_ids(entries, last_ids(warehouse, log)))
+
+
+def unhandled(events: DataFrame, warehouse: Warehouse, *ledgers: str) -> DataFrame:
+    """The raw ``events`` that none of the ``ledgers`` lists, so that only these are parsed.
+
+    A highest handled ``seq`` would not do, since rows can arrive days after those that follow them. A log of requests
+    lists the recorded replies that were played back to it.
     """
-    handled = [ledger.select(*EVENT_KEY) for ledger in ledgers if ledger is not None]
-    if not handled:
+    batch = Probe(events, EVENT_KEY)
+
+    def concerned(ledger: DataFrame) -> DataFrame:
+        return batch.narrow(ledger.withColumnRenamed("reply_seq", "seq"))
+
+    saved = [name for name in ledgers if name in warehouse.saved_tables]
+    if not saved:
         return events
-    listed = Probe(events, EVENT_KEY).narrow(union_all(handled))
+    listed = union_all(warehouse.read(name, only=concerned).select(*EVENT_KEY) for name in saved)
     return salted_join(events, listed, EVENT_KEY, F.spark_partition_id(), "left_anti")
 
 
 def unused_replies(replies: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The recorded replies that booking has not handled and no session has played back, so none counts twice."""
-    played = warehouse.saved("request_log")
-    if played is not None:
-        played = played.selectExpr("source_id", "reply_seq AS seq")
-    return unhandled(replies, played, warehouse.saved("booked_replies"), warehouse.saved("quarantined_replies"))
+    return unhandled(replies, warehouse, "request_log", "booked_replies", "quarantined_replies")
 
 
 def booked_acks(warehouse: Warehouse, only: KeyFilter) -> DataFrame | None:
@@ -49,6 +72,6 @@ def booked_acks(warehouse: Warehouse, only: KeyFilter) -> DataFrame | None:
 def record_acks(judged: DataFrame) -> list[Write]:
     """The writes that mark acks as handled: as booked, or as quarantined if they have a ``reason``."""
     return [
-        Append("booked_replies", judged.where("reason IS NULL").select(*EVENT_KEY, "entry_id")),
-        Append("quarantined_replies", judged.where("reason IS NOT NULL").drop("booked", "ok")),
+        Append("booked_replies", judged.where("reason IS NULL").select(*EVENT_KEY, "entry_id"), by_till=True),
+        Append("quarantined_replies", judged.where("reason IS NOT NULL").drop("booked", "ok"), by_till=True),
     ]

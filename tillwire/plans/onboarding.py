@@ -1,88 +1,118 @@
 """The job that takes tills over from their own databases, with their sales, their catalogue and both their logs.
 
-A till's queues go on where its own sync left them. Its database is only ever read, table by table, so it should be
-closed for business meanwhile.
+A till's queues go on where its own sync left them. It is read table by table, so it should be closed for business
+meanwhile.
 
-Saved tables: ``tills``, ``outbox``, ``inbox``, every business table, ``last_ids`` and ``last_inbox_ids``.
+Saved tables: ``tills``, ``outbox``, ``inbox``, every business table, ``last_ids``, ``last_inbox_ids`` and
+``last_seen_ids``, the highest id that has been read from each till's own outbox.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
 from itertools import batched
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwire.operators.capture import last_issued_ids
+from tillwire.operators.joins import spread_join
 from tillwire.operators.rows import Tables, union_all
-from tillwire.plans.capture import last_ids
+from tillwire.operators.skew import hash_block
+from tillwire.plans.ledgers import last_ids, record_ids
+from tillwire.plans.rereading import fit_to_table
 from tillwire.session import in_parallel
 from tillwire.settings import Settings
 from tillwire.sources.scratch import Scratch
-from tillwire.sources.till_databases import TillDatabase, read_till
-from tillwire.sources.warehouse import Append, Replace, Warehouse, Write
+from tillwire.sources.till_databases import LOG_TABLES, TillDatabase, held_by, read_till
+from tillwire.sources.warehouse import Append, Replace, Upsert, Warehouse, Write
 
 log = logging.getLogger(__name__)
 
 # Every database is a scan of its own, so this bounds the size of a plan and what a failure can undo.
 TILLS_PER_COMMIT = 64
+# What a till that is off, locked or laid out differently makes Spark, JDBC or the file system raise.
+TILL_ERRORS = (Py4JJavaError, PySparkException, ValueError, OSError)
 
-_LAST_IDS = {"outbox": "last_ids", "inbox": "last_inbox_ids"}
 
+class Wave(NamedTuple):
+    """The tables at each location that could be opened, and why the others could not."""
 
-def onboard_tills(warehouse: Warehouse, settings: Settings) -> None:
-    """Copy the tills in till_databases that the warehouse does not know yet.
+    tables: dict[TillDatabase, Tables]
+    errors: dict[TillDatabase, str]
 
-    A till that is off, or lacks a table or a key column, is passed over with a warning until the next run.
-    """
-    for wave in batched(_newcomers(warehouse, settings.till_databases), TILLS_PER_COMMIT):
-        opened = in_parallel(warehouse.spark, partial(_open, warehouse, settings), wave)
-        if readable := [tables for tables in opened if tables is not None]:
-            _copy(warehouse, readable)
+    def stacked(self) -> Tables:
+        """Each table with the rows of all these locations."""
+        names = dict.fromkeys(name for own in self.tables.values() for name in own)
+        return {name: union_all(own[name] for own in self.tables.values() if name in own) for name in names}
 
 
-def _newcomers(warehouse: Warehouse, tills: Sequence[TillDatabase]) -> list[TillDatabase]:
-    """The ``tills`` that are not listed and were never issued an id, with which their own would collide."""
-    listed = union_all([last_ids(warehouse), *([warehouse.read("tills")] if warehouse.has("tills") else [])])
-    asked_for = listed.select("source_id").where(F.col("source_id").isin([till.source_id for till in tills]))
-    known = {row.source_id for row in asked_for.distinct().collect()}
-    return [till for till in tills if till.source_id not in known]
+def describe(error: Exception) -> str:
+    """The first line of one of the ``TILL_ERRORS``."""
+    return str(error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else error).partition("\n")[0]
+
+
+def open_tills(spark: SparkSession, settings: Settings, tills: Sequence[TillDatabase], purpose: str) -> Iterator[Wave]:
+    """Open locations some at a time, with a warning for each that is off or lacks a table or a key column."""
+
+    def attempt(till: TillDatabase) -> Tables | str:
+        try:
+            tables = read_till(spark, till, settings.catalog, settings.source_options)
+        except TILL_ERRORS as error:
+            log.warning("till %s is not %s: %s", till.source_id, purpose, describe(error))
+            return describe(error)
+        is_own = held_by([till], settings.till_databases)
+        return {name: rows.where(is_own) for name, rows in tables.items()}
 
+    for some in batched(tills, TILLS_PER_COMMIT):
+        found = dict(zip(some, in_parallel(spark, attempt, some), strict=True))
+        errors = {till: error for till, error in found.items() if isinstance(error, str)}
+        yield Wave({till: tables for till, tables in found.items() if till not in errors}, errors)
 
-def _open(warehouse: Warehouse, settings: Settings, till: TillDatabase) -> Tables | None:
-    try:
-        return read_till(warehouse.spark, till, settings.catalog, settings.source_options)
-    except (Py4JJavaError, PySparkException, ValueError) as error:
-        cause = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else error
-        log.warning("till %d is not onboarded: %s", till.source_id, cause)
-        return None
+
+def onboard_tills(warehouse: Warehouse, settings: Settings) -> None:
+    """Copy the tills in till_databases that the warehouse does not know yet.
+
+    A till that cannot be read is passed over until the next run.
+    """
+    # A till that was ever issued an id counts as known, since its own ids would collide with that one.
+    listed = union_all([last_ids(warehouse), *([warehouse.read("tills")] if warehouse.has("tills") else [])])
+    with Scratch(warehouse.spark) as scratch:
+        known = scratch.keep(listed.select("source_id").distinct())
+        asked_for = known.where(F.col("source_id").isin([till.source_id for till in settings.till_databases]))
+        passed_over = {row.source_id for row in asked_for.collect()}
+        tills = [till for till in settings.till_databases if till.source_id not in passed_over]
+        for wave in open_tills(warehouse.spark, settings, tills, "onboarded"):
+            if wave.tables:
+                _copy(warehouse, wave.stacked(), known)
 
 
-def _copy(warehouse: Warehouse, tills: Sequence[Tables]) -> None:
-    """Add all tables of the ``tills`` in one commit, reading each from its database once."""
-    names = list(tills[0])
+def _copy(warehouse: Warehouse, tables: Tables, known: DataFrame) -> None:
+    """Add all rows of the tills that are not ``known``, in one commit."""
     with Scratch(warehouse.spark) as scratch:
-        stacked = (union_all(tables[name] for tables in tills) for name in names)
-        copies = dict(zip(names, in_parallel(warehouse.spark, scratch.keep, stacked), strict=True))
-        issued = [
-            Replace(ledger, last_issued_ids(copies[name], saved))
-            for name, ledger in _LAST_IDS.items()
-            if (saved := warehouse.saved(ledger)) is not None
-        ]
-        warehouse.commit(*(_add_rows(warehouse, name, rows) for name, rows in copies.items()), *issued)
-
-
-def _add_rows(warehouse: Warehouse, name: str, rows: DataFrame) -> Write:
-    """Append ``rows`` to a saved table, or rewrite it if they bring a new column or need a wider type."""
+        present = union_all(rows.select("source_id") for rows in tables.values()).distinct()
+        newcomers = scratch.keep(present.join(known, "source_id", "left_anti"))
+        if newcomers.isEmpty():
+            return
+        new = {
+            name: spread_join(rows, newcomers, ["source_id"], hash_block(*rows.columns[1:3]), "left_semi")
+            for name, rows in tables.items()
+        }
+        # The last ids must be those of the very entries that are saved.
+        new |= {name: scratch.keep(new[name]) for name in LOG_TABLES}
+        warehouse.commit(
+            *(write for name, rows in new.items() for write in _add_rows(warehouse, name, rows)),
+            *(record_ids(warehouse, new[name], name) for name in LOG_TABLES),
+            Upsert("last_seen_ids", newcomers.join(last_issued_ids(new["outbox"]), "source_id", "left"), ["source_id"]),
+        )
+
+
+def _add_rows(warehouse: Warehouse, name: str, rows: DataFrame) -> list[Write]:
     if not warehouse.has(name):
-        return Replace(name, rows, by_till=True)
-    table = warehouse.read(name)
-    fitted = union_all([table.limit(0), rows])
-    if name in warehouse.saved_tables and fitted.dtypes == table.dtypes:
-        return Append(name, fitted)
-    return Replace(name, union_all([table, rows]), by_till=True)
+        return [Replace(name, rows, by_till=True)]
+    widening, fitted = fit_to_table(warehouse, name, rows)
+    return [*widening, Append(name, fitted)]

@@ -2,9 +2,10 @@
 
 Deleting the payments destroys the anchors that the plan came from. So the plan is saved first, every
 table is published together with a note that it is done, and the outbox goes last. A purge that stopped
-anywhere is finished by starting it again.
+anywhere is finished by starting it again, and commands and streams do that before they change anything.
 
-Saved tables: every purged table, ``purge_plan``, ``purged_rowless_entries`` and ``last_ids``.
+Saved tables: every purged table, ``purge_plan``, ``purged_rowless_entries`` and ``last_ids``. For tills with a
+database of their own, ``purged_entries`` and ``purged_anchors`` hold what is still to be deleted there.
 """
 
 from __future__ import annotations
@@ -15,13 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwire.catalog import Catalog
+from tillwire.functions.states import is_applied
 from tillwire.operators import retention
 from tillwire.operators.rows import union_all, with_row_key
-from tillwire.plans.capture import last_ids
+from tillwire.plans.ledgers import last_ids
 from tillwire.schemas import ENTRY_KEY
 from tillwire.session import in_parallel
 from tillwire.settings import Settings
-from tillwire.sources.warehouse import Append, Replace, Warehouse
+from tillwire.sources.warehouse import Append, Replace, Warehouse, Write
 
 
 def purged_datasets(catalog: Catalog) -> list[str]:
@@ -42,12 +44,42 @@ def plan_purge(warehouse: Warehouse, settings: Settings) -> DataFrame:
     return retention.released_entries(warehouse.read("outbox"), due_anchors(warehouse, settings), settings.catalog)
 
 
-def save_plan(warehouse: Warehouse, plan: DataFrame) -> None:
+def save_plan(warehouse: Warehouse, plan: DataFrame, *writes: Write, keep_pending: bool = False) -> None:
     """Make ``plan`` the purge that ``purge`` carries out next."""
     if warehouse.progress("purge") is not None:
         raise RuntimeError("an earlier purge is unfinished; run it to its end before planning another")
-    writes = Replace("purge_plan", plan), Replace("last_ids", last_ids(warehouse))
-    warehouse.commit(*writes, progress={"purge": warehouse.version + 1})
+    progress = {"purge": warehouse.version + 1, "purge keeps pending": keep_pending}
+    warehouse.commit(Replace("purge_plan", plan), Replace("last_ids", last_ids(warehouse)), *writes, progress=progress)
+
+
+def _sparing(warehouse: Warehouse, plan: DataFrame, catalog: Catalog) -> DataFrame:
+    return retention.spare_pending(plan, warehouse.read("outbox"), catalog).where("NOT spared").select(*plan.columns)
+
+
+def _for_write_back(settings: Settings, name: str, rows: DataFrame) -> list[Write]:
+    return [Append(name, rows)] if settings.till_databases else []
+
+
+def _begin(warehouse: Warehouse, settings: Settings, keep_pending: bool) -> None:
+    anchors = due_anchors(warehouse, settings)
+    plan = retention.released_entries(warehouse.read("outbox"), anchors, settings.catalog)
+    plan = _sparing(warehouse, plan, settings.catalog) if keep_pending else plan
+    noted = _for_write_back(settings, "purged_anchors", anchors.select(*ENTRY_KEY))
+    save_plan(warehouse, plan, *noted, keep_pending=keep_pending)
+
+
+def _resume(warehouse: Warehouse, settings: Settings, keep_pending: bool) -> None:
+    """Strike from the saved plan what the outbox no longer releases, as a reply may have reopened an entry since."""
+    plan = warehouse.read("purge_plan").join(warehouse.read("outbox").where(is_applied()), ENTRY_KEY, "left_semi")
+    if keep_pending or warehouse.progress("purge keeps pending"):
+        plan = _sparing(warehouse, plan, settings.catalog)
+    warehouse.commit(Replace("purge_plan", plan))
+
+
+def finish_purge(warehouse: Warehouse, settings: Settings) -> None:
+    """Run a purge that was interrupted to its end, so that no other job meets half-purged tables."""
+    if warehouse.progress("purge") is not None:
+        purge(warehouse, settings)
 
 
 def purge(warehouse: Warehouse, settings: Settings, keep_pending: bool = False, stop_after: str | None = None) -> None:
@@ -61,12 +93,7 @@ def purge(warehouse: Warehouse, settings: Settings, keep_pending: bool = False,
     datasets = purged_datasets(catalog)
     if stop_after is not None:
         datasets = datasets[: datasets.index(stop_after) + 1]
-    if warehouse.progress("purge") is None:
-        plan = plan_purge(warehouse, settings)
-        if keep_pending:
-            marked = retention.spare_pending(plan, warehouse.read("outbox"), catalog)
-            plan = marked.where("NOT spared").select(*plan.columns)
-        save_plan(warehouse, plan)
+    (_begin if warehouse.progress("purge") is None else _resume)(warehouse, settings, keep_pending)
     plan, plan_version = warehouse.read("purge_plan"), warehouse.progress("purge")
 
     def purge_table(name: str) -> None:
@@ -85,6 +112,7 @@ def purge(warehouse: Warehouse, settings: Settings, keep_pending: bool = False,
         warehouse.commit(
             Replace("outbox", retention.purge_outbox(outbox, plan), by_till=True),
             Append("purged_rowless_entries", rowless.join(plan.where("key2 IS NULL"), ENTRY_KEY, "left_semi")),
+            *_for_write_back(settings, "purged_entries", plan),
             progress={"purge": None},
         )
 

@@ -26,5 +26,5 @@ def merge_into_replica(warehouse: Warehouse, batch: DataFrame, catalog: Catalog)
         unsound = screened.where("fault IS NOT NULL").select(*batch.columns, F.col("fault").alias("reason"))
         warehouse.commit(
             Upsert("replica", incoming, ROW_KEY),
-            Append("replica_quarantine", unhandled(unsound, warehouse.saved("replica_quarantine")).distinct()),
+            Append("replica_quarantine", unhandled(unsound, warehouse, "replica_quarantine").distinct()),
         )

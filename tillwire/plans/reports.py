@@ -13,8 +13,8 @@ from tillwire.catalog import Catalog
 from tillwire.operators import inbound, queues, replica, retention
 from tillwire.operators.rows import Tables
 from tillwire.plans.purge import plan_purge
-from tillwire.plans.sync import logged_replies
-from tillwire.reports import backlog, catalogue, churn, quality, service
+from tillwire.plans.sync import known_replies
+from tillwire.reports import backlog, catalogue, churn, clones, quality, service
 from tillwire.settings import Settings
 from tillwire.sources.warehouse import Warehouse
 
@@ -41,8 +41,7 @@ class Chain:
 
     @property
     def replies(self) -> DataFrame:
-        """What the live service has answered if there is one, and otherwise the recorded replies."""
-        return logged_replies(self["request_log"]) if self.settings.service_url else self["service_replies"]
+        return known_replies(self.warehouse, self.settings)
 
     @property
     def products(self) -> DataFrame:
@@ -84,6 +83,9 @@ REPORTS: dict[str, Callable[[Chain], DataFrame]] = {
         chain["inbox"], chain["ticketlines"], chain["receipts"], chain.catalog.inbound
     ),
     # Whether the logs can be trusted.
+    "cloned_tills": lambda chain: clones.cloned_tills(
+        chain["tills"], chain["receipts"], chain["payments"], chain.catalog
+    ),
     "faulty_entries": lambda chain: quality.faulty_entries(chain["outbox"], chain.catalog),
     "feed_verdicts": lambda chain: quality.feed_verdicts(chain["change_feed"], chain.catalog),
     "feed_gaps": lambda chain: quality.number_gaps(chain["change_feed"], "seq", "changed_at"),

@@ -19,12 +19,15 @@ from tillwire.operators.tills import named_tills
 from tillwire.plans.export import apply_requests, poll_requests, report_skipped_tills, store_requests
 from tillwire.plans.inbound import prepare_inbound
 from tillwire.plans.ledgers import record_acks, unused_replies
+from tillwire.schemas import ENTRY_KEY
 from tillwire.settings import Settings
 from tillwire.sources.scratch import Scratch
 from tillwire.sources.service import Service, http_service
-from tillwire.sources.warehouse import Append, Replace, Warehouse, Write
+from tillwire.sources.warehouse import Append, Replace, Upsert, Warehouse, Write
 
 PHASES = ("poll", "store", "apply")
+# Sessions in a row merge their small writes after this many.
+_MOST_PIECES = 30
 
 
 def configured_service(warehouse: Warehouse, settings: Settings) -> Service:
@@ -68,7 +71,7 @@ def run_session(
     replies = logged_replies(session_log(warehouse, run_id))
     with Scratch(warehouse.spark) as scratch:
         warehouse.commit(
-            _book_on_queues(warehouse.read("outbox"), decode_acks(replies)),
+            _book_on_queues(warehouse, decode_acks(replies)),
             *prepare_inbound(warehouse, replies, settings, scratch, every_message=True),
             report_skipped_tills(warehouse, settings),
             progress={"sync": {**state, "finished": True}},
@@ -89,6 +92,7 @@ def repeat_sessions(warehouse: Warehouse, service: Service, settings: Settings)
     run_ids, left = [], phases_left()
     while left:
         run_ids.append(run_session(warehouse, service, settings))
+        warehouse.merge_new_pieces(more_than=_MOST_PIECES)
         before, left = left, phases_left()
         if left == before:
             break
@@ -116,9 +120,15 @@ def _requests(warehouse: Warehouse, settings: Settings, run_id: int, phase: str)
     return apply_requests(warehouse, settings, waiting)
 
 
-def _book_on_queues(outbox: DataFrame, acks: DataFrame) -> Write:
-    """The outbox after a session's ``acks``. They concern queued entries only, so the others skip the join."""
-    booked = merge_acks(outbox.where(is_pending()), acks)
+def _book_on_queues(warehouse: Warehouse, acks: DataFrame) -> Write:
+    """The entries that a session's ``acks`` change, or the whole outbox if it has never been saved.
+
+    Acks concern queued entries only, so the others skip the join.
+    """
+    outbox, is_saved = warehouse.read("outbox"), "outbox" in warehouse.saved_tables
+    booked = merge_acks(outbox.where(is_pending()), acks, changed_only=is_saved)
+    if is_saved:
+        return Upsert("outbox", booked, ENTRY_KEY)
     return Replace("outbox", outbox.where(is_applied()).unionByName(booked), by_till=True)
 
 
@@ -138,6 +148,13 @@ def logged_replies(log: DataFrame) -> DataFrame:
     return log.select("source_id", seq.alias("seq"), *reply)
 
 
+def known_replies(warehouse: Warehouse, settings: Settings) -> DataFrame:
+    """What the live service has answered if there is one and it has been asked, and otherwise the recorded replies."""
+    if settings.service_url and (log := warehouse.saved("request_log")) is not None:
+        return logged_replies(log)
+    return warehouse.read("service_replies")
+
+
 def session_outcomes(
     warehouse: Warehouse, settings: Settings, run_id: int, phases: tuple[str, ...] = PHASES
 ) -> DataFrame:
@@ -173,7 +190,7 @@ def sync_until_drained(warehouse: Warehouse, settings: Settings) -> None:
         summary, acks = catch_up(outbox, named, replies, settings.request_budget, settings.failure_limit, scratch)
         used = scratch.keep(acks)
         warehouse.commit(
-            _book_on_queues(outbox, used.withColumn("seq", F.col("turn"))),
+            _book_on_queues(warehouse, used.withColumn("seq", F.col("turn"))),
             Replace("catch_up", summary),
             *record_acks(used.drop("turn").withColumn("reason", F.when(~F.col("booked"), "transport_failure"))),
         )

@@ -8,18 +8,19 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 
 from tillwire.models import change_volume, request_failure, till_anomalies
+from tillwire.plans.sync import known_replies
 from tillwire.settings import Settings
 from tillwire.sources.scratch import Scratch
 from tillwire.sources.warehouse import Replace, Warehouse
 
 
-def train_request_failure(warehouse: Warehouse, split: datetime) -> None:
+def train_request_failure(warehouse: Warehouse, settings: Settings, split: datetime) -> None:
     """Learn from the replies before ``split``; save ``failure_predictions`` and ``failure_errors`` for the rest.
 
     ``warehouse.progress("failure_model")`` then gives the path for ``LogisticRegressionModel.load``.
     """
     with Scratch(warehouse.spark) as scratch:
-        situations = scratch.keep(request_failure.request_situations(warehouse.read("service_replies"), split))
+        situations = scratch.keep(request_failure.request_situations(known_replies(warehouse, settings), split))
         model, path = request_failure.train(situations), f"{warehouse.root}/_models/failure-{uuid4().hex}"
         model.save(path)
         predictions = request_failure.predict(model, situations)
@@ -55,7 +56,7 @@ def forecast_next_week(warehouse: Warehouse, settings: Settings) -> None:
 
 def score_tills(warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Save ``till_measures`` and the ``anomaly_model`` learned from them, and rank the tills by it."""
-    tills, outbox, replies = map(warehouse.read, ("tills", "outbox", "service_replies"))
+    tills, outbox, replies = warehouse.read("tills"), warehouse.read("outbox"), known_replies(warehouse, settings)
     warehouse.commit(Replace("till_measures", till_anomalies.till_measures(tills, outbox, replies, settings.now)))
     measures = warehouse.read("till_measures")
     warehouse.commit(Replace("anomaly_model", till_anomalies.train(measures)))

@@ -5,21 +5,24 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tillwire.functions.states import is_pending
 from tillwire.operators import delivery, replies
-from tillwire.plans import sync
+from tillwire.operators.rows import union_all
+from tillwire.plans import parking, sync
 from tillwire.plans.booking import book_replies
 from tillwire.plans.commands import NIGHTLY, run_commands
 from tillwire.plans.export import store_requests
 from tillwire.queries.common import SETTINGS, fresh_warehouse, read
 from tillwire.schemas import ENTRY_KEY, EVENT_KEY
-from tillwire.sources.service import http_service
-from tillwire.sources.warehouse import Append
+from tillwire.sources.scratch import new_shared_path
+from tillwire.sources.tables import Source
+from tillwire.sources.warehouse import Append, Warehouse
 
 DELIVERY_STATE = [*ENTRY_KEY, "status", "attempts", "updated_at", "applied_at", "msg"]
-# The Spark setting in which ``deliver_to_live_service`` finds the service's address.
+# The Spark settings in which ``deliver_to_live_service`` finds the service's address and its own state.
 SERVICE_URL_SETTING = "spark.tillwire.serviceUrl"
+WAREHOUSE_SETTING = "spark.tillwire.warehouse"
 CATCH_UP_BUDGET = 5000
 NIGHTLY_RETENTION_DAYS = 7
 
@@ -75,18 +78,41 @@ def deliver_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return attempts.selectExpr("source_id", "request_no", "entry_id AS id", "reply_seq", "ok", "streak")
 
 
+def waiting_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: the requests that a session would begin with, in order per till and phase."""
+    return sync.waiting_requests(fresh_warehouse(spark, data_dir), SETTINGS)
+
+
 def deliver_to_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a session against the service at ``spark.tillwire.serviceUrl``; return each request's ``outcome``.
+    """Send a session's requests to the service at ``spark.tillwire.serviceUrl``; return each one's ``outcome``.
 
-    Without that setting this is a dry run: it lists the waiting requests with the outcome ``not_sent``.
+    Without an address the recorded replies answer, as ``answered_by`` tells. With ``spark.tillwire.warehouse`` set,
+    each call goes on where the last one stopped. A real service needs that, or it would be sent the same entries again.
     """
-    warehouse, url = fresh_warehouse(spark, data_dir), spark.conf.get(SERVICE_URL_SETTING, None)
-    if not url:
-        return sync.waiting_requests(warehouse, SETTINGS).withColumn("outcome", F.lit("not_sent"))
-    run_id = sync.run_session(warehouse, http_service(url, SETTINGS.service_timeout), SETTINGS)
-    outcome = "CASE WHEN ok THEN 'succeeded' WHEN body IS NULL THEN 'no_reply' ELSE 'failed' END AS outcome"
-    log = sync.session_log(warehouse, run_id)
-    return log.selectExpr("source_id", "phase", "request_no", "entry_id", "request", outcome)
+    url, root = (spark.conf.get(name, None) for name in (SERVICE_URL_SETTING, WAREHOUSE_SETTING))
+    if url and not root:
+        raise ValueError(f"set {WAREHOUSE_SETTING} to the shared folder that remembers what has been delivered")
+    settings = replace(SETTINGS, service_url=url)
+    warehouse = Warehouse(Source(spark, data_dir), root or new_shared_path(spark, "warehouse"), settings.till_groups)
+    run_id = sync.run_session(warehouse, sync.configured_service(warehouse, settings), settings)
+    return sync.session_log(warehouse, run_id).selectExpr(
+        "source_id",
+        "phase",
+        "request_no",
+        "entry_id",
+        "request",
+        "CASE WHEN ok THEN 'succeeded' WHEN body IS NULL THEN 'no_reply' ELSE 'failed' END AS outcome",
+        f"'{'service' if url else 'recording'}' AS answered_by",
+    )
+
+
+def park_stuck_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside the entries that jam their queue; per pending entry, whether it was ``parked`` and behind which."""
+    warehouse = fresh_warehouse(spark, data_dir)
+    parking.park_stuck_entries(warehouse, SETTINGS)
+    pending = union_all([warehouse.read("parked_entries"), warehouse.read("outbox").where(is_pending())])
+    state = [*ENTRY_KEY, "table_name", "status", "attempts"]
+    return pending.selectExpr(*state, "stuck_id IS NOT NULL AS parked", "stuck_id")
 
 
 def sync_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,17 @@ from tillwire import schemas
 from tillwire.operators import inbound
 from tillwire.operators.capture import last_issued_ids
 from tillwire.operators.tills import named_tills
-from tillwire.plans.inbound import receive_changes
+from tillwire.plans.inbound import receive_changes, retry_open_entries
+from tillwire.plans.receipts import deliver_receipts, receipt_outcomes, receipt_service
 from tillwire.queries.common import CATALOG, NOW, SETTINGS, fresh_warehouse, read
 from tillwire.reports import catalogue
-from tillwire.schemas import EVENT_KEY, INBOX_COLUMNS, MESSAGE_HEADER
+from tillwire.schemas import ENTRY_KEY, EVENT_KEY, INBOX_COLUMNS, MESSAGE_HEADER
 from tillwire.sources.scratch import checkpoint
 from tillwire.sources.warehouse import Replace, ReplaceRequests
 
 TARGET = CATALOG.inbound
+# After how many requests per till ``deliver_inbound_receipts`` stops and starts again.
+REQUESTS_BEFORE_RESTART = 5
 
 
 def _items(spark: SparkSession, data_dir: str, schema: StructType | None = None) -> DataFrame:
@@ -91,6 +94,24 @@ def inbound_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("inbox")
 
 
+def deliver_inbound_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send a receipt for every message, with a restart on the way; return each with how its delivery went."""
+    warehouse = fresh_warehouse(spark, data_dir)
+    receive_changes(warehouse, warehouse.read("service_replies"), SETTINGS, every_message=True)
+    for stop_after in (REQUESTS_BEFORE_RESTART, None):
+        warehouse = warehouse.reopen()
+        deliver_receipts(warehouse, receipt_service(warehouse, SETTINGS), SETTINGS, stop_after)
+    return receipt_outcomes(warehouse)
+
+
+def retry_open_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retry the changes that the inbox shows as not applied; return every entry with the message that marked it."""
+    warehouse = fresh_warehouse(spark, data_dir)
+    retry_open_entries(warehouse, warehouse.read("service_replies"), SETTINGS)
+    state = [*ENTRY_KEY, "chid", "status", "attempts", "updated_at", "applied_at", "msg"]
+    return warehouse.read("inbox").select(*state).join(warehouse.read("retried_inbox_entries"), ENTRY_KEY, "left")
+
+
 def inbound_stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product values that a late or redelivered change has set back."""
     return catalogue.stale_overwrites(_accepted(spark, data_dir))

@@ -16,7 +16,7 @@ FORECAST_START = date(2024, 3, 25)
 def predict_request_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each store or apply request of the last two weeks fails, and whether it did."""
     warehouse = fresh_warehouse(spark, data_dir)
-    training.train_request_failure(warehouse, FAILURE_SPLIT)
+    training.train_request_failure(warehouse, SETTINGS, FAILURE_SPLIT)
     return warehouse.read("failure_predictions")
 
 

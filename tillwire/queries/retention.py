@@ -55,7 +55,7 @@ def purge_keep_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = plan_purge(warehouse, SETTINGS)
     warehouse.commit(Replace("marked_plan", retention.spare_pending(plan, warehouse.read("outbox"), CATALOG)))
     marked = warehouse.read("marked_plan")
-    save_plan(warehouse, marked.where("NOT spared").select(*plan.columns))
+    save_plan(warehouse, marked.where("NOT spared").select(*plan.columns), keep_pending=True)
     return marked.select(*ENTRY_KEY, "table_name", "spared", "pending_id")
 
 

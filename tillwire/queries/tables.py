@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwire.operators import rows, tills
+from tillwire.plans.commands import COMMANDS
 from tillwire.plans.staging import stage_tables, till_tables
-from tillwire.queries.common import CATALOG, fresh_warehouse, read, tracked_tables
+from tillwire.queries.common import CATALOG, SETTINGS, fresh_warehouse, read, tracked_tables
+from tillwire.reports import clones
 from tillwire.reports.quality import profile_columns
+from tillwire.session import in_parallel
 from tillwire.sources import tables
 from tillwire.sources.scratch import new_shared_path
+from tillwire.sources.till_databases import LOG_TABLES, TillDatabase
 
 
 def resolve_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +24,11 @@ def resolve_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return tills.flag_shared_names(tills.resolve_sources(read(spark, data_dir, "tills"), CATALOG))
 
 
+def cloned_tills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of tills that share sale keys or a sync name, as after copying a database."""
+    return clones.cloned_tills(*(read(spark, data_dir, name) for name in ("tills", "receipts", "payments")), CATALOG)
+
+
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickets, read with the schema that the source turns out to have and checked for their key."""
     return tables.scan_table(spark, data_dir, "tickets", CATALOG.key_columns("tickets"))
@@ -41,3 +52,14 @@ def scan_till_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current row of the tracked tables as the payload that the service would receive."""
     return rows.encode_rows(tracked_tables(spark, data_dir), CATALOG)
+
+
+def write_back_to_tills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Book, receive and purge, write the results back to a copy of the tills' tables, and return the changes."""
+    warehouse, location = fresh_warehouse(spark, data_dir), new_shared_path(spark, "tills")
+    names = ["tills", *LOG_TABLES, *CATALOG.business_datasets, CATALOG.inbound.dataset]
+    in_parallel(spark, lambda name: tables.write_table(warehouse.read(name), location, name), names)
+    settings = replace(SETTINGS, till_databases=(TillDatabase(None, location),))
+    for command in ("book", "receive", "purge", "write-back"):
+        COMMANDS[command](warehouse, settings)
+    return warehouse.read("till_changes")

@@ -34,7 +34,8 @@ class Settings:
     Attributes:
         source: the folder or JDBC address of the input tables, which are only ever read.
         source_options: further options for Spark's JDBC reader, such as the user.
-        till_databases: the tills' own databases, which the onboard command copies with ``source_options``.
+        till_databases: where the tills keep their own tables, for onboard, refresh and write-back. Databases are
+            opened with ``source_options``.
         warehouse: the shared folder in which the jobs save their tables.
         till_groups: into how many folders the tills of a divided table are sorted.
         request_budget: requests that a till may make in one phase of one session.
@@ -108,7 +109,7 @@ def _whole_number(name: str, value: Any) -> int:
 
 
 def _till_databases(sections: list[dict]) -> tuple[TillDatabase, ...]:
-    tills = tuple(TillDatabase(**section) for section in sections)
+    tills = tuple(TillDatabase(**{"source_id": None, **section}) for section in sections)
     if repeated := [str(number) for number, times in Counter(till.source_id for till in tills).items() if times > 1]:
         raise ValueError(f"till_databases lists till {', '.join(repeated)} more than once")
     return tills

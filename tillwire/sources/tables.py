@@ -61,7 +61,7 @@ def require_keys(name: str, columns: list[str], keys: Iterable[str]) -> None:
 def write_table(rows: DataFrame, location: str, name: str, options: Mapping[str, str] | None = None) -> None:
     """Write a new table that ``scan_table`` can read. An existing table is never overwritten."""
     if is_database(location):
-        rows.write.jdbc(location, _sql_name(name), properties=dict(options or {}))
+        rows.write.jdbc(location, sql_name(name), properties=dict(options or {}))
     else:
         rows.write.parquet(f"{location}/{name}.parquet")
 
@@ -80,7 +80,8 @@ def write_by_till(rows: DataFrame, path: str, groups: int) -> None:
     grouped.sortWithinPartitions(*order).write.partitionBy("till_group").parquet(path)
 
 
-def _sql_name(name: str) -> str:
+def sql_name(name: str) -> str:
+    """``name``, if it is safe to put into a statement."""
     if not re.fullmatch(r"\w+(\.\w+)?", name, re.ASCII):
         raise ValueError(f"{name!r} is not a plain table name")
     return name
@@ -89,7 +90,7 @@ def _sql_name(name: str) -> str:
 def scan_database(spark: SparkSession, url: str, name: str, options: Mapping[str, str]) -> DataFrame:
     """Read a table as it is over several connections, each taking one range of a numeric column."""
     defaults = {"preferTimestampNTZ": "true", "numPartitions": spark.sparkContext.defaultParallelism}
-    reader = spark.read.format("jdbc").options(**{**defaults, **options}, url=url, dbtable=_sql_name(name))
+    reader = spark.read.format("jdbc").options(**{**defaults, **options}, url=url, dbtable=sql_name(name))
     table = reader.load()
     numeric = {c.name.lower(): c.name for c in table.schema if isinstance(c.dataType, IntegralType)}
     split = next((numeric[column] for column in _SPLIT_COLUMNS if column in numeric), None)

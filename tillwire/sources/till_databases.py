@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,13 +13,14 @@ from tillwire.catalog import Catalog, TableSpec
 from tillwire.functions.structs import named
 from tillwire.functions.text import to_text
 from tillwire.schemas import DECLARED
-from tillwire.sources.tables import require_keys, scan_database
+from tillwire.session import in_parallel
+from tillwire.sources.tables import Source, empty_table, is_database, require_keys, scan_database
 
 # The tables in which a till keeps its settings and logs, and what the chain calls the columns of the logs.
 _SCHEMA = "APP"
 _SETTINGS = "APP.RESOURCES"
-_LOGS = {"outbox": "APP.SYNCDATAOUT", "inbox": "APP.SYNCDATAIN"}
-_LOG_COLUMNS = {
+LOG_TABLES = {"outbox": "APP.SYNCDATAOUT", "inbox": "APP.SYNCDATAIN"}
+LOG_COLUMNS = {
     "tablename": "table_name",
     "otype": "op",
     "tablekey1idname": "key1_name",
@@ -37,12 +38,33 @@ _LOG_COLUMNS = {
 
 @dataclass(frozen=True)
 class TillDatabase:
-    """The JDBC ``url`` of one till's database, with the number and the host name that the till has in the chain."""
+    """Where a till keeps its tables, with the number and the host name that it has in the chain.
 
-    source_id: int
+    ``url`` is a JDBC address, or a folder that is laid out like a source. A folder needs no ``source_id``: it then
+    holds all tills that are not listed by themselves.
+    """
+
+    source_id: int | None
     url: str = field(repr=False)
     host: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.source_id is None and is_database(self.url):
+            raise ValueError("a till's database needs a source_id")
+
+
+def held_by(some: Iterable[TillDatabase], listed: Iterable[TillDatabase]) -> Column:
+    """Whether a row's till is kept at ``some`` of the ``listed`` locations."""
+    own = {till.source_id for till in some}
+    if None in own:
+        return ~F.col("source_id").isin([till.source_id for till in listed if till.source_id not in own])
+    return F.col("source_id").isin(sorted(own))
+
+
+def child_table(dataset: str) -> str:
+    """What a till's database calls an untracked table."""
+    return f"{_SCHEMA}.{dataset.upper()}"
+
 
 def read_till(
     spark: SparkSession, till: TillDatabase, catalog: Catalog, options: Mapping[str, str]
@@ -54,6 +76,8 @@ def read_till(
     Raises:
         ValueError: if a table lacks one of its key columns.
     """
+    if not is_database(till.url):
+        return _read_folder(Source(spark, till.url), catalog)
 
     def scan(table: str, *keys: str) -> DataFrame:
         rows = scan_database(spark, till.url, table, {"numPartitions": "1", **options})
@@ -63,18 +87,28 @@ def read_till(
         return plain
 
     tables = {"tills": _identity(scan(_SETTINGS, "name"), till, catalog)}
-    tables |= {name: scan(table, "id").withColumnsRenamed(_LOG_COLUMNS) for name, table in _LOGS.items()}
+    tables |= {name: scan(table, "id").withColumnsRenamed(LOG_COLUMNS) for name, table in LOG_TABLES.items()}
     for spec in catalog.tables:
         rows = scan(spec.name, *spec.keys)
         rows = _as_images(rows, spec) if spec.as_images else rows
         tables[spec.dataset] = tables[spec.dataset].union(rows) if spec.dataset in tables else rows
-    tables |= {name: scan(f"{_SCHEMA}.{name.upper()}", *catalog.key_columns(name)) for name in catalog.child_datasets}
+    tables |= {name: scan(child_table(name), *catalog.key_columns(name)) for name in catalog.child_datasets}
     target = catalog.inbound
     flag = {target.current_flag: F.lit(True)} if target.current_flag else {}
     tables[target.dataset] = scan(target.name, target.key).withColumns(flag)
     return {name: _in_chain(rows, name, till) for name, rows in tables.items()}
 
 
+def _read_folder(folder: Source, catalog: Catalog) -> dict[str, DataFrame]:
+    def read(name: str) -> DataFrame:
+        if name in LOG_TABLES and not folder.has(name):
+            return empty_table(folder.spark, DECLARED[name])
+        return folder.read(name) if name in DECLARED else folder.scan(name, catalog.key_columns(name))
+
+    names = ["tills", *LOG_TABLES, *catalog.business_datasets, *filter(folder.has, [catalog.inbound.dataset])]
+    return dict(zip(names, in_parallel(folder.spark, read, names), strict=True))
+
+
 def _identity(settings: DataFrame, till: TillDatabase, catalog: Catalog) -> DataFrame:
     """The till's host and the one setting that names it. The others are none of the sync's business and stay."""
     naming = settings.where(F.col("name") == catalog.name_setting)

@@ -26,19 +26,24 @@ from tillwire.sources.folders import Folder
 from tillwire.sources.request_files import read_request_files, write_request_files
 from tillwire.sources.tables import Source, empty_table, write_by_till
 
-# The logs that begin empty in a source that has never synced.
-_LOGS = ("outbox", "inbox")
+# What a source may lack: the logs if it has never synced, and the feed and replies if nothing records them.
+_LOGS = ("outbox", "inbox", "change_feed", "service_replies")
+GONE = "_gone"
 
 type KeyFilter = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Write:
-    """Rows for a table. A table that was once written ``by_till`` keeps that layout."""
+    """Rows for a table. A table that was once written ``by_till`` keeps that layout.
+
+    ``merges`` names the pieces that the rows were read from and now stand in for.
+    """
 
     table: str
     rows: DataFrame
     by_till: bool = field(default=False, kw_only=True)
+    merges: Sequence[str] = field(default=(), kw_only=True)
 
 
 class Replace(Write):
@@ -53,13 +58,12 @@ class ReplaceRequests(Replace):
     """The ``request`` texts become a table of JSON lines."""
 
 
-class AppendRequests(Append):
-    """The ``request`` texts are added to such a table."""
-
-
 @dataclass(frozen=True)
 class Upsert(Write):
-    """Each row takes the place of all rows with its ``keys``. Only these rows are written."""
+    """The rows take the place of all rows with their ``keys``; one with a true column ``GONE`` only removes them.
+
+    Nothing but these rows is written.
+    """
 
     keys: Sequence[str]
 
@@ -68,7 +72,8 @@ class Upsert(Write):
 class _Table:
     """A saved table: the rows of ``pieces``, overridden key by key by those of ``patches``.
 
-    JSON lines have no ``schema``, and a table that is not divided by till has no ``till_groups``.
+    JSON lines have no ``schema``, and a table that is not divided by till has no ``till_groups``. Pieces and
+    patches after ``settled`` have never been merged.
     """
 
     schema: dict | None
@@ -76,6 +81,7 @@ class _Table:
     keys: Sequence[str] = ()
     pieces: Sequence[str] = ()
     patches: Sequence[str] = ()
+    settled: str = ""
 
 
 class Warehouse:
@@ -160,12 +166,26 @@ class Warehouse:
         """The write that copies a table from the source, to go before its first append or upsert."""
         return [] if name in self._tables else [Replace(name, self.read(name), by_till=by_till)]
 
-    def compact(self, more_than: int = 1) -> None:
-        """Rewrite as one piece each Parquet table that has grown to ``more_than`` so many."""
-        grown = [name for name, table in self._tables.items() if table.schema and len(self.paths(name)) > more_than]
+    def compact(self) -> None:
+        """Rewrite as one piece each Parquet table that has several."""
+        grown = [name for name, table in self._tables.items() if table.schema and len(self.paths(name)) > 1]
         if grown:
             self.commit(*(Replace(name, self.read(name)) for name in grown))
 
+    def merge_new_pieces(self, more_than: int) -> None:
+        """Where a table has gained ``more_than`` so many pieces, merge these and leave the older ones alone."""
+        writes: list[Write] = []
+        for name, table in self._tables.items():
+            pieces, patches = ([one for one in some if one > table.settled] for some in (table.pieces, table.patches))
+            due = table.schema and len(pieces) + len(patches) > more_than
+            if due and pieces:
+                writes.append(Append(name, self._scan(name, pieces).drop("piece", "till_group", GONE), merges=pieces))
+            if due and patches:
+                newest = _newest(self._scan(name, patches), table.keys).drop("piece", "till_group")
+                writes.append(Upsert(name, newest, table.keys, merges=patches))
+        if writes:
+            self.commit(*writes)
+
     def paths(self, name: str) -> list[str]:
         """The folders that make up a saved table, oldest first."""
         table = self._tables[name]
@@ -177,7 +197,7 @@ class Warehouse:
             path
             for name in self.saved_tables
             for piece in Folder(self.spark, f"{self.root}/{name}").names()
-            if (path := f"{self.root}/{name}/{piece}") < self.paths(name)[0]
+            if (path := f"{self.root}/{name}/{piece}") < self.paths(name)[-1] and path not in self.paths(name)
         ]
 
     def _path(self, name: str, label: str) -> str:
@@ -190,12 +210,16 @@ class Warehouse:
 
     def _after(self, write: Write, label: str, table: _Table | None) -> _Table:
         """What a table consists of once ``write`` has become the piece ``label``."""
+        rows = write.rows.drop(GONE)
         if table is None or isinstance(write, Replace):
-            schema = None if isinstance(write, ReplaceRequests | AppendRequests) else write.rows.schema.jsonValue()
+            schema = None if isinstance(write, ReplaceRequests) else rows.schema.jsonValue()
             divided = write.by_till or (table is not None and table.till_groups is not None)
-            table = _Table(schema, self._till_groups if divided else None)
-        elif table.schema and (unfit := _unfit_columns(write.rows, StructType.fromJson(table.schema))):
+            table = _Table(schema, self._till_groups if divided else None, settled=label)
+        elif table.schema and (unfit := _unfit_columns(rows, StructType.fromJson(table.schema))):
             raise ValueError(f"table {write.table} has no column {', '.join(unfit)}; replace it to change its columns")
+        if write.merges:
+            pieces, patches = (sorted(set(some) - set(write.merges)) for some in (table.pieces, table.patches))
+            table = replace(table, pieces=pieces, patches=patches, settled=label)
         if isinstance(write, Upsert):
             return replace(table, keys=list(write.keys), patches=[*table.patches, label])
         return replace(table, pieces=[*table.pieces, label])
@@ -219,26 +243,37 @@ class Warehouse:
             self._commits.publish_text(_commit_name(commit["version"]), json.dumps(commit))
             self._load(commit)
 
+    def _scan(self, name: str, labels: Sequence[str]) -> DataFrame:
+        """Some pieces of a table as they are stored. ``till_group`` tells a filter how many groups there are."""
+        table = self._tables[name]
+        schema = StructType.fromJson(table.schema).add(GONE, "boolean").add("piece", "string")
+        reader = self.spark.read.schema(schema.add("till_group", "integer")).option("basePath", f"{self.root}/{name}")
+        rows = reader.parquet(*(self._path(name, label) for label in labels))
+        return rows.withMetadata("till_group", {"groups": table.till_groups}) if table.till_groups else rows
+
     def _read_saved(self, name: str, till: int | None, only: KeyFilter) -> DataFrame:
-        table, base_path = self._tables[name], f"{self.root}/{name}"
+        table = self._tables[name]
         if table.schema is None:
-            return read_request_files(self.spark, *self.paths(name), base_path=base_path)
+            return read_request_files(self.spark, *self.paths(name), base_path=f"{self.root}/{name}")
 
         def load(labels: Sequence[str]) -> DataFrame:
-            schema = StructType.fromJson(table.schema).add("piece", "string").add("till_group", "integer")
-            reader = self.spark.read.schema(schema).option("basePath", base_path)
-            rows = reader.parquet(*(self._path(name, label) for label in labels))
+            rows = self._scan(name, labels)
             if till is not None and table.till_groups is not None:
                 rows = rows.where(F.col("till_group") == till % table.till_groups)
             return only(rows)
 
         rows = patches = load(table.patches or table.pieces)
-        if len(table.patches) > 1:
-            age = F.row_number().over(Window.partitionBy(*table.keys).orderBy(F.desc("piece")))
-            rows = rows.withColumn("_age", age).where("_age = 1").drop("_age")
+        if table.patches:
+            rows = (_newest(patches, table.keys) if len(table.patches) > 1 else patches).where(F.isnull(GONE))
         if table.patches and table.pieces:
             rows = rows.unionByName(load(table.pieces).join(patches, list(table.keys), "left_anti"))
-        return rows.drop("piece", "till_group")
+        return rows.drop("piece", "till_group", GONE)
+
+
+def _newest(patches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the rows of the last patch that has it."""
+    age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("piece")))
+    return patches.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
 def _unfit_columns(rows: DataFrame, schema: StructType) -> list[str]:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwire.operators.joins import Probe, salted_join
 from tillwire.operators.replies import RUN_KEY, judge_replies
+from tillwire.plans.ledgers import unhandled
 from tillwire.reports.service import accepted_deliveries, apply_lag
 from tillwire.settings import Settings
 from tillwire.sources.scratch import Scratch
@@ -68,10 +69,11 @@ def stream_apply_lag(replies: DataFrame, warehouse: Warehouse, settings: Setting
 
     def pair(batch: DataFrame) -> None:
         with Scratch(warehouse.spark) as scratch:
-            known = arrived = scratch.keep(accepted_deliveries(batch))
+            known = arrived = scratch.keep(accepted_deliveries(unhandled(batch, warehouse, "accepted_replies")))
             if (history := warehouse.saved("accepted_replies", only=Probe(arrived, entry).narrow)) is not None:
                 touched = arrived.select(*entry).distinct()
                 known = arrived.unionByName(salted_join(history, touched, entry, "seq", "left_semi"))
-            warehouse.commit(Append("accepted_replies", arrived), Upsert("apply_lag", apply_lag(known), entry))
+            paired = Upsert("apply_lag", apply_lag(known), entry)
+            warehouse.commit(Append("accepted_replies", arrived, by_till=True), paired)
 
     return start_stream(replies, warehouse, settings, "apply_lag", pair)

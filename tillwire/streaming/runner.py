@@ -7,12 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwire.plans.purge import finish_purge
 from tillwire.schemas import DECLARED
 from tillwire.session import default_conf, shuffle_tasks
 from tillwire.settings import Settings
 from tillwire.sources.warehouse import Warehouse
 
-# Every batch adds a piece to its tables. Beyond this many, rewriting one costs less than reading the pieces.
+# Every batch adds a piece to its tables. Beyond this many, merging them costs less than reading them one by one.
 MOST_PIECES = 100
 
 # Without a watermark state only grows, so it is kept on the executors' disks and not in their heaps.
@@ -43,8 +44,9 @@ def start_stream(
 
     def save_batch(batch: DataFrame, _: int) -> None:
         with warehouse.turn():
+            finish_purge(warehouse, settings)
             handle(batch)
-            warehouse.compact(more_than=MOST_PIECES)
+            warehouse.merge_new_pieces(more_than=MOST_PIECES)
 
     spark, interval = rows.sparkSession, settings.trigger_interval
     writer = (

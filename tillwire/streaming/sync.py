@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwire.operators.joins import spread_join
+from tillwire.operators.joins import Probe, spread_join
 from tillwire.operators.requests import build_store_requests
-from tillwire.operators.rows import hydrate_changes, narrow_tables, with_row_key
+from tillwire.operators.rows import hydrate_changes, read_narrowed, with_row_key
 from tillwire.operators.skew import number_block
 from tillwire.operators.tills import named_tills
 from tillwire.plans.booking import book_replies
 from tillwire.plans.capture import prepare_capture
 from tillwire.plans.inbound import receive_changes
+from tillwire.plans.rereading import read_original
 from tillwire.schemas import ENTRY_KEY, EVENT_KEY
 from tillwire.settings import Settings
 from tillwire.sources.scratch import Scratch
@@ -38,9 +39,9 @@ def send_outbound(warehouse: Warehouse, feed: DataFrame, settings: Settings) ->
     columns = [*EVENT_KEY, "id", "table_name", "op", "key1", "key2", "row_found", "payload"]
     with Scratch(warehouse.spark) as scratch:
         entries, writes = prepare_capture(warehouse, feed, catalog, scratch)
-        named = named_tills(warehouse.read("tills"), catalog)
+        named = named_tills(warehouse.read("tills", only=Probe(entries, ENTRY_KEY).of_its_tills), catalog)
         addressed = spread_join(entries, named, ["source_id"], number_block("id"), "left")
-        tables = narrow_tables(warehouse.read_all(catalog.datasets), catalog, with_row_key(entries, catalog))
+        tables = read_narrowed(partial(read_original, warehouse), catalog, with_row_key(entries, catalog))
         requests = build_store_requests(hydrate_changes(addressed, tables, catalog))
         outbound = scratch.keep(requests.select(*columns, F.isnotnull("pos_name").alias("requested"), "request"))
         queued = outbound.where("requested").select(*ENTRY_KEY, "request").repartitionByRange(*ENTRY_KEY)
