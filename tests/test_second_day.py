@@ -67,11 +67,12 @@ def test_requests_carry_the_current_row_after_a_purge_and_purged_rows_stay_gone(
     assert warehouse.read("taxlines").count() == 2
 
 
-def test_an_outbox_that_grows_in_the_source_after_an_empty_purge_gets_no_id_twice(warehouse_over, tmp_path):
+@pytest.mark.parametrize("between", [(), ("book",), ("stage",)])
+def test_an_outbox_that_grows_in_the_source_after_an_empty_purge_gets_no_id_twice(warehouse_over, tmp_path, between):
     warehouse = warehouse_over(write_tables(tmp_path, outbox=[entry(1)]))
     run(warehouse, "purge")
     write_tables(tmp_path, outbox=[entry(1), entry(2, key="r2")], change_feed=[change(1, RECEIPTS, "I", {"ID": "r3"})])
-    run(warehouse, "capture")
+    run(warehouse, *between, "capture")
     assert values(warehouse.read("outbox"), "id", "key1_val") == [(1, "r1"), (2, "r2"), (3, "r3")]
 
 

@@ -49,7 +49,7 @@ def save_plan(warehouse: Warehouse, plan: DataFrame, *writes: Write, keep_pendin
     if warehouse.progress("purge") is not None:
         raise RuntimeError("an earlier purge is unfinished; run it to its end before planning another")
     progress = {"purge": warehouse.version + 1, "purge keeps pending": keep_pending}
-    warehouse.commit(Replace("purge_plan", plan), Replace("last_ids", last_ids(warehouse)), *writes, progress=progress)
+    warehouse.commit(Replace("purge_plan", plan), *writes, progress=progress)
 
 
 def _sparing(warehouse: Warehouse, plan: DataFrame, catalog: Catalog) -> DataFrame:
@@ -111,6 +111,7 @@ def purge(warehouse: Warehouse, settings: Settings, keep_pending: bool = False,
         rowless = with_row_key(outbox, catalog).where("key2 IS NULL").select(*outbox.columns)
         warehouse.commit(
             Replace("outbox", retention.purge_outbox(outbox, plan), by_till=True),
+            Replace("last_ids", last_ids(warehouse)),
             Append("purged_rowless_entries", rowless.join(plan.where("key2 IS NULL"), ENTRY_KEY, "left_semi")),
             *_for_write_back(settings, "purged_entries", plan),
             progress={"purge": None},

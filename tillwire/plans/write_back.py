@@ -11,6 +11,7 @@ written; and ``planned_patches`` and ``written_patches``, which tell how far eac
 from __future__ import annotations
 
 import logging
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -47,7 +48,9 @@ def write_back(warehouse: Warehouse, settings: Settings) -> None:
     spark, tills = warehouse.spark, settings.till_databases
     for till in tills:
         if not is_database(till.url):
-            finish_replacing(spark, till.url)
+            # A folder that cannot be reached is reported when it is opened.
+            with suppress(*TILL_ERRORS):
+                finish_replacing(spark, till.url)
     if not warehouse.progress("write_back") and not _plan(warehouse, settings):
         return
     for wave in open_tills(spark, settings, tills, "written"):
