@@ -15,7 +15,7 @@ from tillwire.sources.scratch import checkpoint
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents finds toxic. Without labels, nothing goes."""
+    """Drop what a model of the folder's labelled documents finds toxic. If none is toxic, nothing goes."""
     model = toxicity.train_severity_model(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(docs, model)
 
