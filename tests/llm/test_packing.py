@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 from itertools import accumulate
 from zlib import crc32
@@ -50,9 +51,11 @@ def test_each_item_takes_the_tightest_open_bin_and_the_fullest_closes(lengths, m
 
 @pytest.mark.parametrize(("name", "by_word"), [(queries.WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_odd_documents_keep_every_token(spark, at_scale, name, by_word):
-    rows = [*enumerate([*ODD_TEXTS, "a " * 31, "a " * 32, prose(20_000, 1)]), (5, "one")]
+    draw, parts = random.Random(0), [*" \n\t\xa0\x1c'.,!<|7aEIJÉ\u0301\u030c\u0338", "'S", "The", "<|endoftext|>"]
+    jumbles = ["".join(draw.choices(parts, k=draw.randrange(20))) for _ in range(1000)]
+    rows = [*enumerate([*ODD_TEXTS, *jumbles, "a " * 31, "a " * 32, prose(20_000, 1)]), (5, "one")]
     docs = documents(spark, [*rows, (None, "no id")])
-    packed = pack_documents(docs, tokenizer_file(name), 32, most_open=3, lookahead=4, drops_white_space=by_word)
+    packed = pack_documents(docs, tokenizer_file(name), 32, most_open=3, lookahead=4, by_word=by_word)
     pieces = packed.collect()
     assert sorted((*piece[:4], bytes(piece.ids)) for piece in pieces) == expected_pieces(rows, name, 32)
     assert gapless_sequences(pieces, 32) and packed.collect() == pieces

@@ -101,7 +101,14 @@ def _encoder(model: bytes) -> Callable[[pa.Array], pa.Array]:
         return packed.to_numpy(zero_copy_only=False).tolist()
 
     cache = WordCache(encode_words)
-    return lambda texts: cache.encode(*_words(texts))
+
+    def encode_chunk(texts: pa.Array) -> pa.Array:
+        data, bounds = unpack(texts)
+        # Whatever else a text holds, a pre-token begins at every space that is next to visible ASCII.
+        visible = np.pad((data > 0x20) & (data < 0x7F), 1)
+        return cache.encode(data, bounds, (data == 0x20) & (visible[:-2] | visible[2:]))
+
+    return encode_chunk
 
 
 def _decoder(model: bytes) -> Callable[[pa.Array], pa.Array]:
@@ -114,16 +121,3 @@ def _decoder(model: bytes) -> Callable[[pa.Array], pa.Array]:
         return join_runs(tokens.take(data.view(TOKEN_ID)), bounds // TOKEN_ID.itemsize)
 
     return decode_chunk
-
-
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where ``PRE_TOKEN`` cuts them whatever else they hold: before a space next to visible ASCII.
-
-    Returns the parts, and at which of them each text begins.
-    """
-    data, bounds = unpack(texts)
-    visible = np.pad((data > 0x20) & (data < 0x7F), 1)
-    is_cut = np.append((data == 0x20) & (visible[:-2] | visible[2:]), True)
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    return pack(data, cuts).view(pa.string()), np.searchsorted(cuts, bounds)

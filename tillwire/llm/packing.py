@@ -12,6 +12,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import batched
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillwire.llm.texts import chunked, identified_texts, pack, unpack
+from tillwire.llm.texts import WHITE_SPACE, chunked, identified_texts, pack, unpack
 from tillwire.llm.word_cache import TOKEN_ID, WordCache
 from tillwire.session import ship_with_tasks
 
@@ -29,6 +30,10 @@ _SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary, se
 _WORDS_PER_CALL = 200
 _SEPARATOR = "\x00"
 
+_BLANK, _CAPITAL, _SMALL, _STOP = range(1, 5)
+_KINDS = {_BLANK: WHITE_SPACE, _CAPITAL: ascii_uppercase, _SMALL: ascii_lowercase, _STOP: ".,;:!?"}
+_KIND_OF_BYTE = np.array([sum(kind for kind in _KINDS if chr(byte) in _KINDS[kind]) for byte in range(256)], np.uint8)
+
 
 class BestFit:
     """The open bins of one stream. Bit ``n`` of ``_spaces`` is set while some open bin has exactly ``n`` free."""
@@ -66,7 +71,7 @@ class BestFit:
 
 
 class _TextEncoder:
-    """A tokenizer for arrays of texts. If it drops white space, it is asked about each distinct word only once."""
+    """A tokenizer for arrays of texts. With ``by_word``, it is asked about each distinct word only once."""
 
     def __init__(self, definition: str, by_word: bool) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
@@ -78,8 +83,13 @@ class _TextEncoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         if self._cache is None:
             return pa.array([self._ids(text).tobytes() for text in texts.to_pylist()], pa.binary())
-        words = pc.ascii_split_whitespace(texts)
-        return self._cache.encode(words.flatten(), words.offsets.to_numpy())
+        data, bounds = unpack(texts)
+        kinds = _KIND_OF_BYTE[data]
+        before = np.roll(kinds, 1)
+        # A word is the same word after any white space, with a capital, and in front of a full stop.
+        plain = np.where(kinds == _BLANK, ord(" "), data)
+        plain[(kinds == _CAPITAL) & (before == _BLANK)] += ord("a") - ord("A")
+        return self._cache.encode(plain, bounds, (kinds == _BLANK) | (kinds == _STOP) & (before == _SMALL))
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN_ID)
@@ -135,7 +145,7 @@ def pack_documents(
     end_id: int = 0,
     most_open: int = 2048,
     lookahead: int = 4096,
-    drops_white_space: bool = False,
+    by_word: bool = False,
 ) -> DataFrame:
     """One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, packed ``ids``, ``sequence_id``, ``offset``.
 
@@ -147,15 +157,15 @@ def pack_documents(
         tokenizer_path: a file of the ``tokenizers`` library. Executors need not have it.
         most_open: how many sequences a stream keeps open.
         lookahead: how many pieces arrive together. They are placed longest first; 1 makes the packing strictly online.
-        drops_white_space: say so if the tokenizer splits at white space and drops it. That allows a cache of words,
-            which is several times faster.
+        by_word: say so if the tokenizer lower-cases, drops white space and splits words from punctuation. That allows
+            a cache of words, which is several times faster.
     """
     definition, end = Path(tokenizer_path).read_text(encoding="utf-8"), np.array(end_id, TOKEN_ID).tobytes()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for chunk in chunked(batches):
-            encoder = encoder or _TextEncoder(definition, drops_white_space)
+            encoder = encoder or _TextEncoder(definition, by_word)
             ids = pc.binary_join_element_wise(encoder.encode(chunk["text"]), end, b"")
             pieces = _pieces(chunk["doc_id"], ids, capacity)
             yield pieces.append_column("stream", pa.repeat(chunk["stream"][0], len(pieces)))

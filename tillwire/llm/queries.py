@@ -168,7 +168,7 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = packing.pack_documents(docs, tokenizer_file(WORD_TOKENIZER), capacity=2048, drops_white_space=True)
+    pieces = packing.pack_documents(docs, tokenizer_file(WORD_TOKENIZER), capacity=2048, by_word=True)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 

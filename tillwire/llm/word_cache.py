@@ -12,7 +12,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
-from tillwire.llm.texts import join_runs
+from tillwire.llm.texts import join_runs, pack
 
 TOKEN_ID = np.dtype("<u4")
 # A task remembers this many words of up to this many characters: some tens of megabytes. Frequent words come early.
@@ -32,9 +32,12 @@ class WordCache:
         self._encode_words = encode_words
         self._known: dict[str, bytes] = {}
 
-    def encode(self, words: pa.Array, bounds: np.ndarray) -> pa.BinaryArray:
-        """The packed ids of the texts that consist of the ``words`` between neighbouring ``bounds``."""
-        coded = words.dictionary_encode()
+    def encode(self, data: np.ndarray, bounds: np.ndarray, starts_word: np.ndarray) -> pa.BinaryArray:
+        """The packed ids of the texts in ``data`` between neighbouring ``bounds``, cut where a byte ``starts_word``."""
+        is_cut = np.append(starts_word, True)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        coded = pack(data, cuts).view(pa.string()).dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self._known.get, distinct))
         places = [place for place, known in enumerate(ids) if known is None]
@@ -43,4 +46,4 @@ class WordCache:
             ids[place] = encoded
             if len(self._known) < MOST_WORDS and len(word) <= LONGEST_WORD:
                 self._known[word] = encoded
-        return join_runs(pa.array(ids, pa.binary()).take(coded.indices), bounds)
+        return join_runs(pa.array(ids, pa.binary()).take(coded.indices), np.searchsorted(cuts, bounds))
