@@ -89,6 +89,16 @@ def decode(model: bytes, ids: Column | str) -> Column:
     return chunked_udf(lambda: _decoder(model), "binary")(ids)
 
 
+def round_trip(model: bytes, text: Column | str = "text") -> Column:
+    """A struct of the ``ids`` from ``encode`` and their ``decoded`` bytes, made in one Python worker and not two."""
+
+    def prepare() -> Callable[[pa.Array], pa.Array]:
+        to_ids, to_bytes = _encoder(model), _decoder(model)
+        return lambda texts: pa.StructArray.from_arrays([ids := to_ids(texts), to_bytes(ids)], ["ids", "decoded"])
+
+    return chunked_udf(prepare, "ids binary, decoded binary")(whole_text(text))
+
+
 def _encoder(model: bytes) -> Callable[[pa.Array], pa.Array]:
     processor, split = SentencePieceProcessor(model_proto=model), regex.compile(PRE_TOKEN).findall
 

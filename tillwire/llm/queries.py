@@ -125,12 +125,12 @@ def document_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes that they decode to."""
     model = byte_bpe.serialize_model(byte_bpe.read_ranks(tokenizer_file(BYTE_RANKS)))
-    encoded = _texts(read(spark, data_dir, "documents")).select("doc_id", byte_bpe.encode(model).alias("ids"))
-    return encoded.select(
+    trips = _texts(read(spark, data_dir, "documents")).select("doc_id", byte_bpe.round_trip(model).alias("trip"))
+    return trips.select("doc_id", "trip.*").select(
         "doc_id",
         (F.length("ids") / TOKEN_ID.itemsize).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(model, "ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

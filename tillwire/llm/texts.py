@@ -56,8 +56,7 @@ def chunked_udf(prepare: Callable[[], Callable[[pa.Array], pa.Array]], returns:
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         convert = prepare()
-        for values in batches:
-            yield pa.concat_arrays([convert(values[bounds]) for bounds in _chunk_bounds(values)])
+        return (convert(values[bounds]) for values in batches for bounds in _chunk_bounds(values))
 
     ship_with_tasks()
     return F.arrow_udf(run, returns)
