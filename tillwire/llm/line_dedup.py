@@ -39,9 +39,10 @@ def dedup_lines(docs: DataFrame, least_length: int = 10) -> DataFrame:
     ship_with_tasks()
     with Scratch(docs.sparkSession) as scratch:
         twice_seen = build_filter(scratch.keep(_sightings(texts, least_length)), seen_twice)
-        dropped = checkpoint(_later_occurrences(scratch.keep(_suspects(texts, twice_seen, least_length))))
+        dropped = checkpoint(_later_occurrences(scratch.keep(_suspects(texts, twice_seen, least_length)), scratch))
     touched = may_be_in(dropped, "doc_id")
-    joined = texts.where(touched).join(dropped, "doc_id", "left")
+    # Hashing spares the texts a sort. The line numbers compress too well for their file size to allow a broadcast.
+    joined = texts.where(touched).join(dropped.hint("shuffle_hash"), "doc_id", "left")
     return _without_dropped(joined.unionByName(texts.where(~touched), allowMissingColumns=True))
 
 
@@ -89,10 +90,11 @@ def _suspects(texts: DataFrame, twice_seen: SharedFilter, least_length: int) ->
     return texts.mapInArrow(pick, "doc_id bigint, line int, key binary")
 
 
-def _later_occurrences(suspects: DataFrame) -> DataFrame:
+def _later_occurrences(suspects: DataFrame, scratch: Scratch) -> DataFrame:
     """Per document, the numbers of its lines that one with a smaller id holds too."""
     holders = suspects.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    confirmed = holders.where("first_id < last_id").drop("last_id")
+    # Spark splits a skewed join with a table, but not one with the aggregate itself.
+    confirmed = scratch.keep(holders.where("first_id < last_id").drop("last_id"))
     later = salted_join(suspects, confirmed, ["key"], F.struct("doc_id", "line")).where("doc_id != first_id")
     return later.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("dropped"))
 
