@@ -14,6 +14,11 @@ def test_a_filter_never_denies_a_member_and_seldom_claims_a_stranger():
     assert known.contains(members).all() and known.contains(strangers).mean() < 0.01
 
 
+def test_a_frequent_hash_leaves_a_task_twice_and_a_rare_one_once():
+    [hashes] = bloom.at_most_twice(np.array([7, 7, 7, rare]) for rare in range(100, 200))
+    assert sorted(hashes) == [7, 7, *range(100, 200)]
+
+
 def test_a_filter_built_in_slices_acts_as_one(spark, monkeypatch):
     monkeypatch.setattr(bloom, "HASHES_PER_SLICE", 100)
     passed = spark.range(20_000).where(bloom.may_be_in(spark.range(1000), "id"))

@@ -6,7 +6,7 @@ They keep wide rows out of shuffles: a row that the filter rules out goes on whe
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from math import ceil
 
@@ -34,6 +34,24 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
+def at_most_twice(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """A task's hashes, with each no more than twice in about a million, so that a frequent one floods no shuffle."""
+
+    def reduced(held: list[np.ndarray]) -> np.ndarray:
+        distinct, counts = np.unique(np.concatenate(held), return_counts=True)
+        return np.append(distinct, distinct[counts > 1])
+
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part)
+        if size >= HASHES_PER_SLICE:
+            yield reduced(held)
+            held, size = [], 0
+    if held:
+        yield reduced(held)
+
+
 def _spots(hashes: np.ndarray, words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """The word of each hash among so many ``words``, and its bits in that word."""
     mixed = scramble(hashes)

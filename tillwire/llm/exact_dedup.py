@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwire.llm.bloom import apply_verdicts, may_be_in
+from tillwire.llm.bloom import apply_verdicts, at_most_twice, may_be_in
 from tillwire.llm.cuckoo import DIGEST, LiveDigests
 from tillwire.llm.texts import WHITE_SPACE, identified_texts, pack, shared_texts, unpack
 from tillwire.operators.joins import salted_join
@@ -72,10 +72,9 @@ def _visit_shards(
 ) -> DataFrame:
     """Hand each shard its digests. One row per shard: its state afterwards, and the ``hits`` of ``action``."""
 
-    def at_most_twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct, counts = np.unique(_to_numpy(batch["digest"]), return_counts=True)
-            yield pa.record_batch({"digest": _to_arrow(np.append(distinct, distinct[counts > 1]))})
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in at_most_twice(_to_numpy(batch["digest"]) for batch in batches):
+            yield pa.record_batch({"digest": _to_arrow(some)})
 
     def visit(shard: tuple[pa.Scalar, ...], state: pa.Table, offered: pa.Table) -> pa.Table:
         live = LiveDigests(**(state.drop_columns("shard").to_pylist() or [{}])[0])
@@ -84,7 +83,7 @@ def _visit_shards(
         return pa.table({**after, "hits": pa.ListArray.from_arrays([0, len(hits)], hits)})
 
     ship_with_tasks()
-    offers = digests.select("digest").mapInArrow(at_most_twice, "digest binary").withColumn("shard", _shard(shards))
+    offers = digests.select("digest").mapInArrow(thin_out, "digest binary").withColumn("shard", _shard(shards))
     paired = filters.groupBy("shard").cogroup(offers.groupBy("shard"))
     return paired.applyInArrow(visit, f"{_FILTERS}, hits array<binary>")
 

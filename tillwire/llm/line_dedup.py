@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwire.llm.bloom import BloomFilter, SharedFilter, build_filter, may_be_in
+from tillwire.llm.bloom import BloomFilter, SharedFilter, at_most_twice, build_filter, may_be_in
 from tillwire.llm.texts import WHITE_SPACE, chunked, identified_texts
 from tillwire.operators.joins import salted_join
 from tillwire.session import ship_with_tasks
@@ -59,14 +59,14 @@ def _keyed_lines(chunk: pa.RecordBatch, least_length: int) -> pa.Table:
 
 
 def _sightings(texts: DataFrame, least_length: int) -> DataFrame:
-    """One ``hash`` per document that holds a line, but no more than two per batch: the filters count no further."""
+    """One ``hash`` per document that holds a line, but hardly more than two per task: the filters count no further."""
+
+    def per_document(chunk: pa.RecordBatch) -> np.ndarray:
+        held = _keyed_lines(chunk, least_length).group_by(["doc_id", "hash"], use_threads=False).aggregate([])
+        return held["hash"].to_numpy()
 
     def sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            parts = [_keyed_lines(chunk, least_length).select(["doc_id", "hash"]) for chunk in chunked([batch])]
-            per_document = pa.concat_tables(parts).group_by(["doc_id", "hash"], use_threads=False).aggregate([])
-            hashes, counts = np.unique(per_document["hash"].to_numpy(), return_counts=True)
-            yield pa.record_batch({"hash": np.append(hashes, hashes[counts > 1])})
+        return (pa.record_batch({"hash": hashes}) for hashes in at_most_twice(map(per_document, chunked(batches))))
 
     return texts.mapInArrow(sight, "hash bigint")
 
