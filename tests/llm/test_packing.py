@@ -70,4 +70,4 @@ def test_the_corpus_needs_hardly_more_sequences_than_its_tokens_fill(spark, corp
 
 
 def test_an_empty_table_gives_no_pieces(spark):
-    assert queries.sequence_layout(documents(spark, [])).collect() == []
+    assert queries.packed_pieces(documents(spark, [])).collect() == []

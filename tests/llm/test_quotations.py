@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import groupby
 
 from tests.helpers import session_conf, values
 from tests.llm.corpus import documents, prose
@@ -89,4 +90,7 @@ def test_odd_rows_have_their_stated_results(spark):
 
 def test_conversations_without_quotes_keep_their_order_and_texts(spark, corpus):
     given = values(queries.read(spark, corpus, "conversations"), "conv_id", "turn", "role", "text")
-    assert values(queries.chat_transcripts(spark, corpus), "conv_id", "position", "role", "text") == given
+    assert values(queries.chat_transcripts(spark, corpus), "conv_id", "transcript") == [
+        (conv_id, "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for _, _, role, text in turns))
+        for conv_id, turns in groupby(given, lambda turn: turn[0])
+    ]

@@ -110,8 +110,8 @@ def remaining_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message without its quotes, in reply order and in chat markup."""
-    return quotations.format_conversations(read(spark, data_dir, "conversations"))
+    """Every conversation in chat markup, in reply order and without its quotes."""
+    return quotations.transcripts(quotations.format_conversations(read(spark, data_dir, "conversations")))
 
 
 def document_severity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,13 +166,13 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.withColumn("fingerprint", F.lpad(lower_hex("fingerprint"), 16, "0"))
 
 
-def sequence_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Each piece of each document with its place in sequences of 2,048 tokens, its ``ids`` and their checksum."""
     pieces = packing.pack_documents(docs, tokenizer_file(WORD_TOKENIZER), capacity=2048, by_word=True)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``sequence_layout`` of all documents."""
-    return sequence_layout(read(spark, data_dir, "documents"))
+    """Where each piece of every document lies, with a checksum in place of its ids."""
+    return packed_pieces(read(spark, data_dir, "documents")).drop("ids")
