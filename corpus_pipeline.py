@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwire.llm import exact_dedup, language_id, simhash, toxicity
-from tillwire.llm.queries import read, sequence_layout
+from tillwire.llm.queries import packed_pieces, read
 from tillwire.sources.scratch import checkpoint
 
 
@@ -36,8 +36,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out in sequences of 2,048 tokens, one row per piece. Rows without an id are left out."""
-    return sequence_layout(docs)
+    """Pack the token ids into sequences of 2,048, one row per piece. Documents without an id are left out."""
+    return packed_pieces(docs)
 
 
 STAGES = [
