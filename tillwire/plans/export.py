@@ -18,11 +18,12 @@ from tillwire.catalog import Catalog, TableSpec
 from tillwire.functions.payloads import typed_columns
 from tillwire.operators.queues import next_unapplied, next_unsent
 from tillwire.operators.requests import build_control_requests, build_store_requests, screen_store_requests
-from tillwire.operators.rows import hydrate_changes
+from tillwire.operators.rows import hydrate_changes, read_narrowed, with_row_key
+from tillwire.operators.sizing import fits_broadcast
 from tillwire.operators.tills import named_tills, unnamed_tills, with_identity
 from tillwire.schemas import ENTRY_HEADER, ENTRY_KEY, ROW_KEY
 from tillwire.settings import Settings
-from tillwire.sources.scratch import Scratch
+from tillwire.sources.scratch import Scratch, checkpoint
 from tillwire.sources.warehouse import Replace, ReplaceRequests, Warehouse, Write
 
 
@@ -38,6 +39,10 @@ def store_requests(warehouse: Warehouse, settings: Settings) -> DataFrame:
     heads = next_unsent(warehouse.read("outbox"), settings.request_budget)
     addressed = with_identity(heads, named_tills(warehouse.read("tills"), catalog))
     tables = warehouse.read_all(catalog.datasets)
+    if not all(map(fits_broadcast, tables.values())):
+        # A session needs few of the rows, so large tables are thinned out before they are shuffled.
+        addressed = checkpoint(addressed)
+        tables = read_narrowed(warehouse.read, catalog, with_row_key(addressed, catalog))
     return build_store_requests(hydrate_changes(addressed, tables, catalog, budgeted=True))
 
 

@@ -96,7 +96,7 @@ def _copy(warehouse: Warehouse, tables: Tables, known: DataFrame) -> None:
     with Scratch(warehouse.spark) as scratch:
         present = union_all(rows.select("source_id") for rows in tables.values()).distinct()
         newcomers = scratch.keep(present.join(known, "source_id", "left_anti"))
-        if newcomers.isEmpty():
+        if newcomers.isEmpty() and all(map(warehouse.has, tables)):
             return
         new = {
             name: spread_join(rows, newcomers, ["source_id"], hash_block(*rows.columns[1:3]), "left_semi")

@@ -13,7 +13,7 @@ from tillwire.session import in_parallel
 from tillwire.sources.folders import Folder
 from tillwire.sources.tables import sql_name
 
-# The longest VARCHAR of Apache Derby, which cannot compare the CLOB that Spark stages text as.
+# The tills' databases cannot compare the CLOB that Spark stages text as. This is their longest VARCHAR.
 _LONGEST_TEXT = 32672
 
 
