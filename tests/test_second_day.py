@@ -9,7 +9,7 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import arrow_table, assert_same_rows, change, entry, till, values, write_tables
+from tests.helpers import arrow_table, assert_same_rows, change, entry, item, reply, till, values, write_tables
 from tests.odd_chain import odd_tables
 from tillwire.catalog import PAYMENTS, RECEIPTS
 from tillwire.plans.commands import COMMANDS, NIGHTLY
@@ -124,6 +124,16 @@ def test_a_write_back_that_is_cut_off_resumes_and_makes_the_tills_equal_their_co
     assert sorted(tmp_path.glob("*.parquet/*")) == files and warehouse.read("till_changes").isEmpty()
 
 
+def test_tills_in_one_folder_all_get_their_changes_and_one_that_was_never_read_loses_nothing(spark, tmp_path):
+    polls = [reply(1, "poll", None, item("c1", "tea", TITLE="Tea"), source_id=source_id) for source_id in (1, 2)]
+    (tmp_path / "tills").mkdir()
+    folder = write_tables(tmp_path / "tills", inbox=[{"source_id": 3, "id": 1, "chid": "own"}])
+    warehouse = Warehouse(Source(spark, write_tables(tmp_path, service_replies=polls)), f"{tmp_path}/warehouse", 2)
+    settings = replace(SETTINGS, till_databases=tuple(TillDatabase(source_id, folder) for source_id in (1, 2, 3)))
+    run(warehouse, "receive", "write-back", settings=settings)
+    assert values(Source(spark, folder).read("inbox"), "source_id", "chid") == [(1, "c1"), (2, "c1"), (3, "own")]
+
+
 def test_a_till_is_read_again_only_while_its_ids_are_its_own(spark, tmp_path):
     tills, entries = [till(1), till(2)], [entry(id, source_id=source_id) for id in (1, 2) for source_id in (1, 2)]
     folder = write_tables(tmp_path, tills=tills, outbox=entries[:2], receipts=[{"id": "unlogged", "source_id": 2}])

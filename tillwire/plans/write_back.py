@@ -13,14 +13,15 @@ from __future__ import annotations
 import logging
 from contextlib import suppress
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwire.catalog import Catalog
-from tillwire.operators.inbound import live_rows
-from tillwire.operators.joins import spread_join
+from tillwire.operators.inbound import CHANGE_KEY, live_rows
+from tillwire.operators.joins import salted_join, spread_join
 from tillwire.operators.rows import Tables, naming_entries, union_all
 from tillwire.operators.skew import hash_block, number_block
 from tillwire.operators.till_changes import Edit, Step, edits, purge_changes, row_changes
@@ -30,8 +31,8 @@ from tillwire.schemas import ENTRY_KEY, ROW_KEY
 from tillwire.session import in_parallel
 from tillwire.settings import Settings
 from tillwire.sources.scratch import Scratch
-from tillwire.sources.tables import Source, is_database
-from tillwire.sources.till_databases import LOG_COLUMNS, LOG_TABLES, TillDatabase, held_by
+from tillwire.sources.tables import is_database
+from tillwire.sources.till_databases import LOG_COLUMNS, LOG_TABLES, TillDatabase, held_by, read_till
 from tillwire.sources.till_writers import Merge, finish_replacing, merge_into_database, replace_in_folder
 from tillwire.sources.warehouse import Append, Replace, Upsert, Warehouse, Write
 
@@ -54,7 +55,8 @@ def write_back(warehouse: Warehouse, settings: Settings) -> None:
     if not warehouse.progress("write_back") and not _plan(warehouse, settings):
         return
     for wave in open_tills(spark, settings, tills, "written"):
-        outcomes = in_parallel(spark, partial(_write, warehouse, settings, wave), wave.tables)
+        turns = {till.url: Lock() for till in wave.tables}
+        outcomes = in_parallel(spark, partial(_write, warehouse, settings, wave, turns), wave.tables)
         warehouse.commit(Append("till_writes", union_all([_failures(warehouse, wave), *outcomes])))
     warehouse.commit(*_settle(warehouse, settings.catalog), progress={"write_back": False})
 
@@ -96,8 +98,10 @@ def _changes(warehouse: Warehouse, settings: Settings, wave: Wave) -> DataFrame:
     def copy(name: str) -> DataFrame:
         return warehouse.read(name).where(is_own)
 
+    # An inbox entry goes only if a redelivery has replaced it, and never because the copy has not heard of it.
+    heard_of = salted_join(own["inbox"], copy("inbox").select(*CHANGE_KEY).distinct(), CHANGE_KEY, "id", "left_semi")
     changes = [
-        compare(own["inbox"], copy("inbox"), "id", LOG_TABLES["inbox"], Step.INBOX),
+        compare(heard_of, copy("inbox"), "id", LOG_TABLES["inbox"], Step.INBOX),
         compare(own["outbox"], copy("outbox"), "id", LOG_TABLES["outbox"], Step.DELIVERY_STATES).where("op = 'U'"),
     ]
     if target.dataset in own and (patched := _unwritten_patches(warehouse, catalog)) is not None:
@@ -112,15 +116,15 @@ def _changes(warehouse: Warehouse, settings: Settings, wave: Wave) -> DataFrame:
     return union_all(changes)
 
 
-def _write(warehouse: Warehouse, settings: Settings, wave: Wave, till: TillDatabase) -> DataFrame:
-    """Apply what is still due at one location, and return the outcome for each of its tills."""
-    own = wave.tables[till]
+def _write(warehouse: Warehouse, settings: Settings, wave: Wave, turns: dict, till: TillDatabase) -> DataFrame:
+    """Apply what is still due at one location; return each till's outcome. Tills that share a folder take ``turns``."""
     changes = warehouse.read("till_changes", till.source_id).where(held_by([till], settings.till_databases))
     done = warehouse.read("till_writes").select("source_id").distinct()
     due = spread_join(changes, done, ["source_id"], hash_block("key1"), "left_anti")
     error = None
     try:
-        _apply(warehouse, settings, till, own, edits(due, _writable(warehouse, own), settings.catalog))
+        with turns[till.url]:
+            _apply(warehouse, settings, till, edits(due, _writable(warehouse, wave.tables[till]), settings.catalog))
     except TILL_ERRORS as failure:
         error = describe(failure)
         log.warning("till %s is not written: %s", till.source_id, error)
@@ -133,18 +137,16 @@ def _writable(warehouse: Warehouse, own: Tables) -> dict[str, StructType]:
     return {name: StructType([f for f in own[name].schema if f.name in copy.columns]) for name, copy in copies.items()}
 
 
-def _apply(warehouse: Warehouse, settings: Settings, till: TillDatabase, own: Tables, due: list[Edit]) -> None:
+def _apply(warehouse: Warehouse, settings: Settings, till: TillDatabase, due: list[Edit]) -> None:
     if due and is_database(till.url):
         merges = [_as_merge(edit, settings.catalog) for edit in due]
         merge_into_database(warehouse.spark, till.url, merges, settings.source_options)
     elif due:
-        edited: dict[str, DataFrame] = {}
+        own, edited = read_till(warehouse.spark, till, settings.catalog, settings.source_options), {}
         for edit in due:
             # A table that is edited again moves to the end, so the outbox is swapped in last.
             edited[edit.dataset] = edit.applied_to(edited.pop(edit.dataset, own[edit.dataset]))
-        is_other = ~held_by([till], settings.till_databases)
-        others = {name: Source(warehouse.spark, till.url).read(name).where(is_other) for name in edited}
-        replace_in_folder(warehouse.spark, till.url, {name: edited[name].unionByName(others[name]) for name in edited})
+        replace_in_folder(warehouse.spark, till.url, edited)
 
 
 def _as_merge(edit: Edit, catalog: Catalog) -> Merge:
