@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwire.llm.bloom import BloomFilter, SharedFilter, at_most_twice, build_filter, may_be_in
-from tillwire.llm.texts import WHITE_SPACE, chunked, identified_texts
+from tillwire.llm.texts import WHITE_SPACE, chunked, identified_texts, prepare_text_tasks
 from tillwire.operators.joins import salted_join
-from tillwire.session import ship_with_tasks
 from tillwire.sources.scratch import Scratch, checkpoint
 
 _HASHES_PER_STEP = 2**16
@@ -36,7 +35,7 @@ def dedup_lines(docs: DataFrame, least_length: int = 10) -> DataFrame:
     takes no line from itself, and its result is repeated.
     """
     texts = identified_texts(docs)
-    ship_with_tasks()
+    prepare_text_tasks()
     with Scratch(docs.sparkSession) as scratch:
         twice_seen = build_filter(scratch.keep(_sightings(texts, least_length)), seen_twice)
         dropped = checkpoint(_later_occurrences(scratch.keep(_suspects(texts, twice_seen, least_length)), scratch))

@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillwire.llm.texts import WHITE_SPACE, chunked, identified_texts, pack, unpack
+from tillwire.llm.texts import WHITE_SPACE, chunked, identified_texts, pack, prepare_text_tasks, unpack
 from tillwire.llm.word_cache import TOKEN_ID, WordCache
-from tillwire.session import ship_with_tasks
 
 _SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary, sequence_id bigint, offset bigint"
 # Words are tokenized this many at a time with a rare word between them, which halves the tokenizer's overhead.
@@ -180,6 +179,6 @@ def pack_documents(
             placed = pieces.drop_columns("stream").append_column("sequence_id", [sequences])
             yield from placed.append_column("offset", [places[:, 1]]).to_batches()
 
-    ship_with_tasks()
+    prepare_text_tasks()
     streams = identified_texts(docs).sortWithinPartitions("doc_id", "text").withColumn("stream", F.spark_partition_id())
     return streams.mapInArrow(pack_stream, _SCHEMA)

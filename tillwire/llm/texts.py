@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwire.functions.text import ascii_lower
@@ -18,6 +18,18 @@ from tillwire.session import ship_with_tasks
 WHITE_SPACE = " \t\n\v\f\r"
 # A task's working memory is a small multiple of this much text, or of its longest text.
 CHUNK_BYTES = 2 * 2**20
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "6m"
+
+
+def prepare_text_tasks() -> None:
+    """Ship the package with its tasks, and make the session's Arrow batches small unless it sets their size itself.
+
+    Spark's default suits narrow rows. A batch of texts is held several times over outside the executor's heap.
+    """
+    ship_with_tasks()
+    conf = SparkSession.active().conf
+    if conf.get(_BATCH_SETTING, None) is None:
+        conf.set(_BATCH_SETTING, _BATCH_SIZE)
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -58,7 +70,7 @@ def chunked_udf(prepare: Callable[[], Callable[[pa.Array], pa.Array]], returns:
         convert = prepare()
         return (convert(values[bounds]) for values in batches for bounds in _chunk_bounds(values))
 
-    ship_with_tasks()
+    prepare_text_tasks()
     return F.arrow_udf(run, returns)
 
 

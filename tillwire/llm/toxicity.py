@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from tillwire.llm.adam import Adam
 from tillwire.llm.sampling import labelled_sample
-from tillwire.llm.texts import chunked, chunked_udf, whole_text
-from tillwire.session import ship_with_tasks
+from tillwire.llm.texts import chunked, chunked_udf, prepare_text_tasks, whole_text
 from tillwire.sources.scratch import Scratch
 
 STEM_LENGTHS = (3, 4, 5, 6, 7)
@@ -191,7 +190,7 @@ def train_severity_model(
         most_terms: the bound on the features. Only their values are gathered for the fit, and no text.
     """
     given = labels.select("doc_id", F.col(grade).cast("int").alias("label")).where("label >= 0")
-    ship_with_tasks()
+    prepare_text_tasks()
     with Scratch(docs.sparkSession) as scratch:
         sample = scratch.keep(labelled_sample(docs, given, most_texts))
         terms = _telling_terms(sample, most_terms)
