@@ -63,7 +63,7 @@ class Probe:
     Spark cannot broadcast the side that an outer or anti join preserves, so even a small batch would read and shuffle
     each table whole. Here the batch's tills and the range of each other key become filters of the scan, which skips
     folders, row groups and pages by them. What remains is thinned out by the hashes of the batch's keys, if these fit
-    a broadcast by count. ``keys`` begin with ``source_id``.
+    a broadcast by count. The filters need ``keys`` that begin with ``source_id``.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -72,6 +72,8 @@ class Probe:
     @cached_property
     def _tills(self) -> list[Row] | None:
         """Per till, its ``size`` and the lowest and highest value of each other key; None if they are too many."""
+        if self._keys[0] != "source_id":
+            return None
         ranges = (F.array_compact(F.array(F.min(key), F.max(key))).alias(key) for key in self._keys[1:])
         tills = self._rows.groupBy("source_id").agg(F.count("*").alias("size"), *ranges).head(_MOST_LISTED_TILLS + 1)
         return tills if len(tills) <= _MOST_LISTED_TILLS else None
