@@ -37,8 +37,11 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     split = F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(f"[^{WHITE_SPACE}]+"), 0)
     words = shared_texts(docs).select("doc_id", split.alias("words"))
     starts = F.when(F.size("words") > 0, F.sequence(F.lit(0), F.greatest(F.size("words") - shingle_words, F.lit(0))))
-    hashes = F.transform(starts, lambda at: F.xxhash64(F.concat_ws(" ", F.slice("words", at + 1, shingle_words))))
-    shingles = words.select("doc_id", F.posexplode_outer(hashes).alias("place", "hash"))
+
+    def shingle_hash(start: Column) -> Column:
+        return F.xxhash64(F.concat_ws(" ", *(F.get("words", start + step) for step in range(shingle_words))))
+
+    shingles = words.select("doc_id", F.posexplode_outer(F.transform(starts, shingle_hash)).alias("place", "hash"))
     # Each sum counts two bits at once: bit n in its lower half and bit n + 32 in its upper half.
     sums = (F.expr(f"sum(shiftright(hash, {bit}) & {1 << _HALF | 1}) AS ones_{bit}") for bit in range(_HALF))
     totals = F.count("hash").alias("shingles"), F.expr("count_if(coalesce(place, 0) = 0) AS n_rows")
