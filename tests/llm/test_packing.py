@@ -53,6 +53,7 @@ def test_each_item_takes_the_tightest_open_bin_and_the_fullest_closes(lengths, m
 def test_odd_documents_keep_every_token(spark, at_scale, name, by_word):
     draw, parts = random.Random(0), [*" \n\t\xa0\x1c'.,!<|7aEIJÉ\u0301\u030c\u0338", "'S", "The", "<|endoftext|>"]
     jumbles = ["".join(draw.choices(parts, k=draw.randrange(20))) for _ in range(1000)]
+    jumbles.append(" ".join(f"{one} x{one}{one}y {one}{chr(ord(one) + 1)}." for one in map(chr, range(0x400))))
     rows = [*enumerate([*ODD_TEXTS, *jumbles, "a " * 31, "a " * 32, prose(20_000, 1)]), (5, "one")]
     docs = documents(spark, [*rows, (None, "no id")])
     packed = pack_documents(docs, tokenizer_file(name), 32, most_open=3, lookahead=4, by_word=by_word)

@@ -8,9 +8,10 @@ Packing: Best is Better than First", 2001).
 
 from __future__ import annotations
 
+import struct
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import batched
+from itertools import batched, filterfalse
 from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
 
@@ -28,6 +29,8 @@ _SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary, se
 # Words are tokenized this many at a time with a rare word between them, which halves the tokenizer's overhead.
 _WORDS_PER_CALL = 200
 _SEPARATOR = "\x00"
+# No letter below this code point combines with its neighbour.
+_END_OF_LATIN = 0x250
 
 _BLANK, _CAPITAL, _SMALL, _STOP = range(1, 5)
 _KINDS = {_BLANK: WHITE_SPACE, _CAPITAL: ascii_uppercase, _SMALL: ascii_lowercase, _STOP: ".,;:!?"}
@@ -69,6 +72,16 @@ class BestFit:
         return number, space
 
 
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the tokenizer hands each Latin letter to its model, for those that it leaves inside a word."""
+    spellings = {}
+    for letter in filter(str.isalpha, map(chr, range(_END_OF_LATIN))):
+        parts = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(f"a{letter}a"))
+        if len(parts) == 1 and (word := parts[0][0])[0] == word[-1] == "a":
+            spellings[ord(letter)] = word[1:-1]
+    return spellings
+
+
 class _TextEncoder:
     """A tokenizer for arrays of texts. With ``by_word``, it is asked about each distinct word only once."""
 
@@ -77,6 +90,7 @@ class _TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._separator = self._ids(_SEPARATOR)
+        self._spellings = _letter_spellings(self._tokenizer) if by_word else {}
         self._cache = WordCache(self._encode_words) if by_word else None
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -94,7 +108,17 @@ class _TextEncoder:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN_ID)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        return [ids for group in batched(words, _WORDS_PER_CALL) for ids in self._encode_together(group)]
+        """Words of Latin letters go straight to the model, since normalizing and splitting cost more than merging."""
+        letters, merge = frozenset(map(chr, self._spellings)), self._tokenizer.model.tokenize
+        bare = [word.lstrip(" ") for word in words]
+        groups = batched(filterfalse(letters.issuperset, bare), _WORDS_PER_CALL)
+        others = (ids for group in groups for ids in self._encode_together(group))
+
+        def encode_letters(word: str) -> bytes:
+            ids = [token.id for token in merge(word.translate(self._spellings))] if word else []
+            return struct.pack(f"<{len(ids)}I", *ids)
+
+        return [encode_letters(word) if letters.issuperset(word) else next(others) for word in bare]
 
     def _encode_together(self, words: tuple[str, ...]) -> list[bytes]:
         ids = self._ids(f" {_SEPARATOR} ".join(words))
