@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -16,20 +17,33 @@ COLUMNS = ("query_id", "rank", "vec_id", "score")
 small_vectors = st.lists(st.integers(-3, 3), min_size=3, max_size=3)
 
 
+@pytest.mark.parametrize("unit", [1, 2**24 + 1, 2**29 + 1], ids=["doubles", "longs", "big_integers"])
 @settings(deadline=None)
-@given(st.lists(small_vectors, min_size=1, max_size=60), small_vectors, st.integers(1, 5))
-def test_stopping_early_loses_neither_a_result_nor_a_tie(vectors, query, k):
-    found = top_k.SortedLists(np.array(vectors)).search(np.array(query), k, np.arange(len(vectors)) == 1)
-    ranked = sorted((-np.dot(vector, query), row) for row, vector in enumerate(vectors) if row != 1)
-    assert list(zip(-found.scores, found.rows, strict=True)) == ranked[:k]
+@given(st.lists(small_vectors, min_size=1, max_size=60), st.lists(small_vectors, min_size=1), st.integers(1, 5))
+def test_stopping_early_loses_neither_a_result_nor_a_tie(unit, vectors, queries, k):
+    vectors, queries = unit * np.array(vectors), unit * np.array(queries)
+    found = top_k.SortedLists(vectors).search(queries, k, np.arange(len(queries)) - 1)
+    expected = []
+    for number, query in enumerate(queries):
+        ranked = sorted((number, -(vector @ query), row) for row, vector in enumerate(vectors) if row != number - 1)
+        expected += ranked[:k]
+    assert list(zip(found.queries, -found.scores, found.rows, strict=True)) == expected
 
 
 def test_in_few_dimensions_most_vectors_are_never_scored():
     vectors = np.random.default_rng(0).integers(-1000, 1000, (20_000, 2))
-    assert top_k.SortedLists(vectors).search(np.array([5, -7]), 10, np.zeros(20_000, bool)).scored < 3000
+    assert top_k.SortedLists(vectors).search(np.array([[5, -7]]), 10, np.array([-1])).scored[0] < 3000
 
 
-def test_odd_vectors_in_many_tiles_equal_brute_force(spark):
+def test_each_query_of_a_team_stops_at_its_own_bound():
+    vectors = np.random.default_rng(0).integers(-1000, 1000, (20_000, 2))
+    found = top_k.SortedLists(vectors).search(np.array([[1, 0], [5, 7], [0, 0]]), 10, np.full(3, -1))
+    easy, harder, all_tied = found.scored
+    assert easy < 200 < harder < 5000 < all_tied == len(vectors)
+
+
+def test_odd_vectors_in_many_tiles_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "_QUERIES_PER_TEAM", 16)
     draw = random.Random(0)
     sound = [[draw.randint(-4, 4) / 2048 for _ in range(4)] for _ in range(80)]
     sound += [*[[0.5] * 4] * 40, [0.0] * 4, [], [1.0], [2.0**40] * 4, [-(2.0**40)] * 4]

@@ -3,7 +3,8 @@
 The vectors are cut into shards and the queries into blocks, and Spark pairs every block with every shard. A task
 sorts its shard by each dimension and reads these lists from their best ends. It stops once the values that it has
 reached add up to less than a query's k-th score, as no unread vector can then beat it (Fagin, Lotem and Naor,
-"Optimal Aggregation Algorithms for Middleware", 2003). Only k rows per query leave a task.
+"Optimal Aggregation Algorithms for Middleware", 2003). Queries go down the lists in teams, so that one matrix
+product scores what a team has reached, and each leaves its team at its own bound. Only k rows per query leave a task.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from tillwire.session import ship_with_tasks
 
 _LONG = np.iinfo(np.int64)
+_QUERIES_PER_TEAM = 128
 _RESULT = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
 
@@ -36,11 +38,12 @@ def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
 
 
 class Found(NamedTuple):
-    """The best rows of a shard with their scores, best first, and how many rows had to be scored to find them."""
+    """One entry per result, by query and then best first; and per query, how many rows had to be ``scored``."""
 
+    queries: np.ndarray
     rows: np.ndarray
     scores: np.ndarray
-    scored: int
+    scored: np.ndarray
 
 
 class SortedLists:
@@ -51,40 +54,44 @@ class SortedLists:
         rising = np.argsort(vectors.T, axis=1)
         # List d runs from the lowest value of dimension d up, and list dimensions + d from the highest down.
         self._lists = np.concatenate([rising, rising[:, ::-1]])
+        self._dimension_of_list = np.tile(np.arange(len(rising)), 2)
         self._largest = np.abs(vectors.astype(float)).max(initial=0)
 
-    def _score(self, vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-        if np.abs(query.astype(float)).sum() * self._largest < _LONG.max / 2:
-            return np.einsum("ij,j->i", vectors, query)
-        return (vectors.astype(object) @ query.astype(object)).clip(_LONG.min, _LONG.max).astype(np.int64)
-
-    def search(self, query: np.ndarray, k: int, excluded: np.ndarray) -> Found:
-        """The ``k`` best rows that are not ``excluded``, ties going to the earlier row."""
-        dimensions = np.arange(len(query))
-        lists = dimensions + len(query) * (query > 0)
-        # A dimension that the query ignores adds nothing to the bound, but one list at least must be read.
-        read = lists[query != 0] if query.any() else lists[:1]
-        seen, best, scores, depth = excluded.copy(), np.zeros(0, np.int64), np.zeros(0, np.int64), 0
-        while not seen.all():
+    def search(self, queries: np.ndarray, k: int, own_rows: np.ndarray) -> Found:
+        """Each query's ``k`` best rows other than its own (-1 for none), ties going to the earlier row."""
+        size = len(self._vectors)
+        # A row's cost is row - size * score: one number that orders by score and then by row.
+        no_row = size * int(2 * np.abs(queries.astype(float)).sum(axis=1).max() * self._largest + 1)
+        exact = np.float64 if no_row < 2**53 else np.int64 if no_row < _LONG.max else object
+        queries, costs = queries.astype(exact), np.full((len(queries), k), no_row, exact)
+        weights = np.hstack([np.minimum(queries, 0), np.maximum(queries, 0)])
+        # A list without weight adds nothing to the bound, but a query of zeros must read one all the same.
+        reads = weights != 0
+        reads[:, 0] |= ~reads.any(axis=1)
+        active, scored, seen, depth = np.arange(len(queries)), np.zeros(len(queries), int), np.zeros(size, bool), 0
+        while len(active) and not seen.all():
             reached = np.zeros_like(seen)
-            start, depth = depth, min(max(k, 2 * depth), len(seen))
-            reached[self._lists[read, start:depth]] = True
+            start, depth = depth, min(max(k, 2 * depth), size)
+            reached[self._lists[reads[active].any(axis=0), start:depth]] = True
             new = np.flatnonzero(reached & ~seen)
             seen[new] = True
-            best, scores = _best(np.append(best, new), np.append(scores, self._score(self._vectors[new], query)), k)
-            frontier = self._vectors[self._lists[lists, depth - 1], dimensions]
+            scored[active] += len(new)
+            offered = new - size * _products(queries[active], self._vectors[new])
+            offered[own_rows[active, None] == new] = no_row
+            costs[active] = np.partition(np.hstack([costs[active], offered]), k - 1)[:, :k]
+            frontier = self._vectors[self._lists[:, depth - 1], self._dimension_of_list]
             # An unread row that only equals the k-th score could still win the tie.
-            if len(best) == k and self._score(frontier[None], query)[0] < scores[-1]:
-                break
-        return Found(best, scores, int(seen.sum() - excluded.sum()))
+            active = active[-size * _products(weights[active], frontier) <= costs[active, -1]]
+        costs.sort()
+        found = costs[costs < no_row]
+        rows, scores = (found % size).astype(np.int64), (-(found // size)).astype(np.int64)
+        return Found(np.nonzero(costs < no_row)[0], rows, scores, scored)
 
 
-def _best(rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(rows) > k:
-        contending = scores >= np.partition(scores, -k)[-k]
-        rows, scores = rows[contending], scores[contending]
-    order = np.lexsort((rows, ~scores))[:k]
-    return rows[order], scores[order]
+def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Inner products in the type of ``queries``. Only Python's integers can leave the range of 64 bits."""
+    products = queries @ vectors.astype(queries.dtype).T
+    return products.clip(_LONG.min, _LONG.max) if products.dtype == object else products
 
 
 def _matrix(rows: pa.Table, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
@@ -121,10 +128,13 @@ def search(
             return _RESULT.empty_table()
         dimensions = max(1, *(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (asking, shard)))
         ids, matrix = _matrix(shard, dimensions)
+        query_ids, asked = _matrix(asking, dimensions)
+        own_rows = np.where(np.isin(query_ids, ids), np.searchsorted(ids, query_ids), -1)
         lists, parts = SortedLists(matrix), []
-        for query_id, query in zip(*_matrix(asking, dimensions), strict=True):
-            rows, scores, _ = lists.search(query, k, ids == query_id)
-            parts.append([np.full(len(rows), query_id), ids[rows], scores])
+        for first in range(0, len(asked), _QUERIES_PER_TEAM):
+            team = slice(first, first + _QUERIES_PER_TEAM)
+            found = lists.search(asked[team], k, own_rows[team])
+            parts.append([query_ids[team][found.queries], ids[found.rows], found.scores])
         return pa.table(list(np.concatenate(parts, axis=1)), schema=_RESULT)
 
     ship_with_tasks()
