@@ -7,59 +7,33 @@ quotes. Only hashes take part in linking and ordering, and no step gathers a con
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwire.llm.quote_levels import parse_quotes
 from tillwire.llm.texts import whole_text
-from tillwire.operators.joins import salted_join
+from tillwire.operators.joins import Probe, salted_join
 from tillwire.sources.scratch import Scratch, checkpoint
 
 CHATML = "<|im_start|>%s\n%s<|im_end|>\n"
 UNKNOWN_ROLE = "unknown"
 
-_QUOTE_MARKS = r"^[ \t]*>[> \t]*"
-# A line such as "On Monday, Kim wrote:" that introduces a quote.
-_ATTRIBUTION = r"(?md)^[^\n]*wrote:[ \t]*\n(?=\s*>)"
 _READING_ORDER = ("thread", "depth", "message")
 
 
 def _messages(turns: DataFrame) -> DataFrame:
-    """``role``, ``lines`` and the ``message`` key, which sorts by conversation and turn and is never null."""
-    role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), whole_text()
-    key = F.struct("conv_id", "turn", F.xxhash64(role, text).alias("variant"))
-    unattributed = F.regexp_replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), _ATTRIBUTION, "")
+    """``role``, the fields of ``parse_quotes`` and the ``message`` key, which sorts by conversation and turn."""
+    role = F.coalesce("role", F.lit(UNKNOWN_ROLE))
+    key = F.struct("conv_id", "turn", F.xxhash64(role, whole_text()).alias("variant"))
+    parsed = turns.select(key.alias("message"), role.alias("role"), parse_quotes().alias("parsed"))
+    return parsed.select("message", "role", "parsed.*")
 
-    def parse(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        return F.struct(level.alias("level"), F.regexp_replace(line, _QUOTE_MARKS, "").alias("text"))
 
-    lines = F.transform(F.split(unattributed, "\n"), parse)
-    return turns.select(key.alias("message"), role.alias("role"), lines.alias("lines"))
-
-
-def _passages(messages: DataFrame) -> DataFrame:
-    """The ``hash`` and ``size`` of the whole text, each paragraph and each line at every ``level`` of a message.
-
-    Case and white space are ignored, so a paragraph is recognized after a mail program has wrapped it anew.
-    """
-
-    def text_at(level: Column) -> Column:
-        own = F.transform("lines", lambda line: F.when(line["level"] == level, line["text"]).otherwise(""))
-        return F.struct(level.alias("level"), F.array_join(own, "\n").alias("text"))
-
-    levels = messages.select("message", F.inline(F.transform(F.array_distinct("lines.level"), text_at)))
-    plain = levels.withColumn("text", F.regexp_replace(F.lower("text"), r"(?U)[\s&&[^\n]]+", ""))
-    paragraphs = F.transform(F.split("text", "\n\n+"), lambda paragraph: F.replace(paragraph, F.lit("\n")))
-    parts = F.array_distinct(F.concat(F.array(F.replace("text", F.lit("\n"))), paragraphs, F.split("text", "\n")))
-    passages = plain.select("message", "level", F.explode(parts).alias("passage")).where("passage != ''")
-    return passages.select("message", "level", F.xxhash64("passage").alias("hash"), F.length("passage").alias("size"))
-
-
-def _parents(passages: DataFrame) -> DataFrame:
+def _parents(messages: DataFrame) -> DataFrame:
     """The ``parent`` of each ``message`` that quotes an earlier one of its conversation."""
-    scoped = passages.withColumn("conversation", F.struct("message.conv_id"))
-    originals = scoped.where("level = 0").groupBy("conversation", "hash").agg(F.min("message").alias("parent"))
-    quoted = salted_join(scoped.where("level > 0"), originals, ["conversation", "hash"], "message")
+    passages = messages.select("message", F.struct("message.conv_id").alias("conversation"), F.inline("passages"))
+    originals = passages.where("level = 0").groupBy("conversation", "hash").agg(F.min("message").alias("parent"))
+    quoted = salted_join(passages.where("level > 0"), originals, ["conversation", "hash"], "message")
     strength = F.struct(-F.col("level"), "size", "parent")
     return quoted.where("parent < message").groupBy("message").agg(F.max(strength)["parent"].alias("parent"))
 
@@ -67,20 +41,24 @@ def _parents(passages: DataFrame) -> DataFrame:
 def _threads(parents: DataFrame, scratch: Scratch) -> DataFrame:
     """Add each reply's ``thread``, the message that its chain of parents ends in, and its ``depth`` below that.
 
-    In each pass a reply skips to where its ancestor has got, so the passes grow with the logarithm of the depth.
+    In each pass a reply skips to where its ancestor has got, so the passes grow with the logarithm of the depth. One
+    that has arrived is not written again, and once few are left, only the ancestors of these are shuffled.
     """
-    replies = scratch.keep(parents.selectExpr("*", "parent AS thread", "1L AS depth", "true AS climbing"))
-    while not replies.where("climbing").isEmpty():
-        ancestors = replies.selectExpr("message AS thread", "struct(thread, depth, climbing) AS above")
-        climbed = salted_join(replies.where("climbing"), ancestors, ["thread"], "message", "left").selectExpr(
+    climbing = scratch.keep(parents.selectExpr("*", "parent AS thread", "1L AS depth", "true AS climbing"))
+    arrived = climbing.limit(0)
+    while not climbing.isEmpty():
+        places = arrived.union(climbing).selectExpr("message AS thread", "struct(thread, depth, climbing) AS above")
+        ancestors = Probe(climbing, ["thread"]).narrow(places)
+        climbed = salted_join(climbing, ancestors, ["thread"], "message", "left").selectExpr(
             "message",
             "parent",
             "coalesce(above.thread, thread) AS thread",
             "depth + coalesce(above.depth, 0) AS depth",
             "coalesce(above.climbing, false) AS climbing",
         )
-        replies = scratch.keep(replies.where("NOT climbing").unionByName(climbed))
-    return replies.drop("climbing")
+        climbed = scratch.keep(climbed)
+        arrived, climbing = arrived.union(climbed.where("NOT climbing")), climbed.where("climbing")
+    return arrived.drop("climbing")
 
 
 def _numbered(places: DataFrame) -> DataFrame:
@@ -108,20 +86,13 @@ def format_conversations(turns: DataFrame, template: str = CHATML) -> DataFrame:
     A null text is empty and a null role is ``unknown``. A null turn comes first, and null conversation ids make one
     conversation. A repeated row counts once, while different messages with one turn all stay, in a fixed order.
     """
-    messages = _messages(turns)
-    own_lines = F.filter("lines", lambda line: line["level"] == 0).getField("text")
-    unquoted = messages.select(
-        "message",
-        "role",
-        F.btrim(F.array_join(own_lines, "\n"), F.lit("\n")).alias("text"),
-        F.array_max("lines.level").alias("quote_levels"),
-    )
+    messages = checkpoint(_messages(turns))
     with Scratch(turns.sparkSession) as scratch:
-        replies = _threads(_parents(scratch.keep(_passages(messages))), scratch)
+        replies = _threads(_parents(messages), scratch)
         linked = messages.select("message").distinct().join(replies, "message", "left").fillna({"depth": 0})
         placed = linked.withColumns({"conv_id": F.col("message.conv_id"), "thread": F.coalesce("thread", "message")})
         numbered = _numbered(scratch.keep(placed))
-    return unquoted.dropDuplicates(["message"]).join(numbered, "message").select(
+    return messages.drop("passages").dropDuplicates(["message"]).join(numbered, "message").select(
         "conv_id",
         "position",
         "message.turn",
