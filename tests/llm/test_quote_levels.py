@@ -29,7 +29,8 @@ def parsed(spark, texts):
 
 def test_jumbled_mail_is_taken_apart_as_it_would_be_line_by_line(spark, at_scale):
     draw = random.Random(0)
-    parts = [*"\n\n\n> \t\r\xa0\u3000aAÉ語😀", "\r\n", "\n> ", "\n> ", "\n>> ", "\n > >", "Kim wrote:", " wrote: \n"]
+    parts = [*"\n\n\n> \t\r\xa0\u3000aAÉ語😀", "\r\n", "\n> ", "\n> ", "\n>> ", "\n > >"]
+    parts += ["Kim wrote:", " wrote: \n"]
     texts = [None, "", *("".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(2000))]
     assert parsed(spark, texts) == list(map(line_by_line, texts))
 

@@ -43,7 +43,7 @@ def _per_text(values: pa.Array, owners: pa.Array, texts: int) -> pa.ListArray:
 
 
 def _lines(texts: pa.Array) -> pa.RecordBatch:
-    """Each ``line`` with the text that is its ``owner``, its ``level`` and its ``plain`` form, in which it is hashed."""
+    """Each ``line`` with the text that is its ``owner``, its ``level`` and the ``plain`` form that is hashed."""
     split = pc.split_pattern(pc.replace_substring(texts.cast(pa.string()), "\r\n", "\n"), "\n")
     lines = split.flatten()
     levels = pc.count_substring(pc.extract_regex(lines, f"^(?P<marks>[{_MARKS}]*)").field("marks"), ">")
