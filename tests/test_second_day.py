@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from dataclasses import replace
 from datetime import datetime
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -99,6 +100,36 @@ def test_parked_entries_leave_the_queue_unchanged_and_can_be_put_back(warehouse_
     assert_same_rows(warehouse.read("outbox"), given)
 
 
+def test_a_parked_entry_keeps_its_row_and_its_place_before_later_changes(warehouse_over):
+    entries = [entry(1, PAYMENTS, "p1", status=1, updated_at=OLD), entry(2, PAYMENTS, "p1", op="U", attempts=10)]
+    entries.append(entry(3, attempts=10))
+    feed = [change(1, RECEIPTS, "U", {"ID": "r2"}), change(2, PAYMENTS, "U", {"ID": "p1"})]
+    warehouse = warehouse_over(outbox=entries, payments=[{"id": "p1"}], receipts=[{"id": "r1"}], change_feed=feed)
+    run(warehouse, "park", "safe-purge", "enqueue-unlogged", "capture", "park")
+    found = [values(warehouse.read(name), "id") for name in ("payments", "outbox", "parked_entries")]
+    assert found == [[("p1",)], [(1,), (4,)], [(2,), (3,), (5,)]]
+
+
+def test_a_write_back_sets_only_the_columns_that_head_office_has_changed_since_the_last(spark, tmp_path):
+    items = item("c1", "tea", TITLE="Tea"), item("c2", "jam", CODE="7")
+    polls = [reply(seq, "poll", None, body) for seq, body in enumerate(items, start=1)]
+    source = Source(spark, write_tables(tmp_path, products=[{"id": "tea", "is_current": True, "code": "1"}]))
+    warehouse = Warehouse(source, f"{tmp_path}/warehouse", 2)
+    run(warehouse, "receive")
+
+    def written(day: str, *products: dict) -> list[tuple]:
+        write_tables(tmp_path, service_replies=polls)
+        (tmp_path / day).mkdir()
+        folder = write_tables(tmp_path / day, products=[{"is_current": True, **product} for product in products])
+        run(warehouse, "receive", "write-back", settings=replace(SETTINGS, till_databases=(TillDatabase(1, folder),)))
+        return values(Source(spark, folder).read("products"), "id", "code", "title", "pricesell")
+
+    edited, added = {"id": "tea", "code": "2"}, {"id": "jam", "title": "Own jam"}
+    assert written("monday", edited, added) == [("jam", "7", "Own jam", None), ("tea", "2", "Tea", None)]
+    polls.append(reply(3, "poll", None, item("c3", "tea", PRICESELL="1.50")))
+    assert written("tuesday", {**edited, "title": "Own tea"}) == [("tea", "2", "Own tea", Decimal("1.50"))]
+
+
 def test_a_write_back_that_is_cut_off_resumes_and_makes_the_tills_equal_their_copy(spark, tmp_path, monkeypatch):
     folder, root = write_tables(tmp_path, **odd_tables(seed=7)), f"{tmp_path}/warehouse"
     tills = TillDatabase(None, folder), TillDatabase(999, "jdbc:absent:till")

@@ -14,6 +14,7 @@ from tillwire.operators import capture
 from tillwire.operators.feed import is_echo, is_tracked, screen_changes
 from tillwire.operators.joins import Probe
 from tillwire.plans.ledgers import last_ids, record_ids, unhandled
+from tillwire.plans.parking import logged_entries
 from tillwire.plans.rereading import reread_rows, saved_copies, update_copies
 from tillwire.schemas import ENTRY_HEADER, EVENT_KEY, OUTBOX_COLUMNS
 from tillwire.settings import Settings
@@ -89,5 +90,5 @@ def backfill(
 def enqueue_unlogged(warehouse: Warehouse, settings: Settings) -> DataFrame:
     """Enqueue every row that was never logged, as after installing capture; return the new entries."""
     tables = warehouse.read_all(settings.catalog.datasets)
-    keys = capture.unlogged_keys(tables, warehouse.read("outbox"), warehouse.read("change_feed"), settings.catalog)
+    keys = capture.unlogged_keys(tables, logged_entries(warehouse), warehouse.read("change_feed"), settings.catalog)
     return _enqueue(warehouse, keys, settings)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwire.operators.queues import jamming_entries
@@ -12,10 +13,22 @@ from tillwire.sources.scratch import Scratch
 from tillwire.sources.warehouse import GONE, Append, Replace, Upsert, Warehouse
 
 
+def logged_entries(warehouse: Warehouse) -> DataFrame:
+    """The outbox together with the parked entries, which are still to be delivered and so still need their rows."""
+    outbox, parked = warehouse.read("outbox"), warehouse.saved("parked_entries")
+    return outbox if parked is None else outbox.unionByName(parked.drop("stuck_id"))
+
+
 def park_stuck_entries(warehouse: Warehouse, settings: Settings) -> None:
-    """Move out of the outbox the entries that the service keeps refusing, and the later ones for their rows."""
+    """Move out of the outbox the entries that the service keeps refusing, and the later ones for their rows.
+
+    A later call also moves the entries that those rows have gained since, which must not overtake the parked ones.
+    """
+    jamming = jamming_entries(logged_entries(warehouse), settings.catalog, settings.failure_limit)
+    if (earlier := warehouse.saved("parked_entries")) is not None:
+        jamming = jamming.join(earlier, ENTRY_KEY, "left_anti")
     with Scratch(warehouse.spark) as scratch:
-        parked = scratch.keep(jamming_entries(warehouse.read("outbox"), settings.catalog, settings.failure_limit))
+        parked = scratch.keep(jamming)
         warehouse.commit(
             Append("parked_entries", parked),
             *warehouse.adopt("outbox", by_till=True),

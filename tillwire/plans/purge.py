@@ -20,6 +20,7 @@ from tillwire.functions.states import is_applied
 from tillwire.operators import retention
 from tillwire.operators.rows import union_all, with_row_key
 from tillwire.plans.ledgers import last_ids
+from tillwire.plans.parking import logged_entries
 from tillwire.schemas import ENTRY_KEY
 from tillwire.session import in_parallel
 from tillwire.settings import Settings
@@ -53,7 +54,7 @@ def save_plan(warehouse: Warehouse, plan: DataFrame, *writes: Write, keep_pendin
 
 
 def _sparing(warehouse: Warehouse, plan: DataFrame, catalog: Catalog) -> DataFrame:
-    return retention.spare_pending(plan, warehouse.read("outbox"), catalog).where("NOT spared").select(*plan.columns)
+    return retention.spare_pending(plan, logged_entries(warehouse), catalog).where("NOT spared").select(*plan.columns)
 
 
 def _for_write_back(settings: Settings, name: str, rows: DataFrame) -> list[Write]:

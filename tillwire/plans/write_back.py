@@ -1,8 +1,8 @@
 """The job that writes the results back to the tills: new prices, inbox entries, delivery states and purged sales.
 
 A till goes on selling after it was last read, so it is never simply made equal to its copy. Only rows that a purge
-removed are deleted, and not if the till has changed them since. Only products that head office has changed since the
-last write are set.
+removed are deleted, and not if the till has changed them since. Of a product, only the columns that head office has
+changed since the last write are set.
 
 Saved tables: ``till_changes``, before any till is touched; ``till_writes``, each till's ``error`` or null once it is
 written; and ``planned_patches`` and ``written_patches``, which tell how far each product has got.
@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwire.catalog import Catalog
-from tillwire.operators.inbound import CHANGE_KEY, live_rows
+from tillwire.catalog import Catalog, InboundTarget
+from tillwire.operators.inbound import CHANGE_KEY, live_rows, upsert_rows
 from tillwire.operators.joins import salted_join, spread_join
 from tillwire.operators.rows import Tables, naming_entries, union_all
 from tillwire.operators.skew import hash_block, number_block
@@ -77,18 +77,31 @@ def _plan(warehouse: Warehouse, settings: Settings) -> bool:
         is_due = not all(part.isEmpty() for part in parts)
         planned = [Replace("till_changes", union_all(parts), by_till=True)] if parts else []
         if (patches := _unwritten_patches(warehouse, settings.catalog)) is not None:
-            planned.append(Replace("planned_patches", patches))
+            planned.append(Replace("planned_patches", patches.select(*settings.catalog.inbound.row_key, "seqs")))
         warehouse.commit(*planned, Replace("till_writes", union_all(failures)), progress={"write_back": is_due})
     return is_due
 
 
 def _unwritten_patches(warehouse: Warehouse, catalog: Catalog) -> DataFrame | None:
-    """The key of each row that head office has changed since it was last written, and a ``version`` of its patch."""
+    """The patches without what has been written of them. ``seqs`` lists the message behind every column."""
     if (patches := warehouse.saved("inbound_patches")) is None:
         return None
-    versions = patches.select(*catalog.inbound.row_key, F.xxhash64(*patches.columns).alias("version"))
-    written = warehouse.saved("written_patches")
-    return versions if written is None else versions.join(written, versions.columns, "left_anti")
+    seqs = {name: F.col(name)["seq"] for name in patches.columns if name.startswith("set_")}
+    patches = patches.withColumn("seqs", F.array(*seqs.values()))
+    if (written := warehouse.saved("written_patches")) is None:
+        return patches
+    compared = patches.join(written.withColumnRenamed("seqs", "written"), catalog.inbound.row_key, "left")
+    unwritten = {
+        name: F.when(~seq.eqNullSafe(F.get("written", place)), F.col(name))
+        for place, (name, seq) in enumerate(seqs.items())
+    }
+    return compared.where("NOT seqs <=> written").withColumns(unwritten).drop("written")
+
+
+def _patched(own: DataFrame, copy: DataFrame, patches: DataFrame, target: InboundTarget) -> DataFrame:
+    """The rows that ``patches`` make of the tills' ``own``, in the columns and types of the ``copy``."""
+    rows = upsert_rows(union_all([copy.limit(0), own]), patches, target, changed_only=True)
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in copy.schema))
 
 
 def _changes(warehouse: Warehouse, settings: Settings, wave: Wave) -> DataFrame:
@@ -104,10 +117,10 @@ def _changes(warehouse: Warehouse, settings: Settings, wave: Wave) -> DataFrame:
         compare(heard_of, copy("inbox"), "id", LOG_TABLES["inbox"], Step.INBOX),
         compare(own["outbox"], copy("outbox"), "id", LOG_TABLES["outbox"], Step.DELIVERY_STATES).where("op = 'U'"),
     ]
-    if target.dataset in own and (patched := _unwritten_patches(warehouse, catalog)) is not None:
-        both = (live_rows(rows, target) for rows in (own[target.dataset], copy(target.dataset)))
-        concerned = (rows.join(patched, target.row_key, "left_semi") for rows in both)
-        changes.append(compare(*concerned, target.key.lower(), target.name, Step.INBOUND_ROWS))
+    if target.dataset in own and (patches := _unwritten_patches(warehouse, catalog)) is not None:
+        held, copied = (live_rows(rows, target) for rows in (own[target.dataset], copy(target.dataset)))
+        before, after = held.join(patches, target.row_key, "left_semi"), _patched(held, copied, patches, target)
+        changes.append(compare(before, after, target.key.lower(), target.name, Step.INBOUND_ROWS))
     if "purged_entries" in warehouse.saved_tables:
         marked = spread_join(own["outbox"], last_ids(warehouse), ["source_id"], number_block("id"))
         unseen = naming_entries(marked.where("id > last_id"), catalog).select(*ROW_KEY).distinct()
