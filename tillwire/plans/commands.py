@@ -27,6 +27,7 @@ from tillwire.plans import (
     write_back,
 )
 from tillwire.settings import Settings
+from tillwire.sources.scratch import temporary_checkpoints
 from tillwire.sources.warehouse import Append, Replace, Warehouse
 
 log = logging.getLogger(__name__)
@@ -107,6 +108,11 @@ def _compact(warehouse: Warehouse, settings: Settings) -> None:
         log.info("superseded, and safe to remove once no reader is left: %s", path)
 
 
+def _vacuum(warehouse: Warehouse, settings: Settings) -> None:
+    """Remove the table versions that the commands before it in this run have written and then replaced."""
+    warehouse.own_versions.remove_replaced()
+
+
 COMMANDS: dict[str, Callable[[Warehouse, Settings], object]] = {
     "sync": _sync,
     "catch-up": _catch_up,
@@ -132,6 +138,7 @@ COMMANDS: dict[str, Callable[[Warehouse, Settings], object]] = {
     "forecast": training.forecast_next_week,
     "score-tills": _score_tills,
     "compact": _compact,
+    "vacuum": _vacuum,
 }
 NIGHTLY = ("book", "purge", "capture")
 
@@ -140,16 +147,17 @@ def run_commands(warehouse: Warehouse, settings: Settings, names: Iterable[str])
     """Run commands in turn, each on the tables that the one before saved, and log the row counts of each.
 
     Names ignore case. An unknown name is refused before any command runs. A purge that was interrupted is finished
-    first.
+    first. No command leaves a checkpoint behind.
     """
     names = [name.lower() for name in names]
     if unknown := [name for name in names if name not in COMMANDS]:
         raise ValueError(f"unknown command {', '.join(unknown)}; choose from {', '.join(COMMANDS)}")
     for name in names:
         before = {table: warehouse.paths(table) for table in warehouse.saved_tables}
-        if name not in ("purge", "safe-purge"):
-            purge.finish_purge(warehouse, settings)
-        COMMANDS[name](warehouse, settings)
+        with temporary_checkpoints(warehouse.spark):
+            if name not in ("purge", "safe-purge"):
+                purge.finish_purge(warehouse, settings)
+            COMMANDS[name](warehouse, settings)
         written = [table for table in warehouse.saved_tables if warehouse.paths(table) != before.get(table)]
         log.info("%s wrote %s", name, ", ".join(written) or "nothing")
         if written:

@@ -16,6 +16,7 @@ from tillwire.plans.purge import plan_purge
 from tillwire.plans.sync import known_replies
 from tillwire.reports import backlog, catalogue, churn, clones, quality, service
 from tillwire.settings import Settings
+from tillwire.sources.scratch import temporary_checkpoints
 from tillwire.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -109,5 +110,6 @@ def save_reports(warehouse: Warehouse, settings: Settings, names: Iterable[str])
     chain, started = Chain(warehouse, settings), datetime.now(UTC)
     for name in dict.fromkeys(names):
         path = f"{warehouse.root}/reports/{name}/run={started:%Y%m%dT%H%M%S.%f}"
-        REPORTS[name](chain).write.parquet(path)
+        with temporary_checkpoints(warehouse.spark):
+            REPORTS[name](chain).write.parquet(path)
         log.info("%s is in %s", name, path)

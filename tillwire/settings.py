@@ -24,6 +24,7 @@ _MINIMUMS = {
     "till_groups": 1,
     "service_timeout": 1,
     "service_connections": 1,
+    "reader_grace_hours": 0,
 }
 
 
@@ -51,6 +52,8 @@ class Settings:
         landing: the folder in whose ``change_feed`` and ``service_replies`` the streams find new files.
         trigger_interval: how often a stream looks for them, such as ``1 minute``. Without one it works off
             what has arrived and stops.
+        reader_grace_hours: how long a stream keeps a table version that it has written and then replaced, for
+            the sake of reports that are still reading it.
         catalog: the tracked tables.
     """
 
@@ -71,6 +74,7 @@ class Settings:
     backfill_where: str = "true"
     landing: str | None = None
     trigger_interval: str | None = None
+    reader_grace_hours: int = 24
     catalog: Catalog = POINT_OF_SALE
 
     @property

@@ -54,3 +54,13 @@ class Folder:
             self._fs.mkdirs(target.getParent())
         if self.has(new_name) or not self._fs.rename(self._child(name), target):
             raise FileExistsError(f"{self.path}/{new_name}")
+
+
+class OwnFolder(Folder):
+    """A folder whose name ends in random digits that are drawn here, so it holds only what this run puts into it."""
+
+    def __init__(self, spark: SparkSession, prefix: str) -> None:
+        super().__init__(spark, f"{prefix}-{uuid4().hex}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._child(""), True)

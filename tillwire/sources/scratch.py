@@ -7,22 +7,31 @@ need and Spark knows their true size when it plans a join.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwire.sources.folders import Folder
+from tillwire.sources.folders import OwnFolder
 
+_temporary: ContextVar[Scratch | None] = ContextVar("temporary", default=None)
 
-def new_shared_path(spark: SparkSession, label: str) -> str:
-    """A fresh path below ``spark.checkpoint.dir``. Only a local session may leave that setting out."""
+
+def _shared_folder(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillwire-"))
         root = spark.sparkContext.getCheckpointDir()
-    return f"{root.rstrip('/')}/tillwire/{label}-{uuid4().hex}"
+    return f"{root.rstrip('/')}/tillwire"
+
+
+def new_shared_path(spark: SparkSession, label: str) -> str:
+    """A fresh path below ``spark.checkpoint.dir``. Only a local session may leave that setting out."""
+    return f"{_shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
@@ -33,16 +42,17 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them as read back, for a result that is read more than once.
 
-    Like any checkpoint the files stay, since the caller may read them at any later time.
+    Outside ``temporary_checkpoints`` the files stay, since the caller may read them at any later time.
     """
-    return _written(rows, new_shared_path(rows.sparkSession, "checkpoint"))
+    scratch = _temporary.get()
+    return scratch.keep(rows) if scratch else _written(rows, new_shared_path(rows.sparkSession, "checkpoint"))
 
 
-class Scratch(Folder):
+class Scratch(OwnFolder):
     """A new folder for the checkpoints of one job, which is removed when the ``with`` block ends."""
 
     def __init__(self, spark: SparkSession) -> None:
-        super().__init__(spark, new_shared_path(spark, "scratch"))
+        super().__init__(spark, f"{_shared_folder(spark)}/scratch")
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """A ``checkpoint`` that lasts until the end of the block."""
@@ -52,4 +62,15 @@ class Scratch(Folder):
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._fs.delete(self._child(""), True)
+        self.remove()
+
+
+@contextmanager
+def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Make every ``checkpoint`` of the block last until its end, for work that has saved all its results by then."""
+    with Scratch(spark) as scratch:
+        outer = _temporary.set(scratch)
+        try:
+            yield
+        finally:
+            _temporary.reset(outer)

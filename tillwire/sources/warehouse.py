@@ -14,7 +14,6 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from threading import Lock
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +21,8 @@ from pyspark.sql.types import StructType
 
 from tillwire.schemas import DECLARED
 from tillwire.session import in_parallel
-from tillwire.sources.folders import Folder
+from tillwire.sources.folders import Folder, OwnFolder
+from tillwire.sources.own_versions import OwnVersions
 from tillwire.sources.request_files import read_request_files, write_request_files
 from tillwire.sources.tables import Source, empty_table, write_by_till
 
@@ -91,6 +91,7 @@ class Warehouse:
         self.spark = source.spark
         self.source = source
         self.root = root.rstrip("/")
+        self.own_versions = OwnVersions()
         self._till_groups = till_groups
         self._publishing, self._turn = Lock(), Lock()
         self._commits = Folder(self.spark, f"{self.root}/_commits")
@@ -154,13 +155,17 @@ class Warehouse:
             FileExistsError: if another process has committed since this warehouse was opened.
             ValueError: before anything is written, if rows for a saved table have a column or type that it lacks.
         """
-        labels = [f"{self.version + 1:012d}-{order:03d}-{uuid4().hex[:8]}" for order in range(len(writes))]
+        folders = [
+            OwnFolder(self.spark, self._path(write.table, f"{self.version + 1:012d}-{order:03d}"))
+            for order, write in enumerate(writes)
+        ]
+        labels = [folder.path.rpartition("=")[2] for folder in folders]
         changed: dict[str, _Table] = {}
         for write, label in zip(writes, labels, strict=True):
             changed[write.table] = self._after(write, label, (self._tables | changed).get(write.table))
         pieces = [(write, label, changed[write.table]) for write, label in zip(writes, labels, strict=True)]
         in_parallel(self.spark, lambda piece: self._write_piece(*piece), pieces)
-        self._publish(changed, progress or {})
+        self._publish(changed, progress or {}, folders)
 
     def adopt(self, name: str, by_till: bool = False) -> list[Write]:
         """The write that copies a table from the source, to go before its first append or upsert."""
@@ -233,7 +238,7 @@ class Warehouse:
         else:
             write_by_till(write.rows, path, table.till_groups)
 
-    def _publish(self, changed: Mapping[str, _Table], progress: Mapping[str, Any]) -> None:
+    def _publish(self, changed: Mapping[str, _Table], progress: Mapping[str, Any], folders: list[OwnFolder]) -> None:
         with self._publishing:
             commit = {
                 "version": self.version + 1,
@@ -242,6 +247,7 @@ class Warehouse:
             }
             self._commits.publish_text(_commit_name(commit["version"]), json.dumps(commit))
             self._load(commit)
+            self.own_versions.note_commit(folders, {path for name in self._tables for path in self.paths(name)})
 
     def _scan(self, name: str, labels: Sequence[str]) -> DataFrame:
         """Some pieces of a table as they are stored. ``till_group`` tells a filter how many groups there are."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +12,7 @@ from tillwire.plans.purge import finish_purge
 from tillwire.schemas import DECLARED
 from tillwire.session import default_conf, shuffle_tasks
 from tillwire.settings import Settings
+from tillwire.sources.scratch import temporary_checkpoints
 from tillwire.sources.warehouse import Warehouse
 
 # Every batch adds a piece to its tables. Beyond this many, merging them costs less than reading them one by one.
@@ -43,10 +45,11 @@ def start_stream(
     """
 
     def save_batch(batch: DataFrame, _: int) -> None:
-        with warehouse.turn():
+        with warehouse.turn(), temporary_checkpoints(warehouse.spark):
             finish_purge(warehouse, settings)
             handle(batch)
             warehouse.merge_new_pieces(more_than=MOST_PIECES)
+            warehouse.own_versions.remove_replaced(timedelta(hours=settings.reader_grace_hours))
 
     spark, interval = rows.sparkSession, settings.trigger_interval
     writer = (
