@@ -14,28 +14,33 @@ from tillwire.plans.reports import save_reports
 from tillwire.queries.common import SETTINGS
 from tillwire.schemas import DECLARED
 from tillwire.session import in_parallel
-from tillwire.sources.scratch import checkpoint, new_shared_path, temporary_checkpoints
+from tillwire.sources import scratch
+from tillwire.sources.scratch import checkpoint, temporary_checkpoints
 from tillwire.sources.warehouse import Replace
 from tillwire.streaming.runner import start_stream
 
 
-def shared_names(spark) -> set[Path]:
-    return set(Path(new_shared_path(spark, "any").removeprefix("file:")).parent.glob("*"))
+@pytest.fixture
+def shared(tmp_path_factory, monkeypatch) -> Path:
+    """A checkpoint folder that no other session writes to."""
+    folder = tmp_path_factory.mktemp("shared")
+    monkeypatch.setattr(scratch, "_shared_folder", lambda spark: str(folder))
+    return folder
 
 
-def test_temporary_checkpoints_go_even_after_a_failure_and_others_stay(spark):
-    lasting, before = checkpoint(spark.range(1)), shared_names(spark)
+def test_temporary_checkpoints_go_even_after_a_failure_and_others_stay(spark, shared):
+    lasting = checkpoint(spark.range(1))
     with pytest.raises(OSError, match="power cut"), temporary_checkpoints(spark):
         assert [rows.count() for rows in in_parallel(spark, checkpoint, map(spark.range, (2, 3)))] == [2, 3]
         raise OSError("power cut")
-    assert shared_names(spark) == before and lasting.union(checkpoint(spark.range(4))).count() == 5
+    assert len(list(shared.iterdir())) == 1 and lasting.union(checkpoint(spark.range(4))).count() == 5
 
 
-def test_commands_and_reports_leave_no_checkpoint(spark, warehouse_over):
-    warehouse, before = warehouse_over(outbox=[entry(1, attempts=10)]), shared_names(spark)
+def test_commands_and_reports_leave_no_checkpoint(warehouse_over, shared):
+    warehouse = warehouse_over(outbox=[entry(1, attempts=10)])
     run_commands(warehouse, SETTINGS, ["park"])
     save_reports(warehouse, SETTINGS, ["till_outages"])
-    assert shared_names(spark) == before and warehouse.read("parked_entries").count() == 1
+    assert not any(shared.iterdir()) and warehouse.read("parked_entries").count() == 1
 
 
 def test_vacuum_spares_current_versions_and_those_of_other_runs(spark, warehouse_over):
@@ -51,7 +56,7 @@ def test_vacuum_spares_current_versions_and_those_of_other_runs(spark, warehouse
 
 
 @pytest.mark.parametrize(("grace_hours", "versions"), [(0, 1), (1, 3)])
-def test_a_stream_removes_its_replaced_versions_after_the_grace(spark, warehouse_over, tmp_path, grace_hours, versions):
+def test_a_stream_removes_old_versions_after_the_grace(spark, warehouse_over, shared, tmp_path, grace_hours, versions):
     warehouse, settings = warehouse_over(), replace(SETTINGS, reader_grace_hours=grace_hours)
     for seq in range(3):
         pq.write_table(arrow_table("service_replies", [reply(seq, "store", 7, result("1"))]), tmp_path / f"{seq}.pq")
@@ -60,7 +65,6 @@ def test_a_stream_removes_its_replaced_versions_after_the_grace(spark, warehouse
     def save(batch):
         warehouse.commit(Replace("latest", checkpoint(batch)))
 
-    before = shared_names(spark)
     start_stream(replies, warehouse, settings, "latest", save).awaitTermination()
-    assert len(list(Path(warehouse.root).glob("latest/*"))) == versions and shared_names(spark) == before
+    assert len(list(Path(warehouse.root).glob("latest/*"))) == versions and not any(shared.iterdir())
     assert values(warehouse.read("latest"), "entry_id") == [(7,)]

@@ -11,7 +11,7 @@ from tillwire.operators.replies import RUN_KEY, judge_replies
 from tillwire.plans.ledgers import unhandled
 from tillwire.reports.service import accepted_deliveries, apply_lag
 from tillwire.settings import Settings
-from tillwire.sources.scratch import Scratch
+from tillwire.sources.scratch import Scratch, checkpoint
 from tillwire.sources.warehouse import Append, Upsert, Warehouse
 from tillwire.streaming.runner import start_stream
 
@@ -50,7 +50,9 @@ def stream_failure_alerts(replies: DataFrame, warehouse: Warehouse, settings: Se
     def save(streaks: DataFrame) -> None:
         alert = F.min_by(F.struct("seq", "entry_id", "alerted_at", "transport_failures"), "seq")
         alerts = streaks.groupBy(*RUN_KEY).agg(alert.alias("alert")).select(*RUN_KEY, "alert.*")
-        if (raised := warehouse.saved("failure_alerts")) is not None:
+        if "failure_alerts" in warehouse.saved_tables:
+            alerts = checkpoint(alerts)
+            raised = warehouse.read("failure_alerts", only=Probe(alerts, RUN_KEY).narrow)
             known = alerts.join(raised.selectExpr(*RUN_KEY, "seq AS raised_seq"), RUN_KEY, "left")
             alerts = known.where("raised_seq IS NULL OR seq < raised_seq").drop("raised_seq")
         warehouse.commit(Upsert("failure_alerts", alerts, RUN_KEY))
