@@ -44,6 +44,7 @@ def test_each_query_of_a_team_stops_at_its_own_bound():
 
 def test_odd_vectors_in_many_tiles_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(top_k, "_QUERIES_PER_TEAM", 16)
+    monkeypatch.setattr(top_k, "_ROWS_PER_PRODUCT", 7)
     draw = random.Random(0)
     sound = [[draw.randint(-4, 4) / 2048 for _ in range(4)] for _ in range(80)]
     sound += [*[[0.5] * 4] * 40, [0.0] * 4, [], [1.0], [2.0**40] * 4, [-(2.0**40)] * 4]
@@ -55,7 +56,7 @@ def test_odd_vectors_in_many_tiles_equal_brute_force(spark, monkeypatch):
         products = {n: sum(a * b for a, b in zip(query, other, strict=False)) for n, other in enumerate(whole)}
         ranked = sorted((-max(min(p, 2**63 - 1), -(2**63)), n) for n, p in products.items() if n != query_id)
         expected += [(query_id, rank, n, -score) for rank, (score, n) in enumerate(ranked[:10], start=1)]
-    assert values(top_k.search(vectors, vectors, shard_rows=30, block_rows=50), *COLUMNS) == expected
+    assert values(top_k.search(vectors, vectors, most_components=120), *COLUMNS) == expected
 
 
 def test_fewer_candidates_than_k_are_all_returned(spark):

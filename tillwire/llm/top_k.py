@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from tillwire.session import ship_with_tasks
 
 _LONG = np.iinfo(np.int64)
+# One matrix product gives about a million scores.
 _QUERIES_PER_TEAM = 128
+_ROWS_PER_PRODUCT = 8192
 _RESULT = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
 
@@ -51,7 +53,7 @@ class SortedLists:
 
     def __init__(self, vectors: np.ndarray) -> None:
         self._vectors = vectors
-        rising = np.argsort(vectors.T, axis=1)
+        rising = np.argsort(vectors.T, axis=1).astype(np.int32)
         # List d runs from the lowest value of dimension d up, and list dimensions + d from the highest down.
         self._lists = np.concatenate([rising, rising[:, ::-1]])
         self._dimension_of_list = np.tile(np.arange(len(rising)), 2)
@@ -76,9 +78,10 @@ class SortedLists:
             new = np.flatnonzero(reached & ~seen)
             seen[new] = True
             scored[active] += len(new)
-            offered = new - size * _products(queries[active], self._vectors[new])
-            offered[own_rows[active, None] == new] = no_row
-            costs[active] = np.partition(np.hstack([costs[active], offered]), k - 1)[:, :k]
+            for rows in np.array_split(new, 1 + len(new) // _ROWS_PER_PRODUCT):
+                offered = rows - size * _products(queries[active], self._vectors[rows])
+                offered[own_rows[active, None] == rows] = no_row
+                costs[active] = np.partition(np.hstack([costs[active], offered]), k - 1)[:, :k]
             frontier = self._vectors[self._lists[:, depth - 1], self._dimension_of_list]
             # An unread row that only equals the k-th score could still win the tie.
             active = active[-size * _products(weights[active], frontier) <= costs[active, -1]]
@@ -110,9 +113,13 @@ def _tiles(rows: DataFrame, own: str, own_count: int, other: str, other_count: i
     return rows.select("vec_id", "vector", part.alias(own), every_other.alias(other))
 
 
-def search(
-    queries: DataFrame, vectors: DataFrame, k: int = 10, shard_rows: int = 8192, block_rows: int = 8192
-) -> DataFrame:
+def _parts(rows: DataFrame, most_components: int) -> int:
+    """Into how many parts vectors must be cut, once they are padded to the longest."""
+    count, longest = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+    return max(1, ceil(count * (longest or 1) / most_components))
+
+
+def search(queries: DataFrame, vectors: DataFrame, k: int = 10, most_components: int = 2**22) -> DataFrame:
     """Each query's ``k`` highest inner products, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables are as ``quantize`` returns them. A query never finds the vector with its own id, and ties go to the
@@ -120,7 +127,8 @@ def search(
     of a 64-bit integer becomes the nearest one.
 
     Args:
-        shard_rows, block_rows: about how many vectors and how many queries one task holds.
+        most_components: about how many numbers a shard, and a block of queries, may hold. A task needs some 80 bytes
+            for each. Every shard is shuffled once per block, so larger parts mean less shuffling.
     """
 
     def search_tile(asking: pa.Table, shard: pa.Table) -> pa.Table:
@@ -138,7 +146,8 @@ def search(
         return pa.table(list(np.concatenate(parts, axis=1)), schema=_RESULT)
 
     ship_with_tasks()
-    blocks, shards = max(1, ceil(queries.count() / block_rows)), max(1, ceil(vectors.count() / shard_rows))
+    blocks, cores = _parts(queries, most_components), vectors.sparkSession.sparkContext.defaultParallelism
+    shards = max(_parts(vectors, most_components), ceil(cores / blocks))
     by_block = _tiles(queries, "block", blocks, "shard", shards).groupBy("block", "shard")
     by_shard = _tiles(vectors, "shard", shards, "block", blocks).groupBy("block", "shard")
     found = by_block.cogroup(by_shard).applyInArrow(search_tile, "query_id bigint, vec_id bigint, score bigint")
