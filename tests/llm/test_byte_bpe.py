@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from hashlib import sha256
+from itertools import batched, chain
 
 import numpy as np
 import pytest
@@ -46,6 +47,13 @@ def test_odd_texts_get_the_ids_of_tiktoken_and_decode_to_themselves(spark, ranks
     assert round_trip(spark, ranks, texts) == [(expected_ids(text), (text or "").encode()) for text in texts]
 
 
+def test_code_points_of_every_unicode_version_are_split_as_by_tiktoken(spark, ranks, expected_ids):
+    signs = map(chr, chain(range(0xD800), range(0xE000, 0x40000)))
+    # The contraction is a token of its own only after a letter, a number or white space.
+    texts = ["".join(f"{sign}'s " for sign in some) for some in batched(signs, 512)]
+    assert round_trip(spark, ranks, texts) == [(expected_ids(text), text.encode()) for text in texts]
+
+
 def test_an_empty_table_and_null_ids(spark, ranks):
     assert round_trip(spark, ranks, []) == []
     nothing = byte_bpe.decode(byte_bpe.serialize_model(ranks), F.lit(None).cast("binary"))

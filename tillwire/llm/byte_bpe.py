@@ -15,9 +15,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from tillwire.llm.texts import chunked_udf, join_runs, pack, unpack, whole_text
 from tillwire.llm.word_cache import TOKEN_ID, WordCache
@@ -100,11 +101,13 @@ def round_trip(model: bytes, text: Column | str = "text") -> Column:
 
 
 def _encoder(model: bytes) -> Callable[[pa.Array], pa.Array]:
-    processor, split = SentencePieceProcessor(model_proto=model), regex.compile(PRE_TOKEN).findall
+    processor = SentencePieceProcessor(model_proto=model)
+    # What counts as a letter or a number depends on an engine's version of Unicode. This one has that of tiktoken.
+    split = Split(Regex(PRE_TOKEN), "isolated").pre_tokenize_str
 
     def encode_words(words: list[str]) -> list[bytes]:
         pre_tokens = list(map(split, words))
-        letters = [_as_letters(pre_token.encode()) for pre_token in chain.from_iterable(pre_tokens)]
+        letters = [_as_letters(pre_token.encode()) for pre_token, _ in chain.from_iterable(pre_tokens)]
         ids = processor.encode(letters, num_threads=1) if letters else []
         ends = np.cumsum([0, *map(len, ids)])[np.cumsum([0, *map(len, pre_tokens)])]
         packed = pack(np.fromiter(chain.from_iterable(ids), TOKEN_ID), ends * TOKEN_ID.itemsize)
