@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 from hashlib import sha256
-from itertools import batched, chain
+from itertools import batched, chain, product
 
 import numpy as np
 import pytest
@@ -54,6 +54,16 @@ def test_code_points_of_every_unicode_version_are_split_as_by_tiktoken(spark, ra
     assert round_trip(spark, ranks, texts) == [(expected_ids(text), text.encode()) for text in texts]
 
 
+def test_runs_of_white_space_merge_whatever_stands_beside_them_or_in_the_next_row(spark):
+    blanks = [blank.encode() for blank in " \n\t\xa0"]
+    tokens = [*(bytes([byte]) for byte in range(256)), blanks[-1], *map(b"".join, product(blanks, repeat=2)), b" a"]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    encoding = tiktoken.Encoding("test", pat_str=byte_bpe.PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
+    texts = ["".join(signs) for signs in product(" \n\t\xa0aя.", repeat=4)]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids, _ in round_trip(spark, ranks, texts)]
+    assert found == list(map(encoding.encode_ordinary, texts))
+
+
 def test_an_empty_table_and_null_ids(spark, ranks):
     assert round_trip(spark, ranks, []) == []
     nothing = byte_bpe.decode(byte_bpe.serialize_model(ranks), F.lit(None).cast("binary"))

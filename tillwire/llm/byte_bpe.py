@@ -20,7 +20,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
-from tillwire.llm.texts import chunked_udf, join_runs, pack, unpack, whole_text
+from tillwire.llm.texts import WHITE_SPACE, chunked_udf, join_runs, pack, unpack, whole_text
 from tillwire.llm.word_cache import TOKEN_ID, WordCache
 
 # Contractions, letters, numbers, other signs and white space. No token reaches across two matches.
@@ -30,6 +30,10 @@ PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 _LETTER_OF_BYTE = {byte: 0x100 + byte for byte in range(256)}
 _BYTE_OF_LETTER = {letter: byte for byte, letter in _LETTER_OF_BYTE.items()}
 
+# Per byte: whether it is ASCII white space, and whether it is part of no white space at all, which ends at U+3000.
+_IS_BLANK = np.isin(range(256), list(WHITE_SPACE.encode()))
+_IS_SOLID = ~np.isin(range(256), list("".join(filter(str.isspace, map(chr, range(0x3001)))).encode()))
+
 # Field numbers and enum values of sentencepiece_model.proto.
 _PIECES, _TRAINER_SPEC, _NORMALIZER_SPEC = 1, 2, 3
 _PIECE_TEXT, _PIECE_SCORE, _PIECE_TYPE, _UNKNOWN_PIECE = 1, 2, 3, 2
@@ -100,6 +104,14 @@ def round_trip(model: bytes, text: Column | str = "text") -> Column:
     return chunked_udf(prepare, "ids binary, decoded binary")(whole_text(text))
 
 
+def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where a pre-token is sure to begin: at ASCII white space that has anything else beside it in its own text."""
+    solid = np.pad(_IS_SOLID[data], 1)
+    # White space at the end of a text is one pre-token, however the next text begins.
+    solid[bounds + 1] = False
+    return _IS_BLANK[data] & (solid[:-2] | solid[2:])
+
+
 def _encoder(model: bytes) -> Callable[[pa.Array], pa.Array]:
     processor = SentencePieceProcessor(model_proto=model)
     # What counts as a letter or a number depends on an engine's version of Unicode. This one has that of tiktoken.
@@ -117,9 +129,7 @@ def _encoder(model: bytes) -> Callable[[pa.Array], pa.Array]:
 
     def encode_chunk(texts: pa.Array) -> pa.Array:
         data, bounds = unpack(texts)
-        # Whatever else a text holds, a pre-token begins at every space that is next to visible ASCII.
-        visible = np.pad((data > 0x20) & (data < 0x7F), 1)
-        return cache.encode(data, bounds, (data == 0x20) & (visible[:-2] | visible[2:]))
+        return cache.encode(data, bounds, _word_starts(data, bounds))
 
     return encode_chunk
 
