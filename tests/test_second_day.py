@@ -10,12 +10,12 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import arrow_table, assert_same_rows, change, entry, item, reply, till, values, write_tables
+from tests.helpers import arrow_table, assert_same_rows, change, entry, item, reply, result, till, values, write_tables
 from tests.odd_chain import odd_tables
 from tillwire.catalog import PAYMENTS, RECEIPTS
 from tillwire.plans.commands import COMMANDS, NIGHTLY
 from tillwire.plans.export import store_requests
-from tillwire.plans.sync import run_session
+from tillwire.plans.sync import run_session, waiting_requests
 from tillwire.queries.common import CATALOG, SETTINGS
 from tillwire.settings import Settings
 from tillwire.sources.folders import Folder
@@ -110,6 +110,32 @@ def test_a_parked_entry_keeps_its_row_and_its_place_before_later_changes(warehou
     assert found == [[("p1",)], [(1,), (4,)], [(2,), (3,), (5,)]]
 
 
+@pytest.fixture
+def with_a_parked_row(warehouse_over) -> Warehouse:
+    """Entry 1 is parked. The feed holds a later change to its row, which will be entry 2, and one to another row."""
+    feed = [change(1, RECEIPTS, "D", old={"ID": "r1"}), change(2, RECEIPTS, "I", {"ID": "r2"})]
+    acks = [reply(entry_id, "store", entry_id, result("1")) for entry_id in (1, 2, 3)]
+    warehouse = warehouse_over(tills=[till()], outbox=[entry(1, attempts=10)], change_feed=feed, service_replies=acks)
+    run(warehouse, "park")
+    return warehouse
+
+
+@pytest.mark.parametrize("command", ["sync", "catch-up"])
+def test_a_new_entry_for_a_parked_row_waits_until_that_is_put_back(with_a_parked_row, command):
+    run(with_a_parked_row, "capture", command)
+    assert values(with_a_parked_row.read("outbox"), "id", "status") == [(2, None), (3, 1)]
+    run(with_a_parked_row, "unpark")
+    waiting = waiting_requests(with_a_parked_row, SETTINGS).where("phase = 'store'")
+    assert values(waiting, "request_no", "entry_id") == [(1, 1), (2, 2)]
+
+
+def test_neither_the_stream_nor_an_export_overtakes_a_parked_entry(with_a_parked_row):
+    send_outbound(with_a_parked_row, with_a_parked_row.read("change_feed"), SETTINGS)
+    run(with_a_parked_row, "export-store")
+    assert values(with_a_parked_row.read("outbound_changes"), "id", "requested") == [(2, False), (3, True)]
+    assert values(with_a_parked_row.read("store_requests_index"), "id") == [(3,)]
+
+
 def test_a_write_back_sets_only_the_columns_that_head_office_has_changed_since_the_last(spark, tmp_path):
     items = item("c1", "tea", TITLE="Tea"), item("c2", "jam", CODE="7")
     polls = [reply(seq, "poll", None, body) for seq, body in enumerate(items, start=1)]

@@ -51,6 +51,13 @@ def jamming_entries(outbox: DataFrame, catalog: Catalog, failure_limit: int) ->
     return marked.where("stuck_id IS NOT NULL")
 
 
+def behind_parked(entries: DataFrame, parked: DataFrame, catalog: Catalog) -> DataFrame:
+    """Add ``held``: whether a ``parked`` entry with a lower id names the same row, and so has to be delivered first."""
+    first = checkpoint(naming_entries(parked, catalog).groupBy(*ROW_KEY).agg(F.min("id").alias("first_parked")))
+    marked = salted_join(with_row_key(entries, catalog), first, ROW_KEY, "id", "left")
+    return marked.select(*entries.columns, F.expr("coalesce(first_parked < id, false) AS held"))
+
+
 def compact_unsent(outbox: DataFrame, catalog: Catalog) -> DataFrame:
     """The one change, ``net_op``, that each row's unsent entries amount to.
 

@@ -21,6 +21,7 @@ from tillwire.operators.requests import build_control_requests, build_store_requ
 from tillwire.operators.rows import hydrate_changes, read_narrowed, with_row_key
 from tillwire.operators.sizing import fits_broadcast
 from tillwire.operators.tills import named_tills, unnamed_tills, with_identity
+from tillwire.plans.parking import sendable_entries
 from tillwire.schemas import ENTRY_HEADER, ENTRY_KEY, ROW_KEY
 from tillwire.settings import Settings
 from tillwire.sources.scratch import Scratch, checkpoint
@@ -36,7 +37,7 @@ def poll_requests(warehouse: Warehouse, settings: Settings) -> DataFrame:
 def store_requests(warehouse: Warehouse, settings: Settings) -> DataFrame:
     """A budget's worth of each named till's unsent entries, hydrated and with their requests."""
     catalog = settings.catalog
-    heads = next_unsent(warehouse.read("outbox"), settings.request_budget)
+    heads = next_unsent(sendable_entries(warehouse, catalog), settings.request_budget)
     addressed = with_identity(heads, named_tills(warehouse.read("tills"), catalog))
     tables = warehouse.read_all(catalog.datasets)
     if not all(map(fits_broadcast, tables.values())):
@@ -73,7 +74,7 @@ def export_store_requests(warehouse: Warehouse, settings: Settings) -> None:
 def export_apply_requests(warehouse: Warehouse, settings: Settings) -> None:
     """Write the next apply requests to files."""
     with Scratch(warehouse.spark) as scratch:
-        pending = apply_requests(warehouse, settings, warehouse.read("outbox"))
+        pending = apply_requests(warehouse, settings, sendable_entries(warehouse, settings.catalog))
         requests = scratch.keep(pending.select(*ENTRY_KEY, "position", "status", "request"))
         warehouse.commit(
             ReplaceRequests("apply_requests", requests, by_till=True),

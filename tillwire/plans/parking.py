@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwire.operators.queues import jamming_entries
+from tillwire.catalog import Catalog
+from tillwire.functions.states import is_pending
+from tillwire.operators.queues import behind_parked, jamming_entries
 from tillwire.plans.ledgers import last_ids
 from tillwire.schemas import ENTRY_KEY, OUTBOX_COLUMNS
 from tillwire.settings import Settings
@@ -19,6 +21,12 @@ def logged_entries(warehouse: Warehouse) -> DataFrame:
     return outbox if parked is None else outbox.unionByName(parked.drop("stuck_id"))
 
 
+def sendable_entries(warehouse: Warehouse, catalog: Catalog) -> DataFrame:
+    """The pending entries that would overtake no parked entry for their row. The others wait for ``unpark_entries``."""
+    pending, parked = warehouse.read("outbox").where(is_pending()), warehouse.saved("parked_entries")
+    return pending if parked is None else behind_parked(pending, parked, catalog).where("NOT held").drop("held")
+
+
 def park_stuck_entries(warehouse: Warehouse, settings: Settings) -> None:
     """Move out of the outbox the entries that the service keeps refusing, and the later ones for their rows.
 

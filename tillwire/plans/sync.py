@@ -19,6 +19,7 @@ from tillwire.operators.tills import named_tills
 from tillwire.plans.export import apply_requests, poll_requests, report_skipped_tills, store_requests
 from tillwire.plans.inbound import prepare_inbound
 from tillwire.plans.ledgers import record_acks, unused_replies
+from tillwire.plans.parking import sendable_entries
 from tillwire.schemas import ENTRY_KEY
 from tillwire.settings import Settings
 from tillwire.sources.scratch import Scratch
@@ -116,7 +117,7 @@ def _requests(warehouse: Warehouse, settings: Settings, run_id: int, phase: str)
     # A store reply with a status is the last for its entry, so the apply queue is known without booking it.
     acks = decode_acks(logged_replies(session_log(warehouse, run_id)))
     stored = acks.selectExpr("source_id", "entry_id AS id", "status")
-    waiting = warehouse.read("outbox").select(*stored.columns).union(stored).where(is_unapplied())
+    waiting = sendable_entries(warehouse, settings.catalog).select(*stored.columns).union(stored).where(is_unapplied())
     return apply_requests(warehouse, settings, waiting)
 
 
@@ -169,7 +170,7 @@ def waiting_requests(warehouse: Warehouse, settings: Settings) -> DataFrame:
     queues = {
         "poll": poll_requests(warehouse, settings).withColumn("position", F.lit(1)),
         "store": store_requests(warehouse, settings),
-        "apply": apply_requests(warehouse, settings, warehouse.read("outbox")),
+        "apply": apply_requests(warehouse, settings, sendable_entries(warehouse, settings.catalog)),
     }
     return union_all(
         queue.selectExpr("source_id", f"'{phase}' AS phase", "position AS request_no", "id AS entry_id", "request")
@@ -184,10 +185,11 @@ def sync_until_drained(warehouse: Warehouse, settings: Settings) -> None:
     replies go into the ledgers of booking, so no later job counts them again.
     """
     _require_finished(_last_session(warehouse))
-    outbox, named = warehouse.read("outbox"), named_tills(warehouse.read("tills"), settings.catalog)
+    pending = sendable_entries(warehouse, settings.catalog)
+    named = named_tills(warehouse.read("tills"), settings.catalog)
     replies = unused_replies(warehouse.read("service_replies"), warehouse)
     with Scratch(warehouse.spark) as scratch:
-        summary, acks = catch_up(outbox, named, replies, settings.request_budget, settings.failure_limit, scratch)
+        summary, acks = catch_up(pending, named, replies, settings.request_budget, settings.failure_limit, scratch)
         used = scratch.keep(acks)
         warehouse.commit(
             _book_on_queues(warehouse, used.withColumn("seq", F.col("turn"))),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwire.operators.joins import Probe, spread_join
+from tillwire.operators.queues import behind_parked
 from tillwire.operators.requests import build_store_requests
 from tillwire.operators.rows import hydrate_changes, read_narrowed, with_row_key
 from tillwire.operators.skew import number_block
@@ -34,16 +35,22 @@ def send_outbound(warehouse: Warehouse, feed: DataFrame, settings: Settings) ->
     Besides the tables of capture, saves ``outbound_changes``: each change with its id, the row that was attached
     and whether it was ``requested``; and ``outbound_requests``: each till's requests side by side in id order.
     Tills share their files there, as a file per till and batch would soon swamp the file system.
+
+    An entry for a row that has a parked entry gets no request. It stays unsent, for a session after ``unpark``.
     """
     catalog = settings.catalog
     columns = [*EVENT_KEY, "id", "table_name", "op", "key1", "key2", "row_found", "payload"]
     with Scratch(warehouse.spark) as scratch:
         entries, writes = prepare_capture(warehouse, feed, catalog, scratch)
-        named = named_tills(warehouse.read("tills", only=Probe(entries, ENTRY_KEY).of_its_tills), catalog)
-        addressed = spread_join(entries, named, ["source_id"], number_block("id"), "left")
+        of_its_tills = Probe(entries, ENTRY_KEY).of_its_tills
+        named = named_tills(warehouse.read("tills", only=of_its_tills), catalog)
+        parked = warehouse.saved("parked_entries", only=of_its_tills)
+        marked = entries.withColumn("held", F.lit(False)) if parked is None else behind_parked(entries, parked, catalog)
+        addressed = spread_join(marked, named, ["source_id"], number_block("id"), "left")
         tables = read_narrowed(partial(read_original, warehouse), catalog, with_row_key(entries, catalog))
         requests = build_store_requests(hydrate_changes(addressed, tables, catalog))
-        outbound = scratch.keep(requests.select(*columns, F.isnotnull("pos_name").alias("requested"), "request"))
+        requested = F.expr("pos_name IS NOT NULL AND NOT held AS requested")
+        outbound = scratch.keep(requests.select(*columns, requested, "request"))
         queued = outbound.where("requested").select(*ENTRY_KEY, "request").repartitionByRange(*ENTRY_KEY)
         warehouse.commit(
             *writes,
