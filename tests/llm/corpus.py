@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Names that the operators use for columns of their own.
 CLASHING = (
     "hash slice key line lines dropped digest content n_chars shard kept keep_id words place fingerprint node "
-    "stream ids label count found payload size header vector block message level part position"
+    "stream ids label count found payload size header vector block message level part position row"
 ).split()
 
 ODD_TEXTS = [

@@ -64,6 +64,12 @@ def test_odd_rows_and_a_hot_group_equal_brute_force(spark, at_scale):
     assert values(remaining, "doc_id") == [(None,), *((doc_id,) for doc_id, _, _, kept, _ in expected if kept)]
 
 
+def test_different_texts_under_one_id_are_judged_each_by_itself(spark):
+    rows = [(1, "red"), (2, "red"), (2, "blue"), (3, "green"), (3, "gr een"), (3, "grey"), (4, "grey")]
+    remaining = drop_exact_duplicates(documents(spark, rows))
+    assert values(remaining, "doc_id", "text") == [(1, "red"), (2, "blue"), (3, "gr een"), (3, "grey")]
+
+
 def test_equal_digests_alone_make_no_copies(spark, monkeypatch):
     real = exact_dedup.F.sha2
     monkeypatch.setattr(exact_dedup.F, "sha2", lambda column, bits: real(exact_dedup.F.substring(column, 1, 1), bits))

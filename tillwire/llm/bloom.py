@@ -124,12 +124,18 @@ def may_be_in(keys: DataFrame, key: str) -> Column:
     return F.arrow_udf(ask, "boolean")(hashed)
 
 
-def apply_verdicts(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+def apply_verdicts(docs: DataFrame, verdicts: DataFrame, **further_keys: Column) -> DataFrame:
     """``docs`` without those whose verdict (``doc_id``, ``kept``) is false, and with one row of each that is kept.
 
-    Documents without a verdict stay, nearly all of them without being shuffled.
+    That is the row with the longest text, whatever the order of the rows. Documents without a verdict stay, nearly
+    all of them without being shuffled.
+
+    Args:
+        further_keys: columns of ``verdicts`` that tell documents with one id apart, each as a value of ``docs``.
     """
-    judged = may_be_in(verdicts, "doc_id")
-    dropped = verdicts.where("NOT kept").select("doc_id")
-    spared = docs.where(judged & F.isnotnull("doc_id")).dropDuplicates(["doc_id"]).join(dropped, "doc_id", "left_anti")
-    return docs.where(~judged | F.isnull("doc_id")).unionByName(spared)
+    judged, keys = may_be_in(verdicts, "doc_id"), ["doc_id", *further_keys]
+    named = (value.alias(name) for name, value in further_keys.items())
+    rows = docs.where(judged & F.isnotnull("doc_id")).select(F.struct("*").alias("row"), "doc_id", *named)
+    longest = F.max_by("row", F.struct(F.length("row.text"), F.xxhash64("row.text"))).alias("row")
+    spared = rows.groupBy(*keys).agg(longest).join(verdicts.where("NOT kept").select(*keys), keys, "left_anti")
+    return docs.where(~judged | F.isnull("doc_id")).unionByName(spared.select("row.*"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillwire.llm.bloom import apply_verdicts, at_most_twice, may_be_in
 from tillwire.llm.cuckoo import DIGEST, LiveDigests
-from tillwire.llm.texts import WHITE_SPACE, identified_texts, pack, shared_texts, unpack
+from tillwire.llm.texts import WHITE_SPACE, identified_texts, pack, shared_texts, unpack, whole_text
 from tillwire.operators.joins import salted_join
 from tillwire.session import ship_with_tasks, shuffle_tasks
 from tillwire.sources.folders import Folder
@@ -35,10 +35,22 @@ _FILTERS = "shard int, slots binary, keys binary"
 _CONTENT = "digest binary, content string, keep_id bigint, shard int"
 
 
+def _content(text: Column | str) -> Column:
+    return F.regexp_replace(text, f"[{WHITE_SPACE}]+", "")
+
+
+def _digest(content: Column | str) -> Column:
+    return F.unhex(F.sha2(content, 256))
+
+
 def _with_content(texts: DataFrame) -> DataFrame:
-    content = F.regexp_replace("text", f"[{WHITE_SPACE}]+", "")
-    described = texts.select("doc_id", F.length("text").alias("n_chars"), content.alias("content"))
-    return described.withColumn("digest", F.unhex(F.sha2("content", 256)))
+    described = texts.select("doc_id", F.length("text").alias("n_chars"), _content("text").alias("content"))
+    return described.withColumn("digest", _digest("content"))
+
+
+def _remaining(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """A verdict is about an id and a digest, so that it takes no other text with the same id along."""
+    return apply_verdicts(docs, verdicts, digest=_digest(_content(whole_text())))
 
 
 def _shard(shards: int) -> Column:
@@ -116,7 +128,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the ``digest`` of its content.
 
     Of documents with equal content, the one with the most code points in its text stays, and then the one with the
-    smallest id. A null text is empty. A repeated row counts once, and rows without an id are left out.
+    smallest id. A null text is empty. A repeated row counts once, different texts under one id are judged each by
+    itself, and rows without an id are left out.
     """
     digests = _digests(docs)
     judged = digests.distinct().join(_verdicts(docs, digests), digests.columns, "left")
@@ -133,7 +146,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row, with all its columns, of each document that ``exact_duplicates`` keeps. Rows without an id stay."""
     verdicts = _verdicts(docs, _digests(docs))
-    return apply_verdicts(docs, verdicts.selectExpr("doc_id", "doc_id = keep_id AS kept"))
+    return _remaining(docs, verdicts.selectExpr("doc_id", "digest", "doc_id = keep_id AS kept"))
 
 
 @dataclass(frozen=True)
@@ -178,7 +191,7 @@ class ContentIndex:
 
     def insert(self, docs: DataFrame) -> ContentIndex:
         """Add the texts that are not live yet, each under the id that ``exact_duplicates`` keeps."""
-        unknown = apply_verdicts(identified_texts(docs), self.matches(docs).withColumn("kept", F.lit(False)))
+        unknown = _remaining(identified_texts(docs), self.matches(docs).withColumn("kept", F.lit(False)))
         described = _with_content(drop_exact_duplicates(checkpoint(unknown))).withColumn("shard", _shard(self.shards))
         added = checkpoint(described.withColumnRenamed("doc_id", "keep_id").drop("n_chars"))
         return self._after(_insert, added, self.content.unionByName(added))

@@ -130,6 +130,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, most_bits: int = 2)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, most_bits: int = 2) -> DataFrame:
-    """One row, with all its columns, of the document with the smallest id in each group. Rows without an id stay."""
+    """One row, with all its columns, of the document with the smallest id in each group.
+
+    Of several rows with that id, the one with the longest text stays. So do all rows without an id.
+    """
     verdicts = _components(docs, shingle_words, most_bits).withColumn("kept", F.expr("doc_id = component_id"))
     return apply_verdicts(docs, checkpoint(verdicts.where("NOT kept OR n_rows > 1").select("doc_id", "kept")))
