@@ -74,6 +74,11 @@ def test_the_sample_is_bounded_and_keeps_rare_labels(spark):
     assert dict(labelled_sample(docs, docs, 100).groupBy("label").count().collect()) == {"rare": 10, "common": 90}
 
 
+def test_repeated_rows_do_not_use_up_the_sample(spark):
+    docs = spark.range(300).selectExpr("least(id, 199) AS doc_id", "string(doc_id) AS text", "'aa' AS label")
+    assert labelled_sample(docs, docs, 200).count() == 200
+
+
 def test_the_filter_keeps_whole_rows_of_the_wanted_languages(spark, model):
     docs = documents(spark, enumerate([prose(20, 1, LETTERS["aa"]), prose(20, 1, LETTERS["cc"]), "123", None]))
     kept = language_id.keep_identified(docs, model)

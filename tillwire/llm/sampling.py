@@ -17,12 +17,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most_texts: int) -> Data
     """At most ``most_texts`` distinct rows of ``text`` and ``label``, shared evenly among the labels.
 
     A rare label gives all its documents and leaves the rest of its share to the others. The choice depends on
-    ``labels`` (``doc_id``, ``label``) alone and not on how they are partitioned. Rows with a null there are skipped.
+    ``labels`` (``doc_id``, ``label``) alone and not on how they are partitioned. Rows with a null there are skipped,
+    and a repeated row takes one place.
     """
     known = labels.select("doc_id", "label").dropna()
     sized = spread_join(known, checkpoint(known.groupBy("label").count()), ["label"], hash_block("doc_id"))
     # About the document's place in a random order of its label, found without sorting that label.
     place = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS)) / _DRAWS * F.col("count")
     early = sized.select("doc_id", "label", place.alias("place")).where(F.col("place") <= 2 * most_texts)
-    chosen = early.orderBy("place", "doc_id", "label").limit(most_texts).drop("place")
+    chosen = early.distinct().orderBy("place", "doc_id", "label").limit(most_texts).drop("place")
     return identified_texts(docs).join(F.broadcast(chosen), "doc_id").select("text", "label").distinct()
