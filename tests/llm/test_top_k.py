@@ -63,3 +63,11 @@ def test_fewer_candidates_than_k_are_all_returned(spark):
     vectors = top_k.quantize(documents(spark, [(1, [1.0]), (2, [-0.5])], SCHEMA))
     assert values(top_k.search(vectors.where("vec_id = 1"), vectors), *COLUMNS) == [(1, 1, 2, -1024 * 512)]
     assert top_k.search(vectors, vectors.limit(0)).isEmpty() and top_k.search(vectors.limit(0), vectors).isEmpty()
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_of_vectors_with_one_id_the_same_counts_in_any_order(spark, step):
+    rows = [(1, [2, 1]), (1, [1, 3]), (2, [5, 0]), (2, [4, 9]), (3, [1, 1])]
+    vectors = spark.createDataFrame(rows[::step], "vec_id bigint, vector array<bigint>")
+    found = top_k.search(vectors.where("vec_id = 1"), vectors)
+    assert values(found, "rank", "vec_id", "score") == [(1, 2, 31), (2, 3, 4)]

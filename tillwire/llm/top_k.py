@@ -102,7 +102,12 @@ def _matrix(rows: pa.Table, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
     vectors = rows["vector"].combine_chunks()
     matrix = np.zeros((len(rows), dimensions), np.int64)
     matrix[np.arange(dimensions) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
-    ids, first = np.unique(rows["vec_id"].to_numpy(), return_index=True)
+    given = rows["vec_id"].to_numpy()
+    ids, first = np.unique(given, return_index=True)
+    if len(ids) < len(given):
+        # Every tile must pick the same vector for an id, in whatever order its rows arrive.
+        order = np.lexsort([*matrix.T[::-1], given])
+        first = order[np.searchsorted(given[order], ids)]
     return ids, matrix[first]
 
 
@@ -123,8 +128,8 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 10, most_components:
     """Each query's ``k`` highest inner products, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables are as ``quantize`` returns them. A query never finds the vector with its own id, and ties go to the
-    smaller ``vec_id``. A repeated row counts once. Shorter vectors are padded with zeros, and a score beyond the range
-    of a 64-bit integer becomes the nearest one.
+    smaller ``vec_id``. Of rows with one id, only the vector that sorts first counts. Shorter vectors are padded with
+    zeros, and a score beyond the range of a 64-bit integer becomes the nearest one.
 
     Args:
         most_components: about how many numbers a shard, and a block of queries, may hold. A task needs some 80 bytes
