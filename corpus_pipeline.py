@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwire.llm import exact_dedup, language_id, simhash, toxicity
 from tillwire.llm.queries import packed_pieces, read
-from tillwire.sources.scratch import checkpoint
+from tillwire.sources.scratch import Scratch, checkpoint, temporary_checkpoints
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +50,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared folder and read from there."""
+    """Apply all stages to the folder's documents. Each result is written to the shared folder and read from there.
+
+    Only the last one stays, as each of the others is nearly as large as the corpus.
+    """
     docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = checkpoint(stage(spark, docs, sf_dir))
-    return docs
+    *filters, last = (stage for _, stage in STAGES)
+    with Scratch(spark) as scratch:
+        for stage in filters:
+            with temporary_checkpoints(spark):
+                docs = scratch.keep(stage(spark, docs, sf_dir))
+        return checkpoint(last(spark, docs, sf_dir))

@@ -3,6 +3,7 @@ from __future__ import annotations
 import corpus_pipeline
 from tests.helpers import values
 from tests.llm.corpus import documents, prose
+from tillwire.sources import scratch
 from tillwire.sources.scratch import checkpoint
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -35,5 +36,7 @@ def test_each_stage_drops_its_own_kind_of_document_and_nothing_else(spark, tmp_p
     assert values(corpus_pipeline.run(spark, folder).where("piece = 0"), "doc_id") == values(docs, "doc_id")
 
 
-def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
+def test_an_empty_corpus_gives_no_pieces_and_only_the_last_table_stays(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_folder", lambda spark: f"{tmp_path}/shared")
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
+    assert len(list((tmp_path / "shared").iterdir())) == 1
