@@ -55,6 +55,13 @@ def as_on_a_cluster(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def few_broadcasts(spark):
+    """Make every table too large to broadcast, while the masks of a few thousand ids still fit."""
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "400"}):
+        yield
+
+
 @pytest.fixture
 def warehouse_over(spark, tmp_path_factory):
     """Open an empty warehouse over a folder, or over tables given as lists of rows."""

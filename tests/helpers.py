@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from functools import cache
+from hashlib import shake_128
 from pathlib import Path
 
 import duckdb
@@ -175,8 +176,23 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}\n{len(missing)} missing: {missing[:3]}"
 
 
+def filler(seed: object) -> str:
+    """A thousand random bytes as text, made up so that the rows which carry it stand out in a shuffle."""
+    return shake_128(str(seed).encode()).hexdigest(1000)
+
+
 def rows_read(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
-    """How many rows the scans of ``action`` hand on, by an event log that is written to ``folder`` meanwhile."""
+    """How many rows the scans of ``action`` hand on."""
+    return sum(task["Input Metrics"]["Records Read"] for task in _task_metrics(spark, folder, action))
+
+
+def bytes_shuffled(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """How many bytes the shuffles of ``action`` write."""
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in _task_metrics(spark, folder, action))
+
+
+def _task_metrics(spark: SparkSession, folder: Path, action: Callable[[], object]) -> list[dict]:
+    """The metrics of each task of ``action``, by an event log that is written to ``folder`` meanwhile."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -192,4 +208,4 @@ def rows_read(spark: SparkSession, folder: Path, action: Callable[[], object]) -
         context.removeSparkListener(listener)
         listener.stop()
     events = map(json.loads, (folder / "events").read_text(encoding="utf-8").splitlines())
-    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]

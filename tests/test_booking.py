@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.helpers import entry, reply, result, table, values
+from tests.helpers import bytes_shuffled, entry, filler, reply, result, table, values
 from tillwire.plans.booking import book_replies
 
 
@@ -26,3 +26,16 @@ def test_late_replies_add_attempts_and_repeated_ones_nothing(spark, warehouse_ov
             (9, "no_entry"),
         ]
     assert values(earlier_outbox, "id", "status", "attempts") == [(1, 1, 1), (2, 0, 1), (3, None, 0)]
+
+
+def test_a_large_batch_shuffles_only_the_entries_that_it_answers(spark, warehouse_over, few_broadcasts, tmp_path):
+    answered = range(0, 2000, 10)
+    warehouse = warehouse_over(
+        outbox=[entry(n, msg=None if n in answered else filler(n)) for n in range(2000)],
+        service_replies=[reply(n, "store", n, result("0")) for n in [*answered, 5000]],
+    )
+    replies = warehouse.read("service_replies")
+    assert bytes_shuffled(spark, tmp_path, lambda: book_replies(warehouse, replies, rewrite=False)) < 500_000
+    book_replies(warehouse, replies, rewrite=False)
+    assert values(warehouse.read("outbox"), "id", "attempts") == [(n, int(n in answered)) for n in range(2000)]
+    assert values(warehouse.read("quarantined_replies"), "seq", "reason") == [(5000, "no_entry")]

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillwire.operators.id_sets import IdSet
 from tillwire.operators.sizing import broadcast_threshold, fits_broadcast, hot_keys, key_hash
 from tillwire.session import shuffle_tasks
 
@@ -63,7 +64,7 @@ class Probe:
     Spark cannot broadcast the side that an outer or anti join preserves, so even a small batch would read and shuffle
     each table whole. Here the batch's tills and the range of each other key become filters of the scan, which skips
     folders, row groups and pages by them. What remains is thinned out by the hashes of the batch's keys, if these fit
-    a broadcast by count. The filters need ``keys`` that begin with ``source_id``.
+    a broadcast by count, or else by an ``IdSet``. The filters need ``keys`` that begin with ``source_id``.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -83,6 +84,10 @@ class Probe:
         size = self._rows.count() if self._tills is None else sum(till.size for till in self._tills)
         return size * _BYTES_PER_HASH <= broadcast_threshold(self._rows)
 
+    @cached_property
+    def _ids(self) -> IdSet:
+        return IdSet(self._rows, self._keys)
+
     def of_its_tills(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` that belong to the batch's tills, and perhaps others."""
         if fits_broadcast(table) or self._tills is None:
@@ -102,7 +107,7 @@ class Probe:
             if ends and table.schema[key].dataType == self._rows.schema[key].dataType:
                 pruned = pruned.where(F.col(key).between(min(ends), max(ends)))
         if not self._is_small:
-            return pruned
+            return self._ids.keep(pruned) if self._ids.masks_apply_to(pruned) else pruned
         hashes = self._rows.select(key_hash(self._keys, table).alias("_hash"))
         return pruned.join(F.broadcast(hashes), F.xxhash64(*self._keys) == F.col("_hash"), "left_semi")
 

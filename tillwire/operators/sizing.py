@@ -21,6 +21,8 @@ MOST_HOT_KEYS = 1000
 _BYTES_PER_TASK = 128 * 2**10
 # Spark cuts files no finer than about this, and never within a Parquet row group.
 _BYTES_PER_SPLIT = 4 * 2**20
+# About how many times larger rows are in a hash table than in compressed Parquet.
+DECODED_GROWTH = 10
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -44,6 +46,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_threshold(rows)
 
 
+def fits_decoded(rows: DataFrame) -> bool:
+    """Whether ``rows`` stay within the broadcast threshold even once they are decoded."""
+    return estimated_bytes(rows) * DECODED_GROWTH <= broadcast_threshold(rows)
+
+
 def key_hash(keys: Sequence[str], typed_like: DataFrame) -> Column:
     """A hash of ``keys`` that is the same on both sides of a join, as it reads them with one side's types."""
     return F.xxhash64(*(F.col(key).try_cast(typed_like.schema[key].dataType) for key in keys))

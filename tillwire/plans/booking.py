@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwire.operators.id_sets import IdSet
 from tillwire.operators.joins import Probe, salted_join
 from tillwire.operators.replies import classify_acks, merge_acks
 from tillwire.plans.ledgers import booked_acks, record_acks, unused_replies
@@ -27,23 +28,26 @@ def book_replies(warehouse: Warehouse, replies: DataFrame, rewrite: bool = True)
     Args:
         rewrite: write the outbox anew; otherwise write only the entries that change.
     """
-    with Scratch(warehouse.spark) as scratch:
+    with Scratch(warehouse.spark, compact=True) as scratch:
         acks = scratch.keep(classify_acks(unused_replies(replies, warehouse)))
-        answered = Probe(acks.withColumnRenamed("entry_id", "id"), ENTRY_KEY)
-        concerned = warehouse.read("outbox", only=answered.narrow)
+        answered = acks.withColumnRenamed("entry_id", "id")
+        concerned = warehouse.read("outbox", only=Probe(answered, ENTRY_KEY).narrow)
         booked_before = booked_acks(warehouse, only=Probe(acks, _ANSWERED_ENTRY).narrow)
         if rewrite:
             writes = [Replace("outbox", merge_acks(warehouse.read("outbox"), acks, booked_before), by_till=True)]
         else:
-            concerned = scratch.keep(concerned)
-            changed = merge_acks(concerned, acks, booked_before, changed_only=True)
-            writes = [*warehouse.adopt("outbox", by_till=True), Upsert("outbox", changed, ENTRY_KEY)]
+            concerned = scratch.keep(merge_acks(concerned, acks, booked_before, changed_only=True))
+            writes = [*warehouse.adopt("outbox", by_till=True), Upsert("outbox", concerned, ENTRY_KEY)]
         warehouse.commit(*writes, *record_acks(_with_reason(acks, concerned, scratch)))
 
 
 def _with_reason(acks: DataFrame, outbox: DataFrame, scratch: Scratch) -> DataFrame:
-    """Add the ``reason`` why an ack cannot be booked. Unknown entries are rare, so the acks are seldom shuffled."""
-    answered, entries = acks.select(*_ANSWERED_ENTRY).distinct(), outbox.selectExpr("source_id", "id AS entry_id")
-    unknown = scratch.keep(answered.join(entries, _ANSWERED_ENTRY, "left_anti").withColumn("unknown", F.lit(True)))
+    """Add the ``reason`` why an ack cannot be booked. Unknown entries are rare, so the acks are seldom shuffled.
+
+    ``outbox`` need only hold the entries that an ack is booked on.
+    """
+    entries = IdSet(outbox.selectExpr("source_id", "id AS entry_id"), _ANSWERED_ENTRY)
+    answered = acks.where("booked").select(*_ANSWERED_ENTRY)
+    unknown = scratch.keep(entries.drop(answered).distinct().withColumn("unknown", F.lit(True)))
     reason = F.when(~F.col("booked"), "transport_failure").when(F.expr("entry_id IS NULL OR unknown"), "no_entry")
     return salted_join(acks, unknown, _ANSWERED_ENTRY, "seq", "left").select(*acks.columns, reason.alias("reason"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwire.operators.capture import last_issued_ids
+from tillwire.operators.id_sets import IdSet
 from tillwire.operators.joins import Probe, salted_join
 from tillwire.operators.replies import decode_acks
 from tillwire.operators.rows import union_all
@@ -48,6 +49,8 @@ def unhandled(events: DataFrame, warehouse: Warehouse, *ledgers: str) -> DataFra
     if not saved:
         return events
     listed = union_all(warehouse.read(name, only=concerned).select(*EVENT_KEY) for name in saved)
+    if (handled := IdSet(listed, EVENT_KEY)).masks_apply_to(events):
+        return handled.drop(events)
     return salted_join(events, listed, EVENT_KEY, F.spark_partition_id(), "left_anti")
 
 

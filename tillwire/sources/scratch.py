@@ -15,6 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwire.sources.folders import OwnFolder
+from tillwire.sources.tables import compact_writer
 
 _temporary: ContextVar[Scratch | None] = ContextVar("temporary", default=None)
 
@@ -34,8 +35,8 @@ def new_shared_path(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _written(rows: DataFrame, path: str, compact: bool = False) -> DataFrame:
+    (compact_writer(rows) if compact else rows.write).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -49,14 +50,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 class Scratch(OwnFolder):
-    """A new folder for the checkpoints of one job, which is removed when the ``with`` block ends."""
+    """A new folder for the checkpoints of one job, which is removed when the ``with`` block ends.
 
-    def __init__(self, spark: SparkSession) -> None:
+    A ``compact`` one takes some more time to write smaller files.
+    """
+
+    def __init__(self, spark: SparkSession, compact: bool = False) -> None:
         super().__init__(spark, f"{_shared_folder(spark)}/scratch")
+        self._compact = compact
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """A ``checkpoint`` that lasts until the end of the block."""
-        return _written(rows, f"{self.path}/{uuid4().hex}")
+        return _written(rows, f"{self.path}/{uuid4().hex}", self._compact)
 
     def __enter__(self) -> Scratch:
         return self

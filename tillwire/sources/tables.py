@@ -6,7 +6,7 @@ import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
@@ -58,12 +58,17 @@ def require_keys(name: str, columns: list[str], keys: Iterable[str]) -> None:
         raise ValueError(f"table {name} lacks the key column {', '.join(absent)}; it has {', '.join(columns)}")
 
 
+def compact_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for Parquet with Zstandard. Most of a till's bytes are hexadecimal keys, which Snappy cannot shrink."""
+    return rows.write.option("compression", "zstd")
+
+
 def write_table(rows: DataFrame, location: str, name: str, options: Mapping[str, str] | None = None) -> None:
     """Write a new table that ``scan_table`` can read. An existing table is never overwritten."""
     if is_database(location):
         rows.write.jdbc(location, sql_name(name), properties=dict(options or {}))
     else:
-        rows.write.parquet(f"{location}/{name}.parquet")
+        compact_writer(rows).parquet(f"{location}/{name}.parquet")
 
 
 def write_by_till(rows: DataFrame, path: str, groups: int) -> None:
@@ -77,7 +82,7 @@ def write_by_till(rows: DataFrame, path: str, groups: int) -> None:
         # Rebalancing gathers each group, and splits that of a large till over as many tasks as it needs.
         grouped = grouped.hint("rebalance", "till_group")
     order = ["till_group", "source_id", *(["id"] if ("id", "bigint") in rows.dtypes else [])]
-    grouped.sortWithinPartitions(*order).write.partitionBy("till_group").parquet(path)
+    compact_writer(grouped.sortWithinPartitions(*order)).partitionBy("till_group").parquet(path)
 
 
 def sql_name(name: str) -> str:

@@ -24,7 +24,7 @@ from tillwire.session import in_parallel
 from tillwire.sources.folders import Folder, OwnFolder
 from tillwire.sources.own_versions import OwnVersions
 from tillwire.sources.request_files import read_request_files, write_request_files
-from tillwire.sources.tables import Source, empty_table, write_by_till
+from tillwire.sources.tables import Source, compact_writer, empty_table, write_by_till
 
 # What a source may lack: the logs if it has never synced, and the feed and replies if nothing records them.
 _LOGS = ("outbox", "inbox", "change_feed", "service_replies")
@@ -234,7 +234,7 @@ class Warehouse:
         if table.schema is None:
             write_request_files(write.rows, path, by_till=table.till_groups is not None)
         elif table.till_groups is None:
-            write.rows.write.parquet(path)
+            compact_writer(write.rows).parquet(path)
         else:
             write_by_till(write.rows, path, table.till_groups)
 

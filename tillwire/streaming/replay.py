@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwire.sources.scratch import Scratch
-from tillwire.sources.tables import Source
+from tillwire.sources.tables import Source, compact_writer
 from tillwire.streaming.runner import read_arrivals
 
 
@@ -25,7 +25,7 @@ def replay(source: Source, table: str, start: Callable[[DataFrame], StreamingQue
     """Land a table batch by batch. After each one, ``start`` the stream anew and let it run to its end."""
     spark = source.spark
     with Scratch(spark) as folder:
-        with_batch(source.read(table), batches).write.partitionBy("batch").parquet(folder.path)
+        compact_writer(with_batch(source.read(table), batches)).partitionBy("batch").parquet(folder.path)
         parts = [name for name in folder.names() if name.startswith("batch=")]
         if not parts:
             # An empty table still makes one batch, so that the stream creates its tables.
