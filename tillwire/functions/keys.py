@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwire.catalog import Catalog, TableSpec
 from tillwire.functions.text import parse_integer
 
+_UUID = "^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+_UUID_BYTES = 16
+
 
 def by_table(values: Mapping[str, str | int]) -> Column:
     """The value listed for the row's ``table_name``, or null."""
@@ -46,3 +49,27 @@ def stored_key(spec: TableSpec) -> dict[str, Column]:
         return {"table_name": F.col("table_name"), "key1": F.col("row_key"), "key2": F.lit("")}
     first, *second = (F.col(key.lower()).cast("string") for key in spec.keys)
     return {"table_name": F.lit(spec.name), "key1": first, "key2": second[0] if second else F.lit("")}
+
+
+def pack_text(text: Column) -> Column:
+    """A text as bytes that no other text has. A lower-case UUID takes 16, and nothing else has that length."""
+    size, raw = F.octet_length(text), text.cast("binary")
+    return (
+        F.when(size < _UUID_BYTES, raw)
+        .when((size == 36) & text.rlike(_UUID), F.unhex(F.replace(text, F.lit("-"))))
+        .otherwise(F.concat(raw, F.lit(b"\0")))
+    )
+
+
+def unpack_text(packed: Column) -> Column:
+    """The text behind ``pack_text``."""
+    size = F.length(packed)
+    uuid = F.regexp_replace(F.lower(F.hex(packed)), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    raw = F.when(size < _UUID_BYTES, packed).otherwise(F.substring(packed, 1, size - 1))
+    return F.when(size == _UUID_BYTES, uuid).otherwise(raw.cast("string"))
+
+
+def pack_texts(rows: DataFrame) -> DataFrame:
+    """``rows`` with every text column packed for a shuffle. The generator keeps Spark from packing them after it."""
+    columns = (pack_text(F.col(name)).alias(name) if kind == "string" else name for name, kind in rows.dtypes)
+    return rows.select(F.inline(F.array(F.struct(*columns))))

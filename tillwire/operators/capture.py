@@ -12,7 +12,7 @@ from tillwire.catalog import Catalog, ParentLink
 from tillwire.functions.clock import moment
 from tillwire.functions.keys import by_table, key_name
 from tillwire.operators.feed import sound_changes, suppress_echo
-from tillwire.operators.joins import salted_join
+from tillwire.operators.joins import join_in_runs, salted_join
 from tillwire.operators.rows import Tables, current_keys, keyed_rows, naming_entries
 from tillwire.operators.skew import HASH_BLOCKS, hash_block, number_rows
 from tillwire.schemas import ENTRY_HEADER, EVENT_KEY, OUTBOX_COLUMNS, ROW_KEY
@@ -55,9 +55,8 @@ def capture_snapshot_diff(before: DataFrame, after: DataFrame, keys: Sequence[st
     """
     values = [name for name in after.columns if name not in keys]
     old, new = F.col("_old"), F.col("_new")
-    pairs = before.select(*keys, F.struct(*values).alias("_old")).join(
-        after.select(*keys, F.struct(*values).alias("_new")), list(keys), "full"
-    )
+    row = F.struct(*values)
+    pairs = join_in_runs(before.select(*keys, row.alias("_old")), after.select(*keys, row.alias("_new")), keys, "full")
     op = F.when(old.isNull(), "I").when(new.isNull(), "D").otherwise("U")
     differing = (F.when((op == "U") & ~old[name].eqNullSafe(new[name]), name) for name in sorted(values))
     return pairs.where(~old.eqNullSafe(new)).select(

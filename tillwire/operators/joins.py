@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillwire.operators.id_sets import IdSet
+from tillwire.operators.id_sets import IdSet, are_ids
 from tillwire.operators.sizing import broadcast_threshold, fits_broadcast, hot_keys, key_hash
 from tillwire.session import shuffle_tasks
 
@@ -20,6 +20,8 @@ from tillwire.session import shuffle_tasks
 _BYTES_PER_HASH = 16
 # The most tills that a filter lists. A batch from more than these touches about every folder anyway.
 _MOST_LISTED_TILLS = 2000
+# Numbers that differ only in this many low bits are shuffled together.
+RUN_BITS = 5
 
 
 def spread_join(
@@ -38,7 +40,12 @@ def spread_join(
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt: Column | str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    salt: Column | str,
+    how: str = "inner",
+    broadcast: bool = True,
 ) -> DataFrame:
     """Join a ``lookup`` that has one row per key, dealing the ``rows`` of each hot key over all tasks.
 
@@ -48,8 +55,10 @@ def salted_join(
         salt: a value that differs between the rows of one key and is the same when a task is retried. Exact
             copies have none of their own; pass ``spark_partition_id()`` to leave them split as they were read.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        broadcast: whether Spark may broadcast a lookup that it takes for small.
     """
-    hot = [] if fits_broadcast(lookup) else hot_keys(rows, keys)
+    hot = [] if broadcast and fits_broadcast(lookup) else hot_keys(rows, keys)
+    lookup = lookup if broadcast else lookup.hint("merge")
     if not hot:
         return rows.join(lookup, list(keys), how)
     is_hot, ways = key_hash(keys, rows).isin(hot), shuffle_tasks(rows.sparkSession)
@@ -58,6 +67,21 @@ def salted_join(
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_in_runs(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An ``inner`` or ``full`` join that shuffles runs of consecutive ids, if ``keys`` are a till and an id.
+
+    Neighbours in a log share their keys and times, so they compress far better together than scattered.
+    """
+    if not are_ids(keys, left, right):
+        return left.join(right, list(keys), how)
+    till, number = keys
+    same_run = (F.col(till) == F.col("_till")) & (F.shiftright(number, RUN_BITS) == F.shiftright("_id", RUN_BITS))
+    # Spark would shuffle by a plain equality of the ids as well.
+    same_id = F.col(number).bitwiseXOR(F.col("_id")) == 0
+    joined = left.join(right.withColumnsRenamed({till: "_till", number: "_id"}), same_run & same_id, how)
+    return joined.withColumns({till: F.coalesce(till, "_till"), number: F.coalesce(number, "_id")}).drop("_till", "_id")
+
+
 class Probe:
     """A batch whose keys are about to be looked up in much larger tables. It must be cheap to read again.
 

@@ -16,7 +16,9 @@ from tillwire.catalog import Catalog
 from tillwire.functions.keys import stored_key
 from tillwire.functions.states import is_applied, is_pending
 from tillwire.functions.structs import named
+from tillwire.operators.id_sets import IdSet
 from tillwire.operators.joins import salted_join, spread_join
+from tillwire.operators.key_filters import filter_by_keys
 from tillwire.operators.rows import Tables, current_keys, keyed_rows, naming_entries, union_all, with_row_key
 from tillwire.operators.skew import earlier, later, number_block, number_rows, running
 from tillwire.schemas import ENTRY_KEY, ROW_KEY
@@ -98,23 +100,23 @@ def purge_rows(rows: DataFrame, dataset: str, plan: DataFrame, catalog: Catalog)
     specs = catalog.tables_in(dataset)
     if not specs:
         return rows
-    planned = plan.where(F.col("table_name").isin([spec.name for spec in specs])).select(*ROW_KEY).distinct()
-    return rows.withColumns(stored_key(specs[0])).join(planned, ROW_KEY, "left_anti").select(*rows.columns)
+    planned = plan.where(F.col("table_name").isin([spec.name for spec in specs]))
+    return filter_by_keys(rows.withColumns(stored_key(specs[0])), planned, ROW_KEY, "left_anti").select(*rows.columns)
 
 
 def purge_children(rows: DataFrame, dataset: str, plan: DataFrame, catalog: Catalog) -> DataFrame:
     """An untracked dataset without the rows whose parent has a planned entry."""
     links = [(spec.name, link.column) for spec in catalog.tables for link in spec.children if link.dataset == dataset]
     for parent, column in links:
-        purged = plan.where(F.col("table_name") == parent).selectExpr("source_id", "key1 AS _parent").distinct()
+        purged = plan.where(F.col("table_name") == parent).selectExpr("source_id", "key1 AS _parent")
         children = rows.withColumn("_parent", F.col(column).cast("string"))
-        rows = salted_join(children, purged, purged.columns, F.spark_partition_id(), "left_anti").select(*rows.columns)
+        rows = filter_by_keys(children, purged, purged.columns, "left_anti", may_be_hot=True).select(*rows.columns)
     return rows
 
 
 def purge_outbox(outbox: DataFrame, plan: DataFrame) -> DataFrame:
     """The outbox without the planned entries."""
-    return outbox.join(plan, ENTRY_KEY, "left_anti")
+    return IdSet(plan, ENTRY_KEY).drop(outbox)
 
 
 def purge_orphans(plan: DataFrame, tables: Tables, catalog: Catalog) -> DataFrame:

@@ -36,6 +36,14 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(int(str(tables.apply(place).stats().sizeInBytes())) for place in range(tables.size()))
 
 
+def is_parquet_scan(rows: DataFrame) -> bool:
+    """Whether each of ``rows`` is one row of a Parquet file, so that ``_metadata`` tells its place there."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter") and plan.deterministic():
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+
+
 def broadcast_threshold(rows: DataFrame) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwire.catalog import Catalog
-from tillwire.functions.keys import by_table
+from tillwire.functions.keys import by_table, pack_text, pack_texts, unpack_text
 from tillwire.functions.payloads import empty_payload, typed_columns
 from tillwire.functions.states import APPLIED
 from tillwire.functions.structs import named
 from tillwire.functions.text import to_text
 from tillwire.operators.capture import capture_snapshot_diff
-from tillwire.operators.joins import salted_join
+from tillwire.operators.id_sets import IdSet
+from tillwire.operators.joins import join_in_runs
+from tillwire.operators.key_filters import filter_by_keys
 from tillwire.operators.retention import purge_plan
 from tillwire.operators.rows import Tables, current_keys, stored_keys, union_all
 from tillwire.schemas import ENTRY_KEY, ROW_KEY
@@ -78,21 +80,24 @@ def purge_changes(
     """
     delivered = union_all([purged, anchors]).select(*ENTRY_KEY).distinct()
     order = purge_plan(delivered.withColumns({"status": F.lit(APPLIED), "table_name": F.lit("")}), anchors.distinct())
-    entries = checkpoint(purged.join(order.select(*ENTRY_KEY, "delete_order"), ENTRY_KEY))
+    entries = checkpoint(join_in_runs(pack_texts(purged), order.select(*ENTRY_KEY, "delete_order"), ENTRY_KEY))
 
     def doomed(causes: DataFrame, held: DataFrame, kept: DataFrame) -> DataFrame:
         first = causes.groupBy(*ROW_KEY).agg(F.min("delete_order").alias("delete_order"))
-        return first.join(held, ROW_KEY, "left_semi").join(kept.unionByName(unseen), ROW_KEY, "left_anti")
+        due = first.join(held, ROW_KEY, "left_semi").join(kept, ROW_KEY, "left_anti")
+        return due.withColumns({name: unpack_text(F.col(name)) for name in ROW_KEY[1:]})
 
     def children(parent: str, dataset: str, column: str) -> DataFrame:
         key = "source_id", F.lit(parent), F.col(column).cast("string"), F.lit("")
-        held, kept = (tables[dataset].select(*key).toDF(*ROW_KEY).distinct() for tables in (own, copy))
+        held, kept = (tables[dataset].select(*key).toDF(*ROW_KEY) for tables in (own, copy))
+        held, kept = (pack_texts(keys).distinct() for keys in (held, kept.unionByName(unseen)))
         # Children go by the entry's first key alone, even if its key names are wrong.
-        causes = entries.where(F.col("table_name") == parent).withColumn("key2", F.lit(""))
+        causes = entries.where(F.col("table_name") == pack_text(F.lit(parent))).withColumn("key2", F.lit(b""))
         return _changes(doomed(causes, held, kept), Step.PURGED_CHILDREN, table_name=F.lit(child_table(dataset)))
 
-    rows = doomed(entries, current_keys(own, catalog), current_keys(copy, catalog))
-    logged, outbox = entries.join(own["outbox"], ENTRY_KEY, "left_semi"), F.lit(LOG_TABLES["outbox"])
+    staying = current_keys(copy, catalog).unionByName(unseen)
+    rows = doomed(entries, pack_texts(current_keys(own, catalog)), pack_texts(staying))
+    logged, outbox = IdSet(own["outbox"], ENTRY_KEY).keep(entries), F.lit(LOG_TABLES["outbox"])
     return union_all(
         [
             *(children(spec.name, link.dataset, link.column) for spec in catalog.tables for link in spec.children),
@@ -115,11 +120,12 @@ class Edit:
     def applied_to(self, table: DataFrame) -> DataFrame:
         """A dataset after this edit. Columns that the edit lacks keep their values. Doing it twice changes no more."""
         if self.deletes:
-            return salted_join(table, self.rows, self.keys, F.spark_partition_id(), "left_anti").select(*table.columns)
+            return filter_by_keys(table, self.rows, self.keys, "left_anti", may_be_hot=True)
         values = [name for name in self.rows.columns if name not in self.keys]
-        joined = table.join(self.rows.select(*self.keys, F.struct(*values).alias("_new")), list(self.keys), "full")
+        edited, others = IdSet(self.rows, self.keys).split(table)
+        joined = join_in_runs(edited, self.rows.select(*self.keys, F.struct(*values).alias("_new")), self.keys, "full")
         merged = {name: F.expr(f"if(_new IS NULL, `{name}`, _new.`{name}`)") for name in values}
-        return joined.withColumns(merged).select(*table.columns)
+        return joined.withColumns(merged).select(*table.columns).unionByName(others)
 
 
 def edits(changes: DataFrame, schemas: Mapping[str, StructType], catalog: Catalog) -> list[Edit]:

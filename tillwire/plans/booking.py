@@ -34,7 +34,8 @@ def book_replies(warehouse: Warehouse, replies: DataFrame, rewrite: bool = True)
         concerned = warehouse.read("outbox", only=Probe(answered, ENTRY_KEY).narrow)
         booked_before = booked_acks(warehouse, only=Probe(acks, _ANSWERED_ENTRY).narrow)
         if rewrite:
-            writes = [Replace("outbox", merge_acks(warehouse.read("outbox"), acks, booked_before), by_till=True)]
+            touched, others = IdSet(answered, ENTRY_KEY).split(warehouse.read("outbox"))
+            writes = [Replace("outbox", merge_acks(touched, acks, booked_before).unionByName(others), by_till=True)]
         else:
             concerned = scratch.keep(merge_acks(concerned, acks, booked_before, changed_only=True))
             writes = [*warehouse.adopt("outbox", by_till=True), Upsert("outbox", concerned, ENTRY_KEY)]

@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwire.catalog import Catalog, InboundTarget
+from tillwire.operators.id_sets import IdSet
 from tillwire.operators.inbound import CHANGE_KEY, live_rows, upsert_rows
 from tillwire.operators.joins import salted_join, spread_join
 from tillwire.operators.rows import Tables, naming_entries, union_all
 from tillwire.operators.skew import hash_block, number_block
 from tillwire.operators.till_changes import Edit, Step, edits, purge_changes, row_changes
 from tillwire.plans.ledgers import last_ids
-from tillwire.plans.onboarding import TILL_ERRORS, Wave, describe, open_tills
+from tillwire.plans.onboarding import TILL_ERRORS, TILLS_PER_COMMIT, Wave, describe, open_tills
 from tillwire.schemas import ENTRY_KEY, ROW_KEY
 from tillwire.session import in_parallel
 from tillwire.settings import Settings
@@ -68,17 +69,21 @@ def _failures(warehouse: Warehouse, wave: Wave) -> DataFrame:
 
 def _plan(warehouse: Warehouse, settings: Settings) -> bool:
     """Save the changes for all tills that can be read, and return whether there are any."""
-    with Scratch(warehouse.spark) as scratch:
+    is_one_wave = len(settings.till_databases) <= TILLS_PER_COMMIT
+    with Scratch(warehouse.spark, compact=True) as scratch:
         parts, failures = [], [_failures(warehouse, Wave({}, {}))]
         for wave in open_tills(warehouse.spark, settings, settings.till_databases, "compared"):
             failures.append(_failures(warehouse, wave))
             if wave.tables:
-                parts.append(scratch.keep(_changes(warehouse, settings, wave)))
-        is_due = not all(part.isEmpty() for part in parts)
+                changes = _changes(warehouse, settings, wave)
+                parts.append(changes if is_one_wave else scratch.keep(changes))
         planned = [Replace("till_changes", union_all(parts), by_till=True)] if parts else []
         if (patches := _unwritten_patches(warehouse, settings.catalog)) is not None:
             planned.append(Replace("planned_patches", patches.select(*settings.catalog.inbound.row_key, "seqs")))
-        warehouse.commit(*planned, Replace("till_writes", union_all(failures)), progress={"write_back": is_due})
+        warehouse.commit(*planned, Replace("till_writes", union_all(failures)), progress={"write_back": False})
+    # A run that stops here has touched no till, and the next one plans again.
+    if is_due := bool(parts) and not warehouse.read("till_changes").isEmpty():
+        warehouse.commit(progress={"write_back": True})
     return is_due
 
 
@@ -113,9 +118,10 @@ def _changes(warehouse: Warehouse, settings: Settings, wave: Wave) -> DataFrame:
 
     # An inbox entry goes only if a redelivery has replaced it, and never because the copy has not heard of it.
     heard_of = salted_join(own["inbox"], copy("inbox").select(*CHANGE_KEY).distinct(), CHANGE_KEY, "id", "left_semi")
+    still_logged, _ = IdSet(copy("outbox"), ENTRY_KEY).split(own["outbox"])
     changes = [
         compare(heard_of, copy("inbox"), "id", LOG_TABLES["inbox"], Step.INBOX),
-        compare(own["outbox"], copy("outbox"), "id", LOG_TABLES["outbox"], Step.DELIVERY_STATES).where("op = 'U'"),
+        compare(still_logged, copy("outbox"), "id", LOG_TABLES["outbox"], Step.DELIVERY_STATES).where("op = 'U'"),
     ]
     if target.dataset in own and (patches := _unwritten_patches(warehouse, catalog)) is not None:
         held, copied = (live_rows(rows, target) for rows in (own[target.dataset], copy(target.dataset)))
@@ -188,6 +194,6 @@ def _settle(warehouse: Warehouse, catalog: Catalog) -> list[Write]:
         writes.append(Upsert("written_patches", reached("planned_patches"), catalog.inbound.row_key))
     if "purged_entries" in warehouse.saved_tables:
         removals = reached("till_changes").where(F.col("step") == Step.PURGED_ENTRIES.value)
-        removed = removals.selectExpr("source_id", "try_cast(key1 AS bigint) AS id")
-        writes += [Replace(name, warehouse.read(name).join(removed, ENTRY_KEY, "left_anti")) for name in _PURGE_LEDGERS]
+        removed = IdSet(removals.selectExpr("source_id", "try_cast(key1 AS bigint) AS id"), ENTRY_KEY)
+        writes += [Replace(name, removed.drop(warehouse.read(name))) for name in _PURGE_LEDGERS]
     return writes

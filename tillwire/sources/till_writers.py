@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwire.session import in_parallel
 from tillwire.sources.folders import Folder
-from tillwire.sources.tables import sql_name
+from tillwire.sources.tables import compact_writer, sql_name
 
 # The tills' databases cannot compare the CLOB that Spark stages text as. This is their longest VARCHAR.
 _LONGEST_TEXT = 32672
@@ -72,7 +72,7 @@ def replace_in_folder(spark: SparkSession, location: str, tables: Mapping[str, D
     All are written before the first is swapped in, and ``finish_replacing`` completes swaps that were cut off.
     """
     draft, names = f"_drafts/{uuid4().hex}", {f"{place:03d}-{name}.parquet": name for place, name in enumerate(tables)}
-    in_parallel(spark, lambda file: tables[names[file]].write.parquet(f"{location}/{draft}/{file}"), names)
+    in_parallel(spark, lambda file: compact_writer(tables[names[file]]).parquet(f"{location}/{draft}/{file}"), names)
     Folder(spark, location).move(draft, f"_ready/{uuid4().hex}")
     finish_replacing(spark, location)
 
