@@ -17,6 +17,7 @@ from tillwire.operators.joins import Probe, salted_join
 from tillwire.schemas import ROW_KEY
 
 type Tables = Mapping[str, DataFrame]
+type Arrangement = Callable[[DataFrame], DataFrame]
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -102,25 +103,38 @@ def _typed_rows(tables: Tables, catalog: Catalog) -> tuple[DataFrame, Column]:
     return rows, F.coalesce(*(encoded(dataset) for dataset in catalog.datasets), empty_payload())
 
 
-def encode_rows(tables: Tables, catalog: Catalog) -> DataFrame:
-    """Every current row's key and ``payload``, with whatever columns its table has."""
+def encode_rows(tables: Tables, catalog: Catalog, beside: DataFrame | None = None) -> DataFrame:
+    """Every current row's key and ``payload``, with whatever columns its table has.
+
+    Args:
+        beside: more columns by row key, joined while the rows are still typed. A key without a row has a null payload.
+    """
     rows, payload = _typed_rows(tables, catalog)
-    return rows.select(*ROW_KEY, payload.alias("payload"))
+    if beside is None:
+        return rows.select(*ROW_KEY, payload.alias("payload"))
+    joined = beside.join(rows.withColumn("_found", F.lit(True)), ROW_KEY, "full")
+    return joined.select(*beside.columns, F.when(F.col("_found"), payload).alias("payload"))
 
 
-def with_current_row(keyed: DataFrame, tables: Tables, catalog: Catalog, salt: str | None = None) -> DataFrame:
+def with_current_row(
+    keyed: DataFrame, tables: Tables, catalog: Catalog, salt: str | None = None, arrange: Arrangement | None = None
+) -> DataFrame:
     """Add ``row_found`` and the current ``payload`` of each row key; it is empty without a row.
 
     Args:
         salt: a column that tells the rows of one key apart, if a key can have very many.
+        arrange: partitions or sorts the result before its payloads are built, so that these are never shuffled.
     """
     rows, payload = _typed_rows(tables, catalog)
     rows = rows.withColumn("row_found", F.lit(True))
     joined = salted_join(keyed, rows, ROW_KEY, salt, "left") if salt else keyed.join(rows, ROW_KEY, "left")
+    joined = arrange(joined) if arrange else joined
     return joined.select(*keyed.columns, F.isnotnull("row_found").alias("row_found"), payload.alias("payload"))
 
 
-def hydrate_changes(entries: DataFrame, tables: Tables, catalog: Catalog, budgeted: bool = False) -> DataFrame:
+def hydrate_changes(
+    entries: DataFrame, tables: Tables, catalog: Catalog, budgeted: bool = False, arrange: Arrangement | None = None
+) -> DataFrame:
     """Attach to each outbox entry the row that it names, as that row is now.
 
     Adds the row key, ``row_found``, ``payload`` and ``lookup``: ``found``, ``missing``, or ``unknown`` for
@@ -128,8 +142,9 @@ def hydrate_changes(entries: DataFrame, tables: Tables, catalog: Catalog, budget
 
     Args:
         budgeted: no till has more entries than a request budget, so there is no hot row to look for.
+        arrange: as for ``with_current_row``.
     """
     lookup = F.when(F.col("key2").isNull(), "unknown").when(F.col("row_found"), "found").otherwise("missing")
     payload = F.when(F.col("op") == "D", empty_payload()).otherwise(F.col("payload"))
-    hydrated = with_current_row(with_row_key(entries, catalog), tables, catalog, None if budgeted else "id")
+    hydrated = with_current_row(with_row_key(entries, catalog), tables, catalog, None if budgeted else "id", arrange)
     return hydrated.withColumns({"lookup": lookup, "payload": payload})

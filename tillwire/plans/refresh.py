@@ -58,7 +58,7 @@ def _unseen_entries(wave: Wave, marks: DataFrame) -> DataFrame:
 
 def _add_entries(warehouse: Warehouse, settings: Settings, wave: Wave, unseen: DataFrame) -> None:
     catalog, tables = settings.catalog, wave.stacked()
-    with Scratch(warehouse.spark) as scratch:
+    with Scratch(warehouse.spark, compact=True) as scratch:
         # The entries are read before the rows, so no row is older than an entry that names it.
         entries = scratch.keep(unseen)
         if entries.isEmpty():
@@ -66,11 +66,15 @@ def _add_entries(warehouse: Warehouse, settings: Settings, wave: Wave, unseen: D
         reread = reread_rows(entries, {name: tables[name] for name in catalog.business_datasets}, catalog, scratch)
         current = {name: rows.where(F.isnull(GONE)).drop(GONE) for name, rows in reread.items()}
         addressed = with_identity(entries.where(is_unsent()), named_tills(warehouse.read("tills"), catalog))
-        requests = build_store_requests(hydrate_changes(addressed, current, catalog)).select(*ENTRY_KEY, "request")
+        hydrated = hydrate_changes(addressed, current, catalog, arrange=_in_ranges)
         warehouse.commit(
             Append("outbox", entries),
             *update_copies(warehouse, reread, catalog),
             record_ids(warehouse, entries),
             Upsert("last_seen_ids", last_issued_ids(entries), ["source_id"]),
-            Append("outbound_requests", scratch.keep(requests).repartitionByRange(*ENTRY_KEY), by_till=True),
+            Append("outbound_requests", build_store_requests(hydrated).select(*ENTRY_KEY, "request"), by_till=True),
         )
+
+
+def _in_ranges(entries: DataFrame) -> DataFrame:
+    return entries.repartitionByRange(*ENTRY_KEY)

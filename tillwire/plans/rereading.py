@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwire.catalog import Catalog
-from tillwire.operators.joins import Probe, salted_join
+from tillwire.operators.joins import Probe
+from tillwire.operators.key_filters import filter_by_keys
 from tillwire.operators.rows import Tables, naming_entries, stored_keys, union_all
 from tillwire.schemas import ROW_KEY
 from tillwire.session import in_parallel
@@ -37,7 +38,7 @@ def reread_rows(entries: DataFrame, originals: Tables, catalog: Catalog, scratch
     def reread(name: str) -> DataFrame:
         keys = stored_keys(named, catalog, name, originals[name].schema)
         candidates = Probe(keys, keys.columns).narrow(originals[name])
-        found = salted_join(candidates, keys, keys.columns, F.spark_partition_id(), "left_semi")
+        found = filter_by_keys(candidates, keys, keys.columns, "left_semi", may_be_hot=True)
         return scratch.keep(union_all([found, keys.withColumn(GONE, F.lit(True))]))
 
     return dict(zip(originals, in_parallel(entries.sparkSession, reread, originals), strict=True))
