@@ -104,7 +104,7 @@ def load_store_requests(
             return rows.select("source_id", "table_name", F.col("key1").alias("row_key"), image, "entry_id")
         return rows.select("source_id", *typed_columns(F.col("values"), schemas[spec.dataset]), "entry_id")
 
-    with Scratch(warehouse.spark) as scratch:
+    with Scratch(warehouse.spark, compact=True) as scratch:
         raw = F.when(F.isnotnull("reason"), F.col("request")).alias("request")
         screened = scratch.keep(screen_store_requests(lines, catalog).select(*ROW_KEY, "id", "values", "reason", raw))
         deciding = (
@@ -112,7 +112,8 @@ def load_store_requests(
             .groupBy(*ROW_KEY)
             .agg(F.max("id").alias("entry_id"), F.max_by("values", "id").alias("values"))
         )
-        latest = scratch.keep(deciding.where(F.size("values") > 0))
+        # Each table's write shuffles only its own requests.
+        latest = deciding.where(F.size("values") > 0)
         refused = screened.where("reason IS NOT NULL").select("source_id", "request", "reason")
         warehouse.commit(
             *(Replace(loaded_table(spec.name), rows_of(spec, latest)) for spec in catalog.tables),

@@ -6,19 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwire.session import default_conf, shuffle_tasks
 
+# A gzip file is read by one task, so it must not grow with its till.
+_GZIP = {"compression": "gzip", "maxRecordsPerFile": "250000"}
 
-def write_request_files(requests: DataFrame, path: str, by_till: bool = True) -> None:
+
+def in_file_order(entries: DataFrame) -> DataFrame:
+    """Entries sorted by till and id and cut into ranges, so a large till gets files whose names sort in id order.
+
+    Finding the ranges reads ``entries`` a second time, from their last shuffle on.
+    """
+    tasks = shuffle_tasks(entries.sparkSession)
+    return entries.repartitionByRange(tasks, "source_id", "id").sortWithinPartitions("source_id", "id")
+
+
+def write_request_files(
+    requests: DataFrame, path: str, by_till: bool = True, ordered: bool = False, gzip: bool = False
+) -> None:
     """Write the ``request`` column; ``by_till``, into each till's own folder and in ``id`` order.
 
-    The rows are then cut into ranges, so a large till gets several files whose names sort in id order. Finding the
-    ranges reads ``requests`` a second time; pass rows that are cheap to read again.
+    Args:
+        ordered: the rows are ``in_file_order`` already.
+        gzip: compress the files. ``read_request_files`` reads either kind.
     """
+    options = _GZIP if gzip else {}
     if not by_till:
-        requests.select("request").write.text(path)
+        requests.select("request").write.options(**options).text(path)
         return
-    tasks = shuffle_tasks(requests.sparkSession)
-    ordered = requests.repartitionByRange(tasks, "source_id", "id").sortWithinPartitions("source_id", "id")
-    ordered.select("source_id", "request").write.partitionBy("source_id").text(path)
+    requests = requests if ordered else in_file_order(requests)
+    requests.select("source_id", "request").write.options(**options).partitionBy("source_id").text(path)
 
 
 def read_request_files(spark: SparkSession, *paths: str, base_path: str | None = None) -> DataFrame:

@@ -54,8 +54,12 @@ class Append(Write):
     """The rows are added to the table."""
 
 
+@dataclass(frozen=True, kw_only=True)
 class ReplaceRequests(Replace):
-    """The ``request`` texts become a table of JSON lines."""
+    """The ``request`` texts become a table of JSON lines, with the options of ``write_request_files``."""
+
+    ordered: bool = False
+    gzip: bool = False
 
 
 @dataclass(frozen=True)
@@ -232,7 +236,7 @@ class Warehouse:
     def _write_piece(self, write: Write, label: str, table: _Table) -> None:
         path = self._path(write.table, label)
         if table.schema is None:
-            write_request_files(write.rows, path, by_till=table.till_groups is not None)
+            write_request_files(write.rows, path, table.till_groups is not None, write.ordered, write.gzip)
         elif table.till_groups is None:
             compact_writer(write.rows).parquet(path)
         else:
