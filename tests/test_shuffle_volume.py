@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from tests.helpers import NOON, bytes_shuffled, change, entry, filler, reply, result
+from tests.helpers import NOON, bytes_shuffled, change, entry, filler, reply, result, values
 from tillwire.catalog import PAYMENTS
 from tillwire.plans.commands import NIGHTLY, run_commands
+from tillwire.plans.purge import purge
 from tillwire.queries.common import SETTINGS
 
 
@@ -27,3 +28,12 @@ def test_the_nightly_cycle_shuffles_no_whole_table(spark, warehouse_over, few_br
     )
     assert bytes_shuffled(spark, tmp_path, lambda: run_commands(warehouse, SETTINGS, NIGHTLY)) < 1_000_000
     assert warehouse.read("outbox").count() == warehouse.read("payments").count() == 1000 - 25 + 100
+
+
+def test_a_resumed_purge_checks_its_plan_without_shuffling_it(spark, warehouse_over, few_broadcasts, tmp_path):
+    outbox = [entry(n, PAYMENTS, filler(n), status=1 if n < 1500 else None, updated_at=NOON) for n in range(2000)]
+    warehouse = warehouse_over(outbox=outbox, payments=[{"id": filler(1499)}])
+    purge(warehouse, SETTINGS, stop_after=SETTINGS.catalog.datasets[0])
+    restarted = warehouse.reopen()
+    assert bytes_shuffled(spark, tmp_path, lambda: purge(restarted, SETTINGS)) < 500_000
+    assert values(restarted.read("outbox"), "id") == [(n,) for n in range(1500, 2000)]

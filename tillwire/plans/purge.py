@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillwire.catalog import Catalog
 from tillwire.functions.states import is_applied
 from tillwire.operators import retention
+from tillwire.operators.id_sets import IdSet
 from tillwire.operators.rows import union_all, with_row_key
 from tillwire.plans.ledgers import last_ids
 from tillwire.plans.parking import logged_entries
@@ -71,7 +72,7 @@ def _begin(warehouse: Warehouse, settings: Settings, keep_pending: bool) -> None
 
 def _resume(warehouse: Warehouse, settings: Settings, keep_pending: bool) -> None:
     """Strike from the saved plan what the outbox no longer releases, as a reply may have reopened an entry since."""
-    plan = warehouse.read("purge_plan").join(warehouse.read("outbox").where(is_applied()), ENTRY_KEY, "left_semi")
+    plan = IdSet(warehouse.read("outbox").where(is_applied()), ENTRY_KEY).keep(warehouse.read("purge_plan"))
     if keep_pending or warehouse.progress("purge keeps pending"):
         plan = _sparing(warehouse, plan, settings.catalog)
     warehouse.commit(Replace("purge_plan", plan))
