@@ -37,3 +37,13 @@ def test_a_resumed_purge_checks_its_plan_without_shuffling_it(spark, warehouse_o
     restarted = warehouse.reopen()
     assert bytes_shuffled(spark, tmp_path, lambda: purge(restarted, SETTINGS)) < 500_000
     assert values(restarted.read("outbox"), "id") == [(n,) for n in range(1500, 2000)]
+
+
+def test_a_purge_shuffles_keys_and_not_rows(spark, warehouse_over, few_broadcasts, tmp_path):
+    tables = sales(delivered=1000)
+    tables["outbox"] += [entry(-n, key=f"r{n}", status=1) for n in range(1, 500)]
+    warehouse = warehouse_over(**tables, taxlines=[{"receipt": f"r{n // 2}", "taxid": filler(n)} for n in range(2000)])
+    assert bytes_shuffled(spark, tmp_path, lambda: purge(warehouse, SETTINGS)) < 500_000
+    assert values(warehouse.read("outbox"), "id") == [(n,) for n in range(1000, 2000)]
+    assert values(warehouse.read("payments"), "id", "note") == [(f"p{n}", filler(n)) for n in range(1000, 2000)]
+    assert values(warehouse.read("taxlines"), "taxid") == sorted((filler(n),) for n in [0, 1, *range(1000, 2000)])

@@ -25,6 +25,7 @@ from tillwire.plans.parking import logged_entries
 from tillwire.schemas import ENTRY_KEY
 from tillwire.session import in_parallel
 from tillwire.settings import Settings
+from tillwire.sources.scratch import checkpoint
 from tillwire.sources.warehouse import Append, Replace, Warehouse, Write
 
 
@@ -63,10 +64,11 @@ def _for_write_back(settings: Settings, name: str, rows: DataFrame) -> list[Writ
 
 
 def _begin(warehouse: Warehouse, settings: Settings, keep_pending: bool) -> None:
-    anchors = due_anchors(warehouse, settings)
+    anchors = due_anchors(warehouse, settings).select(*ENTRY_KEY)
+    anchors = checkpoint(anchors) if settings.till_databases else anchors
     plan = retention.released_entries(warehouse.read("outbox"), anchors, settings.catalog)
     plan = _sparing(warehouse, plan, settings.catalog) if keep_pending else plan
-    noted = _for_write_back(settings, "purged_anchors", anchors.select(*ENTRY_KEY))
+    noted = _for_write_back(settings, "purged_anchors", anchors)
     save_plan(warehouse, plan, *noted, keep_pending=keep_pending)
 
 
